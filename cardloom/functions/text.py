@@ -31,6 +31,10 @@ def list_entries(joined: Column | str) -> Column:
     return F.array_distinct(F.array_remove(F.split(joined, LIST_SEPARATOR), ""))
 
 
-def fingerprint(*columns: Column | str) -> Column:
-    """A SHA-256 digest of the values, to shuffle in their place where only equality matters."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+def fingerprint(*texts: str) -> Column:
+    """A SHA-256 digest of string columns, to shuffle in their place where only equality matters.
+
+    The lengths are hashed too, so null differs from '' and no text can run over into the next.
+    """
+    lengths = (F.coalesce(F.octet_length(text).cast("string"), F.lit("null")) for text in texts)
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))

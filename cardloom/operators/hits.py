@@ -1,8 +1,9 @@
-"""The first hits of each search in the store's order."""
+"""From matches to answers: the first hits of each search in the store's order, for each term or request."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.operators.joins import lookup
 from cardloom.operators.matching import Searches
 from cardloom.operators.ranking import top_per_group
 from cardloom.schemas import HITS_PER_SEARCH, SEARCHED_FIELDS
@@ -12,6 +13,8 @@ from cardloom.storage.workspace import materialize
 FIRST_STRETCH = 20_000
 STRETCH_GROWTH = 200
 
+MAX_BROADCAST_TERMS = 1_000_000
+
 
 def first_hits(
     searches: Searches, documents: DataFrame, columns: tuple[str, ...] = (), limit: int = HITS_PER_SEARCH
@@ -48,6 +51,14 @@ def answer_requests(searches: Searches, requests: DataFrame, documents: DataFram
     return searches.attach(searches.identify(requests), answers).select(*requests.columns, doc_ids.alias("doc_ids"))
 
 
+def by_term(searches: Searches, terms: DataFrame, results: DataFrame) -> DataFrame:
+    """Repeat the results of each pattern for every `term_id` that has it. `searches` was prepared from `terms`."""
+    owners = searches.identify(terms).select("term_id", "pattern_id").dropna()
+    # The side is named either way. Spark underrates how many rows matching gives, and might broadcast those.
+    strategy = "broadcast" if searches.n_uses <= MAX_BROADCAST_TERMS else "merge"
+    return lookup(results, owners.hint(strategy), ["pattern_id"], "inner")
+
+
 def _stretch_ends(documents: DataFrame) -> list[int]:
     """Where to cut, supposing evenly spread ids. Uneven ones cost time but change no result."""
     count, lowest, highest = documents.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()

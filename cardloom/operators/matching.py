@@ -1,25 +1,28 @@
 """Many searches against many cards, without trying every pair.
 
-Equal searches are merged into one pattern. What happens next depends on how many there are, as measured:
+Equal searches are merged into one pattern, and a pattern's expression runs only on cards that contain one of its
+needles. How those cards are found depends on how many patterns there are, as measured:
 
-* a short list becomes predicates of the scan;
+* a short list is a constant of the scan;
 * a longer one is broadcast as an automaton that finds all their needles in one reading of a card;
 * one too large to broadcast is joined to the cards on short pieces of the needles.
 
-A pattern's expression runs only on cards that contain one of its needles. All three ways give the same rows.
+All three ways give the same rows.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import itemgetter, or_
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import ahocorasick
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
@@ -27,8 +30,9 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from cardloom.functions.patterns import MalformedSearch, Pattern, fold_case, plain_pattern, search_pattern
 from cardloom.functions.text import fingerprint, grams
 from cardloom.operators.joins import lookup, small_table
+from cardloom.operators.ranking import first_per_group
 from cardloom.schemas import SEARCHED_FIELDS, record
-from cardloom.storage.workspace import materialize, materialize_measured
+from cardloom.storage.workspace import materialize_measured
 
 MAX_INLINE_PATTERNS = 64
 MAX_BROADCAST_TEXTS = 200_000
@@ -36,42 +40,51 @@ MAX_BROADCAST_BYTES = 4 * 2**20
 
 _PIECE_SIZES = (1, 3, 6)
 _PATTERN = record(regex=StringType(), needles=ArrayType(StringType()), is_plain=BooleanType(), fits_jvm=BooleanType())
+_NUMBERED_PATTERN = StructType([StructField("pattern_id", IntegerType()), *_PATTERN])
 _FOLDED = [f"_folded_{field}" for field in SEARCHED_FIELDS]
 _FLAGS = [f"in_{field}" for field in SEARCHED_FIELDS]
 
-Engine = Callable[[Column, Column], Column]
-
 
 class Dialect(NamedTuple):
-    """How search texts are read: what is done to a text and to a searched field, and the text's pattern."""
+    """How search texts are read.
+
+    `separator` is a letter of the case that folding removes. No needle has it, so the searched fields can be
+    joined by it and read as one.
+    """
 
     prepare_text: Callable[[Column], Column]
-    fold_field: Callable[[Column], Column]
     pattern: Callable[[str], Pattern]
+    fold_field: Callable[[Column], Column]
+    separator: str
 
 
-AS_PATTERN = Dialect(lambda text: text, fold_case, search_pattern)
-AS_LITERAL = Dialect(F.lower, F.lower, plain_pattern)
+AS_PATTERN = Dialect(lambda text: text, search_pattern, fold_case, separator="a")
+AS_LITERAL = Dialect(F.lower, plain_pattern, F.lower, separator="A")
 
 
 def prepare_searches(rows: DataFrame, dialect: Dialect = AS_PATTERN) -> "Searches":
     """The searches in the column `search_text`. Null and malformed texts get no pattern."""
-    distinct = rows.select("search_text").dropna().distinct()
+    uses = rows.groupBy("search_text").count().dropna()
     texts, size = materialize_measured(
-        distinct.withColumn("prepared", dialect.prepare_text(F.col("search_text"))),
+        uses.withColumn("prepared", dialect.prepare_text(F.col("search_text"))),
         bytes=F.zeroifnull(F.sum(F.octet_length("search_text"))),
+        uses=F.zeroifnull(F.sum("count")),
     )
     if size["rows"] <= MAX_BROADCAST_TEXTS and size["bytes"] <= MAX_BROADCAST_BYTES:
-        return BroadcastSearches.of(rows.sparkSession, dict(texts.collect()), dialect)
-    return JoinedSearches.of(texts, dialect)
+        return BroadcastSearches.of(rows.sparkSession, dict(texts.drop("count").collect()), dialect, size["uses"])
+    return JoinedSearches.of(texts, dialect, size["uses"])
 
 
+@dataclass(frozen=True)
 class Searches(ABC):
-    """A set of patterns, each known by a `pattern_id`. `texts` maps `search_text` to it."""
+    """A set of patterns, each known by a `pattern_id`.
 
-    def __init__(self, texts: DataFrame, dialect: Dialect):
-        self.texts = texts
-        self.dialect = dialect
+    `texts` maps `search_text` to that id, and `n_uses` is the number of rows that the texts were taken from.
+    """
+
+    texts: DataFrame
+    dialect: Dialect
+    n_uses: int
 
     def identify(self, rows: DataFrame) -> DataFrame:
         """Add the `pattern_id` of each row's `search_text`; it is null where the text is refused."""
@@ -80,7 +93,10 @@ class Searches(ABC):
     def matches(self, cards: DataFrame) -> DataFrame:
         """A row for each card and pattern that match, with `pattern_id`, `in_name`, `in_text`, `in_artist`."""
         folded = {name: self.dialect.fold_field(F.col(field)) for name, field in zip(_FOLDED, SEARCHED_FIELDS)}
-        parts = self._matches(cards.withColumns(folded))
+        readable = cards.withColumns(folded).withColumn("_haystack", F.concat_ws(self.dialect.separator, *_FOLDED))
+        parts = [_verified(self._candidates(readable, fits_jvm=True), F.rlike)]
+        if self._needs_python():
+            parts.append(_verified(self._candidates(readable, fits_jvm=False), _python_rlike))
         return reduce(DataFrame.union, (part.select(*cards.columns, "pattern_id", *_FLAGS) for part in parts))
 
     @abstractmethod
@@ -88,80 +104,83 @@ class Searches(ABC):
         """Left-join `values`, which has one row of a small fixed width for each pattern or text."""
 
     @abstractmethod
-    def without(self, done: DataFrame) -> "Searches | None":
+    def without(self, done: DataFrame) -> Self | None:
         """These searches less the patterns in `done`; None if that leaves none."""
 
     @abstractmethod
-    def _matches(self, folded: DataFrame) -> list[DataFrame]:
-        """The matches, as one frame for each regular expression engine that is needed."""
+    def _needs_python(self) -> bool:
+        """Whether some pattern doesn't fit the JVM."""
+
+    @abstractmethod
+    def _candidates(self, cards: DataFrame, fits_jvm: bool) -> DataFrame:
+        """Each card once for every pattern of which it contains a needle."""
 
 
+@dataclass(frozen=True)
 class BroadcastSearches(Searches):
     """Searches that are few and short enough to hand to every task."""
 
-    def __init__(self, texts: DataFrame, dialect: Dialect, patterns: dict[int, Pattern]):
-        super().__init__(texts, dialect)
-        self.patterns = patterns
+    patterns: dict[int, Pattern]
 
     @classmethod
-    def of(cls, spark, prepared: dict[str, str], dialect: Dialect = AS_PATTERN) -> "BroadcastSearches":
+    def of(cls, spark: SparkSession, prepared: dict[str, str], dialect: Dialect, n_uses: int) -> Self:
         ids: dict[Pattern, int] = {}
         read = ((text, _try_pattern(dialect.pattern, form)) for text, form in sorted(prepared.items()))
         known = [(text, ids.setdefault(pattern, len(ids))) for text, pattern in read if pattern]
         texts = small_table(spark, known, "search_text string, pattern_id int")
-        return cls(texts, dialect, {number: pattern for pattern, number in ids.items()})
+        return cls(texts, dialect, n_uses, {number: pattern for pattern, number in ids.items()})
 
     def attach(self, rows: DataFrame, values: DataFrame, key: str = "pattern_id") -> DataFrame:
         return rows.join(F.broadcast(values), key, "left")
 
-    def without(self, done: DataFrame) -> "BroadcastSearches | None":
+    def without(self, done: DataFrame) -> Self | None:
         dropped = {row.pattern_id for row in done.select("pattern_id").collect()}
         left = {number: pattern for number, pattern in self.patterns.items() if number not in dropped}
-        return BroadcastSearches(self.texts, self.dialect, left) if left else None
+        return replace(self, patterns=left) if left else None
 
-    def _matches(self, folded: DataFrame) -> list[DataFrame]:
-        usual = {number: pattern for number, pattern in self.patterns.items() if pattern.fits_jvm}
-        unusual = {number: pattern for number, pattern in self.patterns.items() if not pattern.fits_jvm}
-        if len(usual) <= MAX_INLINE_PATTERNS:
-            parts = [_inline_matches(folded, usual)]
-        else:
-            parts = [_verified(_automaton_candidates(folded, usual), F.rlike)]
-        if unusual:
-            parts.append(_verified(_automaton_candidates(folded, unusual), _python_engine()))
-        return parts
+    def _needs_python(self) -> bool:
+        return not all(pattern.fits_jvm for pattern in self.patterns.values())
 
+    def _candidates(self, cards: DataFrame, fits_jvm: bool) -> DataFrame:
+        patterns = {number: pattern for number, pattern in self.patterns.items() if pattern.fits_jvm == fits_jvm}
+        find = _inline_candidates if len(patterns) <= MAX_INLINE_PATTERNS else _automaton_candidates
+        return find(cards, patterns)
 
+
+@dataclass(frozen=True)
 class JoinedSearches(Searches):
     """Any number of searches, kept in a table."""
 
-    def __init__(self, texts: DataFrame, dialect: Dialect, patterns: DataFrame):
-        super().__init__(texts, dialect)
-        self.patterns, self._counts = materialize_measured(patterns, unusual=F.count_if(~F.col("fits_jvm")))
+    patterns: DataFrame
+    all_fit_jvm: bool
 
     @classmethod
-    def of(cls, texts: DataFrame, dialect: Dialect) -> "JoinedSearches":
+    def of(cls, texts: DataFrame, dialect: Dialect, n_uses: int) -> Self:
         to_pattern, arrow_type = dialect.pattern, to_arrow_type(_PATTERN)
 
         @F.arrow_udf(_PATTERN)
         def read(forms: pa.Array) -> pa.Array:
             return pa.array([_try_pattern(to_pattern, form) for form in forms.to_pylist()], arrow_type)
 
-        stored = materialize(texts.select("search_text", read("prepared").alias("pattern")))
-        known = stored.dropna().select("search_text", "pattern.*").withColumn("pattern_id", fingerprint("regex"))
-        return cls(known.select("search_text", "pattern_id"), dialect, known.drop("search_text").distinct())
+        stored, measured = materialize_measured(
+            texts.select("search_text", read("prepared").alias("pattern")), unfit=F.count_if(~F.col("pattern.fits_jvm"))
+        )
+        known = stored.select("search_text", "pattern.*").dropna().withColumn("pattern_id", fingerprint("regex"))
+        patterns = first_per_group(known.drop("search_text"), ["pattern_id"], ["is_plain", "needles"])
+        return cls(known.select("search_text", "pattern_id"), dialect, n_uses, patterns, measured["unfit"] == 0)
 
     def attach(self, rows: DataFrame, values: DataFrame, key: str = "pattern_id") -> DataFrame:
         return lookup(rows, values, [key])
 
-    def without(self, done: DataFrame) -> "JoinedSearches | None":
-        left = JoinedSearches(self.texts, self.dialect, self.patterns.join(done, "pattern_id", "left_anti"))
-        return left if left._counts["rows"] else None
+    def without(self, done: DataFrame) -> Self | None:
+        left, measured = materialize_measured(self.patterns.join(done, "pattern_id", "left_anti"))
+        return replace(self, patterns=left) if measured["rows"] else None
+
+    def _needs_python(self) -> bool:
+        return not self.all_fit_jvm
 
-    def _matches(self, folded: DataFrame) -> list[DataFrame]:
-        parts = [_verified(_joined_candidates(folded, self.patterns.where("fits_jvm")), F.rlike)]
-        if self._counts["unusual"]:
-            parts.append(_verified(_joined_candidates(folded, self.patterns.where("not fits_jvm")), _python_engine()))
-        return parts
+    def _candidates(self, cards: DataFrame, fits_jvm: bool) -> DataFrame:
+        return _joined_candidates(cards, self.patterns.where(F.col("fits_jvm") == fits_jvm))
 
 
 def _try_pattern(to_pattern: Callable[[str], Pattern], text: str) -> Pattern | None:
@@ -171,35 +190,20 @@ def _try_pattern(to_pattern: Callable[[str], Pattern], text: str) -> Pattern | N
         return None
 
 
-def _haystack() -> Column:
-    return F.concat_ws("\n", *_FOLDED)
-
-
-def _inline_matches(folded: DataFrame, patterns: dict[int, Pattern]) -> DataFrame:
-    """Test each card with constant predicates, which Spark compiles once per task."""
-
-    def constant(text: str) -> str:
-        return f"string(X'{text.encode(errors='surrogatepass').hex()}')"
+def _holds_any(text: str, needles: Column) -> Column:
+    return F.exists(needles, lambda needle: F.contains(text, needle))
 
-    def test(field: str, pattern: Pattern) -> str:
-        found = " OR ".join(f"contains({field}, {constant(needle)})" for needle in pattern.needles)
-        found = found if pattern.is_plain else f"({found}) AND rlike({field}, {constant(pattern.regex)})"
-        return f"({found}) IS TRUE"
 
-    # Each outcome is the pattern's id followed by one bit per field. SQL text saves a JVM call per operand.
-    bits = len(_FOLDED)
-    outcomes = [
-        " + ".join([str(number << bits), *(f"int({test(field, pattern)}) * {1 << n}" for n, field in enumerate(_FOLDED))])
-        for number, pattern in patterns.items()
-    ]
-    outcome = F.col("_outcome")
-    tested = folded.withColumn("_outcome", F.explode(F.expr(f"array({', '.join(outcomes) or 0})")))
-    flags = {flag: outcome.bitwiseAND(1 << n) != 0 for n, flag in enumerate(_FLAGS)}
-    return tested.where(outcome % (1 << bits) != 0).withColumns({"pattern_id": F.shiftright(outcome, bits), **flags})
+def _inline_candidates(cards: DataFrame, patterns: dict[int, Pattern]) -> DataFrame:
+    """Look for each needle in turn. The patterns go into the plan as one constant."""
+    listed = json.dumps([{"pattern_id": number, **pattern._asdict()} for number, pattern in patterns.items()])
+    constant = F.from_json(F.lit(listed), ArrayType(_NUMBERED_PATTERN))
+    present = F.filter(constant, lambda pattern: _holds_any("_haystack", pattern["needles"]))
+    return cards.select("*", F.inline(present))
 
 
-def _automaton_candidates(folded: DataFrame, patterns: dict[int, Pattern]) -> DataFrame:
-    """Each card with the patterns whose needles it contains, found by an Aho-Corasick automaton."""
+def _automaton_candidates(cards: DataFrame, patterns: dict[int, Pattern]) -> DataFrame:
+    """Find all needles at once with an Aho-Corasick automaton, at a cost that hardly grows with their number."""
     owners = defaultdict(list)
     for number, pattern in patterns.items():
         for needle in pattern.needles:
@@ -209,54 +213,52 @@ def _automaton_candidates(folded: DataFrame, patterns: dict[int, Pattern]) -> Da
     for needle, numbers in owners.items():
         automaton.add_word(needle, tuple(numbers))
     automaton.make_automaton()
-    shared = folded.sparkSession.sparkContext.broadcast(automaton if owners else None)
+    shared = cards.sparkSession.sparkContext.broadcast(automaton if owners else None)
 
     @F.arrow_udf(ArrayType(IntegerType()))
-    def candidates(haystacks: pa.Array) -> pa.Array:
+    def present(haystacks: pa.Array) -> pa.Array:
         scan = shared.value.iter if shared.value else lambda text: ()
         found = [list(everywhere.union(*map(itemgetter(1), scan(text)))) for text in haystacks.to_pylist()]
         return pa.array(found, pa.list_(pa.int32()))
 
-    schema = StructType([StructField("pattern_id", IntegerType()), *_PATTERN])
-    table = small_table(folded.sparkSession, ((number, *pattern) for number, pattern in patterns.items()), schema)
-    return folded.withColumn("pattern_id", F.explode(candidates(_haystack()))).join(F.broadcast(table), "pattern_id")
+    table = small_table(cards.sparkSession, ((number, *one) for number, one in patterns.items()), _NUMBERED_PATTERN)
+    # A plain explode would make the optimizer add a filter with a second call of the function.
+    return cards.withColumn("pattern_id", F.explode_outer(present("_haystack"))).join(F.broadcast(table), "pattern_id")
 
 
-def _joined_candidates(folded: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each card with the patterns that have a needle whose last few characters it contains.
-
-    The end of a needle is taken because successive keystrokes all share its beginning.
-    """
+def _joined_candidates(cards: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Join on the last few characters of each needle; its beginning is shared by all the keystrokes before it."""
     needles = patterns.select("pattern_id", F.explode("needles").alias("needle"))
     size = F.greatest(F.lit(0), *(F.when(F.length("needle") >= size, size) for size in _PIECE_SIZES))
     anchors = needles.select("pattern_id", F.right("needle", size).alias("piece")).distinct()
 
-    keyed = folded.withColumn("_content", fingerprint(*SEARCHED_FIELDS))
-    contents = keyed.select("_content", _haystack().alias("haystack")).distinct()
-    pieces = F.concat(F.array(F.lit("")), *(grams(F.col("haystack"), size) for size in _PIECE_SIZES))
+    keyed = cards.withColumn("_content", fingerprint("_haystack"))
+    pieces = F.concat(F.array(F.lit("")), *(grams(F.col("_haystack"), size) for size in _PIECE_SIZES))
+    contents = keyed.select("_content", "_haystack").distinct()
     offered = contents.select("_content", F.explode(F.array_distinct(pieces)).alias("piece"))
     # Both joins fan out, which size estimates don't show, so a shuffle is asked for by name.
     pairs = lookup(offered, anchors.hint("merge"), ["piece"], "inner").select("_content", "pattern_id").distinct()
-    return lookup(lookup(keyed, pairs.hint("merge"), ["_content"], "inner"), patterns, ["pattern_id"])
-
-
-def _verified(candidates: DataFrame, engine: Engine) -> DataFrame:
-    """The candidates that do match, with the fields that they match in."""
+    paired = lookup(lookup(keyed, pairs.hint("merge"), ["_content"], "inner"), patterns, ["pattern_id"])
+    return paired.where(_holds_any("_haystack", F.col("needles")))
 
-    def test(field: Column) -> Column:
-        found = F.when(F.col("is_plain"), field.contains(F.col("needles")[0])).otherwise(engine(field, F.col("regex")))
-        return found.eqNullSafe(True)
 
-    tested = candidates.withColumns({flag: test(F.col(field)) for flag, field in zip(_FLAGS, _FOLDED)})
-    return tested.where(reduce(or_, map(F.col, _FLAGS)))
+def _verified(candidates: DataFrame, rlike: Callable[[Column, Column], Column]) -> DataFrame:
+    """The candidates that do match. The flags for the single fields cost nothing unless they are selected."""
+    is_plain = F.col("is_plain")
+    by_regex = [rlike(F.col(field), F.col("regex")) for field in _FOLDED]
+    flags = {
+        flag: F.when(is_plain, _holds_any(field, F.col("needles"))).otherwise(found).eqNullSafe(True)
+        for flag, field, found in zip(_FLAGS, _FOLDED, by_regex)
+    }
+    return candidates.where(reduce(or_, by_regex, is_plain)).withColumns(flags)
 
 
-def _python_engine() -> Engine:
+def _python_rlike(text: Column, expression: Column) -> Column:
     """`rlike` for the rare expressions that Java's engine can't be trusted with."""
 
     @F.arrow_udf(BooleanType())
     def found(texts: pa.Array, expressions: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), expressions.to_pylist())
-        return pa.array([None not in pair and bool(regex.search(pair[1], pair[0])) for pair in pairs], pa.bool_())
+        pairs = zip(expressions.to_pylist(), texts.to_pylist())
+        return pa.array([None not in pair and bool(regex.search(*pair)) for pair in pairs], pa.bool_())
 
-    return found
+    return found(text, expression)

@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +40,15 @@ def settling_scores(requests: DataFrame) -> DataFrame:
         per_text.withColumn("label", F.explode(F.lit([0, 1])))
         .withColumn("weight", F.when(label == 1, n_settled).otherwise(n_sent - n_settled))
         .where(F.col("weight") > 0)
-        .select(label, "weight", _features(n_sent - 1, n_settled - label, base_rate))
+        .groupBy(label, F.array(*_features(n_sent - 1, n_settled - label, base_rate)).alias("features"))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("features", array_to_vector(F.col("features")))
     )
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-3).fit(materialize(examples))
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-3).fit(examples)
 
-    known = lookup(testing, per_text, ["text"])
-    scored = model.transform(known.select("*", _features(F.zeroifnull(n_sent), F.zeroifnull(n_settled), base_rate)))
-    return scored.select("request_id", "settled", vector_to_array(F.col("probability"))[1].alias("score"))
+    features = _features(F.zeroifnull(n_sent), F.zeroifnull(n_settled), base_rate)
+    log_odds = model.intercept + sum(float(weight) * value for weight, value in zip(model.coefficients, features))
+    return lookup(testing, per_text, ["text"]).select("request_id", "settled", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
 def learn_settled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +65,8 @@ def _labelled(requests: DataFrame) -> DataFrame:
     )
 
 
-def _features(n_sent: Column, n_settled: Column, base_rate: float) -> Column:
+def _features(n_sent: Column, n_settled: Column, base_rate: float) -> list[Column]:
     rate = (n_settled + base_rate) / (n_sent + 1)
     text = F.coalesce("text", F.lit(""))
     values = [F.log(rate / (1 - rate)), n_sent == 0, F.log1p(F.length(text)), text == "", text.endswith(" ")]
-    return array_to_vector(F.array(*(value.cast("double") for value in values))).alias("features")
+    return [value.cast("double") for value in values]

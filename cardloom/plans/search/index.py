@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import grams
+from cardloom.operators.hits import by_term
 from cardloom.operators.joins import lookup
 from cardloom.operators.matching import AS_LITERAL, prepare_searches
 from cardloom.operators.ranking import first_per_group
-from cardloom.plans.search.saved import by_term
 from cardloom.schemas import SEARCHED_FIELDS
 from cardloom.sources.tables import read_table
 from cardloom.storage.files import Location
@@ -24,16 +24,17 @@ MAX_PUSHED_GRAMS = 1000
 class SearchIndex(VersionedTable):
     """One posting (gram, doc_id) for every three consecutive lower-case characters of a document.
 
-    The index is divided by document, and each file is sorted by gram. Building it thus needs no shuffle, the
-    commonest gram is spread like any other, and a look-up skips within each file by Parquet's statistics.
+    The index is divided by document, and each file is sorted by a hash of the gram, which sorts much faster than
+    text. Building it thus needs no shuffle, the commonest gram is spread like any other, and a look-up skips
+    within each file by Parquet's statistics.
     """
 
     def __init__(self, root: Location):
-        super().__init__(root, "gram string, doc_id bigint")
+        super().__init__(root, "gram_hash int, gram string, doc_id bigint")
 
     def rebuild(self, documents: DataFrame) -> None:
         postings = documents.select(F.explode(_grams_of(*SEARCHED_FIELDS)).alias("gram"), "doc_id")
-        self.replace(postings.sortWithinPartitions("gram", "doc_id"))
+        self.replace(postings.withColumn("gram_hash", F.hash("gram")).sortWithinPartitions("gram_hash"))
 
     def statistics(self) -> DataFrame:
         """Per gram, the number of its documents and the range of their ids."""
@@ -59,7 +60,8 @@ class SearchIndex(VersionedTable):
         wanted, measured = materialize_measured(needles.withColumn("gram", F.explode(_grams_of("needle"))))
         postings = self.read()
         if measured["rows"] <= MAX_PUSHED_GRAMS:
-            postings = postings.where(F.col("gram").isin([row.gram for row in wanted.select("gram").collect()]))
+            hashes = [row[0] for row in wanted.select(F.hash("gram")).collect()]
+            postings = postings.where(F.col("gram_hash").isin(hashes))
         counted = lookup(wanted, postings.groupBy("gram").count(), ["gram"])
         rarest = first_per_group(counted, ["needle"], [F.asc_nulls_first("count"), "gram"])
         return lookup(postings, materialize(rarest), ["gram"], "inner").select("needle", "doc_id")

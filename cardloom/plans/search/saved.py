@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cardloom.functions.documents import cards_in_order, from_envelope, to_envelope
 from cardloom.functions.patterns import refusal
 from cardloom.functions.text import list_entries
-from cardloom.operators.hits import first_hits
+from cardloom.operators.hits import by_term, first_hits
 from cardloom.operators.joins import lookup
-from cardloom.operators.matching import AS_LITERAL, Searches, prepare_searches
+from cardloom.operators.matching import AS_LITERAL, prepare_searches
 from cardloom.operators.ranking import top_per_group
 from cardloom.operators.requests import each_once
 from cardloom.operators.reshape import blank_nulls
@@ -18,11 +18,6 @@ from cardloom.sources.tables import read_table
 VALUES_PER_FACET = 5
 
 
-def by_term(searches: Searches, terms: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
-    """Hand the results of each pattern to every term that has it."""
-    return lookup(searches.identify(terms), results, ["pattern_id"], how)
-
-
 def search_many(terms: DataFrame, documents: DataFrame) -> DataFrame:
     """The first 20 documents of each term."""
     searches = prepare_searches(terms)
@@ -55,7 +50,7 @@ def replies(terms: DataFrame, documents: DataFrame) -> DataFrame:
     searches = prepare_searches(terms)
     hits = first_hits(searches, documents, CARD_FIELDS)
     lists = hits.groupBy("pattern_id").agg(cards_in_order("hit_no").alias("cards"))
-    answered = by_term(searches, terms, lists, "left").dropna(subset="pattern_id")
+    answered = lookup(searches.identify(terms).dropna(subset="pattern_id"), lists, ["pattern_id"])
     return answered.select("term_id", to_envelope(F.coalesce("cards", F.array())).alias("body"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.functions.patterns import escaped, search_pattern
 from cardloom.operators.hits import first_hits
-from cardloom.operators.matching import BroadcastSearches
+from cardloom.operators.matching import AS_PATTERN, BroadcastSearches
 from cardloom.operators.reshape import display_view
 from cardloom.schemas import CARD_FIELDS, HITS_PER_SEARCH
 from cardloom.sources.tables import read_table
@@ -18,7 +18,7 @@ def search(documents: DataFrame, text: str | None, limit: int = HITS_PER_SEARCH,
     """
     expression = escaped(text) if literal and text else text
     search_pattern(expression)
-    searches = BroadcastSearches.of(documents.sparkSession, {text: expression})
+    searches = BroadcastSearches.of(documents.sparkSession, {text: expression}, AS_PATTERN, n_uses=1)
     return first_hits(searches, documents, CARD_FIELDS, limit).select("hit_no", "doc_id", *CARD_FIELDS)
 
 

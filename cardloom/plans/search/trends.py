@@ -1,23 +1,26 @@
 """The saved searches against all stored days."""
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.calendar import run_dates
 from cardloom.operators.joins import lookup
-from cardloom.operators.matching import prepare_searches
+from cardloom.operators.matching import Searches, prepare_searches
 from cardloom.schemas import SEARCHED_FIELDS
 from cardloom.sources.tables import read_table
 from cardloom.storage.workspace import materialize_measured
 
+_DAYS_PER_SPAN = 16
+
 
 def daily_hits(terms: DataFrame, cards: DataFrame) -> DataFrame:
     """Per term and day, the matching rows and the change since the stored day before."""
-    searches = prepare_searches(terms)
-    counts = searches.matches(cards).groupBy("pattern_id", "run_date").agg(F.count("*").alias("n_hits"))
-    every_day = searches.identify(terms).withColumn("run_date", F.explode(F.lit(run_dates(cards)).cast("array<date>")))
+    searches, days = prepare_searches(terms), run_dates(cards)
+    counts = _hits_per_pattern(searches, cards, min(days, default=None))
+    every_day = searches.identify(terms).withColumn("run_date", F.explode(F.lit(days).cast("array<date>")))
     hits = lookup(every_day, counts, ["pattern_id", "run_date"]).na.fill({"n_hits": 0})
     change = F.col("n_hits") - F.lag("n_hits").over(Window.partitionBy("term_id").orderBy("run_date"))
     return hits.select("term_id", "run_date", "n_hits", change.alias("hit_change"))
@@ -51,3 +54,25 @@ def search_hits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hit_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly what share of all final rows each saved search matches."""
     return estimated_shares(read_table(spark, data_dir, "search_terms"), read_table(spark, data_dir, "final_cards"))
+
+
+def _hits_per_pattern(searches: Searches, cards: DataFrame, first_day: date | None) -> DataFrame:
+    """`pattern_id`, `run_date` and `n_hits`.
+
+    Most cards read the same day after day. So each wording is searched once for a span of days, and carries a
+    count of its rows for each day of the span.
+    """
+    offset = F.datediff("run_date", F.lit(first_day)) % _DAYS_PER_SPAN
+    counters = [f"day_{n}" for n in range(_DAYS_PER_SPAN)]
+    wordings = (
+        cards.withColumn("offset", offset)
+        .groupBy(*SEARCHED_FIELDS, F.date_sub("run_date", "offset").alias("span"))
+        .agg(*(F.count_if(F.col("offset") == n).alias(name) for n, name in enumerate(counters)))
+    )
+    return (
+        searches.matches(wordings)
+        .groupBy("pattern_id", "span")
+        .agg(F.array(*map(F.sum, counters)).alias("counts"))
+        .select("pattern_id", "span", F.posexplode("counts").alias("offset", "n_hits"))
+        .select("pattern_id", F.date_add("span", "offset").alias("run_date"), "n_hits")
+    )

@@ -126,9 +126,10 @@ class RawLayer(DatedLayer):
         """A usable body stays as sent and gains the key `_fetch`; a rejected one is quoted inside that key."""
         payload, rejected = F.col("payload"), F.col("rejected")
         fetch = F.to_json(F.struct(*_FETCH.names).withField("payload", F.when(rejected, payload)))
+        closing = F.octet_length(payload) - F.octet_length(F.substring_index(payload, "}", -1))
+        unclosed = F.substring(payload.cast("binary"), 1, closing - 1).cast("string")
         # Well-formed JSON has line breaks only between tokens, where they mean nothing.
-        body = F.btrim(F.replace(F.replace(payload, F.lit("\n")), F.lit("\r")), F.lit(" \t"))
-        reopened = F.concat(F.left(body, F.length(body) - 1), F.lit(","))
+        reopened = F.concat(F.replace(F.replace(unclosed, F.lit("\n")), F.lit("\r")), F.lit(","))
         return F.concat(F.when(rejected, "{").otherwise(reopened), F.lit('"_fetch":'), fetch, F.lit("}"))
 
     @staticmethod

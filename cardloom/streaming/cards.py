@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from cardloom.operators.hits import by_term
 from cardloom.operators.matching import prepare_searches
 from cardloom.operators.snapshots import identified
-from cardloom.plans.search.saved import by_term
 from cardloom.schemas import CARD_DETAILS, CARD_FIELDS, CARD_KEY, FINAL_CARD, SEARCHED_FIELDS, record
 from cardloom.sources.tables import read_table
 from cardloom.storage.collection import Collection, as_documents
@@ -79,10 +79,13 @@ class AlertStream(StreamJob):
         self.alerts = VersionedTable(root / "alerts", schema, ["term_id", *CARD_KEY])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return identified(stream).select("run_date", "multiverseid", *SEARCHED_FIELDS)
+        return identified(stream).select("multiverseid", *SEARCHED_FIELDS, F.col("run_date").alias("first_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        matched = self.searches.matches(batch).groupBy(*self.found.columns).agg(F.min("run_date").alias("first_date"))
+        # A card mostly reads the same on every day of a batch, and is then searched only once.
+        first_date = F.min("first_date").alias("first_date")
+        wordings = batch.groupBy("multiverseid", *SEARCHED_FIELDS).agg(first_date)
+        matched = self.searches.matches(wordings).groupBy(*self.found.columns).agg(first_date)
         due = by_term(self.searches, self.terms, matched.join(self.found, self.found.columns, "left_anti"))
         compared = due.join(self.alerts.read().withColumnRenamed("first_date", "held"), self.alerts.key, "left")
         self.alerts.upsert(compared.where(F.col("held").isNull() | (F.col("first_date") < F.col("held"))))
