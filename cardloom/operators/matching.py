@@ -93,7 +93,8 @@ class Searches(ABC):
     def matches(self, cards: DataFrame) -> DataFrame:
         """A row for each card and pattern that match, with `pattern_id`, `in_name`, `in_text`, `in_artist`."""
         folded = {name: self.dialect.fold_field(F.col(field)) for name, field in zip(_FOLDED, SEARCHED_FIELDS)}
-        readable = cards.withColumns(folded).withColumn("_haystack", F.concat_ws(self.dialect.separator, *_FOLDED))
+        readable = cards.dropna("all", subset=SEARCHED_FIELDS).withColumns(folded)
+        readable = readable.withColumn("_haystack", F.concat_ws(self.dialect.separator, *_FOLDED))
         parts = [_verified(self._candidates(readable, fits_jvm=True), F.rlike)]
         if self._needs_python():
             parts.append(_verified(self._candidates(readable, fits_jvm=False), _python_rlike))
