@@ -3,17 +3,23 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from cardloom.functions.dates import run_day
 from cardloom.functions.documents import cards_in_order, to_envelope
 from cardloom.operators.joins import small_table
-from cardloom.plans.daily.chain import DailyChain
+from cardloom.plans.catalogue.history import CardHistory
+from cardloom.plans.daily.chain import STAGES, DailyChain
 from cardloom.plans.formatting.format import format_day
 from cardloom.plans.ingest.download import download_day
-from cardloom.plans.publishing.export import export_day
+from cardloom.plans.publishing.delta import publish_changes
+from cardloom.plans.publishing.export import cards_to_export, export_day
+from cardloom.plans.publishing.guard import publish_plausible_days
+from cardloom.plans.publishing.upsert import merge_cards
+from cardloom.plans.search.index import SearchIndex
 from cardloom.plans.search.single import search
 from cardloom.plans.upkeep.archive import archive_days
 from cardloom.plans.upkeep.retention import KEEP_DAYS, expired_folders
@@ -22,8 +28,27 @@ from cardloom.schemas import API_RESPONSES, CARD_ORDER
 from cardloom.session import open_session
 from cardloom.sources.live import LiveFetcher
 from cardloom.sources.paged import PageFetcher, RecordedFetcher
+from cardloom.sources.tables import read_table
 from cardloom.storage.lake import Lake
 from cardloom.storage.layers import AbsentDay
+from cardloom.streaming.cards import AlertStream, ExportStream, LatestCardsStream
+from cardloom.streaming.pages import CrawlProgressStream, FormatStream, IngestStream
+from cardloom.streaming.requests import AnswerStream, TrafficStream, VisitStream
+
+_STREAMS = {
+    job.name: job
+    for job in (
+        IngestStream,
+        CrawlProgressStream,
+        FormatStream,
+        ExportStream,
+        LatestCardsStream,
+        AlertStream,
+        AnswerStream,
+        TrafficStream,
+        VisitStream,
+    )
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,14 +75,24 @@ def _format(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the served collection by one final day."""
-    export_day(Lake(spark, args.root), args.year, args.month, args.day, CARD_ORDER if args.by_name else ())
+    """Bring the served collection to one final day."""
+    lake = Lake(spark, args.root)
+    if args.mode == "delta":
+        publish_changes(lake.collection, cards_to_export(lake, _day(args)))
+    elif args.mode == "merge":
+        merge_cards(lake.collection, cards_to_export(lake, _day(args)))
+    elif args.mode == "guarded":
+        [decision] = publish_plausible_days(lake.collection, cards_to_export(lake, _day(args)))
+        if not decision.published:
+            raise ValueError(f"held back: {decision.n_cards} cards would replace {decision.n_before}")
+    else:
+        export_day(lake, args.year, args.month, args.day, CARD_ORDER if args.mode == "sorted" else ())
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download, format and export one date, going on where an earlier run stopped."""
     chain = DailyChain(_fetcher(spark, args), Lake(spark, args.root))
-    stages = chain.rerun(args.date) if args.again else chain.run(args.date)
+    stages = (chain.rerun if args.again else chain.run)(args.date, args.through)
     print(f"{args.date}: {', '.join(stages) or 'nothing left to do'}")
 
 
@@ -67,9 +102,21 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     print(hits.agg(to_envelope(cards_in_order("hit_no"))).first()[0])
 
 
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the substring index of the served collection."""
+    lake = Lake(spark, args.root)
+    SearchIndex(lake.root / "index").rebuild(lake.collection.read())
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge one final day into the history of card versions."""
+    lake = Lake(spark, args.root)
+    CardHistory(lake.root / "history").merge_day(cards_to_export(lake, _day(args)), _day(args))
+
+
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy one final day to the columnar archive."""
-    archive_days(Lake(spark, args.root), [run_day(args.year, args.month, args.day)])
+    archive_days(Lake(spark, args.root), [_day(args)])
 
 
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,6 +126,16 @@ def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder.path)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume one of the streaming jobs."""
+    lake = Lake(spark, args.root)
+    if args.job == AlertStream.name:
+        job = AlertStream(lake, read_table(spark, args.data, "search_terms"))
+    else:
+        job = _STREAMS[args.job](lake)
+    job.start(job.arrivals(args.data), args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the queries on a folder of input tables."""
     result = all_queries()[args.name](spark, args.data)
@@ -88,6 +145,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _day(args: argparse.Namespace) -> date:
+    return run_day(args.year, args.month, args.day)
+
+
 def _fetcher(spark: SparkSession, args: argparse.Namespace) -> PageFetcher:
     if args.recorded:
         return RecordedFetcher(spark.read.schema(API_RESPONSES).parquet(args.recorded))
@@ -96,12 +157,11 @@ def _fetcher(spark: SparkSession, args: argparse.Namespace) -> PageFetcher:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake = argparse.ArgumentParser(add_help=False)
+    lake, day, data, source = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--root", required=True, help="the folder that holds raw, final and collection")
-    day = argparse.ArgumentParser(add_help=False)
     for part in ("--year", "--month", "--day"):
         day.add_argument(part, required=True, type=int)
-    source = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data", required=True, help="the folder of the input tables")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--url", action="append", help="the address of a feed's first page; repeat for more feeds")
     origin.add_argument("--recorded", help="a Parquet log of responses to read instead of the live source")
@@ -111,24 +171,34 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, parents=shared)
         own.set_defaults(command=command)
         return own
 
     add(_download, lake, day, source)
     add(_format, lake, day)
-    add(_export, lake, day).add_argument("--by-name", action="store_true", help="store the cards in order of name")
+    add(_export, lake, day).add_argument(
+        "--mode",
+        choices=["replace", "sorted", "guarded", "delta", "merge"],
+        default="replace",
+        help="replace all; do so in order of name; do so unless the day has shrunk; write only changes; never delete",
+    )
     run = add(_run, lake, source)
     run.add_argument("--date", required=True, help="the logical date, YYYY-MM-DD")
+    run.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage to do")
     run.add_argument("--again", action="store_true", help="also redo the stages that have finished")
     searching = add(_search, lake)
     searching.add_argument("text", help="a regular expression; case is ignored")
     searching.add_argument("--literal", action="store_true", help="take every character of the text as itself")
+    add(_index, lake)
+    add(_history, lake, day)
     add(_archive, lake, day)
     add(_obsolete, lake).add_argument("--keep-days", type=int, default=KEEP_DAYS)
-    query = add(_query)
+    stream = add(_stream, lake, data)
+    stream.add_argument("job", choices=list(_STREAMS))
+    stream.add_argument("--every", help="keep running and look for rows at this interval, such as '1 minute'")
+    query = add(_query, data)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--data", required=True, help="the folder of the input tables")
     query.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
     return parser

@@ -43,7 +43,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """`node` and a `component` label for every node of the undirected `edges` (left, right).
 
-    Each pass ranks the nodes by a fresh hash and contracts every node into the lowest-ranked one it is seen to
+    Each pass ranks the nodes by a fresh hash and merges every node into the lowest-ranked one it is seen to
     be connected with. Whatever its shape, the graph is expected to shrink by a constant factor per pass
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """

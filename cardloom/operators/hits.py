@@ -9,8 +9,10 @@ from cardloom.operators.ranking import top_per_group
 from cardloom.schemas import HITS_PER_SEARCH, SEARCHED_FIELDS
 from cardloom.storage.workspace import materialize
 
-# About how many documents the first stretch holds, and how much longer each further one is.
-FIRST_STRETCH = 20_000
+# The first stretch holds as many documents as could give about this many matches, but no fewer than the
+# shortest worth a pass of its own. Each further stretch is longer by a constant factor.
+FIRST_STRETCH_MATCHES = 1_000_000
+SHORTEST_STRETCH = 4_000
 STRETCH_GROWTH = 200
 
 MAX_BROADCAST_TERMS = 1_000_000
@@ -34,11 +36,11 @@ def first_hits(
         return found if hits is None else found.union(hits.drop("hit_no"))
 
     hits = None
-    for last_id in _stretch_ends(documents):
+    for last_id in _stretch_ends(documents, searches.n_patterns):
         hits = materialize(best(matches(documents.where(F.col("doc_id") <= last_id))))
         documents = documents.where(F.col("doc_id") > last_id)
         searches = searches.without(hits.where(F.col("hit_no") == limit))
-        if searches is None:
+        if not searches.n_patterns:
             return hits
     return best(matches(documents))
 
@@ -59,10 +61,10 @@ def by_term(searches: Searches, terms: DataFrame, results: DataFrame) -> DataFra
     return lookup(results, owners.hint(strategy), ["pattern_id"], "inner")
 
 
-def _stretch_ends(documents: DataFrame) -> list[int]:
+def _stretch_ends(documents: DataFrame, n_patterns: int) -> list[int]:
     """Where to cut, supposing evenly spread ids. Uneven ones cost time but change no result."""
     count, lowest, highest = documents.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    ends, size = [], FIRST_STRETCH
+    ends, size = [], max(SHORTEST_STRETCH, FIRST_STRETCH_MATCHES // max(n_patterns, 1))
     while 2 * size < count:
         ends.append(lowest + (highest - lowest) * size // count)
         size *= STRETCH_GROWTH

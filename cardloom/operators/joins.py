@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_PUSHED_KEYS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of `table` to the rows with the same keys, null being equal to null.
@@ -21,6 +23,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def pruned(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """`rows`, made ready for an inner join with `partners` on the whole number `key`.
+
+    If the partners have few keys, those become a filter, by which the scan skips most of a sorted table.
+    """
+    keys = [str(row[key]) for row in partners.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(keys) > MAX_PUSHED_KEYS:
+        return rows
+    return rows.where(f"{key} IN ({', '.join(keys)})") if keys else rows.limit(0)
+
+
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str, piece: int = 100_000) -> DataFrame:
     """Repeat each row for the numbers `first` to `last`. Long ranges are cut into pieces for separate tasks."""
     bounded = rows.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})

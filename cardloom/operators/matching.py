@@ -79,12 +79,14 @@ def prepare_searches(rows: DataFrame, dialect: Dialect = AS_PATTERN) -> "Searche
 class Searches(ABC):
     """A set of patterns, each known by a `pattern_id`.
 
-    `texts` maps `search_text` to that id, and `n_uses` is the number of rows that the texts were taken from.
+    `texts` maps `search_text` to that id, `n_uses` is the number of rows that the texts were taken from, and
+    there are at most `n_patterns` patterns.
     """
 
     texts: DataFrame
     dialect: Dialect
     n_uses: int
+    n_patterns: int
 
     def identify(self, rows: DataFrame) -> DataFrame:
         """Add the `pattern_id` of each row's `search_text`; it is null where the text is refused."""
@@ -105,8 +107,8 @@ class Searches(ABC):
         """Left-join `values`, which has one row of a small fixed width for each pattern or text."""
 
     @abstractmethod
-    def without(self, done: DataFrame) -> Self | None:
-        """These searches less the patterns in `done`; None if that leaves none."""
+    def without(self, done: DataFrame) -> Self:
+        """These searches less the patterns in `done`, which names each at most once."""
 
     @abstractmethod
     def _needs_python(self) -> bool:
@@ -129,15 +131,15 @@ class BroadcastSearches(Searches):
         read = ((text, _try_pattern(dialect.pattern, form)) for text, form in sorted(prepared.items()))
         known = [(text, ids.setdefault(pattern, len(ids))) for text, pattern in read if pattern]
         texts = small_table(spark, known, "search_text string, pattern_id int")
-        return cls(texts, dialect, n_uses, {number: pattern for pattern, number in ids.items()})
+        return cls(texts, dialect, n_uses, len(ids), {number: pattern for pattern, number in ids.items()})
 
     def attach(self, rows: DataFrame, values: DataFrame, key: str = "pattern_id") -> DataFrame:
         return rows.join(F.broadcast(values), key, "left")
 
-    def without(self, done: DataFrame) -> Self | None:
+    def without(self, done: DataFrame) -> Self:
         dropped = {row.pattern_id for row in done.select("pattern_id").collect()}
         left = {number: pattern for number, pattern in self.patterns.items() if number not in dropped}
-        return replace(self, patterns=left) if left else None
+        return replace(self, patterns=left, n_patterns=len(left))
 
     def _needs_python(self) -> bool:
         return not all(pattern.fits_jvm for pattern in self.patterns.values())
@@ -168,14 +170,15 @@ class JoinedSearches(Searches):
         )
         known = stored.select("search_text", "pattern.*").dropna().withColumn("pattern_id", fingerprint("regex"))
         patterns = first_per_group(known.drop("search_text"), ["pattern_id"], ["is_plain", "needles"])
-        return cls(known.select("search_text", "pattern_id"), dialect, n_uses, patterns, measured["unfit"] == 0)
+        ids = known.select("search_text", "pattern_id")
+        return cls(ids, dialect, n_uses, measured["rows"], patterns, all_fit_jvm=measured["unfit"] == 0)
 
     def attach(self, rows: DataFrame, values: DataFrame, key: str = "pattern_id") -> DataFrame:
         return lookup(rows, values, [key])
 
-    def without(self, done: DataFrame) -> Self | None:
+    def without(self, done: DataFrame) -> Self:
         left, measured = materialize_measured(self.patterns.join(done, "pattern_id", "left_anti"))
-        return replace(self, patterns=left) if measured["rows"] else None
+        return replace(self, patterns=left, n_patterns=measured["rows"])
 
     def _needs_python(self) -> bool:
         return not self.all_fit_jvm

@@ -77,8 +77,8 @@ def _thirds(text: Column, length: Column, shift: Column) -> Column:
 def _possible_thirds(typed: Column) -> Column:
     """`_thirds` for every length and shift that two edits allow."""
     slack = F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))
-    return F.flatten(
-        F.transform(
-            slack, lambda extra: F.flatten(F.transform(slack, lambda shift: _thirds(typed, F.length(typed) + extra, shift)))
-        )
-    )
+
+    def at_every_shift(extra: Column) -> Column:
+        return F.flatten(F.transform(slack, lambda shift: _thirds(typed, F.length(typed) + extra, shift)))
+
+    return F.flatten(F.transform(slack, at_every_shift))

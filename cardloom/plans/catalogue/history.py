@@ -62,9 +62,9 @@ class CardHistory(VersionedTable):
         if day.isoformat() < last_day:
             raise ValueError(f"the history already reaches {last_day}")
         if day.isoformat() > last_day:
-            self.upsert(self._changes(cards.where(F.col("run_date") == day), day), last_day=day.isoformat())
+            self.upsert(self._changed_versions(cards.where(F.col("run_date") == day), day), last_day=day.isoformat())
 
-    def _changes(self, cards: DataFrame, day: date) -> DataFrame:
+    def _changed_versions(self, cards: DataFrame, day: date) -> DataFrame:
         newest = first_per_group(self.read(), CARD_KEY, [F.desc("valid_from")])
         held = newest.select(*CARD_KEY, F.struct(*VERSION.names).alias("held"))
         seen = daily_cards(cards).select(*CARD_KEY, F.struct(*CARD_FIELDS).alias("seen"))

@@ -13,7 +13,7 @@ from cardloom.operators.ordered import least_of
 from cardloom.operators.requests import each_once
 from cardloom.plans.traffic.keystrokes import PAUSE, over_later_requests
 from cardloom.sources.tables import read_table
-from cardloom.storage.workspace import materialize, materialize_measured
+from cardloom.storage.workspace import materialize_measured
 
 
 def settling_scores(requests: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def settling_scores(requests: DataFrame) -> DataFrame:
 
     features = _features(F.zeroifnull(n_sent), F.zeroifnull(n_settled), base_rate)
     log_odds = model.intercept + sum(float(weight) * value for weight, value in zip(model.coefficients, features))
-    return lookup(testing, per_text, ["text"]).select("request_id", "settled", (1 / (1 + F.exp(-log_odds))).alias("score"))
+    score = 1 / (1 + F.exp(-log_odds))
+    return lookup(testing, per_text, ["text"]).select("request_id", "settled", score.alias("score"))
 
 
 def learn_settled_requests(spark: SparkSession, data_dir: str) -> DataFrame:

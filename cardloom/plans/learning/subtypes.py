@@ -56,4 +56,5 @@ def learn_subtypes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _clues() -> Column:
     """The words of the card, and those of its name once more as such, since a name says more than a mention."""
     in_name, in_text = words(F.lower("name")), words(F.lower("text"))
-    return F.array_distinct(F.concat(in_name, in_text, F.transform(in_name, lambda word: F.concat(F.lit("name:"), word))))
+    as_name = F.transform(in_name, lambda word: F.concat(F.lit("name:"), word))
+    return F.array_distinct(F.concat(in_name, in_text, as_name))

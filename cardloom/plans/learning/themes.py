@@ -27,8 +27,8 @@ def text_themes(documents: DataFrame, n_themes: int = 12, seed: int = 0) -> Data
 
     idf = _telling_words(wordings, measured["rows"])
     if not idf:
-        nothing = F.lit(None)
-        return worded.drop("words").withColumns({"theme_no": nothing.cast("int"), "theme_words": nothing.cast("string")})
+        no_theme = {"theme_no": F.lit(None).cast("int"), "theme_words": F.lit(None).cast("string")}
+        return worded.drop("words").withColumns(no_theme)
 
     has_words = F.array_size(F.unwrap_udt("features")["values"]) > 0
     model = KMeans(k=n_themes, seed=seed, maxIter=15).fit(

@@ -1,6 +1,5 @@
 """Publishing a day with the fewest deletes and inserts."""
 
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,22 +46,22 @@ def plan_delta(documents: DataFrame, target: DataFrame) -> Delta:
     return Delta(materialize(deletes.select("doc_id")), inserts.select(*CARD_FIELDS), measured["size"])
 
 
-def apply_delta(collection: Collection, delta: Delta, day: date) -> None:
-    """Store the deletes and inserts as one new version. An empty delta writes nothing."""
+def publish_changes(collection: Collection, cards: DataFrame) -> Delta:
+    """Bring the collection to the newest day in `cards` in one new version. If it is there already, write nothing."""
+    newest = cards.agg(F.max("run_date")).first()[0]
+    delta = plan_delta(collection.read(), cards.where(F.col("run_date") == newest))
     if delta.size:
         highest_id = collection.highest_id()
-        inserts = as_documents(delta.inserts.withColumn("last_seen", F.lit(day).cast("date")), highest_id)
+        inserts = as_documents(delta.inserts.withColumn("last_seen", F.lit(newest).cast("date")), highest_id)
         collection.upsert(inserts, delta.deletes, highest_id=highest_id)
+    return delta
 
 
 def publish_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the served collection to the newest final day, and say what became of each document."""
-    cards = read_table(spark, data_dir, "final_cards")
-    newest = cards.agg(F.max("run_date")).first()[0]
     collection = scratch_lake(spark, data_dir, "served_cards").collection
     before = collection.read()
-    delta = plan_delta(before, cards.where(F.col("run_date") == newest))
-    apply_delta(collection, delta, newest)
+    delta = publish_changes(collection, read_table(spark, data_dir, "final_cards"))
 
     deleted = delta.deletes.withColumn("outcome", F.lit("delete"))
     old = before.join(deleted, "doc_id", "left").na.fill({"outcome": "keep"})

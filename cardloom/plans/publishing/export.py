@@ -19,13 +19,21 @@ class EmptyDay(ValueError):
     """A day has no cards, and exporting it would leave users with nothing to search."""
 
 
+def cards_to_export(lake: Lake, day: date) -> DataFrame:
+    """The day's final cards; raises AbsentDay or EmptyDay if there are none."""
+    cards = lake.final.cards([day])
+    if cards.isEmpty():
+        raise EmptyDay(f"{day} has no cards")
+    return cards
+
+
 def export_day(lake: Lake, year: int | str, month: int | str, day: int | str, order: Sequence[str] = ()) -> None:
     """Replace the collection by the day's cards, atomically; raises AbsentDay or EmptyDay and leaves it as it was.
 
     Searches answer in the store's order. That is the order of the files, unless `order` names fields to sort by.
     """
     run_date = run_day(year, month, day)
-    cards = _cards_to_export(lake, run_date)
+    cards = cards_to_export(lake, run_date)
     lake.collection.publish(sort_evenly(cards, order) if order else cards, run_date)
 
 
@@ -34,7 +42,7 @@ def export_to_store(lake: Lake, day: date, connector: str, **options: str) -> No
 
     Whether readers of that store can see a half-loaded state is up to the connector.
     """
-    documents = _cards_to_export(lake, day).withColumnsRenamed(JSON_NAMES)
+    documents = cards_to_export(lake, day).select(*CARD_FIELDS).withColumnsRenamed(JSON_NAMES)
     documents.write.format(connector).options(**options).mode("overwrite").save()
 
 
@@ -51,10 +59,3 @@ def card_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     cards = read_table(spark, data_dir, "final_cards")
     documents = cards.select("run_date", to_document(card_struct()).alias("document"))
     return documents.withColumn("card", from_document(F.col("document"))).select("run_date", "document", "card.*")
-
-
-def _cards_to_export(lake: Lake, day: date) -> DataFrame:
-    cards = lake.final.cards([day]).select(*CARD_FIELDS)
-    if cards.isEmpty():
-        raise EmptyDay(f"{day} has no cards")
-    return cards

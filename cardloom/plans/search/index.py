@@ -3,43 +3,40 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import grams
 from cardloom.operators.hits import by_term
-from cardloom.operators.joins import lookup
+from cardloom.operators.joins import lookup, pruned
 from cardloom.operators.matching import AS_LITERAL, prepare_searches
+from cardloom.operators.postings import GRAM_SIZE, POSTINGS, posting_lists
 from cardloom.operators.ranking import first_per_group
 from cardloom.schemas import SEARCHED_FIELDS
 from cardloom.sources.tables import read_table
 from cardloom.storage.files import Location
 from cardloom.storage.versioned import VersionedTable
-from cardloom.storage.workspace import Workspace, materialize, materialize_measured
-
-GRAM_SIZE = 3
-MAX_PUSHED_GRAMS = 1000
+from cardloom.storage.workspace import Workspace, materialize
 
 
 class SearchIndex(VersionedTable):
-    """One posting (gram, doc_id) for every three consecutive lower-case characters of a document.
+    """The documents of every three consecutive lower-case characters, as one or more lists per gram.
 
-    The index is divided by document, and each file is sorted by a hash of the gram, which sorts much faster than
-    text. Building it thus needs no shuffle, the commonest gram is spread like any other, and a look-up skips
-    within each file by Parquet's statistics.
+    The index is divided by document and each file is sorted by a hash of the gram. Building it thus needs no
+    shuffle, the commonest gram is spread like any other, and a look-up skips within each file by Parquet's
+    statistics.
     """
 
     def __init__(self, root: Location):
-        super().__init__(root, "gram_hash int, gram string, doc_id bigint")
+        super().__init__(root, f"gram_hash int, {POSTINGS}")
 
     def rebuild(self, documents: DataFrame) -> None:
-        postings = documents.select(F.explode(_grams_of(*SEARCHED_FIELDS)).alias("gram"), "doc_id")
-        self.replace(postings.withColumn("gram_hash", F.hash("gram")).sortWithinPartitions("gram_hash"))
+        postings = posting_lists(documents, [F.lower(field) for field in SEARCHED_FIELDS])
+        self.replace(_with_hash(postings).sortWithinPartitions("gram_hash"))
 
     def statistics(self) -> DataFrame:
         """Per gram, the number of its documents and the range of their ids."""
-        ids = F.count("*").alias("n_docs"), F.min("doc_id").alias("min_doc_id"), F.max("doc_id").alias("max_doc_id")
-        return self.read().groupBy("gram").agg(*ids)
+        return _per_gram(self.read())
 
     def find(self, terms: DataFrame, documents: DataFrame) -> DataFrame:
         """`term_id` and `doc_id` of every document that contains a term literally, ignoring case.
@@ -50,21 +47,22 @@ class SearchIndex(VersionedTable):
         is_indexed = F.length("needle") >= GRAM_SIZE
         candidates = materialize(self._candidates(terms.where(is_indexed).select("needle").distinct()))
         is_there = reduce(or_, (F.lower(field).contains(F.col("needle")) for field in SEARCHED_FIELDS))
-        confirmed = candidates.join(documents, "doc_id").where(is_there).select("needle", "doc_id")
+        confirmed = candidates.join(pruned(documents, candidates, "doc_id"), "doc_id").where(is_there)
+        found = lookup(confirmed.select("needle", "doc_id"), terms, ["needle"], "inner").select("term_id", "doc_id")
 
         short = prepare_searches(terms.where(~is_indexed), AS_LITERAL)
-        scanned = by_term(short, terms, short.matches(documents)).select("term_id", "doc_id")
-        return lookup(confirmed, terms, ["needle"], "inner").select("term_id", "doc_id").union(scanned)
+        if short.n_patterns:
+            found = found.union(by_term(short, terms, short.matches(documents)).select("term_id", "doc_id"))
+        return found
 
     def _candidates(self, needles: DataFrame) -> DataFrame:
-        wanted, measured = materialize_measured(needles.withColumn("gram", F.explode(_grams_of("needle"))))
-        postings = self.read()
-        if measured["rows"] <= MAX_PUSHED_GRAMS:
-            hashes = [row[0] for row in wanted.select(F.hash("gram")).collect()]
-            postings = postings.where(F.col("gram_hash").isin(hashes))
-        counted = lookup(wanted, postings.groupBy("gram").count(), ["gram"])
-        rarest = first_per_group(counted, ["needle"], [F.asc_nulls_first("count"), "gram"])
-        return lookup(postings, materialize(rarest), ["gram"], "inner").select("needle", "doc_id")
+        own_grams = F.explode(F.array_distinct(grams(F.col("needle"), GRAM_SIZE)))
+        wanted = _with_hash(needles.withColumn("gram", own_grams))
+        postings = pruned(self.read(), wanted, "gram_hash")
+        counted = lookup(wanted, _per_gram(postings), ["gram"])
+        rarest = first_per_group(counted, ["needle"], [F.asc_nulls_first("n_docs"), "gram"])
+        lists = lookup(postings, materialize(rarest.select("needle", "gram")), ["gram"], "inner")
+        return lists.select("needle", F.explode("doc_ids").alias("doc_id"))
 
 
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +82,13 @@ def _indexed(documents: DataFrame) -> SearchIndex:
     return index
 
 
-def _grams_of(*columns: str) -> Column:
-    return F.array_distinct(F.concat(*(grams(F.lower(column), GRAM_SIZE) for column in columns)))
+def _with_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("gram_hash", F.hash("gram"))
+
+
+def _per_gram(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("gram").agg(
+        F.sum(F.array_size("doc_ids")).alias("n_docs"),
+        F.min(F.array_min("doc_ids")).alias("min_doc_id"),
+        F.max(F.array_max("doc_ids")).alias("max_doc_id"),
+    )

@@ -1,6 +1,8 @@
 """Running a table of saved searches (term_id, search_text). A refused text never fails the others."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.documents import cards_in_order, from_envelope, to_envelope
@@ -8,19 +10,25 @@ from cardloom.functions.patterns import refusal
 from cardloom.functions.text import list_entries
 from cardloom.operators.hits import by_term, first_hits
 from cardloom.operators.joins import lookup
-from cardloom.operators.matching import AS_LITERAL, prepare_searches
+from cardloom.operators.matching import AS_LITERAL, Searches, prepare_searches
 from cardloom.operators.ranking import top_per_group
 from cardloom.operators.requests import each_once
 from cardloom.operators.reshape import blank_nulls
 from cardloom.schemas import CARD_FIELDS, HITS_PER_SEARCH
 from cardloom.sources.tables import read_table
+from cardloom.storage.files import Location
+from cardloom.storage.workspace import Workspace
+
+log = logging.getLogger(__name__)
 
 VALUES_PER_FACET = 5
 
 
-def search_many(terms: DataFrame, documents: DataFrame) -> DataFrame:
-    """The first 20 documents of each term."""
+def search_many(terms: DataFrame, documents: DataFrame, refusals: Location | None = None) -> DataFrame:
+    """The first 20 documents of each term. The terms that get no answer are listed in the new folder `refusals`."""
     searches = prepare_searches(terms)
+    if refusals:
+        _report_refusals(searches, terms, refusals)
     hits = by_term(searches, terms, first_hits(searches, documents, CARD_FIELDS))
     return hits.select("term_id", "hit_no", "doc_id", *CARD_FIELDS)
 
@@ -92,8 +100,8 @@ def facets(terms: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 20 served cards for every saved search."""
-    return search_many(*_inputs(spark, data_dir))
+    """The first 20 served cards for every saved search. Refused ones are stored apart and counted in the log."""
+    return search_many(*_inputs(spark, data_dir), refusals=Workspace(spark, "search").root / "refused")
 
 
 def refused_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +138,14 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return facets(*_inputs(spark, data_dir))
 
 
+def _report_refusals(searches: Searches, terms: DataFrame, folder: Location) -> None:
+    reason = F.when(F.col("search_text").isNull(), "missing").otherwise("malformed")
+    refused = searches.identify(terms).where(F.col("pattern_id").isNull()).withColumn("reason", reason)
+    written = Observation()
+    refused.drop("pattern_id").observe(written, F.count("*").alias("n_terms")).write.json(folder.path)
+    if written.get["n_terms"]:
+        log.warning("%d saved searches were refused; they are listed in %s", written.get["n_terms"], folder.path)
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "search_terms"), read_table(spark, data_dir, "served_cards")

@@ -15,7 +15,7 @@ from cardloom.sources.tables import read_table
 PAUSE = timedelta(seconds=2)
 
 # A visitor's requests are put in order in pieces of this length, so a shared gateway fills many tasks.
-ORDERING_BLOCK = timedelta(minutes=5)
+ORDERING_BLOCK = timedelta(minutes=1)
 
 
 def settled_requests(requests: DataFrame) -> DataFrame:

@@ -2,22 +2,33 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Settings that are fixed when the application starts.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every expression takes several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Card text compresses tenfold and is costly to parse and match, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # A write that is divided by day keeps a file open per day instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The state of a stream that accepts any late row keeps growing, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. `settings` and whatever spark-submit passed win over `DEFAULTS`."""
-    conf = SparkConf().setAppName("cardloom").setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
-    spark = SparkSession.builder.config("spark.ui.enabled", "false").config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("cardloom").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

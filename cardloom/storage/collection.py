@@ -1,6 +1,7 @@
 """The served collection: the documents that searches run on."""
 
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,15 @@ class Collection(VersionedTable):
     def __init__(self, root: Location):
         super().__init__(root, DOCUMENT, key=["doc_id"])
 
-    def publish(self, cards: DataFrame, day: date) -> None:
+    def publish(self, cards: DataFrame, day: date, **notes: Any) -> None:
         """Replace all documents by one day's cards, numbered afresh in the order in which they come."""
         documents = as_documents(cards.withColumn("last_seen", F.lit(day)), after_id=0)
-        self.replace(documents, highest_id=0)
+        self.replace(documents, highest_id=0, day=day.isoformat(), **notes)
+
+    def published_day(self) -> date | None:
+        """The day of the last `publish`."""
+        day = self.notes.get("day")
+        return date.fromisoformat(day) if day else None
 
     def highest_id(self) -> int:
         """No id above this one has been in use since the last `publish`, not even by a deleted document."""

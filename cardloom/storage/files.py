@@ -43,6 +43,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def glob(self, pattern: str) -> list["Location"]:
         """What matches `pattern` below this folder, in order of path."""
         literal = Location(self.spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path))

@@ -31,6 +31,8 @@ class AbsentDay(FileNotFoundError):
 class DatedLayer:
     """A day counts as stored only once its writer has marked it finished, so half a day is never read."""
 
+    _READING = STRICT_JSON
+
     def __init__(self, root: Location):
         self.root = root
         self.spark = root.spark
@@ -51,13 +53,13 @@ class DatedLayer:
             days = self.days()
         elif absent := [self.folder(day).path for day in days if not self.has(day)]:
             raise AbsentDay(f"no finished day in {', '.join(absent)}")
-        reader = self.spark.read.schema(json_spelling(schema)).options(**STRICT_JSON)
+        reader = self.spark.read.schema(json_spelling(schema)).options(**self._READING)
         return _dated(reader.json([self.folder(day).path for day in days]), schema)
 
     def stream(self, schema: StructType) -> DataFrame:
         """Like `read`, as a stream of the files that land in any day's folder."""
         reader = self.spark.readStream.schema(json_spelling(schema))
-        reader = reader.options(maxBytesPerTrigger=BYTES_PER_BATCH, **STRICT_JSON)
+        reader = reader.options(maxBytesPerTrigger=BYTES_PER_BATCH, **self._READING)
         return _dated(reader.json((self.root / _ANY_DAY).path), schema)
 
     def write(self, rows: DataFrame, day: date) -> None:
@@ -102,6 +104,8 @@ class DatedLayer:
 class RawLayer(DatedLayer):
     """One line per page: the source's own JSON object, with its array `cards`."""
 
+    # With the encoding named, a list or object in a text field is read as compact JSON whatever its spacing.
+    _READING = {**STRICT_JSON, "encoding": "UTF-8"}
     _PAGE = record(cards=ArrayType(KEPT_CARD), **{MISFIT: StringType()})
 
     def pages(self, days: Sequence[date] | None = None) -> DataFrame:
@@ -126,8 +130,8 @@ class RawLayer(DatedLayer):
         """A usable body stays as sent and gains the key `_fetch`; a rejected one is quoted inside that key."""
         payload, rejected = F.col("payload"), F.col("rejected")
         fetch = F.to_json(F.struct(*_FETCH.names).withField("payload", F.when(rejected, payload)))
-        closing = F.octet_length(payload) - F.octet_length(F.substring_index(payload, "}", -1))
-        unclosed = F.substring(payload.cast("binary"), 1, closing - 1).cast("string")
+        last_brace = F.octet_length(payload) - F.octet_length(F.substring_index(payload, "}", -1))
+        unclosed = F.substring(payload.cast("binary"), 1, last_brace - 1).cast("string")
         # Well-formed JSON has line breaks only between tokens, where they mean nothing.
         reopened = F.concat(F.replace(F.replace(unclosed, F.lit("\n")), F.lit("\r")), F.lit(","))
         return F.concat(F.when(rejected, "{").otherwise(reopened), F.lit('"_fetch":'), fetch, F.lit("}"))

@@ -3,21 +3,32 @@
 import uuid
 from collections.abc import Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from cardloom.operators.joins import lookup
+from cardloom.operators.joins import lookup, small_table
 from cardloom.operators.ranking import first_per_group
 from cardloom.storage.files import Journal, Location
 
-# Upserts are folded into the base once this many have piled up, which keeps reading cheap.
+# Upserts are merged with each other once this many have piled up, which keeps reading cheap. The whole table is
+# rewritten only when they have grown to this share of it.
 MAX_PENDING_UPSERTS = 16
+MAX_PENDING_SHARE = 0.25
 _DELETED = "_deleted"
 
 
+class Version(NamedTuple):
+    """One state of a table: its folders of rows, the folders of changes on top of them, and the writers' notes."""
+
+    number: int
+    base: list[str]
+    upserts: list[str]
+    notes: dict[str, Any]
+
+
 class VersionedTable:
     """Every write goes to a new folder, and a journal names the folders that make up the current version.
 
@@ -35,48 +46,47 @@ class VersionedTable:
 
     @property
     def notes(self) -> dict[str, Any]:
-        return self._current()[1]["notes"]
+        return self.version().notes
+
+    def version(self) -> Version:
+        number, content = self._journal.latest()
+        return Version(**content) if number else Version(0, [], [], {})
 
     def read(self) -> DataFrame:
         """The current version. The frame keeps showing that version whatever is written later."""
-        _, version = self._current()
-        base = self._scan(version["base"], self.schema)
-        if not version["upserts"]:
+        version = self.version()
+        base = self._scan(version.base, self.schema)
+        if not version.upserts:
             return base
-        marked = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        upserts = reduce(
-            DataFrame.union,
-            (self._scan([path], marked).withColumn("_age", F.lit(-n)) for n, path in enumerate(version["upserts"])),
-        )
-        newest = first_per_group(upserts, self.key, ["_age"]).where(F.col(_DELETED).isNull())
-        untouched = lookup(base, upserts.select(self.key), self.key, "left_anti")
-        return untouched.select(self.schema.names).union(newest.select(self.schema.names))
+        changes = self._changes(version)
+        untouched = lookup(base, changes.select(self.key), self.key, "left_anti")
+        return untouched.union(self._newest(changes).where(F.col(_DELETED).isNull()).drop(_DELETED))
 
     def adopt(self, files: Location) -> None:
         """Start from existing Parquet files without copying them. They are never changed."""
-        self._commit(self._current(), {}, base=[files.qualified().path], upserts=[])
+        self._commit(self.version(), {}, base=[files.qualified().path], upserts=[])
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        current = self._current()
-        self._commit(current, notes, base=[self._write(rows.select(self.schema.names))], upserts=[])
+        self._commit(self.version(), notes, base=[self._write(rows.select(self.schema.names))], upserts=[])
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows whose keys, if the table has a key, it has never held."""
-        current = _, version = self._current()
-        self._commit(current, notes, base=[*version["base"], self._write(rows.select(self.schema.names))])
+        version = self.version()
+        self._commit(version, notes, base=[*version.base, self._write(rows.select(self.schema.names))])
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, **notes: Any) -> None:
         """Store `rows` in place of those with the same key and drop the keys in `deleted`; no key comes twice."""
-        current = _, version = self._current()
-        if not version["base"]:
+        version = self.version()
+        if not version.base:
             self.replace(rows, **notes)
             return
         changes = rows.select(self.schema.names)
         if deleted is not None:
-            changes = changes.unionByName(deleted.select(*self.key, F.lit(True).alias(_DELETED)), True)
-        self._commit(current, notes, upserts=[*version["upserts"], self._write(changes)])
-        if len(version["upserts"]) + 1 >= MAX_PENDING_UPSERTS:
-            self.compact()
+            marked = deleted.select(*self.key, F.lit(True).alias(_DELETED))
+            changes = changes.unionByName(marked, allowMissingColumns=True)
+        version = self._commit(version, notes, upserts=[*version.upserts, self._write(changes)])
+        if len(version.upserts) >= MAX_PENDING_UPSERTS:
+            self._merge_upserts(version)
 
     def compact(self) -> None:
         """Rewrite the current content as one folder."""
@@ -84,25 +94,40 @@ class VersionedTable:
 
     def superseded(self) -> list[Location]:
         """Folders that the current version doesn't use. They stay, since a reader may still be at them."""
-        _, version = self._current()
-        used = {*version["base"], *version["upserts"]}
+        version = self.version()
+        used = {*version.base, *version.upserts}
         return [folder for folder in self.root.glob("data-*") if folder.name not in used]
 
-    def _current(self) -> tuple[int, dict[str, Any]]:
-        number, version = self._journal.latest()
-        return number, {"base": [], "upserts": [], "notes": {}, **version}
+    def _changes(self, version: Version) -> DataFrame:
+        marked = StructType([*self.schema, StructField(_DELETED, BooleanType())])
+        upserts = (self._scan([name], marked).withColumn("_turn", F.lit(n)) for n, name in enumerate(version.upserts))
+        return reduce(DataFrame.union, upserts)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self.key, [F.desc("_turn")]).drop("_turn")
 
-    def _commit(self, current: tuple[int, dict[str, Any]], notes: dict[str, Any], **folders: list[str]) -> None:
-        number, version = current
-        self._journal.add(number, {**version, **folders, "notes": {**version["notes"], **notes}})
+    def _merge_upserts(self, version: Version) -> None:
+        base, pending = (sum(self._folder(name).size() for name in names) for names in (version.base, version.upserts))
+        if pending >= MAX_PENDING_SHARE * base:
+            self.compact()
+        else:
+            self._commit(version, {}, upserts=[self._write(self._newest(self._changes(version)))])
+
+    def _commit(self, old: Version, notes: dict[str, Any], **folders: list[str]) -> Version:
+        new = old._replace(number=old.number + 1, notes={**old.notes, **notes}, **folders)
+        self._journal.add(old.number, new._asdict())
+        return new
 
     def _write(self, rows: DataFrame) -> str:
         name = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet((self.root / name).path)
+        rows.write.parquet(self._folder(name).path)
         return name
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        paths = [folder if "/" in folder else (self.root / folder).path for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _folder(self, name: str) -> Location:
+        """The table's own folders go by their name, so that it can be moved; adopted ones by their full path."""
+        return Location(self.spark, name) if "/" in name else self.root / name
+
+    def _scan(self, names: list[str], schema: StructType) -> DataFrame:
+        if not names:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(self._folder(name).path for name in names))

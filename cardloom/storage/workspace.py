@@ -63,17 +63,18 @@ def scratch_scope() -> Iterator[None]:
             workspace.close()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table, and read that in their own session or in `spark`.
 
     That cuts the lineage, pins whatever was not deterministic, and tells the optimizer the true size.
     """
-    workspace = Workspace(rows.sparkSession, "table")
+    spark = spark or rows.sparkSession
+    workspace = Workspace(spark, "table")
     if (scope := _scoped.get()) is not None:
         scope.append(workspace)
     path = (workspace.root / "rows").path
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

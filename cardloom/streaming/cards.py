@@ -7,46 +7,49 @@ from pyspark.sql.types import DateType, StructType
 from cardloom.operators.hits import by_term
 from cardloom.operators.matching import prepare_searches
 from cardloom.operators.snapshots import identified
+from cardloom.plans.loading import scratch_lake
 from cardloom.schemas import CARD_DETAILS, CARD_FIELDS, CARD_KEY, FINAL_CARD, SEARCHED_FIELDS, record
 from cardloom.sources.tables import read_table
-from cardloom.storage.collection import Collection, as_documents
-from cardloom.storage.files import Location
+from cardloom.storage.collection import as_documents
+from cardloom.storage.lake import Lake
 from cardloom.storage.versioned import VersionedTable
 from cardloom.storage.workspace import materialize
 from cardloom.streaming.job import StreamJob, has_batch
 
 
 class ExportStream(StreamJob):
-    """Keeps a collection at the newest day seen: a newer day replaces it, the same day adds, an older is ignored."""
+    """Keeps the collection at the newest day seen: a newer day replaces it, the same day adds, an older is ignored."""
 
-    def __init__(self, root: Location):
-        super().__init__(root)
-        self.collection = Collection(root / "collection")
+    name = "export"
+    source = "final_cards"
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        collection = self.lake.collection
         newest = batch.agg(F.max("run_date")).first()[0]
-        if newest is None or has_batch(self.collection, batch_id):
+        if newest is None or has_batch(collection, batch_id):
             return
-        day, serving = newest.isoformat(), self.collection.notes.get("day", "")
+        serving = collection.published_day()
         cards = batch.where(F.col("run_date") == newest).withColumnRenamed("run_date", "last_seen")
-        if day > serving:
-            self.collection.replace(as_documents(cards, after_id=0), day=day, batch_id=batch_id)
-        elif day == serving:
-            self.collection.append(as_documents(cards, self.collection.highest_id()), batch_id=batch_id)
+        if serving is None or newest > serving:
+            collection.publish(cards, newest, batch_id=batch_id)
+        elif newest == serving:
+            collection.append(as_documents(cards, collection.highest_id()), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.collection.read().select(F.col("last_seen").alias("run_date"), *CARD_FIELDS)
+        return self.lake.collection.read().select(F.col("last_seen").alias("run_date"), *CARD_FIELDS)
 
 
 class LatestCardsStream(StreamJob):
     """Keeps every card ever seen in the form of its last day, with its first and last day."""
 
+    name = "latest"
+    source = "final_cards"
     output_mode = "update"
 
-    def __init__(self, root: Location):
-        super().__init__(root)
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
         schema = StructType([*FINAL_CARD, *record(first_seen=DateType(), last_seen=DateType())])
-        self.cards = VersionedTable(root / "cards", schema, CARD_KEY)
+        self.cards = VersionedTable(self.root / "cards", schema, CARD_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         latest = F.min(F.struct(-F.unix_date("run_date"), *CARD_DETAILS))
@@ -68,15 +71,19 @@ class LatestCardsStream(StreamJob):
 
 
 class AlertStream(StreamJob):
-    """Alerts each term once per arriving card that it matches and doesn't already find among `documents`."""
+    """Alerts each term once per arriving card that it matches and doesn't already find in the collection."""
 
-    def __init__(self, root: Location, terms: DataFrame, documents: DataFrame):
-        super().__init__(root)
+    name = "alerts"
+    source = "final_cards"
+
+    def __init__(self, lake: Lake, terms: DataFrame):
+        super().__init__(lake)
         self.terms = terms
         self.searches = prepare_searches(terms)
-        self.found = materialize(self.searches.matches(documents).select("pattern_id", *CARD_KEY).distinct())
+        served = self.searches.matches(identified(lake.collection.read()))
+        self.found = materialize(served.select("pattern_id", *CARD_KEY).distinct())
         schema = "term_id bigint, multiverseid string, name string, first_date date"
-        self.alerts = VersionedTable(root / "alerts", schema, ["term_id", *CARD_KEY])
+        self.alerts = VersionedTable(self.root / "alerts", schema, ["term_id", *CARD_KEY])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return identified(stream).select("multiverseid", *SEARCHED_FIELDS, F.col("run_date").alias("first_date"))
@@ -96,15 +103,15 @@ class AlertStream(StreamJob):
 
 def stream_export_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after all final cards have streamed in."""
-    return ExportStream.over_table(spark, data_dir, "final_cards")
+    return ExportStream(scratch_lake(spark, data_dir)).catch_up(data_dir)
 
 
 def stream_latest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card of the final stream in its latest form."""
-    return LatestCardsStream.over_table(spark, data_dir, "final_cards")
+    return LatestCardsStream(scratch_lake(spark, data_dir)).catch_up(data_dir)
 
 
 def stream_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved search, the streamed cards that are news to it."""
-    terms, documents = read_table(spark, data_dir, "search_terms"), read_table(spark, data_dir, "served_cards")
-    return AlertStream.over_table(spark, data_dir, "final_cards", terms, documents)
+    lake = scratch_lake(spark, data_dir, "served_cards")
+    return AlertStream(lake, read_table(spark, data_dir, "search_terms")).catch_up(data_dir)

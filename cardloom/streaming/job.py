@@ -1,27 +1,35 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardloom.sources.tables import stream_table
-from cardloom.storage.files import Location
+from cardloom.storage.lake import Lake
 from cardloom.storage.versioned import VersionedTable
-from cardloom.storage.workspace import Workspace, scratch_scope
+from cardloom.storage.workspace import materialize, scratch_scope
 
 
 class StreamJob(ABC):
-    """A stream with its checkpoint and its tables under one `root`. Starting it there again resumes it.
+    """A stream of the input table `source`, with its checkpoint and tables in a lake's folder `streams/NAME`.
 
-    After a stop Spark repeats the unfinished batch with the same rows and number, so `store` must leave the
-    same result when it is given a batch twice.
+    Starting it there again resumes it. After a stop Spark repeats the unfinished batch with the same rows and
+    number, so `store` must leave the same result when it is given a batch twice.
     """
 
-    output_mode = "append"
+    name: ClassVar[str]
+    source: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
 
-    def __init__(self, root: Location):
-        self.root = root
+    def __init__(self, lake: Lake):
+        self.lake = lake
+        self.root = lake.root / "streams" / self.name
+
+    def arrivals(self, data_dir: str) -> DataFrame:
+        """The rows to work on, as a stream."""
+        return stream_table(self.lake.spark, data_dir, self.source)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps."""
@@ -46,15 +54,14 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", (self.root / "checkpoint").path).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, data_dir: str) -> DataFrame:
         """Work off everything that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(self.arrivals(data_dir)).awaitTermination()
         return self.result()
 
-    @classmethod
-    def over_table(cls, spark: SparkSession, data_dir: str, table: str, *standing: DataFrame) -> DataFrame:
-        """Run the job in scratch space on the files of an input table, with the tables that stand still."""
-        return cls(Workspace(spark, "stream").root, *standing).catch_up(stream_table(spark, data_dir, table))
+    def _as_table(self, batch: DataFrame) -> DataFrame:
+        """The batch, computed once and taken out of the stream's session, whose joins don't split hot keys."""
+        return materialize(batch, self.lake.spark)
 
 
 def has_batch(table: VersionedTable, batch_id: int) -> bool:

@@ -12,19 +12,19 @@ from cardloom.operators.joins import lookup
 from cardloom.operators.reshape import finished_cards
 from cardloom.plans.loading import scratch_lake
 from cardloom.schemas import API_RESPONSES, CRAWL, KEPT_CARD, PAGE
-from cardloom.storage.files import Location
 from cardloom.storage.lake import Lake
 from cardloom.storage.versioned import VersionedTable
-from cardloom.storage.workspace import materialize
 from cardloom.streaming.job import StreamJob, has_batch
 
 
 class FormatStream(StreamJob):
-    """Adds the cards of arriving raw pages to their own day of a lake's final layer."""
+    """Adds the cards of the files that land in the raw layer to their own day of the final layer."""
 
-    def __init__(self, lake: Lake):
-        super().__init__(lake.root / "streams" / "format")
-        self.lake = lake
+    name = "format"
+    source = "raw_pages"
+
+    def arrivals(self, data_dir: str) -> DataFrame:
+        return self.lake.raw.arriving_pages()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return finished_cards(stream)
@@ -42,18 +42,21 @@ class IngestStream(StreamJob):
     A page is stored as one row, so replacing it by a shorter one leaves none of its old cards behind.
     """
 
-    def __init__(self, root: Location):
-        super().__init__(root)
+    name = "ingest"
+    source = "api_responses"
+
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
         page = [*(API_RESPONSES[name] for name in (*PAGE, "response_id")), StructField("cards", ArrayType(KEPT_CARD))]
-        self.pages = VersionedTable(root / "pages", StructType(page), PAGE)
-        self.quarantine = VersionedTable(root / "quarantine", API_RESPONSES)
+        self.pages = VersionedTable(self.root / "pages", StructType(page), PAGE)
+        self.quarantine = VersionedTable(self.root / "quarantine", API_RESPONSES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = stream.withColumn("cards", typed_cards(F.col("payload"), KEPT_CARD))
         return parsed.withColumn("payload", F.when(F.col("cards").isNull(), F.col("payload")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch = self._as_table(batch)
         if not has_batch(self.quarantine, batch_id):
             self.quarantine.append(batch.where(F.col("cards").isNull()), batch_id=batch_id)
         arrived = latest_attempts(batch.dropna(subset="cards").select(self.pages.schema.names))
@@ -68,14 +71,16 @@ class IngestStream(StreamJob):
 class CrawlProgressStream(StreamJob):
     """Keeps one row per crawl current. Spark's state holds a few numbers per page, so a retry never adds twice."""
 
+    name = "progress"
+    source = "api_responses"
     output_mode = "update"
 
-    def __init__(self, root: Location):
-        super().__init__(root)
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
         crawl = "run_date date, feed_id bigint"
         figures = "n_retries bigint, cards_fetched bigint, declared_total bigint, last_fetched_at timestamp"
-        self.pages = VersionedTable(root / "pages", f"{crawl}, page_no int, {figures}", PAGE)
-        self.crawls = VersionedTable(root / "crawls", f"{crawl}, n_pages bigint, {figures}", CRAWL)
+        self.pages = VersionedTable(self.root / "pages", f"{crawl}, page_no int, {figures}", PAGE)
+        self.crawls = VersionedTable(self.root / "crawls", f"{crawl}, n_pages bigint, {figures}", CRAWL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy(*PAGE).agg(
@@ -86,7 +91,7 @@ class CrawlProgressStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch = self._as_table(batch)
         self.pages.upsert(batch)
         recent = self.pages.read().where(F.col("run_date").isin(run_dates(batch)))
         touched = lookup(recent, batch.select(*CRAWL).distinct(), CRAWL, "left_semi")
@@ -107,15 +112,14 @@ class CrawlProgressStream(StreamJob):
 
 def stream_format_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format the raw layer's files as they land, and read the final layer back."""
-    lake = scratch_lake(spark, data_dir, "raw_pages")
-    return FormatStream(lake).catch_up(lake.raw.arriving_pages())
+    return FormatStream(scratch_lake(spark, data_dir, "raw_pages")).catch_up(data_dir)
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final cards straight from the stream of responses, a retried page replacing its earlier cards."""
-    return IngestStream.over_table(spark, data_dir, "api_responses")
+    return IngestStream(scratch_lake(spark, data_dir)).catch_up(data_dir)
 
 
 def stream_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, retries and cards so far for each crawl in the stream of responses."""
-    return CrawlProgressStream.over_table(spark, data_dir, "api_responses")
+    return CrawlProgressStream(scratch_lake(spark, data_dir)).catch_up(data_dir)

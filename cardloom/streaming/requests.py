@@ -7,55 +7,65 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.dates import slot_start
 from cardloom.operators.hits import answer_requests
+from cardloom.operators.joins import lookup
 from cardloom.operators.matching import prepare_searches
+from cardloom.operators.requests import each_once_in_stream
 from cardloom.operators.sessions import activity_slots, sessions
-from cardloom.sources.tables import read_table
-from cardloom.storage.files import Location
+from cardloom.plans.loading import scratch_lake
+from cardloom.storage.lake import Lake
 from cardloom.storage.versioned import VersionedTable
-from cardloom.storage.workspace import materialize
 from cardloom.streaming.job import StreamJob, has_batch
 
 VISIT_GAP = timedelta(minutes=30)
 
 
 class RequestStream(StreamJob):
-    """A job that counts each request once, however often it is delivered.
+    """A job that counts each request once, however often it is delivered. For `horizon` see `each_once_in_stream`."""
 
-    By default every id is remembered. Where the log bounds how late a row can be, pass that as `horizon`, such
-    as '3 days': older ids are then forgotten, and rows later than that are not counted.
-    """
+    source = "search_requests"
 
-    def __init__(self, root: Location, horizon: str | None = None):
-        super().__init__(root)
+    def __init__(self, lake: Lake, horizon: str | None = None):
+        super().__init__(lake)
         self.horizon = horizon
 
     def each_once(self, stream: DataFrame, *columns: str) -> DataFrame:
-        if self.horizon is None:
-            return stream.select("request_id", *columns).dropDuplicates(["request_id"])
-        timed = stream.select("request_id", "logged_at", *columns).withWatermark("logged_at", self.horizon)
-        return timed.dropDuplicates(["request_id", "logged_at"]).drop("logged_at")
+        return each_once_in_stream(stream, *columns, horizon=self.horizon)
 
 
 class AnswerStream(RequestStream):
-    """Answers requests as they arrive. All texts of a batch share one pass over the documents."""
+    """Answers requests from the collection as they arrive.
+
+    A text's answer is kept for as long as the collection stays the same. The new texts of a batch share one
+    pass over the documents, and a batch without any doesn't read them at all.
+    """
 
-    def __init__(self, root: Location, documents: DataFrame, horizon: str | None = None):
-        super().__init__(root, horizon)
-        self.documents = documents
-        self.answers = VersionedTable(root / "answers", "request_id bigint, refused boolean, doc_ids array<bigint>")
+    name = "answers"
+
+    def __init__(self, lake: Lake, horizon: str | None = None):
+        super().__init__(lake, horizon)
+        self.answers = VersionedTable(self.root / "given", "request_id bigint, refused boolean, doc_ids array<bigint>")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.each_once(stream, "search_text")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch = self._as_table(batch)
         if not has_batch(self.answers, batch_id):
-            answered = answer_requests(prepare_searches(batch), batch, self.documents)
+            answered = lookup(batch, self._answers_by_text(batch), ["search_text"])
             self.answers.append(answered.withColumn("refused", F.col("doc_ids").isNull()), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.answers.read()
 
+    def _answers_by_text(self, batch: DataFrame) -> DataFrame:
+        collection = self.lake.collection
+        folder = self.root / "known" / str(collection.version().number)
+        known = VersionedTable(folder, "search_text string, doc_ids array<bigint>")
+        new = prepare_searches(batch.select("search_text").distinct().join(known.read(), "search_text", "left_anti"))
+        if new.n_patterns:
+            known.append(answer_requests(new, new.texts.select("search_text"), collection.read()))
+        return known.read()
+
 
 class TrafficStream(RequestStream):
     """Load and latency per UTC hour.
@@ -64,13 +74,14 @@ class TrafficStream(RequestStream):
     having to hold all the visitors of a busy hour.
     """
 
+    name = "traffic"
     output_mode = "update"
 
-    def __init__(self, root: Location, horizon: str | None = None):
-        super().__init__(root, horizon)
+    def __init__(self, lake: Lake, horizon: str | None = None):
+        super().__init__(lake, horizon)
         sums = "n_requests bigint, n_empty bigint, n_timed bigint, latency_ms bigint"
         schema = f"hour_start timestamp, visitor_id bigint, {sums}"
-        self.sums = VersionedTable(root / "sums", schema, ["hour_start", "visitor_id"])
+        self.sums = VersionedTable(self.root / "sums", schema, ["hour_start", "visitor_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -107,15 +118,16 @@ class VisitStream(RequestStream):
     read. A late request thus changes one stored row even when it turns two visits into one.
     """
 
+    name = "visits"
     output_mode = "update"
 
-    def __init__(self, root: Location, horizon: str | None = None):
-        super().__init__(root, horizon)
+    def __init__(self, lake: Lake, horizon: str | None = None):
+        super().__init__(lake, horizon)
         schema = (
             "visitor_id bigint, slot timestamp, started_at timestamp, ended_at timestamp, n_requests bigint, "
             "last struct<requested_at: timestamp, request_id: bigint, search_text: string>"
         )
-        self.slots = VersionedTable(root / "slots", schema, ["visitor_id", "slot"])
+        self.slots = VersionedTable(self.root / "slots", schema, ["visitor_id", "slot"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         requests = self.each_once(stream, "visitor_id", "requested_at", "search_text")
@@ -131,14 +143,14 @@ class VisitStream(RequestStream):
 
 def stream_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed request answered exactly once from the served collection."""
-    return AnswerStream.over_table(spark, data_dir, "search_requests", read_table(spark, data_dir, "served_cards"))
+    return AnswerStream(scratch_lake(spark, data_dir, "served_cards")).catch_up(data_dir)
 
 
 def stream_search_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, visitors and mean latency of the search box, hour by hour."""
-    return TrafficStream.over_table(spark, data_dir, "search_requests")
+    return TrafficStream(scratch_lake(spark, data_dir)).catch_up(data_dir)
 
 
 def stream_search_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits in the stream of requests, those still open included."""
-    return VisitStream.over_table(spark, data_dir, "search_requests")
+    return VisitStream(scratch_lake(spark, data_dir)).catch_up(data_dir)
