@@ -5,8 +5,10 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -82,7 +84,7 @@ def duckdb_result(data_dir: str, sql: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             database.read_parquet(table_path(data_dir, name)).create_view(name)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def values(rows: DataFrame, *columns: str) -> list:
@@ -119,6 +121,25 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stop_at_call(owner: type, method: str, number: int = 1) -> Iterator[None]:
+    """Raise `Stopped` right after that call of the method has done its work, before its caller can note it."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*arguments: Any, **keywords: Any) -> Any:
+        result = original(*arguments, **keywords)
+        if next(calls) == number:
+            raise Stopped
+        return result
+
+    with patch.object(owner, method, stopping):
+        yield
+
+
 def _comparable(value: Any) -> Any:
     if isinstance(value, dict):
         return tuple(map(_comparable, value.values()))
