@@ -67,6 +67,27 @@ def missing_ranges(responses: DataFrame) -> DataFrame:
     return spans.where(first <= last).select(*CRAWL, first.alias("first_page"), last.alias("last_page"))
 
 
+def retried_pages(responses: DataFrame) -> DataFrame:
+    """The pages that were asked for more than once, with their latest usable response and what came of it.
+
+    The outcome is 'steady' if all attempts were usable, 'failed' if none was, and otherwise 'recovered' or
+    'regressed', going by the last. The download stores the last, so a regressed page loses cards that had arrived.
+    """
+    usable_id = F.max(F.when(F.col("n_cards").isNotNull(), F.col("response_id")))
+    outcome = (
+        F.when(usable_id.isNull(), "failed")
+        .when(usable_id < F.max("response_id"), "regressed")
+        .when(F.count("n_cards") < F.count("*"), "recovered")
+        .otherwise("steady")
+    )
+    return (
+        _figures(responses)
+        .groupBy(*PAGE)
+        .agg(F.count("*").alias("n_attempts"), usable_id.alias("usable_response_id"), outcome.alias("outcome"))
+        .where(F.col("n_attempts") > 1)
+    )
+
+
 def page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages each crawl has to fetch, going by its first page."""
     return crawl_plans(read_table(spark, data_dir, "api_responses"))
@@ -87,6 +108,11 @@ def refetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_ranges(read_table(spark, data_dir, "api_responses"))
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether asking for a page again helped, and where a bad retry displaced a good answer."""
+    return retried_pages(read_table(spark, data_dir, "api_responses"))
+
+
 def _figures(responses: DataFrame) -> DataFrame:
     """The numbers of each response, so that no body has to be shuffled."""
     return responses.select(

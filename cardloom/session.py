@@ -9,6 +9,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Noting the Python line behind every expression takes several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams run in sessions of their own, which may as well share Python workers and generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

@@ -14,7 +14,7 @@ from cardloom.storage.collection import as_documents
 from cardloom.storage.lake import Lake
 from cardloom.storage.versioned import VersionedTable
 from cardloom.storage.workspace import materialize
-from cardloom.streaming.job import StreamJob, has_batch
+from cardloom.streaming.job import StreamJob
 
 
 class ExportStream(StreamJob):
@@ -26,7 +26,7 @@ class ExportStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         collection = self.lake.collection
         newest = batch.agg(F.max("run_date")).first()[0]
-        if newest is None or has_batch(collection, batch_id):
+        if newest is None or collection.notes.get("batch_id") == batch_id:
             return
         serving = collection.published_day()
         cards = batch.where(F.col("run_date") == newest).withColumnRenamed("run_date", "last_seen")

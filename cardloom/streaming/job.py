@@ -5,10 +5,11 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cardloom.sources.tables import stream_table
+from cardloom.storage.files import Location
 from cardloom.storage.lake import Lake
-from cardloom.storage.versioned import VersionedTable
 from cardloom.storage.workspace import materialize, scratch_scope
 
 
@@ -64,6 +65,16 @@ class StreamJob(ABC):
         return materialize(batch, self.lake.spark)
 
 
-def has_batch(table: VersionedTable, batch_id: int) -> bool:
-    """Whether the table was written with the note `batch_id=` for this batch or a later one."""
-    return table.notes.get("batch_id", -1) >= batch_id
+class BatchLog:
+    """An output that only grows, with a folder for each batch, so that a repeated batch replaces itself."""
+
+    def __init__(self, root: Location, schema: StructType | str):
+        self.root = root
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        root.make_folder()
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(self.schema.names).write.mode("overwrite").parquet((self.root / f"batch={batch_id}").path)
+
+    def read(self) -> DataFrame:
+        return self.root.spark.read.schema(self.schema).parquet(self.root.path).select(self.schema.names)

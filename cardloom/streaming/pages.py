@@ -14,7 +14,7 @@ from cardloom.plans.loading import scratch_lake
 from cardloom.schemas import API_RESPONSES, CRAWL, KEPT_CARD, PAGE
 from cardloom.storage.lake import Lake
 from cardloom.storage.versioned import VersionedTable
-from cardloom.streaming.job import StreamJob, has_batch
+from cardloom.streaming.job import BatchLog, StreamJob
 
 
 class FormatStream(StreamJob):
@@ -49,7 +49,7 @@ class IngestStream(StreamJob):
         super().__init__(lake)
         page = [*(API_RESPONSES[name] for name in (*PAGE, "response_id")), StructField("cards", ArrayType(KEPT_CARD))]
         self.pages = VersionedTable(self.root / "pages", StructType(page), PAGE)
-        self.quarantine = VersionedTable(self.root / "quarantine", API_RESPONSES)
+        self.quarantine = BatchLog(self.root / "quarantine", API_RESPONSES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = stream.withColumn("cards", typed_cards(F.col("payload"), KEPT_CARD))
@@ -57,8 +57,7 @@ class IngestStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch = self._as_table(batch)
-        if not has_batch(self.quarantine, batch_id):
-            self.quarantine.append(batch.where(F.col("cards").isNull()), batch_id=batch_id)
+        self.quarantine.write(batch.where(F.col("cards").isNull()), batch_id)
         arrived = latest_attempts(batch.dropna(subset="cards").select(self.pages.schema.names))
         held = self.pages.read().where(F.col("run_date").isin(run_dates(batch)))
         compared = arrived.join(held.select(*PAGE, F.col("response_id").alias("held_id")), list(PAGE), "left")

@@ -14,7 +14,7 @@ from cardloom.operators.sessions import activity_slots, sessions
 from cardloom.plans.loading import scratch_lake
 from cardloom.storage.lake import Lake
 from cardloom.storage.versioned import VersionedTable
-from cardloom.streaming.job import StreamJob, has_batch
+from cardloom.streaming.job import BatchLog, StreamJob
 
 VISIT_GAP = timedelta(minutes=30)
 
@@ -43,16 +43,15 @@ class AnswerStream(RequestStream):
 
     def __init__(self, lake: Lake, horizon: str | None = None):
         super().__init__(lake, horizon)
-        self.answers = VersionedTable(self.root / "given", "request_id bigint, refused boolean, doc_ids array<bigint>")
+        self.answers = BatchLog(self.root / "given", "request_id bigint, refused boolean, doc_ids array<bigint>")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.each_once(stream, "search_text")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch = self._as_table(batch)
-        if not has_batch(self.answers, batch_id):
-            answered = lookup(batch, self._answers_by_text(batch), ["search_text"])
-            self.answers.append(answered.withColumn("refused", F.col("doc_ids").isNull()), batch_id=batch_id)
+        answered = lookup(batch, self._answers_by_text(batch), ["search_text"])
+        self.answers.write(answered.withColumn("refused", F.col("doc_ids").isNull()), batch_id)
 
     def result(self) -> DataFrame:
         return self.answers.read()

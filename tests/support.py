@@ -79,6 +79,16 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     return str(folder)
 
 
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def distinct_requests(data_dir: str, filled: str) -> list[dict]:
+    """Each request once, if its column `filled` isn't null."""
+    by_id = {row["request_id"]: row for row in table_rows(data_dir, "search_requests")}
+    return [row for row in by_id.values() if row[filled] is not None]
+
+
 def duckdb_result(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

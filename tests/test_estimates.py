@@ -10,7 +10,7 @@ from cardloom.plans.catalogue.sketches import DaySketches, approx_distinct_by_da
 from cardloom.plans.search.trends import approx_hit_shares, search_hits_by_day
 from cardloom.plans.traffic.texts import approx_latency_quantiles, approx_top_searches, frequent_texts
 from cardloom.statements import statement
-from tests.support import DAY_1, DAY_2, DAY_3, card, duckdb_result, table, values
+from tests.support import DAY_1, DAY_2, DAY_3, card, distinct_requests, duckdb_result, table, table_rows, values
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
@@ -18,13 +18,9 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def distinct_requests(data_dir: str) -> list[dict]:
-    return duckdb_result(data_dir, "SELECT DISTINCT * FROM search_requests WHERE search_text IS NOT NULL").to_pylist()
-
-
 def test_distinct_counts_are_within_five_percent(spark, tables):
     groups = defaultdict(list, all=[])
-    for row in duckdb_result(tables, "FROM final_cards").to_pylist():
+    for row in table_rows(tables, "final_cards"):
         groups["all"].append(row)
         groups[str(row["run_date"])].append(row)
 
@@ -44,7 +40,7 @@ def test_any_range_of_days_is_estimated_from_the_stored_sketches(spark, folder):
 
 def test_latency_quantiles_are_close_in_rank(spark, tables):
     groups = defaultdict(list)
-    for row in distinct_requests(tables):
+    for row in distinct_requests(tables, "search_text"):
         if row["latency_ms"] is not None:
             groups[min(len(row["search_text"]), 10)].append(row["latency_ms"])
 
@@ -58,7 +54,7 @@ def test_latency_quantiles_are_close_in_rank(spark, tables):
 
 
 def test_frequent_texts_are_all_found(spark, tables):
-    counts = Counter(row["search_text"] for row in distinct_requests(tables))
+    counts = Counter(row["search_text"] for row in distinct_requests(tables, "search_text"))
     total, found = counts.total(), values(approx_top_searches(spark, tables))
     assert {row[0] for row in found} >= {text for text, n in counts.items() if n >= 0.005 * total}
     for text, estimate, stated_total in found:
@@ -74,7 +70,7 @@ def test_frequent_texts_among_more_texts_than_the_sketch_can_hold(spark):
 
 
 def test_hit_shares_are_within_two_points(spark, tables):
-    n_rows = duckdb_result(tables, "FROM final_cards").num_rows
+    n_rows = len(table_rows(tables, "final_cards"))
     hits = Counter()
     for row in duckdb_result(tables, statement(search_hits_by_day)).to_pylist():
         hits[row["term_id"]] += row["n_hits"]

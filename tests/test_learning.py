@@ -1,6 +1,9 @@
 """The models beat plain guessing on examples that they haven't seen, and never learn from those."""
 
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,24 +13,47 @@ from cardloom.plans.learning.settling import learn_settled_requests, settling_sc
 from cardloom.plans.learning.subtypes import learn_subtypes, proposed_subtypes
 from cardloom.plans.learning.themes import learn_text_themes, text_themes
 from cardloom.sources.tables import read_table
-from tests.support import assert_same_rows, duckdb_result, table, values
-
-EXAMPLES = """
-    SELECT card.name, card.text, min({label}) AS {name}, length(card.name) % 5 = 0 AS held_out
-    FROM (SELECT unnest(cards) AS card FROM raw_pages) WHERE card.name <> '' AND card.text <> '' GROUP BY ALL
-"""
-LAST_DAY = """
-    SELECT request_id, coalesce(
-        lead(requested_at) OVER (PARTITION BY visitor_id ORDER BY requested_at, request_id)
-        > requested_at + INTERVAL 2 SECONDS, true) AS settled
-    FROM (SELECT DISTINCT * FROM search_requests WHERE visitor_id IS NOT NULL)
-    QUALIFY requested_at::DATE = max(requested_at::DATE) OVER ()
-"""
-LABELS = {
-    learn_subtypes: EXAMPLES.format(label="nullif(card.subtypes[1], '')", name="subtype"),
-    learn_card_cost: EXAMPLES.format(label="CASE WHEN card.cmc BETWEEN 0 AND 20 THEN card.cmc END", name="cmc"),
-    learn_settled_requests: LAST_DAY,
-    learn_text_themes: "SELECT doc_id, name FROM served_cards",
+from tests.support import distinct_requests, table, table_rows, values
+
+
+def card_examples(data_dir: str, labels_of) -> list[tuple]:
+    labels = defaultdict(list)
+    for page in table_rows(data_dir, "raw_pages"):
+        for card in page["cards"] or []:
+            if card and card["name"] and card["text"]:
+                labels[card["name"], card["text"]] += labels_of(card)
+    return [(name, text, min(found, default=None), len(name) % 5 == 0) for (name, text), found in labels.items()]
+
+
+def subtype_examples(data_dir: str) -> list[tuple]:
+    return card_examples(data_dir, lambda card: filter(None, (card["subtypes"] or [])[:1]))
+
+
+def cost_examples(data_dir: str) -> list[tuple]:
+    return card_examples(data_dir, lambda card: [cmc] if (cmc := card["cmc"]) is not None and 0 <= cmc <= 20 else [])
+
+
+def last_days_requests(data_dir: str) -> list[tuple]:
+    requests = distinct_requests(data_dir, "visitor_id")
+    sent = sorted(map(itemgetter("visitor_id", "requested_at", "request_id"), requests))
+    last_day = max((moment.date() for _, moment, _ in sent), default=None)
+    return [
+        (request_id, visitor != next_visitor or next_moment - moment > timedelta(seconds=2))
+        for (visitor, moment, request_id), (next_visitor, next_moment, _) in pairwise([*sent, (None, None, None)])
+        if moment.date() == last_day
+    ]
+
+
+def served_documents(data_dir: str) -> list[tuple]:
+    return list(map(itemgetter("doc_id", "name"), table_rows(data_dir, "served_cards")))
+
+
+# What the first columns of each result must be, whatever the model has learned.
+EXAMPLES = {
+    learn_subtypes: subtype_examples,
+    learn_card_cost: cost_examples,
+    learn_settled_requests: last_days_requests,
+    learn_text_themes: served_documents,
 }
 
 
@@ -38,12 +64,13 @@ def tables(request) -> str:
 
 def labelled_result(spark, query, data_dir):
     """The query's result in pandas, once its examples and their labels have been checked."""
-    found, expected = query(spark, data_dir).toArrow(), duckdb_result(data_dir, LABELS[query])
-    assert_same_rows(found.select(expected.column_names), expected)
+    found, expected = query(spark, data_dir).toArrow(), EXAMPLES[query](data_dir)
+    width = max(map(len, expected), default=0)
+    assert Counter(tuple(row.values())[:width] for row in found.to_pylist()) == Counter(expected)
     return found.to_pandas()
 
 
-@pytest.mark.parametrize("query", LABELS)
+@pytest.mark.parametrize("query", EXAMPLES)
 def test_models_cope_with_little_or_nothing_to_learn_from(spark, query, awkward_dir, empty_dir):
     labelled_result(spark, query, awkward_dir)
     labelled_result(spark, query, empty_dir)

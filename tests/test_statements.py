@@ -1,5 +1,7 @@
 """Every query with an exact result against the DuckDB statement that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardloom.queries import all_queries
@@ -10,6 +12,10 @@ STATED = {name: query for name, query in all_queries().items() if statement_file
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, name, any_dir):
-    query = STATED[name]
-    assert_same_rows(query(spark, any_dir), duckdb_result(any_dir, statement(query)))
+def test_query_equals_its_statement(spark, name, data_dir, awkward_dir, empty_dir):
+    def compare(tables: str) -> None:
+        assert_same_rows(STATED[name](spark, tables), duckdb_result(tables, statement(STATED[name])))
+
+    # Small jobs leave most cores idle, so the three sets of tables go side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [data_dir, awkward_dir, empty_dir]))
