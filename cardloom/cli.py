@@ -16,7 +16,7 @@ from cardloom.plans.daily.chain import STAGES, DailyChain
 from cardloom.plans.formatting.format import format_day
 from cardloom.plans.ingest.download import download_day
 from cardloom.plans.publishing.delta import publish_changes
-from cardloom.plans.publishing.export import cards_to_export, export_day
+from cardloom.plans.publishing.export import cards_to_export, export_day, export_to_store
 from cardloom.plans.publishing.guard import publish_plausible_days
 from cardloom.plans.publishing.upsert import merge_cards
 from cardloom.plans.search.index import SearchIndex
@@ -33,7 +33,7 @@ from cardloom.storage.lake import Lake
 from cardloom.storage.layers import AbsentDay
 from cardloom.streaming.cards import AlertStream, ExportStream, LatestCardsStream
 from cardloom.streaming.pages import CrawlProgressStream, FormatStream, IngestStream
-from cardloom.streaming.requests import AnswerStream, TrafficStream, VisitStream
+from cardloom.streaming.requests import AnswerStream, RequestStream, TrafficStream, VisitStream
 
 _STREAMS = {
     job.name: job
@@ -89,6 +89,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         export_day(lake, args.year, args.month, args.day, CARD_ORDER if args.mode == "sorted" else ())
 
 
+def _push(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the contents of an outside document store by one final day."""
+    export_to_store(Lake(spark, args.root), _day(args), args.connector, dict(args.option))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download, format and export one date, going on where an earlier run stopped."""
     chain = DailyChain(_fetcher(spark, args), Lake(spark, args.root))
@@ -128,11 +133,13 @@ def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume one of the streaming jobs."""
-    lake = Lake(spark, args.root)
-    if args.job == AlertStream.name:
+    lake, kind = Lake(spark, args.root), _STREAMS[args.job]
+    if kind is AlertStream:
         job = AlertStream(lake, read_table(spark, args.data, "search_terms"))
+    elif issubclass(kind, RequestStream):
+        job = kind(lake, args.horizon)
     else:
-        job = _STREAMS[args.job](lake)
+        job = kind(lake)
     job.start(job.arrivals(args.data), args.every).awaitTermination()
 
 
@@ -184,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
         default="replace",
         help="replace all; do so in order of name; do so unless the day has shrunk; write only changes; never delete",
     )
+    push = add(_push, lake, day)
+    push.add_argument("--connector", required=True, help="the format name of the store's Spark connector")
+    push.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="passed to it")
     run = add(_run, lake, source)
     run.add_argument("--date", required=True, help="the logical date, YYYY-MM-DD")
     run.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage to do")
@@ -198,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add(_stream, lake, data)
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("--every", help="keep running and look for rows at this interval, such as '1 minute'")
+    stream.add_argument("--horizon", help="forget request ids after this long, such as '3 days'")
     query = add(_query, data)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")

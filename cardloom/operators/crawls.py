@@ -16,6 +16,11 @@ def latest_attempts(responses: DataFrame) -> DataFrame:
     return first_per_group(responses, PAGE, [F.desc("response_id")])
 
 
+def chosen_responses(responses: DataFrame, choice: DataFrame) -> DataFrame:
+    """The responses whose ids are in `choice`. If the ids measure small, no body is shuffled."""
+    return responses.join(materialize(choice.select("response_id")), "response_id", "left_semi")
+
+
 def follow_links(responses: DataFrame) -> DataFrame:
     """For each page: `response_id`, `url`, `next_url` and the fewest `hops` from page 1, null if unreached.
 

@@ -16,7 +16,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import itemgetter, or_
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import ahocorasick
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from cardloom.functions.patterns import MalformedSearch, Pattern, fold_case, plain_pattern, search_pattern
+from cardloom.functions.patterns import FIELD_BREAK, MalformedSearch, Pattern, fold_case, plain_pattern, search_pattern
 from cardloom.functions.text import fingerprint, grams
 from cardloom.operators.joins import lookup, small_table
 from cardloom.operators.ranking import first_per_group
@@ -48,8 +48,8 @@ _FLAGS = [f"in_{field}" for field in SEARCHED_FIELDS]
 class Dialect(NamedTuple):
     """How search texts are read.
 
-    `separator` is a letter of the case that folding removes. No needle has it, so the searched fields can be
-    joined by it and read as one.
+    `separator` is a letter of the case that folding removes. No pattern matches it, so the searched fields can
+    be joined by it and read as one.
     """
 
     prepare_text: Callable[[Column], Column]
@@ -58,7 +58,7 @@ class Dialect(NamedTuple):
     separator: str
 
 
-AS_PATTERN = Dialect(lambda text: text, search_pattern, fold_case, separator="a")
+AS_PATTERN = Dialect(lambda text: text, search_pattern, fold_case, separator=FIELD_BREAK)
 AS_LITERAL = Dialect(F.lower, plain_pattern, F.lower, separator="A")
 
 
@@ -246,18 +246,17 @@ def _joined_candidates(cards: DataFrame, patterns: DataFrame) -> DataFrame:
     return paired.where(_holds_any("_haystack", F.col("needles")))
 
 
-def _verified(candidates: DataFrame, rlike: Callable[[Column, Column], Column]) -> DataFrame:
+def _verified(candidates: DataFrame, rlike: Callable[[str, str], Column]) -> DataFrame:
     """The candidates that do match. The flags for the single fields cost nothing unless they are selected."""
-    is_plain = F.col("is_plain")
-    by_regex = [rlike(F.col(field), F.col("regex")) for field in _FOLDED]
+    is_plain, needles = F.col("is_plain"), F.col("needles")
     flags = {
-        flag: F.when(is_plain, _holds_any(field, F.col("needles"))).otherwise(found).eqNullSafe(True)
-        for flag, field, found in zip(_FLAGS, _FOLDED, by_regex)
+        flag: F.when(is_plain, _holds_any(field, needles)).otherwise(rlike(field, "regex")).eqNullSafe(True)
+        for flag, field in zip(_FLAGS, _FOLDED)
     }
-    return candidates.where(reduce(or_, by_regex, is_plain)).withColumns(flags)
+    return candidates.where(is_plain | rlike("_haystack", "regex")).withColumns(flags)
 
 
-def _python_rlike(text: Column, expression: Column) -> Column:
+def _python_rlike(text: str, expression: str) -> Column:
     """`rlike` for the rare expressions that Java's engine can't be trusted with."""
 
     @F.arrow_udf(BooleanType())

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.dates import day_path
-from cardloom.operators.calendar import for_each_day, run_dates
+from cardloom.operators.calendar import run_dates
+from cardloom.operators.crawls import chosen_responses
 from cardloom.operators.joins import small_table
 from cardloom.operators.ranking import first_per_group
-from cardloom.plans.formatting.format import format_day
-from cardloom.plans.ingest.download import download_day
+from cardloom.plans.formatting.format import format_day, format_days
+from cardloom.plans.ingest.download import download_days
 from cardloom.plans.loading import scratch_lake
 from cardloom.plans.publishing.export import EmptyDay, export_day
 from cardloom.plans.search.saved import search_many
@@ -41,40 +42,42 @@ class DailyChain:
 
     def run(self, logical_date: str, through: str = "export") -> list[str]:
         """Do the stages up to `through` that haven't finished yet, and return their names."""
-        day = date.fromisoformat(logical_date)
-        journal = self._journal(day)
-        number, state = journal.latest()
-        finished = state.get("finished", [])
-        pending = list(STAGES[len(finished) : STAGES.index(through) + 1])
-        for done, stage in enumerate(pending):
-            self._run_stage(stage, day)
-            journal.add(number + done, {"finished": finished + pending[: done + 1]})
-        return pending
+        return self.catch_up([date.fromisoformat(logical_date)], through)
 
     def rerun(self, logical_date: str, through: str = "export") -> list[str]:
         """Start the date over, for instance after its source has recovered."""
-        journal = self._journal(date.fromisoformat(logical_date))
-        journal.add(journal.latest()[0], {"finished": []})
+        self._note([date.fromisoformat(logical_date)], finished=[])
         return self.run(logical_date, through)
 
-    def catch_up(self, days: Sequence[date], through: str = "export") -> None:
-        """Run several days. They are downloaded and formatted side by side, and exported oldest first."""
-        independent = min(through, "format", key=STAGES.index)
-        for_each_day(self.lake.spark, days, lambda day: self.run(day.isoformat(), independent))
-        for day in sorted(days):
-            self.run(day.isoformat(), through)
-
-    def _run_stage(self, stage: str, day: date) -> None:
-        parts = day.year, day.month, day.day
-        if stage == "download":
-            download_day(self.fetcher, self.lake, *parts)
-        elif stage == "format":
-            format_day(self.lake, *parts)
-        else:
+    def catch_up(self, days: Sequence[date], through: str = "export") -> list[str]:
+        """`run` for several days. They are downloaded in one pass, formatted in one, and exported oldest first."""
+        finished = {day: self._journal(day).latest()[1].get("finished", []) for day in sorted(days)}
+        done = []
+        for stage in _stages_through(through):
+            if pending := [day for day, stages in finished.items() if stage not in stages]:
+                {"download": self._download, "format": self._format, "export": self._export}[stage](pending)
+                done.append(stage)
+        return done
+
+    def _download(self, days: list[date]) -> None:
+        download_days(self.fetcher, self.lake, days)
+        self._note(days, _stages_through("download"))
+
+    def _format(self, days: list[date]) -> None:
+        format_days(self.lake, days)
+        self._note(days, _stages_through("format"))
+
+    def _export(self, days: list[date]) -> None:
+        for day in days:
             try:
-                export_day(self.lake, *parts)
+                export_day(self.lake, day.year, day.month, day.day)
             except EmptyDay:
                 log.warning("%s has no cards; the collection stays as it is", day)
+            self._note([day], STAGES)
+
+    def _note(self, days: list[date], finished: Sequence[str]) -> None:
+        for journal in map(self._journal, days):
+            journal.add(journal.latest()[0], {"finished": finished})
 
     def _journal(self, day: date) -> Journal:
         return Journal(self.lake.root / "runs" / day_path(day))
@@ -106,7 +109,7 @@ def rerun_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final layer after all days ran on the source's first answers and the newest ran again on its last."""
     responses = read_table(spark, data_dir, "api_responses")
     days, lake = run_dates(responses), scratch_lake(spark, data_dir)
-    first_answers = first_per_group(responses, PAGE, ["response_id"])
+    first_answers = chosen_responses(responses, first_per_group(responses, PAGE, ["response_id"]))
     DailyChain(RecordedFetcher(first_answers), lake).catch_up(days, through="format")
     for newest in days[-1:]:
         DailyChain(RecordedFetcher(responses), lake).rerun(newest.isoformat(), through="format")
@@ -121,3 +124,7 @@ def refresh_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
         with suppress(EmptyDay):
             export_day(lake, newest.year, newest.month, newest.day, order=CARD_ORDER)
     return search_many(read_table(spark, data_dir, "search_terms"), lake.collection.read()).drop("doc_id")
+
+
+def _stages_through(last: str) -> Sequence[str]:
+    return STAGES[: STAGES.index(last) + 1]

@@ -1,9 +1,11 @@
-"""The format job: one day of the raw layer into flat cards in the final layer."""
+"""The format job: from pages in the raw layer to flat cards in the final layer."""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.functions.dates import run_day
-from cardloom.operators.calendar import for_each_day
 from cardloom.operators.reshape import blank_nulls, explode_records, finished_cards
 from cardloom.plans.loading import scratch_lake
 from cardloom.schemas import SOURCE_CARD
@@ -12,15 +14,19 @@ from cardloom.storage.lake import Lake
 
 
 def format_day(lake: Lake, year: int | str, month: int | str, day: int | str) -> None:
-    """Replace the day's final cards by those of its raw pages; raises AbsentDay if it was never downloaded."""
-    run_date = run_day(year, month, day)
-    lake.final.write(finished_cards(lake.raw.pages([run_date])), run_date)
+    """`format_days` for the one date that a scheduler names."""
+    format_days(lake, [run_day(year, month, day)])
+
+
+def format_days(lake: Lake, days: Sequence[date]) -> None:
+    """Replace the days' final cards by those of their raw pages; raises AbsentDay if one was never downloaded."""
+    lake.final.write(finished_cards(lake.raw.pages(days)), days)
 
 
 def format_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format every raw day and read the final layer back."""
     lake = scratch_lake(spark, data_dir, "raw_pages")
-    for_each_day(spark, lake.raw.days(), lambda day: format_day(lake, day.year, day.month, day.day))
+    format_days(lake, lake.raw.days())
     return lake.final.cards()
 
 

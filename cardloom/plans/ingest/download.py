@@ -1,6 +1,7 @@
-"""The download job: one day of the paged source into the raw layer."""
+"""The download job: from the paged source into the raw layer."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.dates import folder_name, run_day
 from cardloom.functions.headers import header_number, percent
 from cardloom.functions.payloads import card_count
-from cardloom.operators.calendar import for_each_day, run_dates
+from cardloom.operators.calendar import run_dates
 from cardloom.plans.loading import scratch_lake
 from cardloom.schemas import PAGE
 from cardloom.sources.paged import PagedSource, PageFetcher, RecordedFetcher
@@ -24,7 +25,6 @@ log = logging.getLogger(__name__)
 class DownloadReport(NamedTuple):
     """What one download stored. The card counts are those of the headers."""
 
-    day: date
     n_pages: int
     n_rejected: int
     cards_fetched: int
@@ -33,16 +33,20 @@ class DownloadReport(NamedTuple):
 
 
 def download_day(fetcher: PageFetcher, lake: Lake, year: int | str, month: int | str, day: int | str) -> DownloadReport:
-    """Store every page that the next links reach, in place of what the day held before.
+    """`download_days` for the one date that a scheduler names."""
+    return download_days(fetcher, lake, [run_day(year, month, day)])
+
+
+def download_days(fetcher: PageFetcher, lake: Lake, days: Sequence[date]) -> DownloadReport:
+    """Store every page that the next links reach, in place of what these days held before.
 
     Error pages and bodies that can't be parsed are stored too, marked as rejected.
     """
-    run_date = run_day(year, month, day)
     fetched = F.zeroifnull(F.sum(header_number("count_header")))
     declared = F.sum(F.when(F.col("page_no") == 1, header_number("total_header")))
     progress = Observation()
     with scratch_scope():
-        pages = PagedSource(fetcher).linked_pages([run_date])
+        pages = PagedSource(fetcher).linked_pages(days)
         pages = pages.withColumn("rejected", card_count(F.col("payload")).isNull()).observe(
             progress,
             F.count("*").alias("n_pages"),
@@ -51,17 +55,16 @@ def download_day(fetcher: PageFetcher, lake: Lake, year: int | str, month: int |
             declared.alias("declared_total"),
             percent(fetched, declared).alias("percent_done"),
         )
-        lake.raw.write_responses(pages, run_date)
-    report = DownloadReport(run_date, **progress.get)
+        lake.raw.write_responses(pages, days)
+    report = DownloadReport(**progress.get)
     log.info("downloaded %s%% of the declared total: %s", report.percent_done, report)
     return report
 
 
 def download_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download every recorded day and list the pages that the raw layer then holds."""
-    responses = read_table(spark, data_dir, "api_responses")
-    fetcher, lake = RecordedFetcher(responses), scratch_lake(spark, data_dir)
-    for_each_day(spark, run_dates(responses), lambda day: download_day(fetcher, lake, day.year, day.month, day.day))
+    responses, lake = read_table(spark, data_dir, "api_responses"), scratch_lake(spark, data_dir)
+    download_days(RecordedFetcher(responses), lake, run_dates(responses))
     folder = folder_name(F.lit("raw"), F.col("run_date"))
     return lake.raw.fetches().select(*PAGE, "response_id", folder.alias("folder"), "n_cards")
 

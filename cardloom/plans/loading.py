@@ -15,7 +15,7 @@ def load_tables(lake: Lake, data_dir: str, *tables: str) -> Lake:
             lake.collection.adopt(Location(lake.spark, table_path(data_dir, table)))
         else:
             layer = {"raw_pages": lake.raw, "final_cards": lake.final}[table]
-            layer.write_days(read_table(lake.spark, data_dir, table))
+            layer.write(read_table(lake.spark, data_dir, table))
     return lake
 
 

@@ -1,6 +1,6 @@
 """The export job: one day of the final layer becomes the served collection."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,7 @@ def export_day(lake: Lake, year: int | str, month: int | str, day: int | str, or
     lake.collection.publish(sort_evenly(cards, order) if order else cards, run_date)
 
 
-def export_to_store(lake: Lake, day: date, connector: str, **options: str) -> None:
+def export_to_store(lake: Lake, day: date, connector: str, options: Mapping[str, str]) -> None:
     """Replace the contents of an outside document store through its Spark connector, from the executors.
 
     Whether readers of that store can see a half-loaded state is up to the connector.

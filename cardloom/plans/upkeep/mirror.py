@@ -37,7 +37,7 @@ def write_mirror(cards: DataFrame, mirror: DatedLayer, page_size: int = CARDS_PE
     """Replace the mirror's copy of each day in `cards`, one JSON line per page, and read the mirror back."""
     with scratch_scope():
         pages = paged(cards, page_size)
-        mirror.write_days(pages)
+        mirror.write(pages)
     return mirror.read(pages.drop("run_date").schema.toNullable())
 
 

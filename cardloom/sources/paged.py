@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardloom.functions.payloads import typed_cards
-from cardloom.operators.crawls import follow_links, latest_attempts
+from cardloom.operators.crawls import chosen_responses, follow_links, latest_attempts
 from cardloom.operators.reshape import explode_records
 from cardloom.schemas import PAGE, SOURCE_CARD
-from cardloom.storage.workspace import materialize
 
 
 class PageFetcher(Protocol):
@@ -47,5 +46,4 @@ class PagedSource:
     def linked_pages(self, days: Sequence[date]) -> DataFrame:
         """The responses that a reader gets by following next links from page 1, whatever their bodies."""
         responses = self.fetcher.responses(days)
-        reached = follow_links(responses).where(F.col("hops").isNotNull()).select("response_id")
-        return responses.join(materialize(reached), "response_id", "left_semi")
+        return chosen_responses(responses, follow_links(responses).dropna(subset="hops"))

@@ -5,12 +5,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from cardloom.functions.dates import day_of_file, day_of_path, day_path
 from cardloom.functions.payloads import MISFIT, STRICT_JSON, salvaged_cards
+from cardloom.operators.joins import small_table
 from cardloom.schemas import API_RESPONSES, FINAL_CARD, JSON_NAMES, KEPT_CARD, json_spelling, record
 from cardloom.sources.tables import BYTES_PER_BATCH
 from cardloom.storage.files import Location
@@ -31,8 +32,6 @@ class AbsentDay(FileNotFoundError):
 class DatedLayer:
     """A day counts as stored only once its writer has marked it finished, so half a day is never read."""
 
-    _READING = STRICT_JSON
-
     def __init__(self, root: Location):
         self.root = root
         self.spark = root.spark
@@ -47,33 +46,27 @@ class DatedLayer:
         """The stored days, oldest first."""
         return [day_of_path(marker.parent.path) for marker in self.root.glob(f"{_ANY_DAY}/{_FINISHED}")]
 
-    def read(self, schema: StructType, days: Sequence[date] | None = None) -> DataFrame:
+    def read(self, schema: StructType, days: Sequence[date] | None = None, **options: str) -> DataFrame:
         """`run_date` and the fields of `schema` for the given days, by default all; raises AbsentDay."""
         if days is None:
             days = self.days()
         elif absent := [self.folder(day).path for day in days if not self.has(day)]:
             raise AbsentDay(f"no finished day in {', '.join(absent)}")
-        reader = self.spark.read.schema(json_spelling(schema)).options(**self._READING)
+        reader = self.spark.read.schema(json_spelling(schema)).options(**STRICT_JSON, **options)
         return _dated(reader.json([self.folder(day).path for day in days]), schema)
 
-    def stream(self, schema: StructType) -> DataFrame:
+    def stream(self, schema: StructType, **options: str) -> DataFrame:
         """Like `read`, as a stream of the files that land in any day's folder."""
         reader = self.spark.readStream.schema(json_spelling(schema))
-        reader = reader.options(maxBytesPerTrigger=BYTES_PER_BATCH, **self._READING)
+        reader = reader.options(maxBytesPerTrigger=BYTES_PER_BATCH, **STRICT_JSON, **options)
         return _dated(reader.json((self.root / _ANY_DAY).path), schema)
 
-    def write(self, rows: DataFrame, day: date) -> None:
-        """Replace one day, also by no rows, and leave the others alone."""
-        _writer(_spelled_for_json(rows.drop("run_date"))).json(self.folder(day).path)
+    def write(self, rows: DataFrame, days: Sequence[date] = ()) -> None:
+        """Replace every day that occurs in `rows`, in one pass over them, and leave the other days alone.
 
-    def write_days(self, rows: DataFrame) -> None:
-        """Replace every day that occurs in `rows`, with one pass over them."""
-        with closing(Workspace(self.spark, "staging", parent=self.root)) as workspace:
-            for day, staged in self._stage(rows, workspace.root):
-                if self.folder(day).exists():
-                    _writer(self.spark.read.text(staged.path)).text(self.folder(day).path)
-                else:
-                    staged.move_to(self.folder(day))
+        If `days` is given, the rows belong to those days, and a day without any row is replaced too.
+        """
+        self._replace(_spelled_for_json(rows), days, "json")
 
     def append(self, rows: DataFrame, staging: Location) -> None:
         """Add rows to the folders of their days.
@@ -81,49 +74,55 @@ class DatedLayer:
         The files are finished under `staging` first and then moved into place. Calling this again with the
         same `staging` completes an interrupted call and adds nothing twice.
         """
-        for day, staged in self._stage(rows, staging):
+        for day, staged in _staged_days(_spelled_for_json(rows), staging, "json"):
             if self.folder(day).exists():
                 for part in staged.glob("part-*"):
                     part.move_to(self.folder(day) / part.name)
+                _mark_finished(self.folder(day))
             else:
                 staged.move_to(self.folder(day))
 
-    @staticmethod
-    def _stage(rows: DataFrame, staging: Location) -> Iterator[tuple[date, Location]]:
-        """Finished day folders under `staging`. Only the first attempt that gets to its end ever counts."""
-        finished = staging.glob(f"attempt-*/{_FINISHED}")
-        attempt = finished[0].parent if finished else staging / f"attempt-{uuid.uuid4().hex}"
-        if not finished:
-            _spelled_for_json(rows).write.options(**_MARK_WHEN_FINISHED).partitionBy("run_date").json(attempt.path)
-        for staged in attempt.glob("run_date=*"):
-            if not (staged / _FINISHED).exists():
-                (staged / _FINISHED).create()
-            yield date.fromisoformat(staged.name.removeprefix("run_date=")), staged
+    def _replace(self, rows: DataFrame, days: Sequence[date], file_format: str) -> None:
+        if len(days) == 1:
+            self._overwrite(days[0], rows.drop("run_date"), file_format)
+            return
+        with closing(Workspace(self.spark, "staging", parent=self.root)) as workspace:
+            staged = dict(_staged_days(rows, workspace.root, file_format))
+            for day in sorted({*staged, *days}):
+                if day not in staged:
+                    self._overwrite(day, small_table(self.spark, [], "value string"), "text")
+                elif self.folder(day).exists():
+                    self._overwrite(day, self.spark.read.text(staged[day].path), "text")
+                else:
+                    staged[day].move_to(self.folder(day))
+
+    def _overwrite(self, day: date, rows: DataFrame, file_format: str) -> None:
+        rows.write.options(**_MARK_WHEN_FINISHED).save(self.folder(day).path, file_format, "overwrite")
 
 
 class RawLayer(DatedLayer):
     """One line per page: the source's own JSON object, with its array `cards`."""
 
-    # With the encoding named, a list or object in a text field is read as compact JSON whatever its spacing.
-    _READING = {**STRICT_JSON, "encoding": "UTF-8"}
     _PAGE = record(cards=ArrayType(KEPT_CARD), **{MISFIT: StringType()})
+    # With the encoding named, a list or object in a text field is read as compact JSON whatever its spacing.
+    _ENCODING = "UTF-8"
 
     def pages(self, days: Sequence[date] | None = None) -> DataFrame:
         """`run_date` and `cards`, narrowed to the fields that formatting keeps."""
-        return self._with_salvage(self.read(self._PAGE, days))
+        return self._with_salvage(self.read(self._PAGE, days, encoding=self._ENCODING))
 
     def arriving_pages(self) -> DataFrame:
         """`pages` as a stream."""
-        return self._with_salvage(self.stream(self._PAGE))
+        return self._with_salvage(self.stream(self._PAGE, encoding=self._ENCODING))
 
     def fetches(self, days: Sequence[date] | None = None) -> DataFrame:
         """For each downloaded page: its request, its headers, `rejected` and `n_cards`."""
         lines = self.read(record(_fetch=_FETCH, cards=ArrayType(StringType())), days)
         return lines.select("run_date", "_fetch.*", F.array_size("cards").alias("n_cards"))
 
-    def write_responses(self, responses: DataFrame, day: date) -> None:
-        """Replace one day by responses that carry a `rejected` flag."""
-        _writer(responses.select(self._line())).text(self.folder(day).path)
+    def write_responses(self, responses: DataFrame, days: Sequence[date]) -> None:
+        """Replace `days` by their responses, which carry a `rejected` flag."""
+        self._replace(responses.select("run_date", self._line().alias("value")), days, "text")
 
     @staticmethod
     def _line() -> Column:
@@ -133,8 +132,10 @@ class RawLayer(DatedLayer):
         last_brace = F.octet_length(payload) - F.octet_length(F.substring_index(payload, "}", -1))
         unclosed = F.substring(payload.cast("binary"), 1, last_brace - 1).cast("string")
         # Well-formed JSON has line breaks only between tokens, where they mean nothing.
-        reopened = F.concat(F.replace(F.replace(unclosed, F.lit("\n")), F.lit("\r")), F.lit(","))
-        return F.concat(F.when(rejected, "{").otherwise(reopened), F.lit('"_fetch":'), fetch, F.lit("}"))
+        has_breaks = payload.contains("\n") | payload.contains("\r")
+        joined = F.when(has_breaks, F.replace(F.replace(unclosed, F.lit("\n")), F.lit("\r"))).otherwise(unclosed)
+        opening = F.when(rejected, "{").otherwise(F.concat(joined, F.lit(",")))
+        return F.concat(opening, F.lit('"_fetch":'), fetch, F.lit("}"))
 
     @staticmethod
     def _with_salvage(lines: DataFrame) -> DataFrame:
@@ -161,5 +162,17 @@ def _spelled_for_json(rows: DataFrame) -> DataFrame:
     return rows.select(*(F.col(name).cast(field.dataType).alias(field.name) for name, field in spelled))
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(**_MARK_WHEN_FINISHED)
+def _staged_days(rows: DataFrame, staging: Location, file_format: str) -> Iterator[tuple[date, Location]]:
+    """Finished day folders under `staging`. Only the first attempt that gets to its end ever counts."""
+    finished = staging.glob(f"attempt-*/{_FINISHED}")
+    attempt = finished[0].parent if finished else staging / f"attempt-{uuid.uuid4().hex}"
+    if not finished:
+        rows.write.options(**_MARK_WHEN_FINISHED).partitionBy("run_date").save(attempt.path, file_format)
+    for staged in attempt.glob("run_date=*"):
+        _mark_finished(staged)
+        yield date.fromisoformat(staged.name.removeprefix("run_date=")), staged
+
+
+def _mark_finished(folder: Location) -> None:
+    if not (folder / _FINISHED).exists():
+        (folder / _FINISHED).create()

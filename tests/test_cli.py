@@ -35,12 +35,15 @@ def test_stages_and_upkeep_one_by_one(command, lake, awkward_dir):
     assert command("download", *SECOND_DAY, "--recorded", table_path(awkward_dir, "api_responses")) == 0
     assert [command(name, *SECOND_DAY) for name in ("format", "export", "archive")] == [0, 0, 0]
     assert command("index") == 0
+    store = (lake.root / "store").path
+    assert command("push", *SECOND_DAY, "--connector", "orc", "--option", "path", store) == 0
+    assert values(lake.spark.read.orc(store), "name") == ["A", "card 18"]
     assert values(lake.collection.read(), "name") == values(read_archive(lake), "name") == ["A", "card 18"]
     assert "car" in values(SearchIndex(lake.root / "index").read(), "gram")
 
 
 def test_ways_to_export(spark, command, lake, capsys):
-    lake.final.write_days(table(spark, "final_cards", [card("b", DAY_1), card("a", DAY_1), card("c", DAY_2)]))
+    lake.final.write(table(spark, "final_cards", [card("b", DAY_1), card("a", DAY_1), card("c", DAY_2)]))
     turns = [
         (FIRST_DAY, "sorted", 0, "ab"),
         (SECOND_DAY, "guarded", 1, "ab"),
@@ -57,7 +60,7 @@ def test_ways_to_export(spark, command, lake, capsys):
 
 
 def test_history_is_carried_forward(spark, command, lake):
-    lake.final.write_days(table(spark, "final_cards", [card("a", DAY_1), card("b", DAY_2)]))
+    lake.final.write(table(spark, "final_cards", [card("a", DAY_1), card("b", DAY_2)]))
     assert [command("history", *day) for day in (FIRST_DAY, SECOND_DAY, FIRST_DAY)] == [0, 0, 1]
     assert values(CardHistory(lake.root / "history").read(), "name", "valid_to") == [("a", DAY_2), ("b", None)]
 

@@ -20,6 +20,7 @@ from tests import awkward
 from tests.support import (
     DAY_1,
     DAY_2,
+    DAY_3,
     Stopped,
     assert_same_rows,
     body,
@@ -50,7 +51,7 @@ def test_download_keeps_every_reached_body_whole_and_reports_progress(spark, lak
         response(2, 2, payload="<html>\n"),
         response(3, 3),
     )
-    assert download_day(fetcher, lake, "2024", "02", "28") == DownloadReport(DAY_1, 2, 1, 1, 3, 33.3)
+    assert download_day(fetcher, lake, "2024", "02", "28") == DownloadReport(2, 1, 1, 3, 33.3)
 
     good, bad = sorted(json_lines(lake.root / "raw/2024/02/28"), key=lambda line: line["_fetch"]["page_no"])
     assert not good.pop("_fetch")["rejected"] and good == page
@@ -67,7 +68,7 @@ def test_quarantine_holds_each_response_on_one_side_unchanged(spark, folder):
 
 
 def test_format_writes_all_seven_keys(spark, lake):
-    lake.raw.write(table(spark, "raw_pages", [{"cards": [None]}]), DAY_1)
+    lake.raw.write(table(spark, "raw_pages", [{"cards": [None]}]), [DAY_1])
     format_day(lake, 2024, 2, 28)
     assert json_lines(lake.root / "final/2024/02/28") == [dict.fromkeys(JSON_KEYS, "")]
 
@@ -79,8 +80,8 @@ def test_format_fails_on_an_absent_day(lake):
 
 
 def test_export_refuses_an_empty_or_absent_day_and_can_be_repeated(spark, lake):
-    lake.final.write(table(spark, "final_cards", [card("twin")] * 2), DAY_1)
-    lake.final.write(table(spark, "final_cards", []), DAY_2)
+    lake.final.write(table(spark, "final_cards", [card("twin")] * 2), [DAY_1])
+    lake.final.write(table(spark, "final_cards", []), [DAY_2])
     export_day(lake, 2024, 2, 28)
     export_day(lake, 2024, 2, 28)
     with pytest.raises(EmptyDay):
@@ -92,8 +93,8 @@ def test_export_refuses_an_empty_or_absent_day_and_can_be_repeated(spark, lake):
 
 
 def test_export_through_a_connector(spark, lake, folder):
-    lake.final.write(table(spark, "final_cards", [card("", multiverseid="")]), DAY_1)
-    export_to_store(lake, DAY_1, "json", path=(folder / "store").path)
+    lake.final.write(table(spark, "final_cards", [card("", multiverseid="")]), [DAY_1])
+    export_to_store(lake, DAY_1, "json", {"path": (folder / "store").path})
     assert json_lines(folder / "store") == [dict.fromkeys(JSON_KEYS, "")]
 
 
@@ -127,6 +128,16 @@ def test_restart_redoes_only_the_unfinished_stages(spark, lake, writer, method,
     assert file_states(lake.root.path) == finished
 
 
+def test_catching_up_takes_each_day_from_where_it_stands(spark, lake):
+    chain = DailyChain(recorded(spark, response(1, 1), response(2, 1, run_date=DAY_2)), lake)
+    assert chain.run("2024-02-29", through="download") == ["download"]
+    downloaded = file_states(lake.raw.folder(DAY_2).path)
+
+    assert chain.catch_up([DAY_3, DAY_1, DAY_2]) == ["download", "format", "export"]
+    assert values(layer_counts(lake)) == [(DAY_1, 1, 0, 1, 0), (DAY_2, 1, 0, 1, 1), (DAY_3, 0, 0, 0, 0)]
+    assert file_states(lake.raw.folder(DAY_2).path) == downloaded
+
+
 def test_rerun_without_rows_empties_only_its_own_day(spark, lake):
     fetcher = recorded(spark, response(1, 1), response(2, 1, run_date=DAY_2))
     DailyChain(fetcher, lake).catch_up([DAY_2, DAY_1])

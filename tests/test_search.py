@@ -49,7 +49,12 @@ def test_empty_text_skips_documents_without_a_searched_field(documents):
 
 
 def test_no_match_spans_two_fields(documents):
-    assert values(search(documents, "^emb.?er$|embaer")) == []
+    across = ["^emb.?er$", "embaer", "emb[a-z]er", "emb[^x]er", r"emb\Der", "^emb(?=.er)"]
+    assert values(search(documents, "|".join(across))) == []
+
+
+def test_anchors_mean_the_ends_of_any_field(documents):
+    assert values(search(documents, "^er$|^$"), "doc_id") == [-5, 2, 5]
 
 
 def test_literal_search_takes_symbols_as_they_are(documents):

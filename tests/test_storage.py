@@ -18,12 +18,12 @@ PAIR = "key int, value string"
 
 
 def test_writing_a_day_replaces_it_and_no_other(spark, lake):
-    lake.final.write_days(table(spark, "final_cards", [card("old", DAY_1), card("other", DAY_2)]))
+    lake.final.write(table(spark, "final_cards", [card("old", DAY_1), card("other", DAY_2)]))
     other_day = file_states(lake.final.folder(DAY_2).path)
 
-    lake.final.write_days(table(spark, "final_cards", [card("new", DAY_1)]))
+    lake.final.write(table(spark, "final_cards", [card("new", DAY_1)]))
     assert values(lake.final.cards(), "run_date", "name") == [(DAY_1, "new"), (DAY_2, "other")]
-    lake.final.write(table(spark, "final_cards", []), DAY_1)
+    lake.final.write(table(spark, "final_cards", []), [DAY_1])
     assert values(lake.final.cards(), "name") == ["other"]
     assert lake.final.days() == [DAY_1, DAY_2]
     assert file_states(lake.final.folder(DAY_2).path) == other_day
@@ -37,9 +37,17 @@ def test_half_written_day_is_never_read(lake):
         lake.final.cards([DAY_1])
 
 
+def test_folders_made_in_advance_are_filled(spark, lake, folder):
+    for day in (DAY_1, DAY_2):
+        lake.final.folder(day).make_folder()
+    lake.final.write(table(spark, "final_cards", [card("written", DAY_1)]))
+    lake.final.append(table(spark, "final_cards", [card("appended", DAY_2)]), folder / "staging")
+    assert values(lake.final.cards(), "name") == ["appended", "written"]
+
+
 @pytest.mark.parametrize("call", [2, 4])
 def test_interrupted_append_is_completed_without_repeats(spark, lake, folder, call):
-    lake.final.write_days(table(spark, "final_cards", [card("held")]))
+    lake.final.write(table(spark, "final_cards", [card("held")]))
     rows = table(spark, "final_cards", [card("a"), card("b"), card("c", DAY_2)])
     with stop_at_call(Location, "move_to", call), pytest.raises(Stopped):
         lake.final.append(rows, folder / "staging")

@@ -28,10 +28,10 @@ def test_history_merged_day_by_day_equals_a_rebuild(spark, folder):
 
 
 def test_archiving_a_day_again_replaces_it_even_by_nothing(spark, lake):
-    lake.final.write_days(table(spark, "final_cards", (card("old", day) for day in (DAY_1, DAY_2, DAY_3))))
+    lake.final.write(table(spark, "final_cards", (card("old", day) for day in (DAY_1, DAY_2, DAY_3))))
     archive_days(lake)
-    lake.final.write(table(spark, "final_cards", [card("new")]), DAY_1)
-    lake.final.write(table(spark, "final_cards", []), DAY_2)
+    lake.final.write(table(spark, "final_cards", [card("new")]), [DAY_1])
+    lake.final.write(table(spark, "final_cards", []), [DAY_2])
     archive_days(lake, [DAY_1, DAY_2])
     assert values(read_archive(lake), "run_month", "run_day", "name") == [("02", "28", "new"), ("03", "02", "old")]
 
@@ -47,8 +47,8 @@ def test_unnesting_the_mirror_gives_the_cards_back(spark, folder):
 def test_retention_keeps_a_week_and_each_layers_newest_day(spark):
     workspace = Workspace(spark, "lake")
     lake = Lake(spark, workspace.root.path)
-    lake.raw.write_days(table(spark, "raw_pages", ({"run_date": date(2024, 1, day)} for day in (1, 2))))
-    lake.final.write_days(table(spark, "final_cards", (card("a", date(2024, 1, day)) for day in (13, 14, 20))))
+    lake.raw.write(table(spark, "raw_pages", ({"run_date": date(2024, 1, day)} for day in (1, 2))))
+    lake.final.write(table(spark, "final_cards", (card("a", date(2024, 1, day)) for day in (13, 14, 20))))
     kept = {path: state for path, state in file_states(lake.root.path).items() if path.parent.name not in ("01", "13")}
 
     with pytest.raises(ValueError, match="not made by this run"):
