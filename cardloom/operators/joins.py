@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_PUSHED_KEYS = 1000
+SIEVE_WORDS = 2**21
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,6 +35,17 @@ def pruned(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     return rows.where(f"{key} IN ({', '.join(keys)})") if keys else rows.limit(0)
 
 
+def sieved(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """`rows`, less most of those whose 64-bit hash `key` no partner has, so that a join needn't shuffle them.
+
+    What is broadcast is a bitmap of at most `SIEVE_WORDS` numbers, however many partners there are.
+    """
+    word, place = F.pmod(F.shiftright(key, 6), F.lit(SIEVE_WORDS)), F.pmod(key, F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = partners.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", place) == 1), "left_semi")
+
+
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str, piece: int = 100_000) -> DataFrame:
     """Repeat each row for the numbers `first` to `last`. Long ranges are cut into pieces for separate tasks."""
     bounded = rows.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})

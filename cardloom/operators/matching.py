@@ -28,17 +28,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from cardloom.functions.patterns import FIELD_BREAK, MalformedSearch, Pattern, fold_case, plain_pattern, search_pattern
-from cardloom.functions.text import fingerprint, grams
-from cardloom.operators.joins import lookup, small_table
+from cardloom.functions.text import grams
+from cardloom.operators.joins import lookup, sieved, small_table
 from cardloom.operators.ranking import first_per_group
 from cardloom.schemas import SEARCHED_FIELDS, record
-from cardloom.storage.workspace import materialize_measured
+from cardloom.storage.workspace import materialize, materialize_measured
 
 MAX_INLINE_PATTERNS = 64
 MAX_BROADCAST_TEXTS = 200_000
 MAX_BROADCAST_BYTES = 4 * 2**20
 
-_PIECE_SIZES = (1, 3, 6)
+_PIECE_SIZES = (6, 3, 1)
 _PATTERN = record(regex=StringType(), needles=ArrayType(StringType()), is_plain=BooleanType(), fits_jvm=BooleanType())
 _NUMBERED_PATTERN = StructType([StructField("pattern_id", IntegerType()), *_PATTERN])
 _FOLDED = [f"_folded_{field}" for field in SEARCHED_FIELDS]
@@ -79,8 +79,7 @@ def prepare_searches(rows: DataFrame, dialect: Dialect = AS_PATTERN) -> "Searche
 class Searches(ABC):
     """A set of patterns, each known by a `pattern_id`.
 
-    `texts` maps `search_text` to that id, `n_uses` is the number of rows that the texts were taken from, and
-    there are at most `n_patterns` patterns.
+    `texts` maps `search_text` to that id, and `n_uses` is the number of rows that the texts were taken from.
     """
 
     texts: DataFrame
@@ -165,12 +164,13 @@ class JoinedSearches(Searches):
         def read(forms: pa.Array) -> pa.Array:
             return pa.array([_try_pattern(to_pattern, form) for form in forms.to_pylist()], arrow_type)
 
-        stored, measured = materialize_measured(
-            texts.select("search_text", read("prepared").alias("pattern")), unfit=F.count_if(~F.col("pattern.fits_jvm"))
+        known = materialize(texts.select("search_text", read("prepared").alias("pattern"))).dropna()
+        numbered, measured = materialize_measured(
+            known.select("pattern").distinct().withColumn("pattern_id", F.monotonically_increasing_id()),
+            unfit=F.count_if(~F.col("pattern.fits_jvm")),
         )
-        known = stored.select("search_text", "pattern.*").dropna().withColumn("pattern_id", fingerprint("regex"))
-        patterns = first_per_group(known.drop("search_text"), ["pattern_id"], ["is_plain", "needles"])
-        ids = known.select("search_text", "pattern_id")
+        ids = lookup(known, numbered, ["pattern"]).select("search_text", "pattern_id")
+        patterns = numbered.select("pattern_id", "pattern.*")
         return cls(ids, dialect, n_uses, measured["rows"], patterns, all_fit_jvm=measured["unfit"] == 0)
 
     def attach(self, rows: DataFrame, values: DataFrame, key: str = "pattern_id") -> DataFrame:
@@ -231,19 +231,30 @@ def _automaton_candidates(cards: DataFrame, patterns: dict[int, Pattern]) -> Dat
 
 
 def _joined_candidates(cards: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Join on the last few characters of each needle; its beginning is shared by all the keystrokes before it."""
-    needles = patterns.select("pattern_id", F.explode("needles").alias("needle"))
-    size = F.greatest(F.lit(0), *(F.when(F.length("needle") >= size, size) for size in _PIECE_SIZES))
-    anchors = needles.select("pattern_id", F.right("needle", size).alias("piece")).distinct()
-
-    keyed = cards.withColumn("_content", fingerprint("_haystack"))
+    """Join on one short piece of each needle. Hashes stand in for pieces and cards until the final check."""
+    anchors = materialize(_anchors(patterns))
+    keyed = cards.withColumn("_content", F.xxhash64("_haystack"))
     pieces = F.concat(F.array(F.lit("")), *(grams(F.col("_haystack"), size) for size in _PIECE_SIZES))
-    contents = keyed.select("_content", "_haystack").distinct()
-    offered = contents.select("_content", F.explode(F.array_distinct(pieces)).alias("piece"))
+    offered = _with_piece(keyed.select("_content", "_haystack").distinct(), pieces).drop("_haystack")
+
     # Both joins fan out, which size estimates don't show, so a shuffle is asked for by name.
-    pairs = lookup(offered, anchors.hint("merge"), ["piece"], "inner").select("_content", "pattern_id").distinct()
-    paired = lookup(lookup(keyed, pairs.hint("merge"), ["_content"], "inner"), patterns, ["pattern_id"])
-    return paired.where(_holds_any("_haystack", F.col("needles")))
+    met = lookup(sieved(offered, anchors, "piece"), anchors.hint("merge"), ["piece"], "inner")
+    pairs = lookup(met.select("_content", "pattern_id").distinct(), patterns, ["pattern_id"])
+    return lookup(keyed, pairs.hint("merge"), ["_content"], "inner").where(_holds_any("_haystack", F.col("needles")))
+
+
+def _anchors(patterns: DataFrame) -> DataFrame:
+    """Of each needle's longest pieces, the one that the fewest other needles share, so that few meet any card."""
+    longest = (F.when(F.length("needle") >= size, grams(F.col("needle"), size)) for size in _PIECE_SIZES)
+    needles = patterns.select("pattern_id", F.explode("needles").alias("needle"))
+    options = _with_piece(needles, F.coalesce(*longest, F.array(F.lit(""))))
+    counted = lookup(options, options.groupBy("piece").count(), ["piece"])
+    chosen = first_per_group(counted, ["pattern_id", "needle"], ["count", "piece"])
+    return chosen.select("pattern_id", "piece").distinct()
+
+
+def _with_piece(rows: DataFrame, pieces: Column) -> DataFrame:
+    return rows.withColumn("piece", F.explode_outer(F.array_distinct(pieces))).withColumn("piece", F.xxhash64("piece"))
 
 
 def _verified(candidates: DataFrame, rlike: Callable[[str, str], Column]) -> DataFrame:
