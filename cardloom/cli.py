@@ -125,9 +125,9 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the expired day folders and the superseded versions of the collection."""
+    """List the expired day folders and the superseded versions of the tables."""
     lake = Lake(spark, args.root)
-    for folder in [*expired_folders([lake.raw, lake.final], args.keep_days), *lake.collection.superseded()]:
+    for folder in [*expired_folders([lake.raw, lake.final], args.keep_days), *lake.superseded()]:
         print(folder.path)
 
 

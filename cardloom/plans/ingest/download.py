@@ -57,7 +57,8 @@ def download_days(fetcher: PageFetcher, lake: Lake, days: Sequence[date]) -> Dow
         )
         lake.raw.write_responses(pages, days)
     report = DownloadReport(**progress.get)
-    log.info("downloaded %s%% of the declared total: %s", report.percent_done, report)
+    level = logging.INFO if report.cards_fetched == report.declared_total and not report.n_rejected else logging.WARNING
+    log.log(level, "downloaded %s%% of the declared total: %s", report.percent_done, report)
     return report
 
 

@@ -3,6 +3,7 @@
 import re
 import time
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from datetime import UTC, date, datetime
 from http.client import HTTPException
 from typing import NamedTuple
@@ -25,7 +26,7 @@ _WAVES = 3
 
 
 class Reply(NamedTuple):
-    """What the source said to one request; all None if it said nothing."""
+    """What the source said to one request."""
 
     status: int | None = None
     link: str | None = None
@@ -35,20 +36,20 @@ class Reply(NamedTuple):
 
 
 def http_get(url: str, timeout: float = 30, attempts: int = 3, pause: float = 1) -> Reply:
-    """Ask for one page, again after a growing pause if the source is silent, overloaded or failing."""
-    reply = Reply()
+    """Ask for one page, again after a growing pause if the source is silent, overloaded or failing.
+
+    An error page is an answer. Silence to the last attempt raises, or the day would pass for finished there.
+    """
     # Addresses come from the source's own headers, which must not be able to point at a local file.
     if not url.startswith(("http://", "https://")):
-        return reply
-    for attempt in range(attempts):
-        time.sleep(pause * (2**attempt - 1))
-        try:
+        return Reply()
+    for attempt in range(attempts - 1):
+        with suppress(OSError, HTTPException):
             reply = _ask(url, timeout)
-        except (OSError, HTTPException):
-            continue
-        if reply.status != 429 and reply.status < 500:
-            break
-    return reply
+            if reply.status != 429 and reply.status < 500:
+                return reply
+        time.sleep(pause * 2**attempt)
+    return _ask(url, timeout)
 
 
 def _ask(url: str, timeout: float) -> Reply:

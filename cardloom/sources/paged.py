@@ -22,7 +22,7 @@ class PageFetcher(Protocol):
 
 
 class RecordedFetcher:
-    """Answers from a log of earlier responses."""
+    """Answers from a log of earlier responses. If that is stored by `run_date`, only the wanted days are read."""
 
     def __init__(self, log: DataFrame):
         self.log = log

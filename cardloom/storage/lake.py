@@ -2,9 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from cardloom.schemas import record
 from cardloom.storage.collection import Collection
 from cardloom.storage.files import Location
 from cardloom.storage.layers import FinalLayer, RawLayer
+from cardloom.storage.versioned import JOURNAL, VersionedTable
 
 
 class Lake:
@@ -16,3 +18,8 @@ class Lake:
         self.raw = RawLayer(self.root / "raw")
         self.final = FinalLayer(self.root / "final")
         self.collection = Collection(self.root / "collection")
+
+    def superseded(self) -> list[Location]:
+        """The folders of old versions of all the lake's tables, those of its streams included."""
+        journals = self.root.glob(f"{{*,streams/*/*}}/{JOURNAL}")
+        return [folder for journal in journals for folder in VersionedTable(journal.parent, record()).superseded()]

@@ -148,8 +148,8 @@ class FinalLayer(DatedLayer):
     """One line per card, with all seven fields."""
 
     def cards(self, days: Sequence[date] | None = None) -> DataFrame:
-        """`run_date` and the card fields."""
-        return self.read(FINAL_CARD, days)
+        """`run_date` and the card fields. A damaged line fails the job instead of passing for an empty card."""
+        return self.read(FINAL_CARD, days, mode="FAILFAST")
 
 
 def _dated(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -17,6 +17,8 @@ from cardloom.storage.files import Journal, Location
 # rewritten only when they have grown to this share of it.
 MAX_PENDING_UPSERTS = 16
 MAX_PENDING_SHARE = 0.25
+
+JOURNAL = "_versions"
 _DELETED = "_deleted"
 
 
@@ -42,7 +44,7 @@ class VersionedTable:
         self.spark = root.spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self._journal = Journal(root / "_versions")
+        self._journal = Journal(root / JOURNAL)
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -67,12 +69,13 @@ class VersionedTable:
         self._commit(self.version(), {}, base=[files.qualified().path], upserts=[])
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(self.version(), notes, base=[self._write(rows.select(self.schema.names))], upserts=[])
+        version = self.version()
+        self._commit(version, notes, base=[self._write(rows.select(self.schema.names), version)], upserts=[])
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows whose keys, if the table has a key, it has never held."""
         version = self.version()
-        self._commit(version, notes, base=[*version.base, self._write(rows.select(self.schema.names))])
+        self._commit(version, notes, base=[*version.base, self._write(rows.select(self.schema.names), version)])
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, **notes: Any) -> None:
         """Store `rows` in place of those with the same key and drop the keys in `deleted`; no key comes twice."""
@@ -84,7 +87,7 @@ class VersionedTable:
         if deleted is not None:
             marked = deleted.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(marked, allowMissingColumns=True)
-        version = self._commit(version, notes, upserts=[*version.upserts, self._write(changes)])
+        version = self._commit(version, notes, upserts=[*version.upserts, self._write(changes, version)])
         if len(version.upserts) >= MAX_PENDING_UPSERTS:
             self._merge_upserts(version)
 
@@ -93,10 +96,10 @@ class VersionedTable:
         self.replace(self.read())
 
     def superseded(self) -> list[Location]:
-        """Folders that the current version doesn't use. They stay, since a reader may still be at them."""
+        """Folders that neither this version nor a write under way uses. They stay, as a reader may be at them."""
         version = self.version()
-        used = {*version.base, *version.upserts}
-        return [folder for folder in self.root.glob("data-*") if folder.name not in used]
+        earlier = (folder for folder in self.root.glob("data-*") if int(folder.name.split("-")[1]) <= version.number)
+        return [folder for folder in earlier if folder.name not in version.base + version.upserts]
 
     def _changes(self, version: Version) -> DataFrame:
         marked = StructType([*self.schema, StructField(_DELETED, BooleanType())])
@@ -111,15 +114,15 @@ class VersionedTable:
         if pending >= MAX_PENDING_SHARE * base:
             self.compact()
         else:
-            self._commit(version, {}, upserts=[self._write(self._newest(self._changes(version)))])
+            self._commit(version, {}, upserts=[self._write(self._newest(self._changes(version)), version)])
 
     def _commit(self, old: Version, notes: dict[str, Any], **folders: list[str]) -> Version:
         new = old._replace(number=old.number + 1, notes={**old.notes, **notes}, **folders)
         self._journal.add(old.number, new._asdict())
         return new
 
-    def _write(self, rows: DataFrame) -> str:
-        name = f"data-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, after: Version) -> str:
+        name = f"data-{after.number + 1}-{uuid.uuid4().hex}"
         rows.write.parquet(self._folder(name).path)
         return name
 

@@ -23,7 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = open_session("local[*]", settings)
+    # Every task gets a second attempt, as on a cluster.
+    session = open_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -92,6 +92,14 @@ def test_export_refuses_an_empty_or_absent_day_and_can_be_repeated(spark, lake):
     assert len(set(values(lake.collection.read(), "doc_id"))) == 2
 
 
+def test_damaged_final_line_is_not_exported(spark, lake):
+    lake.final.write(table(spark, "final_cards", [card("whole")]), [DAY_1])
+    (lake.final.folder(DAY_1) / "part-9.json").create('{"name":"cut')
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        export_day(lake, 2024, 2, 28)
+    assert lake.collection.read().isEmpty()
+
+
 def test_export_through_a_connector(spark, lake, folder):
     lake.final.write(table(spark, "final_cards", [card("", multiverseid="")]), [DAY_1])
     export_to_store(lake, DAY_1, "json", {"path": (folder / "store").path})

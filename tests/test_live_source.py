@@ -5,6 +5,9 @@ from email.message import Message
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
+import pytest
+from pyspark import TaskContext
+
 from cardloom.operators.joins import small_table
 from cardloom.sources import live
 from cardloom.sources.live import LiveFetcher, Reply, http_get
@@ -34,6 +37,20 @@ def test_every_linked_page_is_fetched_whatever_the_totals_say(spark):
     assert values(source.cards([DAY_1]), "feed_id", "page_no", "name") == expected
 
 
+def test_a_task_lost_part_way_leaves_no_page_twice(spark):
+    site = numbered_feed(1, n_pages=6, total=6)
+
+    def get(url: str) -> Reply:
+        if url.endswith("=5") and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionResetError
+        return site[url]
+
+    feeds = small_table(spark, [(1, page_url(1))], "feed_id bigint, url string")
+    responses = LiveFetcher(feeds, get, connections=1).responses([DAY_1])
+    assert values(responses, "page_no") == [1, 2, 3, 4, 5, 6]
+    assert len(set(values(responses, "response_id"))) == 6
+
+
 def test_requests_are_repeated_while_the_source_is_silent_or_busy(monkeypatch):
     headers = Message()
     headers["Total-Count"] = "7"
@@ -50,7 +67,8 @@ def test_requests_are_repeated_while_the_source_is_silent_or_busy(monkeypatch):
     answers[:] = [HTTPError("", 404, "", Message(), io.BytesIO(b"gone"))]
     assert http_get(page_url(1), pause=0) == Reply(404, payload="gone")
     answers[:] = [TimeoutError()] * 3
-    assert http_get(page_url(1), pause=0) == Reply()
+    with pytest.raises(TimeoutError):
+        http_get(page_url(1), pause=0)
 
 
 def test_a_link_cannot_point_at_a_local_file():

@@ -84,6 +84,16 @@ def test_upserts_and_deletes_survive_being_merged(spark, folder, monkeypatch, sh
     assert len(pairs.superseded()) == len(turns) - n_pending
 
 
+def test_only_folders_of_past_versions_count_as_superseded(spark, lake):
+    pairs, rows = VersionedTable(lake.root / "streams/job/pairs", PAIR), small_table(spark, [(1, "a")], PAIR)
+    pairs.replace(rows)
+    first = pairs.version().base
+    pairs.replace(rows)
+    with stop_at_call(VersionedTable, "_write"), pytest.raises(Stopped):
+        pairs.replace(rows)
+    assert [folder.name for folder in lake.superseded()] == first
+
+
 def test_second_writer_of_a_note_is_refused(folder):
     journal = Journal(folder)
     for number in range(11):
