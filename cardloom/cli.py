@@ -26,7 +26,7 @@ from cardloom.plans.upkeep.retention import KEEP_DAYS, expired_folders
 from cardloom.queries import all_queries
 from cardloom.schemas import API_RESPONSES, CARD_ORDER
 from cardloom.session import open_session
-from cardloom.sources.live import LiveFetcher
+from cardloom.sources.live import LiveFetcher, SilentSource
 from cardloom.sources.paged import PageFetcher, RecordedFetcher
 from cardloom.sources.tables import read_table
 from cardloom.storage.lake import Lake
@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cardloom").setLevel(logging.INFO)
     try:
         args.command(open_session(args.master), args)
-    except (AbsentDay, ValueError) as refusal:
+    except (AbsentDay, SilentSource, ValueError) as refusal:
         print(f"cardloom: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -66,7 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store one day of the paged source in the raw layer."""
-    download_day(_fetcher(spark, args), Lake(spark, args.root), args.year, args.month, args.day)
+    lake = Lake(spark, args.root)
+    download_day(_fetcher(lake, args), lake, args.year, args.month, args.day)
 
 
 def _format(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +97,8 @@ def _push(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download, format and export one date, going on where an earlier run stopped."""
-    chain = DailyChain(_fetcher(spark, args), Lake(spark, args.root))
+    lake = Lake(spark, args.root)
+    chain = DailyChain(_fetcher(lake, args), lake)
     stages = (chain.rerun if args.again else chain.run)(args.date, args.through)
     print(f"{args.date}: {', '.join(stages) or 'nothing left to do'}")
 
@@ -156,11 +158,11 @@ def _day(args: argparse.Namespace) -> date:
     return run_day(args.year, args.month, args.day)
 
 
-def _fetcher(spark: SparkSession, args: argparse.Namespace) -> PageFetcher:
+def _fetcher(lake: Lake, args: argparse.Namespace) -> PageFetcher:
     if args.recorded:
-        return RecordedFetcher(spark.read.schema(API_RESPONSES).parquet(args.recorded))
-    feeds = small_table(spark, enumerate(args.url, 1), "feed_id bigint, url string")
-    return LiveFetcher(feeds, connections=args.connections)
+        return RecordedFetcher(lake.spark.read.schema(API_RESPONSES).parquet(args.recorded))
+    feeds = small_table(lake.spark, enumerate(args.url, 1), "feed_id bigint, url string")
+    return LiveFetcher(feeds, lake.responses, connections=args.connections, resume=not args.again)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -173,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--url", action="append", help="the address of a feed's first page; repeat for more feeds")
     origin.add_argument("--recorded", help="a Parquet log of responses to read instead of the live source")
     source.add_argument("--connections", type=int, default=8, help="requests that may be open at a time")
+    source.add_argument("--again", action="store_true", help="start the date over instead of going on with it")
 
     parser = argparse.ArgumentParser(prog="cardloom")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
@@ -197,7 +200,6 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, lake, source)
     run.add_argument("--date", required=True, help="the logical date, YYYY-MM-DD")
     run.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage to do")
-    run.add_argument("--again", action="store_true", help="also redo the stages that have finished")
     searching = add(_search, lake)
     searching.add_argument("text", help="a regular expression; case is ignored")
     searching.add_argument("--literal", action="store_true", help="take every character of the text as itself")

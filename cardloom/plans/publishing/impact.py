@@ -16,13 +16,16 @@ def search_changes(terms: DataFrame, documents: DataFrame, cards: DataFrame) ->
     A card is an id and a name, a missing one counting as '', so repeated rows and new `doc_id`s change nothing.
     """
     searches, fields = prepare_searches(terms), ["multiverseid", *SEARCHED_FIELDS]
-    both = documents.select(*fields, F.lit(True).alias("is_served")).union(cards.select(*fields, F.lit(False)))
     before, after = F.col("before"), F.col("after")
+    both = documents.select(*fields, F.lit(True).alias("before")).union(cards.select(*fields, F.lit(False)))
     changes = {"n_kept": before & after, "n_gained": ~before, "n_lost": ~after}
+    sides = F.bool_or(before).alias("before"), F.bool_or(after).alias("after")
+    # Most cards read the same on both sides, and are then searched only once.
+    wordings = both.withColumn("after", ~before).groupBy(*fields).agg(*sides)
     counts = (
-        blank_nulls(searches.matches(both), CARD_KEY)
+        blank_nulls(searches.matches(wordings), CARD_KEY)
         .groupBy("pattern_id", *CARD_KEY)
-        .agg(F.bool_or("is_served").alias("before"), F.bool_or(~F.col("is_served")).alias("after"))
+        .agg(*sides)
         .groupBy("pattern_id")
         .agg(*(F.count_if(applies).alias(name) for name, applies in changes.items()))
     )

@@ -14,19 +14,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from cardloom.functions.headers import header_number, link_entry, link_target, page_count
-from cardloom.operators.crawls import follow_links
+from cardloom.functions.payloads import card_count
+from cardloom.operators.crawls import follow_links, latest_attempts
 from cardloom.operators.joins import expand_range, lookup
 from cardloom.schemas import API_RESPONSES, CRAWL, PAGE
-from cardloom.storage.workspace import materialize
+from cardloom.storage.files import Location
 
 _SECOND_PAGE = r"(?<=[?&]page=)2(?=&|\z)"
-_WAVES = 3
+_ADDRESS = [*CRAWL, "url"]
+_LOGGED = StructType([*API_RESPONSES, StructField("usable", BooleanType())])
+
+
+class SilentSource(ConnectionError):
+    """A linked page got no answer at all, so nobody knows what comes after it."""
 
 
 class Reply(NamedTuple):
-    """What the source said to one request."""
+    """What the source said to one request; all None if it said nothing."""
 
     status: int | None = None
     link: str | None = None
@@ -36,20 +43,18 @@ class Reply(NamedTuple):
 
 
 def http_get(url: str, timeout: float = 30, attempts: int = 3, pause: float = 1) -> Reply:
-    """Ask for one page, again after a growing pause if the source is silent, overloaded or failing.
-
-    An error page is an answer. Silence to the last attempt raises, or the day would pass for finished there.
-    """
+    """Ask for one page, again after a growing pause if the source is silent, overloaded or failing."""
+    reply = Reply()
     # Addresses come from the source's own headers, which must not be able to point at a local file.
     if not url.startswith(("http://", "https://")):
-        return Reply()
-    for attempt in range(attempts - 1):
+        return reply
+    for attempt in range(attempts):
+        time.sleep(pause * (2**attempt - 1))
         with suppress(OSError, HTTPException):
             reply = _ask(url, timeout)
             if reply.status != 429 and reply.status < 500:
-                return reply
-        time.sleep(pause * 2**attempt)
-    return _ask(url, timeout)
+                break
+    return reply
 
 
 def _ask(url: str, timeout: float) -> Reply:
@@ -71,37 +76,59 @@ class LiveFetcher:
        No more than `pages_ahead` are taken on trust, so a nonsensical total can't flood the source.
     3. From wherever the links then still lead on, one page after another until they end or loop.
 
-    Each wave is stored before the next begins, so a lost executor repeats only its unfinished requests.
+    Each wave is added to the Parquet table `log`, which the reports on responses can read. A download that is
+    started again asks only for the pages that have no usable answer there, unless `resume` is off.
     `get` makes one request; `connections` is the number of requests that may be open at a time.
     """
 
     def __init__(
         self,
         feeds: DataFrame,
+        log: Location,
         get: Callable[[str], Reply] = http_get,
         connections: int = 8,
         pages_ahead: int = 100_000,
+        resume: bool = True,
     ):
         self.feeds = feeds
+        self.log = log
         self.get = get
         self.connections = connections
         self.pages_ahead = pages_ahead
+        self.resume = resume
 
     def responses(self, days: Sequence[date]) -> DataFrame:
+        """Raises SilentSource, once everything else has been fetched and logged."""
+        self.log.make_folder()
+        counts = F.col("run_date").isin(list(days)) & (F.col("response_id") > (0 if self.resume else self._last_id()))
+
+        def logged() -> DataFrame:
+            return self._read_log().where(counts)
+
+        def fetch_lacking(requests: DataFrame) -> None:
+            answered = latest_attempts(logged()).where("usable")
+            self._add(self._fetched(requests.join(answered, _ADDRESS, "left_anti")))
+
         crawls = self.feeds.withColumn("run_date", F.explode(F.lit(list(days)).cast("array<date>")))
-        first = self._fetch(crawls.withColumn("page_no", F.lit(1)), wave=0)
-        known = first.union(self._fetch(self._announced(first), wave=1))
-        further = self._fetch(_loose_ends(known), wave=2, follow=True)
-        return known.unionByName(further.join(known, [*CRAWL, "url"], "left_anti"))
+        fetch_lacking(crawls.withColumn("page_no", F.lit(1)))
+
+        is_first = F.col("page_no") == 1
+        asked_before = logged().where(~is_first).select(*PAGE, "url")
+        fetch_lacking(self._announced(latest_attempts(logged().where(is_first))).union(asked_before).distinct())
+
+        self._add(self._fetched(_loose_ends(logged()), follow=True).join(logged(), _ADDRESS, "left_anti"))
+        _require_answers(logged())
+        return logged().select(API_RESPONSES.names)
 
     def _announced(self, first_pages: DataFrame) -> DataFrame:
         announced = page_count(header_number("count_header"), header_number("total_header"))
         plans = first_pages.select(*CRAWL, link_target("link", "next").alias("url"), announced.alias("n_pages"))
         plans = plans.dropna().where(F.col("url").rlike(_SECOND_PAGE))
         pages = expand_range(plans, F.lit(2), F.least("n_pages", F.lit(self.pages_ahead)), "page_no")
-        return pages.withColumn("url", F.regexp_replace("url", F.lit(_SECOND_PAGE), F.col("page_no").cast("string")))
+        url = F.regexp_replace("url", F.lit(_SECOND_PAGE), F.col("page_no").cast("string"))
+        return pages.select(*PAGE, url.alias("url"))
 
-    def _fetch(self, requests: DataFrame, wave: int, follow: bool = False) -> DataFrame:
+    def _fetched(self, requests: DataFrame, follow: bool = False) -> DataFrame:
         get, arrow_schema, next_entry = self.get, to_arrow_schema(API_RESPONSES), link_entry("next")
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +142,20 @@ class LiveFetcher:
                     if follow and (onward := re.search(next_entry, reply.link or "", re.ASCII)):
                         request = {**request, "page_no": request["page_no"] + 1, "url": onward[1]}
 
-        spread = requests.select(*PAGE, "url").repartition(self.connections, *PAGE)
-        fetched = spread.mapInArrow(fetch, API_RESPONSES)
-        return materialize(fetched.withColumn("response_id", F.monotonically_increasing_id() * _WAVES + wave))
+        return requests.select(*PAGE, "url").repartition(self.connections, *PAGE).mapInArrow(fetch, API_RESPONSES)
+
+    def _add(self, responses: DataFrame) -> None:
+        marks = {
+            "response_id": F.monotonically_increasing_id() + (self._last_id() + 1),
+            "usable": card_count(F.col("payload")).isNotNull(),
+        }
+        responses.withColumns(marks).write.mode("append").partitionBy("run_date").parquet(self.log.path)
+
+    def _last_id(self) -> int:
+        return self._read_log().agg(F.max("response_id")).first()[0] or 0
+
+    def _read_log(self) -> DataFrame:
+        return self.log.spark.read.schema(_LOGGED).parquet(self.log.path)
 
 
 def _loose_ends(responses: DataFrame) -> DataFrame:
@@ -125,4 +163,12 @@ def _loose_ends(responses: DataFrame) -> DataFrame:
     pages = follow_links(responses)
     links = pages.dropna(subset=["hops", "next_url"]).select(*CRAWL, F.col("next_url").alias("url"))
     free_numbers = responses.groupBy(*CRAWL).agg((F.max("page_no") + 1).alias("page_no"))
-    return lookup(links.join(responses, [*CRAWL, "url"], "left_anti"), free_numbers, CRAWL)
+    return lookup(links.join(responses, _ADDRESS, "left_anti"), free_numbers, CRAWL)
+
+
+def _require_answers(responses: DataFrame) -> None:
+    unanswered = responses.where(F.col("status").isNull())
+    if unanswered.isEmpty():
+        return
+    if page := follow_links(responses).dropna(subset="hops").join(unanswered, "response_id", "left_semi").first():
+        raise SilentSource(f"no answer from {page.url}; download again to go on from there")

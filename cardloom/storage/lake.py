@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from cardloom.schemas import record
+from cardloom.sources.tables import table_path
 from cardloom.storage.collection import Collection
 from cardloom.storage.files import Location
 from cardloom.storage.layers import FinalLayer, RawLayer
@@ -10,11 +11,12 @@ from cardloom.storage.versioned import JOURNAL, VersionedTable
 
 
 class Lake:
-    """`raw/YYYY/MM/DD`, `final/YYYY/MM/DD` and `collection` under one root."""
+    """`raw/YYYY/MM/DD`, `final/YYYY/MM/DD`, `collection` and the log of live responses, under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self.responses = Location(spark, table_path(root, "api_responses"))
         self.raw = RawLayer(self.root / "raw")
         self.final = FinalLayer(self.root / "final")
         self.collection = Collection(self.root / "collection")

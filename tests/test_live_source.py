@@ -8,36 +8,66 @@ from urllib.response import addinfourl
 import pytest
 from pyspark import TaskContext
 
+from cardloom.operators.crawls import latest_attempts
 from cardloom.operators.joins import small_table
+from cardloom.plans.ingest.progress import retry_outcomes
 from cardloom.sources import live
-from cardloom.sources.live import LiveFetcher, Reply, http_get
+from cardloom.sources.live import LiveFetcher, Reply, SilentSource, http_get
 from cardloom.sources.paged import PagedSource
 from tests.support import DAY_1, body, next_link, page_url, values
 
 
+def feeds(spark, count: int):
+    return small_table(spark, ((n, page_url(1, n)) for n in range(1, count + 1)), "feed_id bigint, url string")
+
+
 def numbered_feed(feed_id: int, n_pages: int, total: int) -> dict[str, Reply]:
     links = [*(next_link(n, feed_id) for n in range(2, n_pages + 1)), None]
     return {page_url(n, feed_id): Reply(200, link, "1", str(total), body(f"p{n}")) for n, link in enumerate(links, 1)}
 
 
-def test_every_linked_page_is_fetched_whatever_the_totals_say(spark):
-    opaque = [page_url(1, 5), "https://cards.example/x", "https://cards.example/y", "https://cards.example/x"]
+def opaque_feed(feed_id: int) -> dict[str, Reply]:
+    """Three pages whose addresses can't be guessed. The last links back to the second."""
+    urls = [page_url(1, feed_id), "https://cards.example/x", "https://cards.example/y", "https://cards.example/x"]
+    return {urls[n]: Reply(200, f"<{urls[n + 1]}>; rel=next", payload=body(f"p{n + 1}")) for n in range(3)}
+
+
+def test_every_linked_page_is_fetched_whatever_the_totals_say(spark, lake):
     site = {
         **numbered_feed(1, n_pages=1, total=1),
         **numbered_feed(2, n_pages=3, total=3),
         **numbered_feed(3, n_pages=4, total=2),
         **numbered_feed(4, n_pages=7, total=10**11),
-        **{opaque[n]: Reply(200, f"<{opaque[n + 1]}>; rel=next", payload=body(f"p{n + 1}")) for n in range(3)},
+        **numbered_feed(5, n_pages=2, total=4),
+        **opaque_feed(6),
     }
-    feeds = small_table(spark, ((n, page_url(1, n)) for n in range(1, 7)), "feed_id bigint, url string")
-    source = PagedSource(LiveFetcher(feeds, lambda url: site.get(url, Reply()), connections=3, pages_ahead=5))
+    fetcher = LiveFetcher(feeds(spark, 6), lake.responses, lambda url: site.get(url, Reply()), pages_ahead=5)
 
-    sizes = {1: 1, 2: 3, 3: 4, 4: 7, 5: 3}
+    sizes = {1: 1, 2: 3, 3: 4, 4: 7, 5: 2, 6: 3}
     expected = [(feed_id, n, f"p{n}") for feed_id, size in sizes.items() for n in range(1, size + 1)]
-    assert values(source.cards([DAY_1]), "feed_id", "page_no", "name") == expected
+    assert values(PagedSource(fetcher).cards([DAY_1]), "feed_id", "page_no", "name") == expected
+
+
+def test_download_that_met_silence_goes_on_with_the_missing_pages(spark, lake):
+    site = {**numbered_feed(1, n_pages=3, total=3), **opaque_feed(2), **numbered_feed(3, n_pages=2, total=2)}
+    failing = {**site, page_url(2): Reply(), "https://cards.example/x": Reply(), page_url(1, 3): Reply(503)}
+    with pytest.raises(SilentSource):
+        LiveFetcher(feeds(spark, 3), lake.responses, failing.get).responses([DAY_1])
+
+    pages = PagedSource(LiveFetcher(feeds(spark, 3), lake.responses, site.get)).linked_pages([DAY_1])
+    assert dict(values(pages, "url", "payload")) == {url: reply.payload for url, reply in site.items()}
+    asked_twice = values(retry_outcomes(spark, lake.root.path), "feed_id", "page_no", "outcome")
+    assert asked_twice == [(1, 2, "recovered"), (2, 2, "recovered"), (3, 1, "recovered")]
+
+
+def test_starting_over_sets_earlier_answers_aside(spark, lake):
+    for payload, resume in [(body("old"), True), ("busy", False), (body("new"), True)]:
+        site = {page_url(1): Reply(200, payload=payload)}
+        responses = LiveFetcher(feeds(spark, 1), lake.responses, site.get, resume=resume).responses([DAY_1])
+        assert values(latest_attempts(responses), "payload") == [payload]
 
 
-def test_a_task_lost_part_way_leaves_no_page_twice(spark):
+def test_a_task_lost_part_way_leaves_no_page_twice(spark, lake):
     site = numbered_feed(1, n_pages=6, total=6)
 
     def get(url: str) -> Reply:
@@ -45,8 +75,7 @@ def test_a_task_lost_part_way_leaves_no_page_twice(spark):
             raise ConnectionResetError
         return site[url]
 
-    feeds = small_table(spark, [(1, page_url(1))], "feed_id bigint, url string")
-    responses = LiveFetcher(feeds, get, connections=1).responses([DAY_1])
+    responses = LiveFetcher(feeds(spark, 1), lake.responses, get, connections=1).responses([DAY_1])
     assert values(responses, "page_no") == [1, 2, 3, 4, 5, 6]
     assert len(set(values(responses, "response_id"))) == 6
 
@@ -67,8 +96,7 @@ def test_requests_are_repeated_while_the_source_is_silent_or_busy(monkeypatch):
     answers[:] = [HTTPError("", 404, "", Message(), io.BytesIO(b"gone"))]
     assert http_get(page_url(1), pause=0) == Reply(404, payload="gone")
     answers[:] = [TimeoutError()] * 3
-    with pytest.raises(TimeoutError):
-        http_get(page_url(1), pause=0)
+    assert http_get(page_url(1), pause=0) == Reply()
 
 
 def test_a_link_cannot_point_at_a_local_file():
