@@ -24,17 +24,11 @@ def newest_run_date(rows: DataFrame) -> Column:
     return rows.agg(F.max("run_date")).scalar()
 
 
-def with_neighbour_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Add `prev_date` and `next_date`: the entries of `days` on either side of the row's `run_date`."""
-    neighbours = zip(days, [None, *days], [*days[1:], None])
-    calendar = small_table(rows.sparkSession, neighbours, "run_date date, prev_date date, next_date date")
-    return rows.join(F.broadcast(calendar), "run_date")
-
-
 def day_to_day(rows: DataFrame, days: Sequence[date], keys: Sequence[str], value: Column) -> DataFrame:
     """`keys`, `run_date`, `prev_date`, `old` and `new` wherever `value` differs from the day before in `days`.
 
-    `rows` has at most one row per key and day. `old` or `new` is null on a day that lacks the key.
+    `rows` has at most one row per key and day. `old` or `new` is null on a day that lacks the key. On the
+    first day everything is new, and `prev_date` is null.
     """
     by_day = Window.partitionBy(*keys).orderBy("run_date")
     day, before, after = F.col("run_date"), F.col("prev_date"), F.col("next_date")
@@ -44,6 +38,13 @@ def day_to_day(rows: DataFrame, days: Sequence[date], keys: Sequence[str], value
 
     arrival = step(day, before, F.when(F.lag(day).over(by_day) == before, F.lag(value).over(by_day)), value)
     departure = F.when(~F.lead(day).over(by_day).eqNullSafe(after), step(after, day, value, F.lit(None)))
-    steps = with_neighbour_days(rows, days).select(*keys, arrival.alias("arrival"), departure.alias("departure"))
+    steps = _with_neighbour_days(rows, days).select(*keys, arrival.alias("arrival"), departure.alias("departure"))
     changes = steps.select(*keys, F.inline(F.array("arrival", "departure")))
-    return changes.where(day.isNotNull() & before.isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
+    return changes.where(day.isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
+
+
+def _with_neighbour_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Add `prev_date` and `next_date`: the entries of `days` on either side of the row's `run_date`."""
+    neighbours = zip(days, [None, *days], [*days[1:], None])
+    calendar = small_table(rows.sparkSession, neighbours, "run_date date, prev_date date, next_date date")
+    return rows.join(F.broadcast(calendar), "run_date")

@@ -31,9 +31,12 @@ def similar_words(typed: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def contained_words(typed: DataFrame, dictionary: DataFrame, shortest: int) -> DataFrame:
-    """The `typed` words, all at least `shortest` long, that are part of some dictionary `word`."""
-    ending = F.array(F.right("typed", F.lit(shortest)))
-    pairs = _meet(typed.select("typed"), ending, dictionary.select("word"), grams(F.col("word"), shortest))
+    """The `typed` words, all at least `shortest` long, that are part of some dictionary `word`.
+
+    A short word is looked up whole, and so meets only words that do contain it. A long one goes by its ending.
+    """
+    parts = F.concat(*(grams(F.col("word"), size) for size in range(shortest, _LONG_WORD + 1)))
+    pairs = _meet(typed.select("typed"), F.array(F.right("typed", F.lit(_LONG_WORD))), dictionary.select("word"), parts)
     return pairs.where(F.col("word").contains(F.col("typed"))).select("typed").distinct()
 
 

@@ -12,6 +12,8 @@ POSTINGS = "gram string, doc_ids array<bigint>"
 
 # Three code points fit one 64-bit number.
 _BITS_PER_POINT = 21
+_SHIFTS = np.arange(GRAM_SIZE) * _BITS_PER_POINT
+
 _BYTES_AT_ONCE = 4 * 2**20
 
 
@@ -29,20 +31,32 @@ def _invert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         n_rows = 1 + batch.num_rows * _BYTES_AT_ONCE // max(batch.nbytes, 1)
         for start in range(0, batch.num_rows, n_rows):
-            yield from _invert(batch.slice(start, n_rows)).to_batches()
+            yield _invert(batch.slice(start, n_rows))
 
 
-def _invert(documents: pa.RecordBatch) -> pa.Table:
+def _invert(documents: pa.RecordBatch) -> pa.RecordBatch:
     doc_ids, *columns = documents.columns
-    texts = [text for column in columns for text in column.to_pylist()]
-    joined = "".join(texts)
-    points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
-    text_of_point = np.repeat(np.arange(len(texts)), list(map(len, texts)))
-
-    starts = np.flatnonzero(text_of_point[: 1 - GRAM_SIZE] == text_of_point[GRAM_SIZE - 1 :])
-    codes = sum(points[starts + place] << (_BITS_PER_POINT * place) for place in range(GRAM_SIZE))
-    owners = np.tile(doc_ids, len(columns))[text_of_point[starts]]
-    occurrences = pa.table({"code": codes, "start": starts, "doc_id": owners})
-    lists = occurrences.group_by("code", use_threads=False).aggregate([("start", "min"), ("doc_id", "distinct")])
-    grams = [joined[start : start + GRAM_SIZE] for start in lists["start_min"].to_pylist()]
-    return pa.table({"gram": pa.array(grams, pa.string()), "doc_ids": lists["doc_id_distinct"]})
+    n_docs = len(doc_ids)
+    codes, text_numbers = _encode([text for column in columns for text in column.to_pylist()])
+    grams = pa.array(codes).dictionary_encode()
+
+    # One number stands for a gram and a document, so a plain sort groups them and brings repeats together.
+    pairs = np.sort(grams.indices.to_numpy().astype(np.int64) * n_docs + text_numbers % n_docs)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    offsets = np.searchsorted(pairs, np.arange(len(grams.dictionary) + 1) * n_docs)
+    lists = pa.ListArray.from_arrays(offsets, doc_ids.take(pairs % n_docs))
+    return pa.record_batch({"gram": _decode(grams.dictionary.to_numpy()), "doc_ids": lists})
+
+
+def _encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Every gram of the texts as a number, and which text it is in."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+    text_numbers = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    starts = np.flatnonzero(text_numbers[: 1 - GRAM_SIZE] == text_numbers[GRAM_SIZE - 1 :])
+    return sum(points[place:][starts] << shift for place, shift in enumerate(_SHIFTS)), text_numbers[starts]
+
+
+def _decode(codes: np.ndarray) -> pa.Array:
+    points = (codes[:, None] >> _SHIFTS) % 2**_BITS_PER_POINT
+    letters = points.astype("<u4").tobytes().decode("utf-32-le")
+    return pa.array([letters[at : at + GRAM_SIZE] for at in range(0, len(letters), GRAM_SIZE)], pa.string())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructType
 
-from cardloom.operators.calendar import day_to_day, run_dates, with_neighbour_days
+from cardloom.operators.calendar import day_to_day, run_dates
 from cardloom.operators.ranking import first_per_group
 from cardloom.operators.snapshots import daily_cards
 from cardloom.schemas import CARD_DETAILS, CARD_FIELDS, CARD_KEY, FINAL_CARD, record
@@ -24,21 +24,23 @@ def daily_changes(cards: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     fields = F.concat_ws(",", *(F.when(old[field] != new[field], field) for field in CARD_DETAILS))
-    changes = day_to_day(daily_cards(cards), run_dates(cards), CARD_KEY, F.struct(*CARD_DETAILS))
+    changes = _changes_of_details(cards, run_dates(cards)).dropna(subset="prev_date")
     return changes.select("run_date", *CARD_KEY, "prev_date", kind.alias("change_kind"), fields.alias("changed_fields"))
 
 
 def card_versions(cards: DataFrame, days: Sequence[date]) -> DataFrame:
     """One row per stretch of `days` over which a card stays the same. `valid_to` is exclusive, or null."""
     by_day = Window.partitionBy(*CARD_KEY).orderBy("run_date")
-    details = F.struct(*CARD_DETAILS)
-    carries_on = (F.lag("run_date").over(by_day) == F.col("prev_date")) & (F.lag(details).over(by_day) == details)
     return (
-        with_neighbour_days(daily_cards(cards), days)
-        .withColumn("is_new", ~carries_on.eqNullSafe(True))
-        .withColumn("version_no", F.count_if("is_new").over(by_day).cast("int"))
-        .groupBy(*CARD_FIELDS, "version_no")
-        .agg(F.min("run_date").alias("valid_from"), F.max_by("next_date", "run_date").alias("valid_to"))
+        _changes_of_details(cards, days)
+        .select(
+            "*",
+            "new.*",
+            F.col("run_date").alias("valid_from"),
+            F.lead("run_date").over(by_day).alias("valid_to"),
+            F.count("new").over(by_day).cast("int").alias("version_no"),
+        )
+        .where(F.col("new").isNotNull())
         .select(VERSION.names)
     )
 
@@ -102,3 +104,7 @@ def extend_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
         history.rebuild(cards.where(F.col("run_date") < newest))
         history.merge_day(cards, newest)
     return history.read()
+
+
+def _changes_of_details(cards: DataFrame, days: Sequence[date]) -> DataFrame:
+    return day_to_day(daily_cards(cards), days, CARD_KEY, F.struct(*CARD_DETAILS))

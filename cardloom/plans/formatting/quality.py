@@ -65,8 +65,9 @@ def deduplicated(cards: DataFrame) -> DataFrame:
     """
     variants = cards.groupBy("run_date", *CARD_FIELDS).count()
     stand_in_id = F.when(F.col("multiverseid") == "", fingerprint(*CARD_DETAILS))
+    # This aggregate sorts, which is much quicker with the most varied key in front.
     return (
-        variants.groupBy("run_date", *CARD_KEY, stand_in_id)
+        variants.groupBy(*CARD_KEY, "run_date", stand_in_id)
         .agg(
             F.min(F.struct(*CARD_DETAILS)).alias("least"),
             F.sum("count").alias("n_copies"),

@@ -40,7 +40,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
     daily = card_fields(responses).groupBy("run_date", "field_name").agg(_type_list().alias("types"))
     changes = day_to_day(daily.where(F.col("types") != ""), run_dates(responses), ["field_name"], F.col("types"))
     drift = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("retyped")
-    listed = changes.select("run_date", "field_name", drift.alias("drift"), "old", "new")
+    listed = changes.dropna(subset="prev_date").select("run_date", "field_name", drift.alias("drift"), "old", "new")
     return listed.withColumnsRenamed({"old": "old_types", "new": "new_types"})
 
 
