@@ -16,8 +16,8 @@ def each_once(requests: DataFrame, *columns: str) -> DataFrame:
 def each_once_in_stream(requests: DataFrame, *columns: str, horizon: str | None = None) -> DataFrame:
     """`each_once` for a stream, which has to remember the ids that it has seen.
 
-    By default it remembers them all. Where the log bounds how late a row can be, pass that as `horizon`, such
-    as '3 days': older ids are then forgotten, and rows later than that are not counted.
+    By default it remembers them all, on disk in a session from `open_session`. Where the log bounds how late a
+    row can be, pass that as `horizon`, such as '3 days': older ids are then forgotten, and later rows not counted.
     """
     arrived = requests.select("request_id", "logged_at", *columns)
     # A stream shuffles every copy to the one task that holds its id, so copies are thinned out beforehand.

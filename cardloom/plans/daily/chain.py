@@ -13,7 +13,8 @@ from cardloom.operators.calendar import run_dates
 from cardloom.operators.crawls import chosen_responses
 from cardloom.operators.joins import small_table
 from cardloom.operators.ranking import first_per_group
-from cardloom.plans.formatting.format import format_day, format_days
+from cardloom.operators.reshape import finished_cards
+from cardloom.plans.formatting.format import format_days
 from cardloom.plans.ingest.download import download_days
 from cardloom.plans.loading import scratch_lake
 from cardloom.plans.publishing.export import EmptyDay, export_day
@@ -33,7 +34,8 @@ class DailyChain:
     """Runs the stages of a date in order, each from what the one before it stored.
 
     A finished stage is noted under `runs/YYYY/MM/DD`. A stage replaces its output whole, so one that was
-    interrupted is simply done again. Dates are given as YYYY-MM-DD.
+    interrupted is simply done again. A day that is finished late never displaces a newer one in the collection.
+    Dates are given as YYYY-MM-DD.
     """
 
     def __init__(self, fetcher: PageFetcher, lake: Lake):
@@ -52,10 +54,11 @@ class DailyChain:
     def catch_up(self, days: Sequence[date], through: str = "export") -> list[str]:
         """`run` for several days. They are downloaded in one pass, formatted in one, and exported oldest first."""
         finished = {day: self._journal(day).latest()[1].get("finished", []) for day in sorted(days)}
+        jobs = {"download": self._download, "format": self._format, "export": self._export}
         done = []
         for stage in _stages_through(through):
             if pending := [day for day, stages in finished.items() if stage not in stages]:
-                {"download": self._download, "format": self._format, "export": self._export}[stage](pending)
+                jobs[stage](pending)
                 done.append(stage)
         return done
 
@@ -69,10 +72,13 @@ class DailyChain:
 
     def _export(self, days: list[date]) -> None:
         for day in days:
-            try:
-                export_day(self.lake, day.year, day.month, day.day)
-            except EmptyDay:
-                log.warning("%s has no cards; the collection stays as it is", day)
+            if day < (self.lake.collection.published_day() or day):
+                log.warning("%s is older than the served day; the collection stays as it is", day)
+            else:
+                try:
+                    export_day(self.lake, day.year, day.month, day.day)
+                except EmptyDay:
+                    log.warning("%s has no cards; the collection stays as it is", day)
             self._note([day], STAGES)
 
     def _note(self, days: list[date], finished: Sequence[str]) -> None:
@@ -89,7 +95,7 @@ def layer_counts(lake: Lake) -> DataFrame:
     pages = lake.raw.fetches().groupBy("run_date")
     counts = [
         pages.agg(F.count("*").alias("n_pages"), F.count_if("rejected").alias("n_rejected")),
-        lake.final.cards().groupBy("run_date").agg(F.count("*").alias("n_final")),
+        lake.final.row_counts("n_final"),
         lake.collection.read().groupBy(F.col("last_seen").alias("run_date")).agg(F.count("*").alias("n_served")),
     ]
     for per_day in counts:
@@ -118,9 +124,9 @@ def rerun_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format the newest raw day, export it sorted by name, and run the saved searches on the result."""
-    lake = scratch_lake(spark, data_dir, "raw_pages")
-    for newest in lake.raw.days()[-1:]:
-        format_day(lake, newest.year, newest.month, newest.day)
+    pages, lake = read_table(spark, data_dir, "raw_pages"), scratch_lake(spark, data_dir)
+    for newest in run_dates(pages)[-1:]:
+        lake.final.write(finished_cards(pages.where(F.col("run_date") == newest)), [newest])
         with suppress(EmptyDay):
             export_day(lake, newest.year, newest.month, newest.day, order=CARD_ORDER)
     return search_many(read_table(spark, data_dir, "search_terms"), lake.collection.read()).drop("doc_id")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.dates import folder_name
 from cardloom.plans.loading import load_tables
-from cardloom.schemas import record
 from cardloom.storage.files import Location
 from cardloom.storage.lake import Lake
 from cardloom.storage.layers import DatedLayer
@@ -54,5 +53,5 @@ def expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rows_per_folder(lake: Lake, name: str) -> DataFrame:
-    raw, final = (layer.read(record()).withColumn("layer", F.lit(layer.root.name)) for layer in (lake.raw, lake.final))
-    return raw.union(final).groupBy("layer", "run_date").agg(F.count("*").alias(name))
+    raw, final = lake.raw.row_counts(name), lake.final.row_counts(name)
+    return raw.withColumn("layer", F.lit("raw")).union(final.withColumn("layer", F.lit("final")))

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 # Settings that are fixed when the application starts.
 _AT_START = {
     "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark keeps only average block sizes, which would hide a hot key from its joins.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Noting the Python line behind every expression takes several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams run in sessions of their own, which may as well share Python workers and generated code.

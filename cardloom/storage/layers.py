@@ -61,6 +61,11 @@ class DatedLayer:
         reader = reader.options(maxBytesPerTrigger=BYTES_PER_BATCH, **STRICT_JSON, **options)
         return _dated(reader.json((self.root / _ANY_DAY).path), schema)
 
+    def row_counts(self, name: str) -> DataFrame:
+        """`run_date` and the column `name` with the number of rows, for every stored day that has any."""
+        lines = self.spark.read.text([self.folder(day).path for day in self.days()])
+        return _dated(lines, record()).groupBy("run_date").agg(F.count("*").alias(name))
+
     def write(self, rows: DataFrame, days: Sequence[date] = ()) -> None:
         """Replace every day that occurs in `rows`, in one pass over them, and leave the other days alone.
 

@@ -62,7 +62,8 @@ class VersionedTable:
             return base
         changes = self._changes(version)
         untouched = lookup(base, changes.select(self.key), self.key, "left_anti")
-        return untouched.union(self._newest(changes).where(F.col(_DELETED).isNull()).drop(_DELETED))
+        newest = self._newest(changes) if len(version.upserts) > 1 else changes
+        return untouched.union(newest.where(F.col(_DELETED).isNull()).select(self.schema.names))
 
     def adopt(self, files: Location) -> None:
         """Start from existing Parquet files without copying them. They are never changed."""

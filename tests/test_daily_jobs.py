@@ -146,6 +146,14 @@ def test_catching_up_takes_each_day_from_where_it_stands(spark, lake):
     assert file_states(lake.raw.folder(DAY_2).path) == downloaded
 
 
+def test_day_that_is_finished_late_is_stored_but_not_served(spark, lake):
+    chain = DailyChain(recorded(spark, response(1, 1), response(2, 1, run_date=DAY_2)), lake)
+    chain.run("2024-02-29")
+    chain.run("2024-02-28")
+    assert lake.final.days() == [DAY_1, DAY_2]
+    assert values(lake.collection.read(), "name") == ["card 2"]
+
+
 def test_rerun_without_rows_empties_only_its_own_day(spark, lake):
     fetcher = recorded(spark, response(1, 1), response(2, 1, run_date=DAY_2))
     DailyChain(fetcher, lake).catch_up([DAY_2, DAY_1])
