@@ -46,15 +46,13 @@ def sieved(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", place) == 1), "left_semi")
 
 
-def expand_range(rows: DataFrame, first: Column, last: Column, name: str, piece: int = 100_000) -> DataFrame:
-    """Repeat each row for the numbers `first` to `last`. Long ranges are cut into pieces for separate tasks."""
-    bounded = rows.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})
-    starts = F.explode(F.sequence("_first", "_last", F.lit(piece)))
-    pieces = bounded.where(F.col("_first") <= F.col("_last")).withColumn("_start", starts)
+def repeated(rows: DataFrame, times: Column, total: int, piece: int = 100_000) -> DataFrame:
+    """Each row so many `times`, about `total` rows in all. Very many copies are made in pieces by separate tasks."""
+    pieces = rows.where(times > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(piece))))
     # The number of tasks is stated, or Spark would merge them: the pieces are tiny until they are expanded.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbers = F.explode(F.sequence("_start", F.least("_last", F.col("_start") + (piece - 1))))
-    return pieces.repartition(tasks, *pieces.columns).select(*rows.columns, numbers.alias(name))
+    spread = pieces.repartition(1 + total // piece, *pieces.columns)
+    copies = F.explode(F.sequence("_first", F.least(times, F.col("_first") + (piece - 1))))
+    return spread.withColumn("_copy", copies).select(rows.columns)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import fingerprint
-from cardloom.operators.joins import expand_range, lookup
+from cardloom.operators.joins import lookup, repeated
 from cardloom.operators.ordered import numbered
 from cardloom.plans.loading import scratch_lake
 from cardloom.schemas import CARD_FIELDS
@@ -42,7 +42,7 @@ def plan_delta(documents: DataFrame, target: DataFrame) -> Delta:
     surplus = materialize(lookup(held, counts.where(n_held > n_wanted), ["content"], "inner"))
     deletes = numbered(surplus, ["content"], ["doc_id"]).where(F.col("position") > n_wanted)
     lacking = materialize(lookup(wanted, counts.where(n_held < n_wanted), ["content"], "inner").distinct())
-    inserts = expand_range(lacking, n_held + 1, n_wanted, "copy")
+    inserts = repeated(lacking, n_wanted - n_held, measured["size"])
     return Delta(materialize(deletes.select("doc_id")), inserts.select(*CARD_FIELDS), measured["size"])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from cardloom.functions.headers import header_number, link_entry, link_target, page_count
 from cardloom.functions.payloads import card_count
 from cardloom.operators.crawls import follow_links, latest_attempts
-from cardloom.operators.joins import expand_range, lookup
+from cardloom.operators.joins import lookup
 from cardloom.schemas import API_RESPONSES, CRAWL, PAGE
 from cardloom.storage.files import Location
 
@@ -124,7 +124,8 @@ class LiveFetcher:
         announced = page_count(header_number("count_header"), header_number("total_header"))
         plans = first_pages.select(*CRAWL, link_target("link", "next").alias("url"), announced.alias("n_pages"))
         plans = plans.dropna().where(F.col("url").rlike(_SECOND_PAGE))
-        pages = expand_range(plans, F.lit(2), F.least("n_pages", F.lit(self.pages_ahead)), "page_no")
+        numbers = F.explode(F.sequence(F.lit(1), F.least("n_pages", F.lit(self.pages_ahead))))
+        pages = plans.withColumn("page_no", numbers).where(F.col("page_no") > 1)
         url = F.regexp_replace("url", F.lit(_SECOND_PAGE), F.col("page_no").cast("string"))
         return pages.select(*PAGE, url.alias("url"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.crawls import follow_links
 from cardloom.operators.graph import components
-from cardloom.operators.joins import expand_range, lookup, sieved, small_table
+from cardloom.operators.joins import lookup, repeated, sieved, small_table
 from cardloom.operators.nearest import contained_words, similar_words
 from cardloom.operators.ordered import least_of, numbered, over_earlier_rows, over_later_rows, total_of
 from cardloom.operators.reshape import blank_nulls, finished_cards
@@ -62,9 +62,9 @@ def test_sieve_passes_every_row_with_a_partner_and_few_others(spark):
     assert passed[:5000] == list(range(5000)) and len(passed) < 5050
 
 
-def test_expand_range_leaves_no_gap_between_pieces(spark):
-    ranges = small_table(spark, [(1, 7), (5, 5), (3, 2), (None, 2)], "first int, last int")
-    assert values(expand_range(ranges, F.col("first"), F.col("last"), "n", piece=3), "n") == [1, 2, 3, 4, 5, 5, 6, 7]
+def test_copies_made_in_pieces_add_up(spark):
+    rows = small_table(spark, zip([7, 6, 1, 0, None]), "times bigint")
+    assert Counter(values(repeated(rows, F.col("times"), total=14, piece=3))) == {7: 7, 6: 6, 1: 1}
 
 
 def test_folds_carry_over_from_block_to_block(spark):
