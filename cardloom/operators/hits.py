@@ -14,6 +14,7 @@ from cardloom.storage.workspace import materialize
 FIRST_STRETCH_MATCHES = 1_000_000
 SHORTEST_STRETCH = 4_000
 STRETCH_GROWTH = 200
+_TRIES_PER_CUT = 3
 
 MAX_BROADCAST_TERMS = 1_000_000
 
@@ -62,10 +63,18 @@ def by_term(searches: Searches, terms: DataFrame, results: DataFrame) -> DataFra
 
 
 def _stretch_ends(documents: DataFrame, n_patterns: int) -> list[int]:
-    """Where to cut, supposing evenly spread ids. Uneven ones cost time but change no result."""
-    count, lowest, highest = documents.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    ends, size = [], max(SHORTEST_STRETCH, FIRST_STRETCH_MATCHES // max(n_patterns, 1))
+    """The ids at which to cut, however unevenly ids are spread. A badly placed cut costs time but loses no hit.
+
+    If one id in n is picked at random, the lowest pick is about the nth id of all. That takes just a minimum,
+    and works for shares far too small for an approximate quantile. The highest of a few tries is used.
+    """
+    count = documents.count()
+    picks, size = [], max(SHORTEST_STRETCH, FIRST_STRETCH_MATCHES // max(n_patterns, 1))
     while 2 * size < count:
-        ends.append(lowest + (highest - lowest) * size // count)
+        lot = F.floor(F.col("chance") * size)
+        picks.append(F.greatest(*(F.min(F.when(lot == n, F.col("doc_id"))) for n in range(_TRIES_PER_CUT))))
         size *= STRETCH_GROWTH
-    return ends
+    if not picks:
+        return []
+    ids = documents.select("doc_id", F.rand(seed=0).alias("chance"))
+    return sorted(set(ids.agg(*picks).first()) - {None})

@@ -4,6 +4,7 @@ import json
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardloom.functions.patterns import MalformedSearch
 from cardloom.operators import hits, joins, matching, postings
@@ -94,6 +95,12 @@ def test_stretches_fitted_to_the_collection_lose_no_hit(spark, data_dir, monkeyp
     assert_same_rows(search_as_you_type(spark, data_dir), stated(search_as_you_type, data_dir))
 
 
+def test_first_stretch_is_short_even_if_ids_are_uneven(spark):
+    ids = spark.range(2_000_000, numPartitions=2).select(F.monotonically_increasing_id().alias("doc_id"))
+    first_end, *_ = hits._stretch_ends(ids, n_patterns=1000)
+    assert hits.SHORTEST_STRETCH / 10 < first_end < hits.SHORTEST_STRETCH * 10
+
+
 def test_refused_terms_are_reported_beside_the_answers(spark, awkward_dir, documents, folder, caplog):
     answered = search_many(read_table(spark, awkward_dir, "search_terms"), documents, folder / "refused")
     report = values(spark.read.json((folder / "refused").path), "search_text", "reason")
