@@ -21,13 +21,13 @@ from typing import NamedTuple, Self
 
 import ahocorasick
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from cardloom.functions.patterns import FIELD_BREAK, MalformedSearch, Pattern, fold_case, plain_pattern, search_pattern
+from cardloom.functions.engines import FIELD_BREAK, arrow_rlike
+from cardloom.functions.patterns import MalformedSearch, Pattern, fold_case, plain_pattern, search_pattern
 from cardloom.functions.text import grams
 from cardloom.operators.joins import lookup, sieved, small_table
 from cardloom.operators.ranking import first_per_group
@@ -62,6 +62,17 @@ AS_PATTERN = Dialect(lambda text: text, search_pattern, fold_case, separator=FIE
 AS_LITERAL = Dialect(F.lower, plain_pattern, F.lower, separator="A")
 
 
+def is_match(pattern: Pattern) -> Column:
+    """Whether the current card matches the one pattern, which goes into the plan as a constant."""
+    is_readable = F.coalesce(*SEARCHED_FIELDS).isNotNull()
+    haystack = F.concat_ws(FIELD_BREAK, *(fold_case(F.col(field)) for field in SEARCHED_FIELDS))
+    if not pattern.regex:
+        return is_readable
+    if pattern.is_plain and len(pattern.needles) == 1:
+        return is_readable & haystack.contains(pattern.needles[0])
+    return is_readable & (F.rlike if pattern.fits_jvm else arrow_rlike)(haystack, F.lit(pattern.regex))
+
+
 def prepare_searches(rows: DataFrame, dialect: Dialect = AS_PATTERN) -> "Searches":
     """The searches in the column `search_text`. Null and malformed texts get no pattern."""
     uses = rows.groupBy("search_text").count().dropna()
@@ -96,11 +107,14 @@ class Searches(ABC):
         folded = {name: self.dialect.fold_field(F.col(field)) for name, field in zip(_FOLDED, SEARCHED_FIELDS)}
         readable = cards.dropna("all", subset=SEARCHED_FIELDS).withColumns(folded)
         readable = readable.withColumn("_haystack", F.concat_ws(self.dialect.separator, *_FOLDED))
-        parts = [_verified(self._candidates(readable, fits_jvm=True), F.rlike)]
+        parts = [_verified(self._candidates(readable, fits_jvm=True), self._jvm_rlike)]
         if self._needs_python():
-            parts.append(_verified(self._candidates(readable, fits_jvm=False), _python_rlike))
+            parts.append(_verified(self._candidates(readable, fits_jvm=False), arrow_rlike))
         return reduce(DataFrame.union, (part.select(*cards.columns, "pattern_id", *_FLAGS) for part in parts))
 
+    def _jvm_rlike(self, text: str, expression: str) -> Column:
+        return F.rlike(text, expression)
+
     @abstractmethod
     def attach(self, rows: DataFrame, values: DataFrame, key: str = "pattern_id") -> DataFrame:
         """Left-join `values`, which has one row of a small fixed width for each pattern or text."""
@@ -143,6 +157,15 @@ class BroadcastSearches(Searches):
     def _needs_python(self) -> bool:
         return not all(pattern.fits_jvm for pattern in self.patterns.values())
 
+    def _jvm_rlike(self, text: str, expression: str) -> Column:
+        """Spark compiles a constant expression once, and one from a column for every row."""
+        listed = {number: one.regex for number, one in self.patterns.items() if one.fits_jvm and not one.is_plain}
+        if len(listed) > MAX_INLINE_PATTERNS:
+            return F.rlike(text, expression)
+        pattern_id, searched = F.col("pattern_id"), F.col(text)
+        cases = (F.when(pattern_id == number, searched.rlike(one)) for number, one in listed.items())
+        return F.coalesce(*cases, F.lit(False))
+
     def _candidates(self, cards: DataFrame, fits_jvm: bool) -> DataFrame:
         patterns = {number: pattern for number, pattern in self.patterns.items() if pattern.fits_jvm == fits_jvm}
         find = _inline_candidates if len(patterns) <= MAX_INLINE_PATTERNS else _automaton_candidates
@@ -265,14 +288,3 @@ def _verified(candidates: DataFrame, rlike: Callable[[str, str], Column]) -> Dat
         for flag, field in zip(_FLAGS, _FOLDED)
     }
     return candidates.where(is_plain | rlike("_haystack", "regex")).withColumns(flags)
-
-
-def _python_rlike(text: str, expression: str) -> Column:
-    """`rlike` for the rare expressions that Java's engine can't be trusted with."""
-
-    @F.arrow_udf(BooleanType())
-    def found(texts: pa.Array, expressions: pa.Array) -> pa.Array:
-        pairs = zip(expressions.to_pylist(), texts.to_pylist())
-        return pa.array([None not in pair and bool(regex.search(*pair)) for pair in pairs], pa.bool_())
-
-    return found(text, expression)

@@ -1,10 +1,10 @@
 """The search job: one text against the served collection."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardloom.functions.patterns import escaped, search_pattern
-from cardloom.operators.hits import first_hits
-from cardloom.operators.matching import AS_PATTERN, BroadcastSearches
+from cardloom.operators.matching import is_match
 from cardloom.operators.reshape import display_view
 from cardloom.schemas import CARD_FIELDS, HITS_PER_SEARCH
 from cardloom.sources.tables import read_table
@@ -14,12 +14,12 @@ def search(documents: DataFrame, text: str | None, limit: int = HITS_PER_SEARCH,
     """The first documents whose name, text or artist matches, ignoring case, numbered in `hit_no`.
 
     The text is a regular expression unless `literal` is set. A missing or malformed one raises MalformedSearch
-    before anything is read.
+    before anything is read. It takes one scan, from which each task passes on only its own first hits.
     """
-    expression = escaped(text) if literal and text else text
-    search_pattern(expression)
-    searches = BroadcastSearches.of(documents.sparkSession, {text: expression}, AS_PATTERN, n_uses=1)
-    return first_hits(searches, documents, CARD_FIELDS, limit).select("hit_no", "doc_id", *CARD_FIELDS)
+    pattern = search_pattern(escaped(text) if literal and text else text)
+    first = documents.where(is_match(pattern)).orderBy("doc_id").limit(limit)
+    listed = first.agg(F.sort_array(F.collect_list(F.struct("doc_id", *CARD_FIELDS))).alias("hits"))
+    return listed.select(F.posexplode("hits").alias("at", "hit")).select((F.col("at") + 1).alias("hit_no"), "hit.*")
 
 
 def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
