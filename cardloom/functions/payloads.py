@@ -2,16 +2,18 @@
 
 A body is usable if it is exactly one well-formed JSON object whose `cards` is an array. Spark's JSON reader
 is more lenient than that in some ways (single quotes, text after the value) and harsher in another (one
-element that is no object loses the whole array). These expressions close both gaps inside the JVM.
+element that is no object loses the whole array). It also respells fractions that it reads as text. These
+expressions close the gaps inside the JVM, and depend on no setting of the session.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, NumericType, StringType, StructType
 
-from cardloom.schemas import json_spelling, record
+from cardloom.schemas import SOURCE_CARD, json_spelling, record
 
 # The column in which the JSON reader leaves a text that did not fit the declared schema.
 MISFIT = "_misfit"
@@ -21,6 +23,13 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": MISFIT,
 }
 
+# JSON's tokens. The reader spells a plain integer as it was sent, and no other number.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE])"
+_NUMBER = r"-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_NEXT_OTHER_NUMBER = rf'\G((?:[^-"\d]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})'
+_TYPE_BY_FIRST_LETTER = {"": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `use` mentions it."""
@@ -54,40 +63,68 @@ def card_count(payload: Column) -> Column:
     return F.array_size(elements(payload, StringType()))
 
 
-def json_type(value: Column) -> Column:
-    """'array', 'boolean', 'number', 'object' or 'string' for a variant; null for a JSON null."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind != "VOID", "number")
-    )
-
-
-def salvaged_cards(payload: Column, card: StructType) -> Column:
-    """The cards of a usable body, parsed one by one: a mistyped field or element nulls only itself."""
-    texts = elements(payload, StringType())
-
-    def parse_each(values: Column) -> Column:
-        def parse(text: Column, place: Column) -> Column:
-            # A string element has lost its quotes by now and could pass for an object.
-            is_string = json_type(F.get(values, place)).eqNullSafe("string")
-            return F.when(~is_string, F.from_json(text, json_spelling(card), STRICT_JSON))
+def hollowed(text: Column) -> Column:
+    """Well-formed JSON with every string value emptied. A value read as text from that shows its type."""
+    return F.regexp_replace(text, rf'({_STRING}\s*+:)|(?=(")){_STRING}', "$1$2$2")
 
-        return F.transform(texts, parse)
 
-    return _let(elements(payload, VariantType()), parse_each).cast(ArrayType(card))
+def json_type(value: Column) -> Column:
+    """'array', 'boolean', 'number', 'object' or 'string' for the text of a `hollowed` value; null for a JSON null."""
+    kinds = (F.when(F.substring(value, 1, 1) == letter, kind) for letter, kind in _TYPE_BY_FIRST_LETTER.items())
+    return F.coalesce(*kinds, F.when(value.isNotNull(), "number"))
 
 
 def typed_cards(payload: Column, card: StructType) -> Column:
-    """The cards of a body as `card` structs, null if it isn't usable. Clean bodies are parsed only once."""
+    """The cards of a body as `card` structs, null if it isn't usable. Clean bodies are parsed only once.
+
+    A mistyped field or element nulls only itself, and a number in a text field keeps the spelling it was sent in.
+    """
+    numeric = "|".join(field.name for field in SOURCE_CARD if isinstance(field.dataType, NumericType))
+    may_be_respelled = payload.rlike(rf'[:\[,]\s*+(?=-0|-?\d++[.eE])(?<!"(?:{numeric})": ?)')
     clean = elements(payload, json_spelling(card)).cast(ArrayType(card))
-    return F.coalesce(clean, salvaged_cards(payload, card))
+    as_read = F.coalesce(clean, _cards_one_by_one(payload, card))
+    return F.when(may_be_respelled, _with_numbers_as_sent(as_read, payload, card)).otherwise(as_read)
 
 
 def error_message(payload: Column) -> Column:
     """The string under the key `error` of a well-formed object, else null."""
-    error = parse_exactly(payload, record(error=VariantType()))[0]["error"]
-    return _let(error, lambda value: F.when(json_type(value) == "string", value.cast("string")))
+
+    def error(text: Column) -> Column:
+        return parse_exactly(text, record(error=StringType()))[0]["error"]
+
+    return _let(error(payload), lambda message: F.when(message.isNotNull() & (error(hollowed(payload)) == ""), message))
+
+
+def _cards_one_by_one(payload: Column, card: StructType) -> Column:
+    def parse(text: Column, shape: Column) -> Column:
+        # A string element has lost its quotes by now and could pass for an object.
+        return F.when(shape != "", F.from_json(text, json_spelling(card), STRICT_JSON))
+
+    shapes = F.from_json(hollowed(payload), record(cards=ArrayType(StringType())))["cards"]
+    return F.zip_with(elements(payload, StringType()), shapes, parse).cast(ArrayType(card))
+
+
+def _with_numbers_as_sent(cards: Column, payload: Column, card: StructType) -> Column:
+    """`cards` with their text fields read again, from a body in which the numbers are strings between two marks."""
+
+    def between_marks(mark: Column) -> Column:
+        opening, closing = F.concat(mark, F.lit("<")), F.concat(F.lit(">"), mark)
+        quoted = F.concat(F.lit('"'), opening), F.concat(closing, F.lit('"'))
+
+        def unmarked(text: Column) -> Column:
+            return reduce(F.replace, (*quoted, opening, closing), text)
+
+        def merge(as_read: Column, marked: Column) -> Column:
+            for field in card:
+                if field.dataType == StringType():
+                    as_read = as_read.withField(field.name, unmarked(marked[field.name]))
+                elif field.dataType == ArrayType(StringType()):
+                    as_read = as_read.withField(field.name, F.transform(marked[field.name], unmarked))
+            return as_read
+
+        replacement = F.concat(F.lit("$1"), quoted[0], F.lit("$2"), quoted[1])
+        body = F.regexp_replace(payload, F.lit(_NEXT_OTHER_NUMBER), replacement)
+        return F.zip_with(cards, _let(body, lambda marked: _cards_one_by_one(marked, card)), merge)
+
+    # No body holds its own hash.
+    return _let(F.xxhash64(payload).cast("string"), between_marks)

@@ -2,20 +2,27 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StringType
 
-from cardloom.functions.payloads import elements, json_type
+from cardloom.functions.payloads import card_count, elements, hollowed, json_type
 from cardloom.operators.calendar import day_to_day, run_dates
 from cardloom.sources.tables import read_table
 
 
 def card_fields(responses: DataFrame) -> DataFrame:
-    """`run_date`, `field_name` and `json_type` for every key of every card in a usable body."""
-    # JSON allows a key twice in one object. Without this, Spark would take such a body for malformed.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    cards = responses.select("run_date", F.explode(elements(F.col("payload"), VariantType())).alias("card"))
-    entries = F.explode(F.try_variant_get("card", "$", "map<string, variant>")).alias("field_name", "value")
-    return cards.select("run_date", entries).withColumn("json_type", json_type(F.col("value"))).drop("value")
+    """`run_date`, `field_name` and `json_type` of the keys of the cards in usable bodies, with a `count` of cards.
+
+    Of a key that an object has twice, the last counts.
+    """
+    payload, names = F.col("payload"), F.col("names")
+    shapes = F.when(card_count(payload) > 0, elements(hollowed(payload), StringType()))
+    cards = responses.select("run_date", F.explode_outer(shapes).alias("card"))
+    # Emptied of their strings, most cards read alike, so each shape is taken apart only once.
+    counted = cards.groupBy("run_date", "card").count()
+    parsed = counted.select("run_date", "count", F.from_json("card", "map<string, string>").alias("card"))
+    entries = parsed.select("*", F.map_keys("card").alias("names"), F.posexplode("card").alias("at", "field_name", "value"))
+    last = entries.where(F.array_position(F.reverse(names), F.col("field_name")) == F.size(names) - F.col("at"))
+    return last.select("run_date", "field_name", json_type(F.col("value")).alias("json_type"), "count")
 
 
 def inferred_schema(responses: DataFrame) -> DataFrame:
@@ -24,7 +31,7 @@ def inferred_schema(responses: DataFrame) -> DataFrame:
     return (
         card_fields(responses)
         .groupBy("field_name", "json_type")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("field_name")
         .agg(
             F.sum("count").alias("n_present"),

@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardloom.functions.dates import date_parts, slot_start
@@ -66,6 +67,24 @@ def test_a_mistyped_field_spoils_nothing_else(spark):
     assert present == [{"colors": ['["x"]'], "name": "A"}, {"multiverseid": "5"}]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    sent = ["12345678.0", "1.50", "0.12345678901234567890123", "1e999", "-0", "-2E-3", "7", '[1.0,{"cmc":2.50}]']
+    cases = {f'{{"cards":[7,{{"cmc":2.50,"name":\n{token},"text":"a \\" :1.50"}}]}}': token for token in sent}
+    found = evaluated(spark, lambda body: typed_cards(body, SOURCE_CARD)[1], cases)
+    assert [(card["name"], card["cmc"], card["text"]) for card in found.values()] == [(n, 2.5, 'a " :1.50') for n in sent]
+    broken = dict.fromkeys(['{"cards":[{"name":01.5}]}', '{"cards":[{"name":1.5,2.5:1}]}'])
+    assert evaluated(spark, lambda body: typed_cards(body, SOURCE_CARD), broken) == broken
+
+
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_string_element_is_no_card_whatever_the_session_says_of_repeated_keys(spark, allowed):
+    cases = {r'{"cards":[{"x":1,"x":2,"name":"real"},"{\"name\":\"ghost\"}"]}': ["real", None]}
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
+        assert evaluated(spark, lambda body: typed_cards(body, SOURCE_CARD)["name"], cases) == cases
+        inferred_schema(table(spark, "api_responses", [])).collect()
+        assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == allowed
+
+
 def test_error_message_is_a_top_level_string(spark):
     others = ['{"error":5}', '{"error":{"error":"x"}}', '{"error":"x"', '[{"error":"x"}]']
     cases = {'{"cards":[],"error":"x"}': "x", '{"error":""}': "", **dict.fromkeys(others)}
