@@ -27,7 +27,7 @@ class Collection(VersionedTable):
         self.replace(documents, highest_id=0, day=day.isoformat(), **notes)
 
     def published_day(self) -> date | None:
-        """The day of the last `publish`."""
+        """The day that the collection was last brought to, by whichever kind of export."""
         day = self.notes.get("day")
         return date.fromisoformat(day) if day else None
 

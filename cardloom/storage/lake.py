@@ -22,6 +22,7 @@ class Lake:
         self.collection = Collection(self.root / "collection")
 
     def superseded(self) -> list[Location]:
-        """The folders of old versions of all the lake's tables, those of its streams included."""
+        """The earlier copies of rewritten days, and the old versions of all tables, those of the streams included."""
         journals = self.root.glob(f"{{*,streams/*/*}}/{JOURNAL}")
-        return [folder for journal in journals for folder in VersionedTable(journal.parent, record()).superseded()]
+        versions = [folder for journal in journals for folder in VersionedTable(journal.parent, record()).superseded()]
+        return [*self.raw.superseded(), *self.final.superseded(), *versions]

@@ -7,22 +7,24 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from cardloom.functions.dates import day_of_file, day_of_path, day_path
-from cardloom.functions.payloads import MISFIT, STRICT_JSON, salvaged_cards
-from cardloom.operators.joins import small_table
+from cardloom.functions.payloads import STRICT_JSON, typed_cards
 from cardloom.schemas import API_RESPONSES, FINAL_CARD, JSON_NAMES, KEPT_CARD, json_spelling, record
 from cardloom.sources.tables import BYTES_PER_BATCH
 from cardloom.storage.files import Location
 from cardloom.storage.workspace import Workspace
 
 _FINISHED = "_SUCCESS"
+_REPLACED = "_replaced"
 _MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _ANY_DAY = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 
 # What a downloaded page's line says about its request, under the key `_fetch`.
-_FETCH = StructType([*(f for f in API_RESPONSES if f.name != "run_date"), StructField("rejected", BooleanType())])
+_FLAGS = record(rejected=BooleanType(), reused=BooleanType())
+_FETCH = StructType([*(field for field in API_RESPONSES if field.name != "run_date"), *_FLAGS])
+_LINE = record(value=StringType())
 
 
 class AbsentDay(FileNotFoundError):
@@ -30,7 +32,11 @@ class AbsentDay(FileNotFoundError):
 
 
 class DatedLayer:
-    """A day counts as stored only once its writer has marked it finished, so half a day is never read."""
+    """A day counts as stored only once its writer has marked it finished, so half a day is never read.
+
+    A day is written beside its folder and renamed into place, so a rewrite that fails leaves the old day readable.
+    The copy that it displaces is kept under `_replaced`.
+    """
 
     def __init__(self, root: Location):
         self.root = root
@@ -48,23 +54,25 @@ class DatedLayer:
 
     def read(self, schema: StructType, days: Sequence[date] | None = None, **options: str) -> DataFrame:
         """`run_date` and the fields of `schema` for the given days, by default all; raises AbsentDay."""
-        if days is None:
-            days = self.days()
-        elif absent := [self.folder(day).path for day in days if not self.has(day)]:
-            raise AbsentDay(f"no finished day in {', '.join(absent)}")
         reader = self.spark.read.schema(json_spelling(schema)).options(**STRICT_JSON, **options)
-        return _dated(reader.json([self.folder(day).path for day in days]), schema)
+        return _dated(reader.json(self._paths(days)), schema)
 
-    def stream(self, schema: StructType, **options: str) -> DataFrame:
-        """Like `read`, as a stream of the files that land in any day's folder."""
-        reader = self.spark.readStream.schema(json_spelling(schema))
-        reader = reader.options(maxBytesPerTrigger=BYTES_PER_BATCH, **STRICT_JSON, **options)
-        return _dated(reader.json((self.root / _ANY_DAY).path), schema)
+    def lines(self, days: Sequence[date] | None = None) -> DataFrame:
+        """Like `read`, with each line unparsed in `value`."""
+        return _dated(self.spark.read.text(self._paths(days)), _LINE)
+
+    def arriving_lines(self) -> DataFrame:
+        """`lines` as a stream of the files that land in any day's folder."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return _dated(reader.text((self.root / _ANY_DAY).path), _LINE)
 
     def row_counts(self, name: str) -> DataFrame:
         """`run_date` and the column `name` with the number of rows, for every stored day that has any."""
-        lines = self.spark.read.text([self.folder(day).path for day in self.days()])
-        return _dated(lines, record()).groupBy("run_date").agg(F.count("*").alias(name))
+        return self.lines().groupBy("run_date").agg(F.count("*").alias(name))
+
+    def superseded(self) -> list[Location]:
+        """The copies that rewrites have displaced."""
+        return self.root.glob(f"{_REPLACED}/*")
 
     def write(self, rows: DataFrame, days: Sequence[date] = ()) -> None:
         """Replace every day that occurs in `rows`, in one pass over them, and leave the other days alone.
@@ -87,38 +95,57 @@ class DatedLayer:
             else:
                 staged.move_to(self.folder(day))
 
+    def _paths(self, days: Sequence[date] | None) -> list[str]:
+        if days is None:
+            days = self.days()
+        elif absent := [self.folder(day).path for day in days if not self.has(day)]:
+            raise AbsentDay(f"no finished day in {', '.join(absent)}")
+        return [self.folder(day).path for day in days]
+
     def _replace(self, rows: DataFrame, days: Sequence[date], file_format: str) -> None:
-        if len(days) == 1:
-            self._overwrite(days[0], rows.drop("run_date"), file_format)
-            return
         with closing(Workspace(self.spark, "staging", parent=self.root)) as workspace:
-            staged = dict(_staged_days(rows, workspace.root, file_format))
-            for day in sorted({*staged, *days}):
-                if day not in staged:
-                    self._overwrite(day, small_table(self.spark, [], "value string"), "text")
-                elif self.folder(day).exists():
-                    self._overwrite(day, self.spark.read.text(staged[day].path), "text")
-                else:
-                    staged[day].move_to(self.folder(day))
-
-    def _overwrite(self, day: date, rows: DataFrame, file_format: str) -> None:
-        rows.write.options(**_MARK_WHEN_FINISHED).save(self.folder(day).path, file_format, "overwrite")
+            staged = {day: workspace.root / day.isoformat() for day in days}
+            if len(days) == 1:
+                rows.drop("run_date").write.save(staged[days[0]].path, file_format)
+            else:
+                staged.update(_staged_days(rows, workspace.root, file_format))
+            for day in sorted(staged):
+                _mark_finished(staged[day])
+                self._swap_in(day, staged[day])
+
+    def _swap_in(self, day: date, staged: Location) -> None:
+        folder = self.folder(day)
+        if not folder.exists():
+            staged.move_to(folder)
+            return
+        displaced = self.root / _REPLACED / f"{day}-{uuid.uuid4().hex}"
+        try:
+            folder.move_to(displaced)
+            staged.move_to(folder)
+        finally:
+            if not folder.exists():
+                displaced.move_to(folder)
 
 
 class RawLayer(DatedLayer):
     """One line per page: the source's own JSON object, with its array `cards`."""
 
-    _PAGE = record(cards=ArrayType(KEPT_CARD), **{MISFIT: StringType()})
-    # With the encoding named, a list or object in a text field is read as compact JSON whatever its spacing.
-    _ENCODING = "UTF-8"
-
     def pages(self, days: Sequence[date] | None = None) -> DataFrame:
         """`run_date` and `cards`, narrowed to the fields that formatting keeps."""
-        return self._with_salvage(self.read(self._PAGE, days, encoding=self._ENCODING))
+        return self._parsed(self.lines(days))
 
     def arriving_pages(self) -> DataFrame:
         """`pages` as a stream."""
-        return self._with_salvage(self.stream(self._PAGE, encoding=self._ENCODING))
+        return self._parsed(self.arriving_lines())
+
+    def usable_responses(self, days: Sequence[date]) -> DataFrame:
+        """The downloaded pages that weren't rejected, as the responses that they were stored from."""
+        line, opening = F.col("value"), ',"_fetch":'
+        tail = F.substring_index(line, opening, -1)
+        body = F.concat(F.left(line, F.length(line) - F.length(tail) - len(opening)), F.lit("}"))
+        fetch = F.from_json(F.left(tail, F.length(tail) - 1), _FETCH).withField("payload", body)
+        stored = self.lines(days).select("run_date", F.inline(F.array(fetch)))
+        return stored.where(~F.col("rejected")).select(API_RESPONSES.names)
 
     def fetches(self, days: Sequence[date] | None = None) -> DataFrame:
         """For each downloaded page: its request, its headers, `rejected` and `n_cards`."""
@@ -126,7 +153,7 @@ class RawLayer(DatedLayer):
         return lines.select("run_date", "_fetch.*", F.array_size("cards").alias("n_cards"))
 
     def write_responses(self, responses: DataFrame, days: Sequence[date]) -> None:
-        """Replace `days` by their responses, which carry a `rejected` flag."""
+        """Replace `days` by their responses, which carry the flags `rejected` and `reused`."""
         self._replace(responses.select("run_date", self._line().alias("value")), days, "text")
 
     @staticmethod
@@ -143,10 +170,8 @@ class RawLayer(DatedLayer):
         return F.concat(opening, F.lit('"_fetch":'), fetch, F.lit("}"))
 
     @staticmethod
-    def _with_salvage(lines: DataFrame) -> DataFrame:
-        misfit = F.col(MISFIT)
-        cards = F.when(misfit.isNull(), F.col("cards")).otherwise(salvaged_cards(misfit, KEPT_CARD))
-        return lines.select("run_date", cards.alias("cards"))
+    def _parsed(lines: DataFrame) -> DataFrame:
+        return lines.select("run_date", typed_cards(F.col("value"), KEPT_CARD).alias("cards"))
 
 
 class FinalLayer(DatedLayer):

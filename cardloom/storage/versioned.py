@@ -17,6 +17,8 @@ from cardloom.storage.files import Journal, Location
 # rewritten only when they have grown to this share of it.
 MAX_PENDING_UPSERTS = 16
 MAX_PENDING_SHARE = 0.25
+# From this many folders of rows on, an append merges the newest ones.
+MAX_APPENDED_FOLDERS = 16
 
 JOURNAL = "_versions"
 _DELETED = "_deleted"
@@ -36,14 +38,16 @@ class VersionedTable:
 
     Readers therefore see the old or the new content and never a mix, a writer that stops part-way changes
     nothing, and an upsert costs as much as its own rows. Keyword arguments to a write are committed with it
-    and come back in `notes`. There is one writer at a time.
+    and come back in `notes`. There is one writer at a time. If the folders are `divided_by` some columns, a filter
+    on those reads only the files that it selects.
     """
 
-    def __init__(self, root: Location, schema: StructType | str, key: Sequence[str] = ()):
+    def __init__(self, root: Location, schema: StructType | str, key: Sequence[str] = (), divided_by: Sequence[str] = ()):
         self.root = root
         self.spark = root.spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.divided_by = list(divided_by)
         self._journal = Journal(root / JOURNAL)
 
     @property
@@ -54,9 +58,9 @@ class VersionedTable:
         number, content = self._journal.latest()
         return Version(**content) if number else Version(0, [], [], {})
 
-    def read(self) -> DataFrame:
-        """The current version. The frame keeps showing that version whatever is written later."""
-        version = self.version()
+    def read(self, version: Version | None = None) -> DataFrame:
+        """A version, by default the current one. The frame keeps showing it whatever is written later."""
+        version = version or self.version()
         base = self._scan(version.base, self.schema)
         if not version.upserts:
             return base
@@ -69,6 +73,10 @@ class VersionedTable:
         """Start from existing Parquet files without copying them. They are never changed."""
         self._commit(self.version(), {}, base=[files.qualified().path], upserts=[])
 
+    def annotate(self, **notes: Any) -> None:
+        """Commit notes without changing a row."""
+        self._commit(self.version(), notes)
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         version = self.version()
         self._commit(version, notes, base=[self._write(rows.select(self.schema.names), version)], upserts=[])
@@ -76,7 +84,10 @@ class VersionedTable:
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows whose keys, if the table has a key, it has never held."""
         version = self.version()
-        self._commit(version, notes, base=[*version.base, self._write(rows.select(self.schema.names), version)])
+        added = self._write(rows.select(self.schema.names), version)
+        version = self._commit(version, notes, base=[*version.base, added])
+        if len(version.base) >= MAX_APPENDED_FOLDERS:
+            self._merge_appends(version)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, **notes: Any) -> None:
         """Store `rows` in place of those with the same key and drop the keys in `deleted`; no key comes twice."""
@@ -117,6 +128,14 @@ class VersionedTable:
         else:
             self._commit(version, {}, upserts=[self._write(self._newest(self._changes(version)), version)])
 
+    def _merge_appends(self, version: Version) -> None:
+        """Leave out each old folder that outweighs all after it, so that a row is rewritten only a few times."""
+        sizes, kept = [self._folder(name).size() for name in version.base], 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        newest = self._scan(version.base[kept:], self.schema).hint("rebalance", *self.divided_by)
+        self._commit(version, {}, base=[*version.base[:kept], self._write(newest, version)])
+
     def _commit(self, old: Version, notes: dict[str, Any], **folders: list[str]) -> Version:
         new = old._replace(number=old.number + 1, notes={**old.notes, **notes}, **folders)
         self._journal.add(old.number, new._asdict())
@@ -124,7 +143,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, after: Version) -> str:
         name = f"data-{after.number + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder(name).path)
+        rows.write.partitionBy(self.divided_by).parquet(self._folder(name).path)
         return name
 
     def _folder(self, name: str) -> Location:
@@ -134,4 +153,8 @@ class VersionedTable:
     def _scan(self, names: list[str], schema: StructType) -> DataFrame:
         if not names:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(self._folder(name).path for name in names))
+        reader, paths = self.spark.read.schema(schema), [self._folder(name).path for name in names]
+        if self.divided_by:
+            # Spark finds partitions below one root at a time.
+            return reduce(DataFrame.union, (reader.parquet(path).select(schema.names) for path in paths))
+        return reader.parquet(*paths)

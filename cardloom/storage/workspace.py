@@ -77,9 +77,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, spark: SparkSession | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, with the row count ('rows') and other aggregates taken in the same pass."""
     observation = Observation()
     measures = {"rows": F.count("*"), **measures}
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), spark)
     return stored, observation.get

@@ -29,6 +29,23 @@ def test_writing_a_day_replaces_it_and_no_other(spark, lake):
     assert file_states(lake.final.folder(DAY_2).path) == other_day
 
 
+@pytest.mark.parametrize("days", [[DAY_1], []])
+def test_failed_rewrite_leaves_the_old_day_readable(spark, lake, days):
+    lake.final.write(table(spark, "final_cards", [card("old")]))
+    with pytest.raises(Exception, match="lost"):
+        lake.final.write(lake.final.cards().withColumn("name", F.raise_error("lost").cast("string")), days)
+    assert values(lake.final.cards(), "name") == ["old"]
+
+
+def test_swap_that_stops_half_way_is_undone_and_a_finished_one_keeps_the_old_copy(spark, lake):
+    lake.final.write(table(spark, "final_cards", [card("old")]))
+    with stop_at_call(Location, "move_to"), pytest.raises(Stopped):
+        lake.final.write(table(spark, "final_cards", [card("new")]), [DAY_1])
+    assert values(lake.final.cards(), "name") == ["old"]
+    lake.final.write(table(spark, "final_cards", [card("new")]), [DAY_1])
+    assert [values(spark.read.json(f"{copy.path}/part-*"), "name") for copy in lake.superseded()] == [["old"]]
+
+
 def test_half_written_day_is_never_read(lake):
     (lake.final.folder(DAY_1) / "part-0.json").create('{"name":"half"}')
     assert lake.final.days() == []
@@ -84,6 +101,16 @@ def test_upserts_and_deletes_survive_being_merged(spark, folder, monkeypatch, sh
     assert len(pairs.superseded()) == len(turns) - n_pending
 
 
+@pytest.mark.parametrize("divided_by", [[], ["value"]])
+def test_appended_folders_are_merged_without_rewriting_the_large_one(spark, folder, monkeypatch, divided_by):
+    monkeypatch.setattr(versioned, "MAX_APPENDED_FOLDERS", 3)
+    pairs, rows = VersionedTable(folder, PAIR, divided_by=divided_by), [(n, "ab"[n % 2]) for n in range(9004)]
+    for added in (rows[:9000], [], *([row] for row in rows[9000:])):
+        pairs.append(small_table(spark, added, PAIR))
+    assert values(pairs.read()) == rows
+    assert [name.startswith("data-1-") for name in pairs.version().base] == [True, False]
+
+
 def test_only_folders_of_past_versions_count_as_superseded(spark, lake):
     pairs, rows = VersionedTable(lake.root / "streams/job/pairs", PAIR), small_table(spark, [(1, "a")], PAIR)
     pairs.replace(rows)
