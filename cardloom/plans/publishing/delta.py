@@ -47,13 +47,16 @@ def plan_delta(documents: DataFrame, target: DataFrame) -> Delta:
 
 
 def publish_changes(collection: Collection, cards: DataFrame) -> Delta:
-    """Bring the collection to the newest day in `cards` in one new version. If it is there already, write nothing."""
+    """Bring the collection to the newest day in `cards` in one new version. If no card differs, write no rows."""
     newest = cards.agg(F.max("run_date")).first()[0]
     delta = plan_delta(collection.read(), cards.where(F.col("run_date") == newest))
+    notes = {"day": newest.isoformat()} if newest else {}
     if delta.size:
         highest_id = collection.highest_id()
         inserts = as_documents(delta.inserts.withColumn("last_seen", F.lit(newest).cast("date")), highest_id)
-        collection.upsert(inserts, delta.deletes, highest_id=highest_id)
+        collection.upsert(inserts, delta.deletes, highest_id=highest_id, **notes)
+    elif newest and newest != collection.published_day():
+        collection.annotate(**notes)
     return delta
 
 

@@ -1,6 +1,6 @@
 """The export job: one day of the final layer becomes the served collection."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,13 @@ from cardloom.functions.dates import run_day
 from cardloom.functions.documents import card_struct, from_document, to_document
 from cardloom.operators.ordered import sort_evenly
 from cardloom.plans.loading import scratch_lake
-from cardloom.schemas import CARD_FIELDS, JSON_NAMES
+from cardloom.plans.search.saved import search_many
+from cardloom.schemas import CARD_FIELDS, CARD_ORDER
 from cardloom.sources.tables import read_table
+from cardloom.storage.collection import as_documents
+from cardloom.storage.document_store import DocumentStore
 from cardloom.storage.lake import Lake
+from cardloom.storage.workspace import Workspace, materialize, scratch_scope
 
 
 class EmptyDay(ValueError):
@@ -37,13 +41,23 @@ def export_day(lake: Lake, year: int | str, month: int | str, day: int | str, or
     lake.collection.publish(sort_evenly(cards, order) if order else cards, run_date)
 
 
-def export_to_store(lake: Lake, day: date, connector: str, options: Mapping[str, str]) -> None:
-    """Replace the contents of an outside document store through its Spark connector, from the executors.
+def export_to_store(lake: Lake, day: date, store: DocumentStore) -> None:
+    """Replace an outside store's content by the day's cards, with ids that ascend by name.
 
-    Whether readers of that store can see a half-loaded state is up to the connector.
+    The documents are complete before the store is touched, so an absent, empty or damaged day leaves it as it was.
     """
-    documents = cards_to_export(lake, day).select(*CARD_FIELDS).withColumnsRenamed(JSON_NAMES)
-    documents.write.format(connector).options(**options).mode("overwrite").save()
+    with scratch_scope():
+        store.replace(materialize(as_documents(sort_evenly(cards_to_export(lake, day), CARD_ORDER), after_id=0)))
+
+
+def push_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Push the newest final day over a store that holds the served cards, and answer the saved searches from there."""
+    store = DocumentStore(spark, "parquet", {"path": (Workspace(spark, "store").root / "cards").path})
+    store.replace(read_table(spark, data_dir, "served_cards"))
+    lake = scratch_lake(spark, data_dir, "final_cards")
+    for newest in lake.final.days()[-1:]:
+        export_to_store(lake, newest, store)
+    return search_many(read_table(spark, data_dir, "search_terms"), store.read())
 
 
 def export_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ def merge_cards(collection: Collection, cards: DataFrame) -> int:
     known = lookup(documents, latest, CARD_KEY, "inner")
     updates = known.where(F.col("held").isNull() | (F.col("held") <= F.col("last_seen"))).drop("held")
     unknown = latest.join(documents.select(*CARD_KEY).distinct(), list(CARD_KEY), "left_anti")
-    collection.upsert(updates.unionByName(as_documents(unknown, highest_id)), highest_id=highest_id)
+    days = [day for day in (cards.agg(F.max("run_date")).first()[0], collection.published_day()) if day]
+    notes = {"day": max(days).isoformat()} if days else {}
+    collection.upsert(updates.unionByName(as_documents(unknown, highest_id)), highest_id=highest_id, **notes)
     return highest_id
 
 
