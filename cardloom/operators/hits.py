@@ -1,5 +1,7 @@
 """From matches to answers: the first hits of each search in the store's order, for each term or request."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,24 @@ def first_hits(
     return best(matches(documents))
 
 
+def marked_matches(
+    searches: Searches, documents: DataFrame, order: str = "doc_id", keys: Sequence[str] = ()
+) -> DataFrame:
+    """All matches, with `may_be_shown` false for most of those that are not among the first 20 along `order`.
+
+    A job that needs both totals and first hits can thus take them from one pass, summing up all the unmarked matches.
+    The marks come from a short first stretch of the documents. The first 20 are taken per pattern and `keys`.
+    """
+    matches, group = searches.matches(documents), ["pattern_id", *keys]
+    ends = _stretch_ends(documents.select(F.col(order).alias("doc_id")), searches.n_patterns)
+    if not ends:
+        return matches.withColumn("may_be_shown", F.lit(True))
+    early = searches.matches(documents.where(F.col(order) <= ends[0]))
+    last = top_per_group(early, group, [order], HITS_PER_SEARCH, "hit_no").where(F.col("hit_no") == HITS_PER_SEARCH)
+    bounded = lookup(matches, materialize(last.select(*group, F.col(order).alias("_last"))), group)
+    return bounded.withColumn("may_be_shown", F.col("_last").isNull() | (F.col(order) <= F.col("_last"))).drop("_last")
+
+
 def answer_requests(searches: Searches, requests: DataFrame, documents: DataFrame) -> DataFrame:
     """Add `doc_ids`, each request's first hits in ascending order; null where its text is refused."""
     hits = first_hits(searches, documents.select("doc_id", *SEARCHED_FIELDS))

@@ -1,5 +1,6 @@
 """A trigram index of the searched fields, so that a plain search reads postings instead of all the text."""
 
+import logging
 from functools import reduce
 from operator import or_
 
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 from cardloom.functions.text import grams
 from cardloom.operators.hits import by_term
 from cardloom.operators.joins import lookup, pruned
-from cardloom.operators.matching import AS_LITERAL, prepare_searches
+from cardloom.operators.matching import AS_LITERAL, Searches, prepare_searches
 from cardloom.operators.postings import GRAM_SIZE, POSTINGS, posting_lists
 from cardloom.operators.ranking import first_per_group
+from cardloom.plans.loading import scratch_lake
 from cardloom.schemas import SEARCHED_FIELDS
 from cardloom.sources.tables import read_table
-from cardloom.storage.files import Location
+from cardloom.storage.lake import Lake
 from cardloom.storage.versioned import VersionedTable
-from cardloom.storage.workspace import Workspace, materialize
+from cardloom.storage.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 
 class SearchIndex(VersionedTable):
@@ -27,61 +31,73 @@ class SearchIndex(VersionedTable):
     statistics.
     """
 
-    def __init__(self, root: Location):
-        super().__init__(root, f"gram_hash int, {POSTINGS}")
+    def __init__(self, lake: Lake):
+        super().__init__(lake.root / "index", f"gram_hash int, {POSTINGS}")
+        self.collection = lake.collection
 
-    def rebuild(self, documents: DataFrame) -> None:
-        postings = posting_lists(documents, [F.lower(field) for field in SEARCHED_FIELDS])
-        self.replace(_with_hash(postings).sortWithinPartitions("gram_hash"))
+    def rebuild(self) -> None:
+        """Index the lake's collection as it stands, and note which state of it that was."""
+        source = self.collection.version()
+        postings = posting_lists(self.collection.read(source), [F.lower(field) for field in SEARCHED_FIELDS])
+        self.replace(_with_hash(postings).sortWithinPartitions("gram_hash"), built_from=source.base + source.upserts)
 
     def statistics(self) -> DataFrame:
         """Per gram, the number of its documents and the range of their ids."""
         return _per_gram(self.read())
 
-    def find(self, terms: DataFrame, documents: DataFrame) -> DataFrame:
-        """`term_id` and `doc_id` of every document that contains a term literally, ignoring case.
+    def find(self, terms: DataFrame) -> DataFrame:
+        """`term_id` and `doc_id` of every document of the collection that contains a term literally, ignoring case.
 
-        Only the documents that have a term's rarest gram are tested. Terms too short for a gram are scanned for.
+        Only the documents that have a term's rarest gram are tested. Terms too short for a gram are scanned for,
+        and so are all terms if the collection has changed since the index was built.
         """
+        source, own = self.collection.version(), self.version()
+        documents = self.collection.read(source)
+        if own.notes.get("built_from") != source.base + source.upserts:
+            log.warning("the index is out of date, so the whole collection is scanned; rebuild it")
+            return _scanned(prepare_searches(terms, AS_LITERAL), terms, documents)
+
         terms = terms.withColumn("needle", F.lower("search_text"))
         is_indexed = F.length("needle") >= GRAM_SIZE
-        candidates = materialize(self._candidates(terms.where(is_indexed).select("needle").distinct()))
+        candidates = materialize(_candidates(self.read(own), terms.where(is_indexed).select("needle").distinct()))
         is_there = reduce(or_, (F.lower(field).contains(F.col("needle")) for field in SEARCHED_FIELDS))
         confirmed = candidates.join(pruned(documents, candidates, "doc_id"), "doc_id").where(is_there)
         found = lookup(confirmed.select("needle", "doc_id"), terms, ["needle"], "inner").select("term_id", "doc_id")
 
         short = prepare_searches(terms.where(~is_indexed), AS_LITERAL)
-        if short.n_patterns:
-            found = found.union(by_term(short, terms, short.matches(documents)).select("term_id", "doc_id"))
-        return found
-
-    def _candidates(self, needles: DataFrame) -> DataFrame:
-        own_grams = F.explode(F.array_distinct(grams(F.col("needle"), GRAM_SIZE)))
-        wanted = _with_hash(needles.withColumn("gram", own_grams))
-        postings = pruned(self.read(), wanted, "gram_hash")
-        counted = lookup(wanted, _per_gram(postings), ["gram"])
-        rarest = first_per_group(counted, ["needle"], [F.asc_nulls_first("n_docs"), "gram"])
-        lists = lookup(postings, materialize(rarest.select("needle", "gram")), ["gram"], "inner")
-        return lists.select("needle", F.explode("doc_ids").alias("doc_id"))
+        return found.union(_scanned(short, terms, documents)) if short.n_patterns else found
 
 
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the served collection and describe each gram of the stored index."""
-    return _indexed(read_table(spark, data_dir, "served_cards")).statistics()
+    return _indexed(spark, data_dir).statistics()
 
 
 def search_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All literal matches of every saved search, found through the index."""
-    documents = read_table(spark, data_dir, "served_cards")
-    return _indexed(documents).find(read_table(spark, data_dir, "search_terms"), documents)
+    return _indexed(spark, data_dir).find(read_table(spark, data_dir, "search_terms"))
 
 
-def _indexed(documents: DataFrame) -> SearchIndex:
-    index = SearchIndex(Workspace(documents.sparkSession, "index").root)
-    index.rebuild(documents)
+def _indexed(spark: SparkSession, data_dir: str) -> SearchIndex:
+    index = SearchIndex(scratch_lake(spark, data_dir, "served_cards"))
+    index.rebuild()
     return index
 
 
+def _scanned(searches: Searches, terms: DataFrame, documents: DataFrame) -> DataFrame:
+    return by_term(searches, terms, searches.matches(documents)).select("term_id", "doc_id")
+
+
+def _candidates(postings: DataFrame, needles: DataFrame) -> DataFrame:
+    own_grams = F.explode(F.array_distinct(grams(F.col("needle"), GRAM_SIZE)))
+    wanted = _with_hash(needles.withColumn("gram", own_grams))
+    postings = pruned(postings, wanted, "gram_hash")
+    counted = lookup(wanted, _per_gram(postings), ["gram"])
+    rarest = first_per_group(counted, ["needle"], [F.asc_nulls_first("n_docs"), "gram"])
+    lists = lookup(postings, materialize(rarest.select("needle", "gram")), ["gram"], "inner")
+    return lists.select("needle", F.explode("doc_ids").alias("doc_id"))
+
+
 def _with_hash(rows: DataFrame) -> DataFrame:
     return rows.withColumn("gram_hash", F.hash("gram"))
 

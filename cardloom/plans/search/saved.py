@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.documents import cards_in_order, from_envelope, to_envelope
 from cardloom.functions.patterns import refusal
 from cardloom.functions.text import list_entries
-from cardloom.operators.hits import by_term, first_hits
+from cardloom.operators.hits import by_term, first_hits, marked_matches
 from cardloom.operators.joins import lookup
 from cardloom.operators.matching import AS_LITERAL, Searches, prepare_searches
 from cardloom.operators.ranking import top_per_group
@@ -17,7 +17,7 @@ from cardloom.operators.reshape import blank_nulls
 from cardloom.schemas import CARD_FIELDS, HITS_PER_SEARCH
 from cardloom.sources.tables import read_table
 from cardloom.storage.files import Location
-from cardloom.storage.workspace import Workspace
+from cardloom.storage.workspace import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +41,10 @@ def refused_terms(terms: DataFrame) -> DataFrame:
 def literal_hits(terms: DataFrame, documents: DataFrame) -> DataFrame:
     """The first 20 documents that contain each term as it stands, in lower case, and how many do in all."""
     searches = prepare_searches(terms, AS_LITERAL)
-    counts = searches.matches(documents).groupBy("pattern_id").agg(F.count("*").alias("n_hits"))
-    hits = searches.attach(first_hits(searches, documents, ("name",)), counts)
+    shown = (F.when(F.col("may_be_shown"), F.col(name)).alias(name) for name in ("doc_id", "name"))
+    tallies = materialize(marked_matches(searches, documents).groupBy("pattern_id", *shown).count())
+    first = top_per_group(tallies.dropna(subset="doc_id"), ["pattern_id"], ["doc_id"], HITS_PER_SEARCH, "hit_no")
+    hits = searches.attach(first, tallies.groupBy("pattern_id").agg(F.sum("count").alias("n_hits")))
     return by_term(searches, terms, hits).select("term_id", "hit_no", "doc_id", "name", "n_hits")
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.operators.hits import answer_requests, first_hits
+from cardloom.operators.hits import answer_requests, first_hits, marked_matches
 from cardloom.operators.matching import prepare_searches
+from cardloom.operators.ranking import top_per_group
 from cardloom.operators.requests import each_once, requests_per_text
 from cardloom.plans.traffic.keystrokes import settled_requests
+from cardloom.schemas import HITS_PER_SEARCH
 from cardloom.sources.tables import read_table
 from cardloom.storage.workspace import materialize
 
@@ -31,14 +33,15 @@ def exposure(requests: DataFrame, documents: DataFrame) -> DataFrame:
     texts = materialize(requests_per_text(requests))
     searches = prepare_searches(texts)
     weights = searches.identify(texts).groupBy("pattern_id").agg(F.sum("n_requests").alias("n_requests"))
-
-    def weighted(hits: DataFrame, name: str) -> DataFrame:
-        return searches.attach(hits, weights).select("doc_id", F.col("n_requests").alias(name))
-
+    showing = F.collect_list(F.when(F.col("may_be_shown"), F.col("pattern_id"))).alias("showing")
+    matched = searches.attach(marked_matches(searches, documents), weights)
+    tallies = materialize(matched.groupBy("doc_id").agg(F.sum("n_requests").alias("n_matched"), showing))
+    offered = tallies.select("doc_id", F.explode("showing").alias("pattern_id"))
+    shown = searches.attach(top_per_group(offered, ["pattern_id"], ["doc_id"], HITS_PER_SEARCH, "hit_no"), weights)
     return (
         documents.select("doc_id")
-        .unionByName(weighted(searches.matches(documents), "n_matched"), allowMissingColumns=True)
-        .unionByName(weighted(first_hits(searches, documents), "n_shown"), allowMissingColumns=True)
+        .unionByName(tallies.select("doc_id", "n_matched"), allowMissingColumns=True)
+        .unionByName(shown.select("doc_id", F.col("n_requests").alias("n_shown")), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_matched", "n_shown")))
     )
