@@ -1,6 +1,7 @@
 """Searching: one text, many texts by each way of finding candidates, first hits, replies and the index."""
 
 import json
+import time
 from functools import cache
 
 import pytest
@@ -19,13 +20,14 @@ from cardloom.plans.search.saved import (
 )
 from cardloom.plans.search.single import search
 from cardloom.plans.search.trends import search_hits_by_day
+from cardloom.plans.traffic.as_of import search_as_of
 from cardloom.plans.traffic.replay import card_exposure, search_as_you_type
 from cardloom.schemas import CARD_FIELDS, JSON_NAMES
 from cardloom.sources.tables import read_table
 from cardloom.statements import statement
 from cardloom.streaming.requests import stream_search_answers
 from tests import awkward
-from tests.support import assert_same_rows, duckdb_result, table, values
+from tests.support import DAY_1, DAY_2, assert_same_rows, card, duckdb_result, request, table, values, write_tables
 
 REFUSED = [None, "(", "+1/+1", "{2}"]
 
@@ -82,17 +84,20 @@ def test_long_texts_are_not_broadcast(spark, monkeypatch):
     assert isinstance(searches, matching.JoinedSearches)
 
 
-@pytest.mark.parametrize("query, most_texts", [(search_batch, 100), (card_exposure, 100), (stream_search_answers, 0)])
+@pytest.mark.parametrize(
+    "query, most_texts", [(search_batch, 100), (card_exposure, 100), (search_literal, 0), (stream_search_answers, 0)]
+)
 def test_reading_in_stretches_loses_no_hit(spark, awkward_dir, monkeypatch, query, most_texts):
     monkeypatch.setattr(hits, "_stretch_ends", lambda documents, n_patterns: [3, 10**12 - 2])
     monkeypatch.setattr(matching, "MAX_BROADCAST_TEXTS", most_texts)
     assert_same_rows(query(spark, awkward_dir), stated(query, awkward_dir))
 
 
-def test_stretches_fitted_to_the_collection_lose_no_hit(spark, data_dir, monkeypatch):
+@pytest.mark.parametrize("query", [search_as_you_type, card_exposure, search_as_of])
+def test_stretches_fitted_to_the_collection_lose_no_hit(spark, data_dir, monkeypatch, query):
     for name, value in {"FIRST_STRETCH_MATCHES": 1, "SHORTEST_STRETCH": 30, "STRETCH_GROWTH": 8}.items():
         monkeypatch.setattr(hits, name, value)
-    assert_same_rows(search_as_you_type(spark, data_dir), stated(search_as_you_type, data_dir))
+    assert_same_rows(query(spark, data_dir), stated(query, data_dir))
 
 
 def test_first_stretch_is_short_even_if_ids_are_uneven(spark):
@@ -141,8 +146,32 @@ def test_index_answers_more_terms_than_fit_a_filter(spark, awkward_dir, monkeypa
     assert_same_rows(search_with_index(spark, awkward_dir), stated(search_with_index, awkward_dir))
 
 
-def test_rebuilding_replaces_the_whole_index(spark, documents, folder):
-    index = SearchIndex(folder)
-    index.rebuild(documents)
-    index.rebuild(table(spark, "served_cards", [{"doc_id": 9, "name": "ABAB", "text": "aba", "artist": "xy"}]))
-    assert values(index.read(), "gram", "doc_ids") == [("aba", [9]), ("bab", [9])]
+def test_rebuilding_replaces_the_whole_index(spark, documents, lake):
+    index = SearchIndex(lake)
+    for cards in (documents, table(spark, "served_cards", [{"name": "ABAB", "text": "aba", "artist": "xy"}])):
+        lake.collection.publish(cards, DAY_1)
+        index.rebuild()
+    assert values(index.read(), "gram", "doc_ids") == [("aba", [1]), ("bab", [1])]
+
+
+def test_index_finds_every_match_after_an_export(spark, lake, caplog):
+    index, terms = SearchIndex(lake), table(spark, "search_terms", [{"term_id": 7, "search_text": "ember"}])
+    lake.collection.publish(table(spark, "final_cards", [card("ember")]), DAY_1)
+    index.rebuild()
+    assert values(index.find(terms)) == [(7, 1)] and "out of date" not in caplog.text
+    lake.collection.publish(table(spark, "final_cards", [card("thorn"), card("ember")]).coalesce(1), DAY_2)
+    assert values(index.find(terms)) == [(7, 2)] and "out of date" in caplog.text
+
+
+def test_texts_that_would_backtrack_for_hours_are_answered_at_once(spark, tmp_path):
+    texts = [r"e.*e.*e.*\d{9}", r"^(e+)+\d{9}$", r"e\w*e\w*e\w*\d{9}"]
+    subjects = ["e" * 10_000, "123456789" + "e" * 10_000, "e" * 10_000 + "123456789", "e" * 10_000 + "\n123456789"]
+    tables = {
+        "served_cards": [{"doc_id": n, "text": text} for n, text in enumerate(subjects)],
+        "search_requests": [request(n, 0, text) for n, text in enumerate(texts)],
+    }
+    data_dir, started = write_tables(tmp_path, tables), time.monotonic()
+    for query in (search_as_you_type, stream_search_answers):
+        assert values(query(spark, data_dir), "doc_ids") == [[2]] * 3
+    assert values(search(read_table(spark, data_dir, "served_cards"), texts[0]), "doc_id") == [2]
+    assert time.monotonic() - started < 60
