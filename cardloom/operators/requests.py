@@ -1,9 +1,5 @@
 """Reading the request log, in which a row may have been delivered more than once."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,26 +9,6 @@ def each_once(requests: DataFrame, *columns: str) -> DataFrame:
     return requests.select("request_id", *columns).distinct()
 
 
-def each_once_in_stream(requests: DataFrame, *columns: str, horizon: str | None = None) -> DataFrame:
-    """`each_once` for a stream, which has to remember the ids that it has seen.
-
-    By default it remembers them all, on disk in a session from `open_session`. Where the log bounds how late a
-    row can be, pass that as `horizon`, such as '3 days': older ids are then forgotten, and later rows not counted.
-    """
-    arrived = requests.select("request_id", "logged_at", *columns)
-    # A stream shuffles every copy to the one task that holds its id, so copies are thinned out beforehand.
-    thinned = arrived.mapInArrow(_first_copies, arrived.schema)
-    if horizon is not None:
-        thinned = thinned.withWatermark("logged_at", horizon)
-    return thinned.dropDuplicates(["request_id", "logged_at"]).drop("logged_at")
-
-
 def requests_per_text(requests: DataFrame) -> DataFrame:
     """`search_text` and `n_requests`."""
     return each_once(requests, "search_text").groupBy("search_text").agg(F.count("*").alias("n_requests"))
-
-
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["request_id"], return_index=True)
-        yield batch.take(firsts)

@@ -32,6 +32,16 @@ def activity_slots(requests: DataFrame, gap: timedelta, may_be_last: Column | No
     )
 
 
+def merged(pieces: DataFrame, *keys: str) -> DataFrame:
+    """One summary for all the slots or sessions with the same `keys`."""
+    return pieces.groupBy(*keys).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_requests").alias("n_requests"),
+        F.max("last").alias("last"),
+    )
+
+
 def sessions(slots: DataFrame, gap: timedelta) -> DataFrame:
     """Merge a visitor's slots wherever no more than `gap` passed between them.
 
@@ -50,16 +60,9 @@ def _between(start: Column | str, end: Column | str) -> Column:
 
 def _merge(pieces: DataFrame, part: Column, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy("visitor_id", "part").orderBy("started_at")
-    return (
+    numbered = (
         pieces.withColumn("part", part)
         .withColumn("is_break", _between(F.lag("ended_at").over(in_order), "started_at") > micros(gap))
         .withColumn("session", F.count_if("is_break").over(in_order))
-        .groupBy("visitor_id", "part", "session")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_requests").alias("n_requests"),
-            F.max("last").alias("last"),
-        )
-        .drop("part", "session")
     )
+    return merged(numbered, "visitor_id", "part", "session").drop("part", "session")

@@ -5,8 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.dates import slot_start
-from cardloom.operators.ordered import Fold, least_of, over_later_rows
+from cardloom.operators.ordered import Fold, in_sorted_blocks, least_of, over_later_rows
 from cardloom.operators.requests import each_once
 from cardloom.operators.sessions import activity_slots, sessions
 from cardloom.sources.tables import read_table
@@ -14,9 +13,6 @@ from cardloom.sources.tables import read_table
 # A visitor who types nothing for longer than this has finished a search.
 PAUSE = timedelta(seconds=2)
 
-# A visitor's requests are put in order in pieces of this length, so a shared gateway fills many tasks.
-ORDERING_BLOCK = timedelta(minutes=1)
-
 
 def settled_requests(requests: DataFrame) -> DataFrame:
     """The last request of every burst of typing, with the burst's length and start."""
@@ -32,10 +28,13 @@ def settled_requests(requests: DataFrame) -> DataFrame:
 
 
 def over_later_requests(requests: DataFrame, **folds: Fold) -> DataFrame:
-    """The requests that have a visitor, with aggregates over that visitor's later requests."""
-    known = requests.where(F.col("visitor_id").isNotNull())
-    block = slot_start(F.col("requested_at"), ORDERING_BLOCK)
-    return over_later_rows(known, ["visitor_id"], block, ["requested_at", "request_id"], **folds)
+    """The requests that have a visitor, with aggregates over that visitor's later requests.
+
+    Blocks are cut by the number of requests and not by the clock, so even one visitor's burst fills many tasks.
+    """
+    order = ["requested_at", "request_id"]
+    known = in_sorted_blocks(requests.where(F.col("visitor_id").isNotNull()), ["visitor_id", *order])
+    return over_later_rows(known, ["visitor_id"], F.col("block"), order, **folds).drop("block", "serial")
 
 
 def overtaken_requests(requests: DataFrame) -> DataFrame:

@@ -1,35 +1,60 @@
 """Streams of search requests."""
 
+from abc import abstractmethod
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.dates import slot_start
+from cardloom.functions.dates import micros, slot_start
 from cardloom.operators.hits import answer_requests
 from cardloom.operators.joins import lookup
 from cardloom.operators.matching import prepare_searches
-from cardloom.operators.requests import each_once_in_stream
-from cardloom.operators.sessions import activity_slots, sessions
+from cardloom.operators.requests import each_once
+from cardloom.operators.sessions import activity_slots, merged, sessions
 from cardloom.plans.loading import scratch_lake
 from cardloom.storage.lake import Lake
 from cardloom.storage.versioned import VersionedTable
-from cardloom.streaming.job import BatchLog, StreamJob
+from cardloom.storage.workspace import materialize, materialize_measured
+from cardloom.streaming.job import StreamJob
 
 VISIT_GAP = timedelta(minutes=30)
 
 
 class RequestStream(StreamJob):
-    """A job that counts each request once, however often it is delivered. For `horizon` see `each_once_in_stream`."""
+    """A job that counts each request once, however often and however late it is delivered.
+
+    The ids seen so far are a table divided by the day of the request, not state that Spark holds. A copy has the day
+    of its original, so a batch reads only the days that it touches. What `digest` makes of the new requests is added
+    to the table `digests`.
+    """
 
     source = "search_requests"
+    columns: ClassVar[tuple[str, ...]]
+    digest_schema: ClassVar[str]
 
-    def __init__(self, lake: Lake, horizon: str | None = None):
+    def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.horizon = horizon
+        self.seen = VersionedTable(self.root / "seen", "request_id bigint, day bigint", divided_by=["day"])
+        self.digests = VersionedTable(self.root / "digests", self.digest_schema)
 
-    def each_once(self, stream: DataFrame, *columns: str) -> DataFrame:
-        return each_once_in_stream(stream, *columns, horizon=self.horizon)
+    @abstractmethod
+    def digest(self, requests: DataFrame) -> DataFrame:
+        """The rows to keep of requests that no earlier batch had."""
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.seen.notes.get("batch_id") == batch_id:
+            return
+        dated = batch.withColumn("day", F.floor(F.unix_micros("requested_at") / micros(timedelta(days=1))))
+        arrived = each_once(dated, "day", *self.columns)
+        new, measured = materialize_measured(arrived, self.lake.spark, days=F.collect_set("day"))
+        if self.seen.version().base:
+            new = materialize(new.join(self.seen.read().where(F.col("day").isin(measured["days"])), "request_id", "anti"))
+        # The ids are committed last, so a batch that is repeated finds the same requests new.
+        if self.digests.notes.get("batch_id") != batch_id:
+            self.digests.append(self.digest(new), batch_id=batch_id)
+        self.seen.append(new, batch_id=batch_id)
 
 
 class AnswerStream(RequestStream):
@@ -40,71 +65,58 @@ class AnswerStream(RequestStream):
     """
 
     name = "answers"
+    columns = ("search_text",)
+    digest_schema = "request_id bigint, refused boolean, doc_ids array<bigint>"
 
-    def __init__(self, lake: Lake, horizon: str | None = None):
-        super().__init__(lake, horizon)
-        self.answers = BatchLog(self.root / "given", "request_id bigint, refused boolean, doc_ids array<bigint>")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.each_once(stream, "search_text")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self._as_table(batch)
-        answered = lookup(batch, self._answers_by_text(batch), ["search_text"])
-        self.answers.write(answered.withColumn("refused", F.col("doc_ids").isNull()), batch_id)
+    def digest(self, requests: DataFrame) -> DataFrame:
+        answered = lookup(requests, self._answers_by_text(requests), ["search_text"])
+        return answered.withColumn("refused", F.col("doc_ids").isNull())
 
     def result(self) -> DataFrame:
-        return self.answers.read()
-
-    def _answers_by_text(self, batch: DataFrame) -> DataFrame:
-        collection = self.lake.collection
-        folder = self.root / "known" / str(collection.version().number)
-        known = VersionedTable(folder, "search_text string, doc_ids array<bigint>")
-        new = prepare_searches(batch.select("search_text").distinct().join(known.read(), "search_text", "left_anti"))
+        return self.digests.read()
+
+    def _answers_by_text(self, requests: DataFrame) -> DataFrame:
+        served = self.lake.collection.version()
+        known = VersionedTable(self.root / "known", "search_text string, doc_ids array<bigint>")
+        is_current = known.notes.get("served") == served.number
+        texts = requests.select("search_text").distinct()
+        new = prepare_searches(texts.join(known.read(), "search_text", "left_anti") if is_current else texts)
         if new.n_patterns:
-            known.append(answer_requests(new, new.texts.select("search_text"), collection.read()))
+            answers = answer_requests(new, new.texts.select("search_text"), self.lake.collection.read(served))
+            (known.append if is_current else known.replace)(answers, served=served.number)
         return known.read()
 
 
 class TrafficStream(RequestStream):
     """Load and latency per UTC hour.
 
-    The sums are kept per hour and visitor. That makes the count of visitors exact without any one state entry
-    having to hold all the visitors of a busy hour.
+    Each batch adds its sums per hour and visitor. That makes the count of visitors exact without any one row having
+    to hold all the visitors of a busy hour.
     """
 
     name = "traffic"
-    output_mode = "update"
-
-    def __init__(self, lake: Lake, horizon: str | None = None):
-        super().__init__(lake, horizon)
-        sums = "n_requests bigint, n_empty bigint, n_timed bigint, latency_ms bigint"
-        schema = f"hour_start timestamp, visitor_id bigint, {sums}"
-        self.sums = VersionedTable(self.root / "sums", schema, ["hour_start", "visitor_id"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            self.each_once(stream, "visitor_id", "requested_at", "search_text", "latency_ms")
-            .groupBy(slot_start(F.col("requested_at"), timedelta(hours=1)).alias("hour_start"), "visitor_id")
-            .agg(
-                F.count("*").alias("n_requests"),
-                F.count_if(F.col("search_text") == "").alias("n_empty"),
-                F.count("latency_ms").alias("n_timed"),
-                F.sum("latency_ms").alias("latency_ms"),
-            )
+    columns = ("visitor_id", "requested_at", "search_text", "latency_ms")
+    digest_schema = (
+        "hour_start timestamp, visitor_id bigint, n_requests bigint, n_empty bigint, n_timed bigint, latency_ms bigint"
+    )
+
+    def digest(self, requests: DataFrame) -> DataFrame:
+        hour_start = slot_start(F.col("requested_at"), timedelta(hours=1)).alias("hour_start")
+        return requests.groupBy(hour_start, "visitor_id").agg(
+            F.count("*").alias("n_requests"),
+            F.count_if(F.col("search_text") == "").alias("n_empty"),
+            F.count("latency_ms").alias("n_timed"),
+            F.sum("latency_ms").alias("latency_ms"),
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.sums.upsert(batch)
-
     def result(self) -> DataFrame:
         return (
-            self.sums.read()
+            self.digests.read()
             .groupBy("hour_start")
             .agg(
                 F.sum("n_requests").alias("n_requests"),
                 F.sum("n_empty").alias("n_empty"),
-                F.count("visitor_id").alias("n_visitors"),
+                F.count_distinct("visitor_id").alias("n_visitors"),
                 F.try_divide(F.sum("latency_ms"), F.sum("n_timed")).alias("mean_latency_ms"),
             )
         )
@@ -113,30 +125,22 @@ class TrafficStream(RequestStream):
 class VisitStream(RequestStream):
     """Each visitor's visits, split by half an hour of silence.
 
-    The stream keeps a summary per visitor and half hour, and visits are joined up from those when they are
-    read. A late request thus changes one stored row even when it turns two visits into one.
+    Each batch adds a summary per visitor and half hour, and visits are joined up from those when they are read.
+    A late request thus adds one stored row even when it turns two visits into one.
     """
 
     name = "visits"
-    output_mode = "update"
+    columns = ("visitor_id", "requested_at", "search_text")
+    digest_schema = (
+        "visitor_id bigint, slot timestamp, started_at timestamp, ended_at timestamp, n_requests bigint, "
+        "last struct<requested_at: timestamp, request_id: bigint, search_text: string>"
+    )
 
-    def __init__(self, lake: Lake, horizon: str | None = None):
-        super().__init__(lake, horizon)
-        schema = (
-            "visitor_id bigint, slot timestamp, started_at timestamp, ended_at timestamp, n_requests bigint, "
-            "last struct<requested_at: timestamp, request_id: bigint, search_text: string>"
-        )
-        self.slots = VersionedTable(self.root / "slots", schema, ["visitor_id", "slot"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        requests = self.each_once(stream, "visitor_id", "requested_at", "search_text")
+    def digest(self, requests: DataFrame) -> DataFrame:
         return activity_slots(requests, VISIT_GAP, may_be_last=F.col("search_text") != "")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.slots.upsert(batch)
-
     def result(self) -> DataFrame:
-        visits = sessions(self.slots.read(), VISIT_GAP)
+        visits = sessions(merged(self.digests.read(), "visitor_id", "slot"), VISIT_GAP)
         return visits.withColumn("last_text", F.col("last.search_text")).drop("last")
 
 

@@ -112,8 +112,8 @@ def test_answers_follow_a_newly_published_collection(spark, lake, deliver):
     assert values(answered, "request_id", "doc_ids") == [(1, [1]), (2, [])]
 
 
-def test_horizon_drops_only_rows_beyond_it(lake, deliver):
-    job, hour = requests.TrafficStream(lake, horizon="2 hours"), 3600
-    deliver(job, [request(1, 10 * hour)])
-    hours = deliver(job, [request(1, 10 * hour), request(2, 9 * hour), request(3, 0)])
-    assert values(hours, "n_requests") == [1, 1]
+def test_rows_that_come_days_late_count_and_their_copies_do_not(lake, deliver):
+    job, day = requests.TrafficStream(lake), 86_400
+    deliver(job, [request(1, 0)])
+    deliver(job, [request(2, 30 * day)])
+    assert values(deliver(job, [request(1, 0), request(3, 1), request(3, 1)]), "n_requests") == [1, 2]
