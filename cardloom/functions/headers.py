@@ -26,6 +26,14 @@ def page_count(page_size: Column, total: Column) -> Column:
     return F.when((page_size > 0) & (total > 0), F.call_function("div", total + page_size - 1, page_size))
 
 
+def progress_figures() -> list[Column]:
+    """Aggregates over one response per page: `cards_fetched`, the first pages' `declared_total`, `percent_done`."""
+    fetched = F.zeroifnull(F.sum(header_number("count_header")))
+    declared = F.sum(F.when(F.col("page_no") == 1, header_number("total_header")))
+    done = percent(fetched, declared)
+    return [fetched.alias("cards_fetched"), declared.alias("declared_total"), done.alias("percent_done")]
+
+
 def percent(part: Column, whole: Column) -> Column:
     """`part` in percent of `whole`, half up to one decimal; null unless `whole` is positive.
 

@@ -17,8 +17,28 @@ def latest_attempts(responses: DataFrame) -> DataFrame:
 
 
 def chosen_responses(responses: DataFrame, choice: DataFrame) -> DataFrame:
-    """The responses whose ids are in `choice`. If the ids measure small, no body is shuffled."""
-    return responses.join(materialize(choice.select("response_id")), "response_id", "left_semi")
+    """The responses whose ids are in `choice`. If the others' ids measure small, no body is shuffled."""
+    others = responses.select("response_id").join(choice, "response_id", "left_anti")
+    return responses.join(materialize(others), "response_id", "left_anti")
+
+
+def reached_pages(responses: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """The `response_id`s of the pages that next links lead to from page 1 or from any of the ids in `starts`."""
+    pages = follow_links(responses)
+    reached = pages.dropna(subset="hops").select("response_id")
+    if starts is None:
+        return reached
+    is_start = F.col("is_start").isNotNull()
+    marks = starts.select("response_id", F.lit(True).alias("is_start"))
+    rest = pages.where(F.col("hops").isNull()).join(marks, "response_id", "left")
+    rest, measured = materialize_measured(rest, starts=F.count("is_start"))
+    if not measured["starts"]:
+        return reached
+    linking = rest.dropna(subset="next_url")
+    edges = linking.where(~is_start).select(_address("url").alias("source"), _address("next_url").alias("target"))
+    found = shortest_hops(edges, linking.where(is_start).select(_address("next_url").alias("node"), F.lit(1).alias("hops")))
+    onward = rest.where(~is_start).join(found.select("node.*"), [*CRAWL, "url"], "left_semi")
+    return reached.union(rest.where(is_start).select("response_id")).union(onward.select("response_id"))
 
 
 def follow_links(responses: DataFrame) -> DataFrame:
@@ -39,6 +59,10 @@ def follow_links(responses: DataFrame) -> DataFrame:
     return marked.select(*pages.columns, "hops")
 
 
+def _address(url: str) -> Column:
+    return F.struct(*CRAWL, F.col(url).alias("url"))
+
+
 def _straight_runs(pages: DataFrame) -> DataFrame:
     """For each crawl with a page 1: the first page that doesn't lead to just the next, and if it leads on."""
     page_no, lowest, highest = F.col("page_no"), F.col("lowest"), F.col("highest")
@@ -59,16 +83,12 @@ def _straight_runs(pages: DataFrame) -> DataFrame:
 
 def _search_paths(pages: DataFrame) -> DataFrame:
     """Carry `hops` on beyond the straight run. Urls are the nodes, so each page is a single edge."""
-
-    def address(url: str) -> Column:
-        return F.struct(*CRAWL, F.col(url).alias("url"))
-
     linking = pages.where(F.col("next_url").isNotNull())
     edges = linking.where(F.col("hops").isNull()).select(
-        address("url").alias("source"), address("next_url").alias("target")
+        _address("url").alias("source"), _address("next_url").alias("target")
     )
     starts = linking.where(F.col("page_no") == F.col("run_end")).select(
-        address("next_url").alias("node"), (F.col("hops") + 1).alias("hops")
+        _address("next_url").alias("node"), (F.col("hops") + 1).alias("hops")
     )
     found = shortest_hops(edges, starts).select("node.*", F.col("hops").cast("int").alias("detour_hops"))
     joined = lookup(pages, found, [*CRAWL, "url"])

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.dates import folder_name, run_day
-from cardloom.functions.headers import header_number, percent
+from cardloom.functions.headers import progress_figures
 from cardloom.functions.payloads import card_count
 from cardloom.operators.calendar import run_dates
 from cardloom.plans.loading import scratch_lake
 from cardloom.schemas import PAGE
-from cardloom.sources.paged import PagedSource, PageFetcher, RecordedFetcher
+from cardloom.sources.paged import PagedSource, PageFetcher, RecordedFetcher, report_progress
 from cardloom.sources.tables import read_table
 from cardloom.storage.lake import Lake
-from cardloom.storage.workspace import scratch_scope
+from cardloom.storage.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -42,24 +42,24 @@ def download_days(fetcher: PageFetcher, lake: Lake, days: Sequence[date]) -> Dow
 
     Error pages and bodies that can't be parsed are stored too, marked as rejected.
     """
-    fetched = F.zeroifnull(F.sum(header_number("count_header")))
-    declared = F.sum(F.when(F.col("page_no") == 1, header_number("total_header")))
-    progress = Observation()
     with scratch_scope():
-        pages = PagedSource(fetcher).linked_pages(days)
-        pages = pages.withColumn("rejected", card_count(F.col("payload")).isNull()).observe(
-            progress,
-            F.count("*").alias("n_pages"),
-            F.count_if("rejected").alias("n_rejected"),
-            fetched.alias("cards_fetched"),
-            declared.alias("declared_total"),
-            percent(fetched, declared).alias("percent_done"),
-        )
-        lake.raw.write_responses(pages, days)
-    report = DownloadReport(**progress.get)
-    level = logging.INFO if report.cards_fetched == report.declared_total and not report.n_rejected else logging.WARNING
-    log.log(level, "downloaded %s%% of the declared total: %s", report.percent_done, report)
-    return report
+        return _store(PagedSource(fetcher).linked_pages(days), lake, days)
+
+
+def resume_day(fetcher: PageFetcher, lake: Lake, year: int | str, month: int | str, day: int | str) -> DownloadReport:
+    """`resume_days` for the one date that a scheduler names."""
+    return resume_days(fetcher, lake, [run_day(year, month, day)])
+
+
+def resume_days(fetcher: PageFetcher, lake: Lake, days: Sequence[date]) -> DownloadReport:
+    """Go on with downloads that ended early or met bad pages: keep the usable stored pages and fetch the rest.
+
+    A day that was never stored is downloaded whole. If this fails, the stored days stay as they were.
+    """
+    with scratch_scope():
+        held = materialize(lake.raw.usable_responses([day for day in days if lake.raw.has(day)]))
+        report_progress(held)
+        return _store(PagedSource(fetcher).linked_pages(days, held), lake, days)
 
 
 def download_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,14 @@ def read_paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed cards of every usable page, read by page number and regardless of links."""
     responses = read_table(spark, data_dir, "api_responses")
     return PagedSource(RecordedFetcher(responses)).cards(run_dates(responses))
+
+
+def _store(pages: DataFrame, lake: Lake, days: Sequence[date]) -> DownloadReport:
+    progress = Observation()
+    counts = F.count("*").alias("n_pages"), F.count_if("rejected").alias("n_rejected")
+    pages = pages.withColumn("rejected", card_count(F.col("payload")).isNull())
+    lake.raw.write_responses(pages.observe(progress, *counts, *progress_figures()), days)
+    report = DownloadReport(**progress.get)
+    level = logging.INFO if report.cards_fetched == report.declared_total and not report.n_rejected else logging.WARNING
+    log.log(level, "downloaded %s%% of the declared total: %s", report.percent_done, report)
+    return report

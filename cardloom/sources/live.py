@@ -18,12 +18,15 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from cardloom.functions.headers import header_number, link_entry, link_target, page_count
 from cardloom.functions.payloads import card_count
-from cardloom.operators.crawls import follow_links, latest_attempts
+from cardloom.operators.crawls import latest_attempts, reached_pages
 from cardloom.operators.joins import lookup
+from cardloom.operators.ranking import first_per_group
 from cardloom.schemas import API_RESPONSES, CRAWL, PAGE
+from cardloom.sources.paged import report_progress
 from cardloom.storage.files import Location
+from cardloom.storage.workspace import materialize_measured, scratch_scope
 
-_SECOND_PAGE = r"(?<=[?&]page=)2(?=&|\z)"
+_PAGE_NUMBER = r"(?<=[?&]page=)[0-9]+(?=&|\z)"
 _ADDRESS = [*CRAWL, "url"]
 _LOGGED = StructType([*API_RESPONSES, StructField("usable", BooleanType())])
 
@@ -69,11 +72,12 @@ def _ask(url: str, timeout: float) -> Reply:
 
 
 class LiveFetcher:
-    """Fetches the feeds in `feeds` (feed_id, and the url of page 1) in three waves.
+    """Fetches the feeds in `feeds` (feed_id, and the url of page 1) in waves, and logs the progress after each.
 
     1. The first page of every feed.
-    2. All pages that its headers announce, in parallel, if its next link counts pages in a `page` parameter.
-       No more than `pages_ahead` are taken on trust, so a nonsensical total can't flood the source.
+    2. The pages that its headers announce, in parallel, if its next links count pages in a `page` parameter.
+       A wave takes `pages_ahead` pages of each feed, and another follows for as long as the last page links on.
+       A nonsensical total thus can't flood the source.
     3. From wherever the links then still lead on, one page after another until they end or loop.
 
     Each wave is added to the Parquet table `log`, which the reports on responses can read. A download that is
@@ -87,7 +91,7 @@ class LiveFetcher:
         log: Location,
         get: Callable[[str], Reply] = http_get,
         connections: int = 8,
-        pages_ahead: int = 100_000,
+        pages_ahead: int = 200,
         resume: bool = True,
     ):
         self.feeds = feeds
@@ -97,57 +101,73 @@ class LiveFetcher:
         self.pages_ahead = pages_ahead
         self.resume = resume
 
-    def responses(self, days: Sequence[date]) -> DataFrame:
+    def responses(self, days: Sequence[date], held: DataFrame | None = None) -> DataFrame:
         """Raises SilentSource, once everything else has been fetched and logged."""
         self.log.make_folder()
         counts = F.col("run_date").isin(list(days)) & (F.col("response_id") > (0 if self.resume else self._last_id()))
+        last_held_id = 0 if held is None else held.agg(F.max("response_id")).first()[0] or 0
 
         def logged() -> DataFrame:
-            return self._read_log().where(counts)
-
-        def fetch_lacking(requests: DataFrame) -> None:
-            answered = latest_attempts(logged()).where("usable")
-            self._add(self._fetched(requests.join(answered, _ADDRESS, "left_anti")))
+            own = self._read_log().where(counts)
+            return own if held is None else own.join(held, list(PAGE), "left_anti")
+
+        def known() -> DataFrame:
+            return logged() if held is None else logged().unionByName(held.withColumn("usable", F.lit(True)))
+
+        def fetch(requests: DataFrame, follow: bool = False) -> bool:
+            """One wave, if there is anything to ask for."""
+            with scratch_scope():
+                requests, measured = materialize_measured(requests.select(*PAGE, "url"))
+                if measured["rows"]:
+                    if follow:
+                        replies = self._fetched(_with_stops(requests, known())).join(known(), _ADDRESS, "left_anti")
+                    else:
+                        replies = self._fetched(requests)
+                    self._add(replies, max(self._last_id(), last_held_id))
+                    report_progress(latest_attempts(known()))
+            return measured["rows"] > 0
 
         crawls = self.feeds.withColumn("run_date", F.explode(F.lit(list(days)).cast("array<date>")))
-        fetch_lacking(crawls.withColumn("page_no", F.lit(1)))
-
-        is_first = F.col("page_no") == 1
-        asked_before = logged().where(~is_first).select(*PAGE, "url")
-        fetch_lacking(self._announced(latest_attempts(logged().where(is_first))).union(asked_before).distinct())
-
-        self._add(self._fetched(_loose_ends(logged()), follow=True).join(logged(), _ADDRESS, "left_anti"))
-        _require_answers(logged())
+        due = crawls.select(*CRAWL, F.lit(1).alias("page_no"), "url").union(logged().select(*PAGE, "url")).distinct()
+        fetch(due.join(latest_attempts(known()).where("usable"), _ADDRESS, "left_anti"))
+        while fetch(self._next_wave(latest_attempts(known()))) or fetch(_loose_ends(known(), held), follow=True):
+            pass
+        _require_answers(known(), held)
         return logged().select(API_RESPONSES.names)
 
-    def _announced(self, first_pages: DataFrame) -> DataFrame:
+    def _next_wave(self, pages: DataFrame) -> DataFrame:
+        """The announced pages that are lacking from each point where a page links to the next number in vain."""
+        page_no, url = F.col("page_no"), F.col("url")
         announced = page_count(header_number("count_header"), header_number("total_header"))
-        plans = first_pages.select(*CRAWL, link_target("link", "next").alias("url"), announced.alias("n_pages"))
-        plans = plans.dropna().where(F.col("url").rlike(_SECOND_PAGE))
-        numbers = F.explode(F.sequence(F.lit(1), F.least("n_pages", F.lit(self.pages_ahead))))
-        pages = plans.withColumn("page_no", numbers).where(F.col("page_no") > 1)
-        url = F.regexp_replace("url", F.lit(_SECOND_PAGE), F.col("page_no").cast("string"))
-        return pages.select(*PAGE, url.alias("url"))
-
-    def _fetched(self, requests: DataFrame, follow: bool = False) -> DataFrame:
+        plans = pages.where(page_no == 1).select(*CRAWL, announced.alias("n_pages"))
+        onward = pages.select(*CRAWL, (page_no + 1).alias("page_no"), link_target("link", "next").alias("url"))
+        counting = onward.where(F.regexp_extract(url, _PAGE_NUMBER, 0) == page_no.cast("string"))
+        ends = lookup(counting.join(pages, list(PAGE), "left_anti"), plans, CRAWL).where(page_no <= F.col("n_pages"))
+        numbers = F.sequence(page_no, F.least("n_pages", page_no + (self.pages_ahead - 1)).cast("int"))
+        wave = ends.withColumn("page_no", F.explode(numbers)).dropDuplicates(list(PAGE))
+        numbered = wave.withColumn("url", F.regexp_replace(url, F.lit(_PAGE_NUMBER), page_no.cast("string")))
+        return numbered.join(pages, list(PAGE), "left_anti")
+
+    def _fetched(self, requests: DataFrame) -> DataFrame:
+        """The replies. A request that has `stops` follows its links until they end, loop or reach one of those."""
         get, arrow_schema, next_entry = self.get, to_arrow_schema(API_RESPONSES), link_entry("next")
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for request in (row for batch in batches for row in batch.to_pylist()):
-                visited = set()
+                visited = set(request.get("stops") or ())
                 while request["url"] not in visited:
                     visited.add(request["url"])
                     reply = get(request["url"])
                     row = {**request, **reply._asdict(), "fetched_at": datetime.now(UTC)}
                     yield pa.RecordBatch.from_pylist([row], arrow_schema)
-                    if follow and (onward := re.search(next_entry, reply.link or "", re.ASCII)):
+                    if "stops" in request and (onward := re.search(next_entry, reply.link or "", re.ASCII)):
                         request = {**request, "page_no": request["page_no"] + 1, "url": onward[1]}
 
-        return requests.select(*PAGE, "url").repartition(self.connections, *PAGE).mapInArrow(fetch, API_RESPONSES)
+        return requests.repartition(self.connections, *PAGE).mapInArrow(fetch, API_RESPONSES)
 
-    def _add(self, responses: DataFrame) -> None:
+    def _add(self, responses: DataFrame, after_id: int) -> None:
         marks = {
-            "response_id": F.monotonically_increasing_id() + (self._last_id() + 1),
+            "response_id": F.monotonically_increasing_id() + (after_id + 1),
             "usable": card_count(F.col("payload")).isNotNull(),
         }
         responses.withColumns(marks).write.mode("append").partitionBy("run_date").parquet(self.log.path)
@@ -159,17 +179,29 @@ class LiveFetcher:
         return self.log.spark.read.schema(_LOGGED).parquet(self.log.path)
 
 
-def _loose_ends(responses: DataFrame) -> DataFrame:
-    """The addresses that reached pages link to but that nobody asked for yet, numbered after the known pages."""
-    pages = follow_links(responses)
-    links = pages.dropna(subset=["hops", "next_url"]).select(*CRAWL, F.col("next_url").alias("url"))
-    free_numbers = responses.groupBy(*CRAWL).agg((F.max("page_no") + 1).alias("page_no"))
-    return lookup(links.join(responses, _ADDRESS, "left_anti"), free_numbers, CRAWL)
+def _loose_ends(responses: DataFrame, held: DataFrame | None) -> DataFrame:
+    """Per crawl, the first address that a reached page links to but that nobody asked for yet.
+
+    It is numbered after that page if the number is free, and otherwise after all known pages.
+    """
+    reached = responses.join(reached_pages(responses, held), "response_id", "left_semi")
+    links = reached.select(*CRAWL, (F.col("page_no") + 1).alias("page_no"), link_target("link", "next").alias("url"))
+    ends = first_per_group(links.dropna().join(responses, _ADDRESS, "left_anti"), CRAWL, ["page_no"])
+    taken = responses.select(*PAGE, F.lit(True).alias("is_taken")).distinct()
+    free = responses.groupBy(*CRAWL).agg((F.max("page_no") + 1).alias("free"))
+    numbered = lookup(lookup(ends, taken, PAGE), free, CRAWL)
+    return numbered.withColumn("page_no", F.when(F.col("is_taken"), F.col("free")).otherwise(F.col("page_no")))
+
+
+def _with_stops(ends: DataFrame, responses: DataFrame) -> DataFrame:
+    """A walk through a gap stops at the address of the known page after it."""
+    later = lookup(responses, ends.select(*CRAWL, F.col("page_no").alias("gap")), CRAWL).where("page_no > gap")
+    return lookup(ends, later.groupBy(*CRAWL).agg(F.array(F.min_by("url", "page_no")).alias("stops")), CRAWL)
 
 
-def _require_answers(responses: DataFrame) -> None:
+def _require_answers(responses: DataFrame, held: DataFrame | None) -> None:
     unanswered = responses.where(F.col("status").isNull())
     if unanswered.isEmpty():
         return
-    if page := follow_links(responses).dropna(subset="hops").join(unanswered, "response_id", "left_semi").first():
+    if page := unanswered.join(reached_pages(responses, held), "response_id", "left_semi").first():
         raise SilentSource(f"no answer from {page.url}; download again to go on from there")

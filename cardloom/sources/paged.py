@@ -1,5 +1,6 @@
 """The paged JSON source as a table."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import Protocol
@@ -8,17 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardloom.functions.headers import progress_figures
 from cardloom.functions.payloads import typed_cards
-from cardloom.operators.crawls import chosen_responses, follow_links, latest_attempts
+from cardloom.operators.crawls import chosen_responses, latest_attempts, reached_pages
 from cardloom.operators.reshape import explode_records
 from cardloom.schemas import PAGE, SOURCE_CARD
 
+log = logging.getLogger(__name__)
+
 
 class PageFetcher(Protocol):
     """Gets pages from somewhere: see `RecordedFetcher` and `cardloom.sources.live.LiveFetcher`."""
 
-    def responses(self, days: Sequence[date]) -> DataFrame:
-        """One row per request, as in `schemas.API_RESPONSES`. Reading the frame twice gives the same rows."""
+    def responses(self, days: Sequence[date], held: DataFrame | None = None) -> DataFrame:
+        """One row per request, as in `schemas.API_RESPONSES`. Reading the frame twice gives the same rows.
+
+        The pages of the responses in `held` are neither asked for nor returned, and their ids aren't used again.
+        """
+
+
+def report_progress(pages: DataFrame) -> None:
+    """Log how much of the declared total these responses, one per page, have brought."""
+    fetched, declared, done = pages.agg(*progress_figures()).first()
+    log.info("%s%% so far: %d of %s cards", done, fetched, declared)
 
 
 class RecordedFetcher:
@@ -27,8 +40,9 @@ class RecordedFetcher:
     def __init__(self, log: DataFrame):
         self.log = log
 
-    def responses(self, days: Sequence[date]) -> DataFrame:
-        return self.log.where(F.col("run_date").isin(list(days)))
+    def responses(self, days: Sequence[date], held: DataFrame | None = None) -> DataFrame:
+        wanted = self.log.where(F.col("run_date").isin(list(days)))
+        return wanted if held is None else chosen_responses(wanted, wanted.join(held, list(PAGE), "left_anti"))
 
 
 class PagedSource:
@@ -40,10 +54,16 @@ class PagedSource:
 
     def cards(self, days: Sequence[date]) -> DataFrame:
         """One typed row per card of every usable page, with the page and the `card_no` on it."""
-        pages = latest_attempts(self.fetcher.responses(days))
+        responses = self.fetcher.responses(days)
+        pages = chosen_responses(responses, latest_attempts(responses))
         return explode_records(pages.select(*PAGE, typed_cards(F.col("payload"), self.card).alias("cards")))
 
-    def linked_pages(self, days: Sequence[date]) -> DataFrame:
-        """The responses that a reader gets by following next links from page 1, whatever their bodies."""
-        responses = self.fetcher.responses(days)
-        return chosen_responses(responses, follow_links(responses).dropna(subset="hops"))
+    def linked_pages(self, days: Sequence[date], held: DataFrame | None = None) -> DataFrame:
+        """The responses that a reader gets by following next links from page 1, whatever their bodies.
+
+        Those in `held` stand for their pages, count as reached, and are flagged as `reused`.
+        """
+        responses = self.fetcher.responses(days, held).withColumn("reused", F.lit(False))
+        if held is not None:
+            responses = responses.unionByName(held.withColumn("reused", F.lit(True)))
+        return chosen_responses(responses, reached_pages(responses, held))

@@ -7,13 +7,17 @@ import pytest
 
 from cardloom.plans.daily.chain import DailyChain, layer_counts
 from cardloom.plans.formatting.format import format_day
-from cardloom.plans.ingest.download import DownloadReport, download_day
+from cardloom.plans.ingest.download import DownloadReport, download_day, resume_day
 from cardloom.plans.ingest.quarantine import store_screened
-from cardloom.plans.publishing.export import EmptyDay, card_documents, export_day, export_to_store
-from cardloom.schemas import CARD_FIELDS, JSON_NAMES
+from cardloom.plans.publishing.delta import publish_changes
+from cardloom.plans.publishing.export import EmptyDay, card_documents, export_day, export_to_store, push_and_search
+from cardloom.plans.publishing.upsert import merge_cards
+from cardloom.plans.search.saved import search_many
+from cardloom.schemas import CARD_FIELDS, CARD_ORDER, JSON_NAMES
 from cardloom.sources.paged import RecordedFetcher
 from cardloom.sources.tables import read_table
 from cardloom.storage.collection import Collection
+from cardloom.storage.document_store import DocumentStore
 from cardloom.storage.files import Location
 from cardloom.storage.layers import AbsentDay, FinalLayer, RawLayer
 from tests import awkward
@@ -29,6 +33,7 @@ from tests.support import (
     response,
     stop_at_call,
     table,
+    table_rows,
     values,
 )
 
@@ -102,8 +107,24 @@ def test_damaged_final_line_is_not_exported(spark, lake):
 
 def test_export_through_a_connector(spark, lake, folder):
     lake.final.write(table(spark, "final_cards", [card("", multiverseid="")]), [DAY_1])
-    export_to_store(lake, DAY_1, "json", {"path": (folder / "store").path})
-    assert json_lines(folder / "store") == [dict.fromkeys(JSON_KEYS, "")]
+    lake.final.write(table(spark, "final_cards", []), [DAY_2])
+    store = DocumentStore(spark, "json", {"path": (folder / "store").path})
+    export_to_store(lake, DAY_1, store)
+    for day, refusal in ((DAY_2, EmptyDay), (DAY_3, AbsentDay)):
+        with pytest.raises(refusal):
+            export_to_store(lake, day, store)
+    assert json_lines(folder / "store") == [{"doc_id": 1, **dict.fromkeys(JSON_KEYS, "")}]
+
+
+def test_pushed_store_answers_like_the_newest_day_in_order_of_name(spark, any_dir):
+    cards = table_rows(any_dir, "final_cards")
+    newest = max((row["run_date"] for row in cards), default=None)
+    ordered = sorted((row for row in cards if row["run_date"] == newest), key=lambda row: [row[f] for f in CARD_ORDER])
+    documents = table(spark, "served_cards", ({**row, "doc_id": n} for n, row in enumerate(ordered)))
+    found = push_and_search(spark, any_dir)
+    assert_same_rows(found.drop("doc_id"), search_many(read_table(spark, any_dir, "search_terms"), documents).drop("doc_id"))
+    by_id = [row[1:] for row in values(found, "doc_id", *CARD_ORDER)]
+    assert by_id == sorted(by_id)
 
 
 def test_documents_read_back_unchanged(spark, any_dir):
@@ -162,3 +183,30 @@ def test_rerun_without_rows_empties_only_its_own_day(spark, lake):
     DailyChain(recorded(spark), lake).rerun("2024-02-29")
     assert values(layer_counts(lake)) == [(DAY_1, 1, 0, 1, 0), (DAY_2, 0, 0, 0, 1)]
     assert [file_states(layer.folder(DAY_1).path) for layer in (lake.raw, lake.final)] == first_day
+
+
+@pytest.mark.parametrize("export, name", [(publish_changes, "newer"), (publish_changes, "card 1"), (merge_cards, "newer")])
+def test_older_run_never_displaces_a_delta_or_a_merge(spark, lake, export, name):
+    chain = DailyChain(recorded(spark, response(1, 1), response(2, 1, run_date=DAY_2)), lake)
+    chain.run("2024-02-28")
+    export(lake.collection, table(spark, "final_cards", [card(name, DAY_3, multiverseid="1" * (name == "newer"))]))
+    served = values(lake.collection.read())
+    chain.run("2024-02-29")
+    assert lake.collection.published_day() == DAY_3 and values(lake.collection.read()) == served
+
+
+def test_number_in_a_text_field_is_served_as_it_was_sent(spark, lake):
+    payload = '{"cards":[{"name":1.50,"multiverseid":12345678.0,"subtypes":[1e999,2],"cmc":1.0}]}'
+    DailyChain(recorded(spark, response(1, 1, payload=payload)), lake).run("2024-02-28")
+    assert values(lake.collection.read(), "name", "multiverseid", "subtypes") == [("1.50", "12345678.0", "1e999, 2")]
+
+
+def test_resume_keeps_usable_pages_even_where_the_links_no_longer_reach_them(spark, lake):
+    kept_body = '{"cards":[{"name":"é"}],"_fetch":"its own"} '
+    first = [response(1, 1, to=2, payload=kept_body), response(2, 2, to=3, payload="busy"), response(3, 3, to=4)]
+    first.append(response(4, 4, payload=""))
+    download_day(recorded(spark, *first), lake, 2024, 2, 28)
+    recovered = recorded(spark, *first, response(5, 1), response(6, 2), response(7, 4, to=5), response(8, 5), response(9, 6))
+    resume_day(recovered, lake, 2024, 2, 28)
+    assert values(lake.raw.fetches(), "response_id", "reused") == [(1, True), (3, True), (6, False), (7, False), (8, False)]
+    assert values(lake.raw.usable_responses([DAY_1]).where("page_no = 1"), "payload") == [kept_body.strip()]

@@ -1,6 +1,7 @@
 """Fetching from a running source, which a function stands in for."""
 
 import io
+import logging
 from email.message import Message
 from urllib.error import HTTPError
 from urllib.response import addinfourl
@@ -10,6 +11,7 @@ from pyspark import TaskContext
 
 from cardloom.operators.crawls import latest_attempts
 from cardloom.operators.joins import small_table
+from cardloom.plans.ingest.download import download_day, resume_day
 from cardloom.plans.ingest.progress import retry_outcomes
 from cardloom.sources import live
 from cardloom.sources.live import LiveFetcher, Reply, SilentSource, http_get
@@ -60,6 +62,32 @@ def test_download_that_met_silence_goes_on_with_the_missing_pages(spark, lake):
     assert asked_twice == [(1, 2, "recovered"), (2, 2, "recovered"), (3, 1, "recovered")]
 
 
+def test_long_feed_is_fetched_in_parallel_waves_with_progress_after_each(spark, lake, caplog):
+    site = numbered_feed(1, n_pages=25, total=25)
+
+    def get(url: str) -> Reply:
+        return site[url]._replace(payload=body(str(TaskContext.get().taskAttemptId())))
+
+    with caplog.at_level(logging.INFO, "cardloom"):
+        responses = LiveFetcher(feeds(spark, 1), lake.responses, get, connections=4, pages_ahead=12).responses([DAY_1])
+    assert len(set(values(responses.where("page_no > 13"), "payload"))) > 1
+    assert [message.partition("%")[0] for message in caplog.messages] == ["4.0", "52.0", "100.0"]
+
+
+@pytest.mark.parametrize("total", [0, 6], ids=["by links", "by numbers"])
+def test_resume_asks_only_for_what_the_stored_day_lacks(spark, lake, folder, total):
+    site = numbered_feed(1, n_pages=6, total=total)
+    broken = {**site, page_url(2): Reply(500, next_link(3), payload="busy"), page_url(4): Reply(500, payload="busy")}
+    download_day(LiveFetcher(feeds(spark, 1), folder / "first", broken.get), lake, 2024, 2, 28)
+    with pytest.raises(SilentSource):
+        resume_day(LiveFetcher(feeds(spark, 1), folder / "second", lambda url: Reply()), lake, 2024, 2, 28)
+    assert values(lake.raw.fetches(), "page_no") == [1, 2, 3, 4]
+
+    lacking = {page_url(n): site[page_url(n)] for n in (2, 4, 5, 6)}
+    resume_day(LiveFetcher(feeds(spark, 1), folder / "third", lacking.__getitem__), lake, 2024, 2, 28)
+    assert values(lake.raw.fetches(), "page_no", "reused", "n_cards") == [(n, n in (1, 3), 1) for n in range(1, 7)]
+
+
 def test_starting_over_sets_earlier_answers_aside(spark, lake):
     for payload, resume in [(body("old"), True), ("busy", False), (body("new"), True)]:
         site = {page_url(1): Reply(200, payload=payload)}
