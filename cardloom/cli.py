@@ -14,7 +14,7 @@ from cardloom.operators.joins import small_table
 from cardloom.plans.catalogue.history import CardHistory
 from cardloom.plans.daily.chain import STAGES, DailyChain
 from cardloom.plans.formatting.format import format_day
-from cardloom.plans.ingest.download import download_day
+from cardloom.plans.ingest.download import download_day, resume_day
 from cardloom.plans.publishing.delta import publish_changes
 from cardloom.plans.publishing.export import cards_to_export, export_day, export_to_store
 from cardloom.plans.publishing.guard import publish_plausible_days
@@ -22,6 +22,7 @@ from cardloom.plans.publishing.upsert import merge_cards
 from cardloom.plans.search.index import SearchIndex
 from cardloom.plans.search.single import search
 from cardloom.plans.upkeep.archive import archive_days
+from cardloom.plans.upkeep.old_days import OldDays
 from cardloom.plans.upkeep.retention import KEEP_DAYS, expired_folders
 from cardloom.queries import all_queries
 from cardloom.schemas import API_RESPONSES, CARD_ORDER
@@ -29,11 +30,12 @@ from cardloom.session import open_session
 from cardloom.sources.live import LiveFetcher, SilentSource
 from cardloom.sources.paged import PageFetcher, RecordedFetcher
 from cardloom.sources.tables import read_table
+from cardloom.storage.document_store import DocumentStore
 from cardloom.storage.lake import Lake
 from cardloom.storage.layers import AbsentDay
 from cardloom.streaming.cards import AlertStream, ExportStream, LatestCardsStream
 from cardloom.streaming.pages import CrawlProgressStream, FormatStream, IngestStream
-from cardloom.streaming.requests import AnswerStream, RequestStream, TrafficStream, VisitStream
+from cardloom.streaming.requests import AnswerStream, TrafficStream, VisitStream
 
 _STREAMS = {
     job.name: job
@@ -70,6 +72,12 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> None:
     download_day(_fetcher(lake, args), lake, args.year, args.month, args.day)
 
 
+def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the usable pages of a stored raw day and fetch the rest."""
+    lake = Lake(spark, args.root)
+    resume_day(_fetcher(lake, args), lake, args.year, args.month, args.day)
+
+
 def _format(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn one raw day into final cards."""
     format_day(Lake(spark, args.root), args.year, args.month, args.day)
@@ -92,7 +100,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _push(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the contents of an outside document store by one final day."""
-    export_to_store(Lake(spark, args.root), _day(args), args.connector, dict(args.option))
+    export_to_store(Lake(spark, args.root), _day(args), DocumentStore(spark, args.connector, dict(args.option)))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,15 +112,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the first 20 served cards for a text, as JSON."""
-    hits = search(Lake(spark, args.root).collection.read(), args.text, literal=args.literal)
+    """Print the first 20 cards for a text as JSON, from the served collection or from an outside store."""
+    store = Lake(spark, args.root).collection if args.root else DocumentStore(spark, args.connector, dict(args.option))
+    hits = search(store.read(), args.text, literal=args.literal)
     print(hits.agg(to_envelope(cards_in_order("hit_no"))).first()[0])
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the substring index of the served collection."""
-    lake = Lake(spark, args.root)
-    SearchIndex(lake.root / "index").rebuild(lake.collection.read())
+    SearchIndex(Lake(spark, args.root)).rebuild()
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,8 +134,20 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     archive_days(Lake(spark, args.root), [_day(args)])
 
 
+def _fold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the expired final days into the archive of old days, and list the folders that it gives back exactly."""
+    lake = Lake(spark, args.root)
+    for day in OldDays(lake).add_expired(args.keep_days):
+        print(lake.final.folder(day).path)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a day from the archive of old days to its final folder again."""
+    OldDays(Lake(spark, args.root)).restore(_day(args))
+
+
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the expired day folders and the superseded versions of the tables."""
+    """List the expired day folders, the displaced copies of days, and the superseded versions of the tables."""
     lake = Lake(spark, args.root)
     for folder in [*expired_folders([lake.raw, lake.final], args.keep_days), *lake.superseded()]:
         print(folder.path)
@@ -136,12 +156,7 @@ def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume one of the streaming jobs."""
     lake, kind = Lake(spark, args.root), _STREAMS[args.job]
-    if kind is AlertStream:
-        job = AlertStream(lake, read_table(spark, args.data, "search_terms"))
-    elif issubclass(kind, RequestStream):
-        job = kind(lake, args.horizon)
-    else:
-        job = kind(lake)
+    job = AlertStream(lake, read_table(spark, args.data, "search_terms")) if kind is AlertStream else kind(lake)
     job.start(job.arrivals(args.data), args.every).awaitTermination()
 
 
@@ -187,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     add(_download, lake, day, source)
+    add(_resume, lake, day, source)
     add(_format, lake, day)
     add(_export, lake, day).add_argument(
         "--mode",
@@ -195,22 +211,27 @@ def _parser() -> argparse.ArgumentParser:
         help="replace all; do so in order of name; do so unless the day has shrunk; write only changes; never delete",
     )
     push = add(_push, lake, day)
+    searching = add(_search)
+    searched = searching.add_mutually_exclusive_group(required=True)
+    searched.add_argument("--root", help="the folder that holds the collection")
+    searched.add_argument("--connector", help="the format name of the Spark connector of a store that push has filled")
     push.add_argument("--connector", required=True, help="the format name of the store's Spark connector")
-    push.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="passed to it")
+    for own in (push, searching):
+        own.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="passed to it")
     run = add(_run, lake, source)
     run.add_argument("--date", required=True, help="the logical date, YYYY-MM-DD")
     run.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage to do")
-    searching = add(_search, lake)
     searching.add_argument("text", help="a regular expression; case is ignored")
     searching.add_argument("--literal", action="store_true", help="take every character of the text as itself")
     add(_index, lake)
     add(_history, lake, day)
     add(_archive, lake, day)
-    add(_obsolete, lake).add_argument("--keep-days", type=int, default=KEEP_DAYS)
+    add(_restore, lake, day)
+    for command in (_fold, _obsolete):
+        add(command, lake).add_argument("--keep-days", type=int, default=KEEP_DAYS)
     stream = add(_stream, lake, data)
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("--every", help="keep running and look for rows at this interval, such as '1 minute'")
-    stream.add_argument("--horizon", help="forget request ids after this long, such as '3 days'")
     query = add(_query, data)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")

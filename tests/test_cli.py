@@ -31,15 +31,26 @@ def test_from_recorded_responses_to_a_reply(command, awkward_dir, capsys):
     assert [hit["name"] for hit in json.loads(reply)["cards"]] == ["Twin", "Twin"]
 
 
-def test_stages_and_upkeep_one_by_one(command, lake, awkward_dir):
-    assert command("download", *SECOND_DAY, "--recorded", table_path(awkward_dir, "api_responses")) == 0
+def test_stages_and_upkeep_one_by_one(command, lake, awkward_dir, capsys):
+    for name in ("download", "resume"):
+        assert command(name, *SECOND_DAY, "--recorded", table_path(awkward_dir, "api_responses")) == 0
     assert [command(name, *SECOND_DAY) for name in ("format", "export", "archive")] == [0, 0, 0]
     assert command("index") == 0
     store = (lake.root / "store").path
     assert command("push", *SECOND_DAY, "--connector", "orc", "--option", "path", store) == 0
     assert values(lake.spark.read.orc(store), "name") == ["A", "card 18"]
     assert values(lake.collection.read(), "name") == values(read_archive(lake), "name") == ["A", "card 18"]
-    assert "car" in values(SearchIndex(lake.root / "index").read(), "gram")
+    assert "car" in values(SearchIndex(lake).read(), "gram")
+    assert main(["search", "--connector", "orc", "--option", "path", store, r"d \d"]) == 0
+    assert [hit["name"] for hit in json.loads(capsys.readouterr().out)["cards"]] == ["card 18"]
+
+
+def test_old_day_is_folded_listed_and_restored(spark, command, lake, capsys):
+    lake.final.write(table(spark, "final_cards", [card("old", DAY_1), card("new", DAY_2)]))
+    assert command("fold", "--keep-days", "1") == 0
+    assert capsys.readouterr().out.splitlines() == [lake.final.folder(DAY_1).path]
+    assert [command("restore", *day) for day in (FIRST_DAY, SECOND_DAY)] == [0, 1]
+    assert values(lake.final.cards(), "name") == ["new", "old"]
 
 
 def test_ways_to_export(spark, command, lake, capsys):

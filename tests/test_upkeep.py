@@ -9,6 +9,7 @@ from cardloom.operators.reshape import explode_records
 from cardloom.plans.catalogue.history import CardHistory, card_versions
 from cardloom.plans.upkeep.archive import archive_days, read_archive
 from cardloom.plans.upkeep.mirror import write_mirror
+from cardloom.plans.upkeep.old_days import OldDays
 from cardloom.plans.upkeep.retention import expire_days
 from cardloom.storage.lake import Lake
 from cardloom.storage.layers import DatedLayer
@@ -57,3 +58,31 @@ def test_retention_keeps_a_week_and_each_layers_newest_day(spark):
     assert [day.day for day in lake.raw.days() + lake.final.days()] == [2, 14, 20]
     assert file_states(lake.root.path) == kept
     assert expire_days(workspace, [lake.raw, lake.final]) == []
+
+
+def test_old_days_are_folded_in_one_by_one_and_come_back_exactly(spark, lake):
+    rows = [*[card("same", DAY_1)] * 3, card("Same", DAY_1), card("same", DAY_2), card("new", DAY_3)]
+    lake.final.write(table(spark, "final_cards", rows))
+    archive = OldDays(lake)
+    assert archive.add_expired(keep_days=3) == [DAY_1]
+    assert archive.add_expired(keep_days=0) == [DAY_1, DAY_2]
+    assert values(archive.read(), "name", "run_dates", "copies") == [("Same", [DAY_1], [1]), ("same", [DAY_1, DAY_2], [3, 1])]
+    files = file_states(lake.root.path)
+    archive.add_expired(keep_days=0)
+    assert file_states(lake.root.path) == files
+
+    lake.final.write(table(spark, "final_cards", []), [DAY_1])
+    archive.restore(DAY_1)
+    assert_same_rows(lake.final.cards(), table(spark, "final_cards", rows))
+
+
+def test_day_that_was_rewritten_is_archived_again_and_a_loss_is_noticed(spark, lake, monkeypatch):
+    archive = OldDays(lake)
+    for name in ("first", "second"):
+        lake.final.write(table(spark, "final_cards", [card(name, DAY_1), card("new", DAY_3)]))
+        archive.add_expired(keep_days=1)
+        assert values(archive.read(), "name") == [name]
+    lake.final.write(table(spark, "final_cards", [card("lost", DAY_2)]))
+    monkeypatch.setattr(OldDays, "replace", lambda *rows, **notes: None)
+    with pytest.raises(RuntimeError, match="2024-02-29"):
+        archive.add_expired(keep_days=1)
