@@ -1,16 +1,17 @@
 """Grouping cards that play alike by the words of their rules."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import words
+from cardloom.operators.joins import lookup
+from cardloom.operators.ranking import top_per_group
 from cardloom.sources.tables import read_table
 from cardloom.storage.workspace import materialize, materialize_measured
 
-VOCABULARY_SIZE = 20_000
+HASHED_FEATURES = 2**13
 WORDS_PER_THEME = 6
 
 
@@ -18,31 +19,27 @@ def text_themes(documents: DataFrame, n_themes: int = 12, seed: int = 0) -> Data
     """`doc_id`, `name`, `theme_no` and the `theme_words` that describe the theme; null without a telling word.
 
     Themes are k-means clusters of TF-IDF vectors. They are learned from the distinct wordings, so that reprints
-    don't pull them about, and without the card's own name, which says nothing about how it plays.
+    don't pull them about, and without the card's own name, which says nothing about how it plays. A word is
+    telling unless it is unique or in most wordings. All of those are hashed into the features, however many they are.
     """
     own_name = words(F.lower(F.coalesce("name", F.lit(""))))
     rules_words = F.coalesce(F.array_except(words(F.lower("text")), own_name), F.array())
     worded = documents.select("doc_id", "name", rules_words.alias("words"))
-    wordings, measured = materialize_measured(worded.select("words").distinct())
-
-    idf = _telling_words(wordings, measured["rows"])
-    if not idf:
+    worded = worded.withColumn("wording", F.xxhash64("words"))
+    wordings, measured = materialize_measured(_telling_words(worded))
+    if not measured["rows"]:
         no_theme = {"theme_no": F.lit(None).cast("int"), "theme_words": F.lit(None).cast("string")}
-        return worded.drop("words").withColumns(no_theme)
-
-    has_words = F.array_size(F.unwrap_udt("features")["values"]) > 0
-    model = KMeans(k=n_themes, seed=seed, maxIter=15).fit(
-        materialize(_with_features(wordings, idf).where(has_words).select("features"))
-    )
-    vocabulary = list(idf)
-    descriptions = [
-        ", ".join(vocabulary[n] for n in (-centre).argsort()[:WORDS_PER_THEME] if centre[n] > 0)
-        for centre in model.clusterCenters()
-    ]
-    theme = F.when(has_words, F.col("prediction"))
-    return model.transform(_with_features(worded, idf)).select(
-        "doc_id", "name", (theme + 1).alias("theme_no"), F.get(F.lit(descriptions), theme).alias("theme_words")
-    )
+        return worded.select("doc_id", "name").withColumns(no_theme)
+
+    hashing = HashingTF(numFeatures=HASHED_FEATURES, inputCol="words", outputCol="counts")
+    counted = hashing.transform(wordings.withColumn("words", F.col("telling.word")))
+    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
+    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
+    model = KMeans(k=n_themes, seed=seed, maxIter=15).fit(vectors)
+    theme_no = (F.col("prediction") + 1).alias("theme_no")
+    themed = materialize(model.transform(vectors).select("wording", "telling", theme_no))
+    described = themed.drop("telling").join(_descriptions(themed), "theme_no")
+    return lookup(worded, described, ["wording"]).select("doc_id", "name", "theme_no", "theme_words")
 
 
 def learn_text_themes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +47,19 @@ def learn_text_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_themes(read_table(spark, data_dir, "served_cards"))
 
 
-def _telling_words(wordings: DataFrame, n_wordings: int) -> dict[str, float]:
-    """The inverse document frequency of the commonest words that are neither unique nor in most wordings."""
-    counts = wordings.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(2, n_wordings / 2)).orderBy(F.desc("count"), "word")
-    return dict(telling.select("word", F.log(n_wordings / F.col("count"))).take(VOCABULARY_SIZE))
+def _telling_words(worded: DataFrame) -> DataFrame:
+    """Each distinct `wording` that has any, with the list of its `telling` words and their rarity."""
+    wordings, measured = materialize_measured(worded.select("wording", "words").distinct())
+    held = wordings.select("wording", F.explode("words").alias("word"))
+    telling = held.groupBy("word").count().where(F.col("count").between(2, measured["rows"] / 2))
+    entry = F.struct("word", F.log(measured["rows"] / F.col("count")).alias("rarity"))
+    return lookup(held, telling, ["word"], "inner").groupBy("wording").agg(F.collect_list(entry).alias("telling"))
 
 
-def _with_features(rows: DataFrame, idf: dict[str, float]) -> DataFrame:
-    counting = CountVectorizerModel.from_vocabulary(list(idf), inputCol="words", outputCol="counts")
-    weighting = ElementwiseProduct(scalingVec=Vectors.dense(list(idf.values())), inputCol="counts", outputCol="weights")
-    return Normalizer(inputCol="weights", outputCol="features").transform(weighting.transform(counting.transform(rows)))
+def _descriptions(themed: DataFrame) -> DataFrame:
+    """Per theme, the words that weigh most in its wordings."""
+    held = themed.select("theme_no", F.size("telling").alias("n_words"), F.inline("telling"))
+    weights = held.groupBy("theme_no", "word").agg(F.round(F.sum(F.col("rarity") / F.sqrt("n_words")), 6).alias("weight"))
+    best = top_per_group(weights, ["theme_no"], [F.desc("weight"), "word"], WORDS_PER_THEME, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("theme_no").agg(F.array_join(in_order, ", ").alias("theme_words"))

@@ -126,3 +126,9 @@ def test_themes_keep_different_rules_apart(spark):
     found = values(text_themes(table(spark, "served_cards", documents), n_themes=3), "doc_id", "theme_words")
     themes = [words and set(words.split(", ")) for _, words in found]
     assert themes == [*(set(rule.split()) for rule in rules for _ in range(10)), None, None]
+
+
+def test_every_text_with_a_shared_word_gets_a_theme_however_many_words_there_are(spark):
+    spelled = [str(n).translate(str.maketrans("0123456789", "abcdefghij")) for n in range(30_001)]
+    documents = [{"doc_id": n, "text": f"{spelled[n]} {spelled[n + 1]}"} for n in range(30_000)]
+    assert text_themes(table(spark, "served_cards", documents)).dropna(subset="theme_words").count() == 30_000
