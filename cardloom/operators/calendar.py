@@ -31,6 +31,7 @@ def day_to_day(rows: DataFrame, days: Sequence[date], keys: Sequence[str], value
     first day everything is new, and `prev_date` is null.
     """
     by_day = Window.partitionBy(*keys).orderBy("run_date")
+    rows, value = rows.select(*keys, "run_date", value.alias("value")), F.col("value")
     day, before, after = F.col("run_date"), F.col("prev_date"), F.col("next_date")
 
     def step(run_date: Column, prev_date: Column, old: Column, new: Column) -> Column:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from cardloom.operators.joins import lookup
 from cardloom.operators.ordered import in_sorted_blocks, over_earlier_rows, total_of
 from cardloom.schemas import LIST_SEPARATOR
-from cardloom.sources.tables import read_table
+from cardloom.sources.tables import table_path
 
 _GROUP = ("run_date", "is_total", "color_set")
+# Testing a card for null keeps Spark from pruning its fields, so the scan is given only those that are needed.
+_COSTED_PAGES = "run_date date, cards array<struct<cmc: double, colors: array<string>>>"
 
 
 def costs_by_color(pages: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def costs_by_color(pages: DataFrame) -> DataFrame:
 
 def color_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median cost per raw day and colour combination, with day totals."""
-    return costs_by_color(read_table(spark, data_dir, "raw_pages"))
+    return costs_by_color(spark.read.schema(_COSTED_PAGES).parquet(table_path(data_dir, "raw_pages")))
 
 
 def _cost_histogram(pages: DataFrame) -> DataFrame:

@@ -20,11 +20,15 @@ VERSION = StructType([*FINAL_CARD, *record(valid_from=DateType(), valid_to=DateT
 
 
 def daily_changes(cards: DataFrame) -> DataFrame:
-    """The cards added, removed or changed on each day, against the stored day before it."""
+    """The cards added, removed or changed on each day, against the stored day before it.
+
+    Once each day's copy of a card is picked, its details travel on as digests.
+    """
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     fields = F.concat_ws(",", *(F.when(old[field] != new[field], field) for field in CARD_DETAILS))
-    changes = _changes_of_details(cards, run_dates(cards)).dropna(subset="prev_date")
+    digests = F.struct(*(F.xxhash64(field).alias(field) for field in CARD_DETAILS))
+    changes = day_to_day(daily_cards(cards), run_dates(cards), CARD_KEY, digests).dropna(subset="prev_date")
     return changes.select("run_date", *CARD_KEY, "prev_date", kind.alias("change_kind"), fields.alias("changed_fields"))
 
 
@@ -32,7 +36,7 @@ def card_versions(cards: DataFrame, days: Sequence[date]) -> DataFrame:
     """One row per stretch of `days` over which a card stays the same. `valid_to` is exclusive, or null."""
     by_day = Window.partitionBy(*CARD_KEY).orderBy("run_date")
     return (
-        _changes_of_details(cards, days)
+        day_to_day(daily_cards(cards), days, CARD_KEY, F.struct(*CARD_DETAILS))
         .select(
             "*",
             "new.*",
@@ -104,7 +108,3 @@ def extend_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
         history.rebuild(cards.where(F.col("run_date") < newest))
         history.merge_day(cards, newest)
     return history.read()
-
-
-def _changes_of_details(cards: DataFrame, days: Sequence[date]) -> DataFrame:
-    return day_to_day(daily_cards(cards), days, CARD_KEY, F.struct(*CARD_DETAILS))

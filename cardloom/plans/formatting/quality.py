@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from cardloom.functions.text import fingerprint, first_capture
+from cardloom.operators.ranking import first_per_group
 from cardloom.operators.reshape import blank_nulls, explode_records, only_fields
 from cardloom.schemas import CARD_DETAILS, CARD_FIELDS, CARD_KEY, CRAWL, PAGE, SOURCE_CARD
 from cardloom.sources.tables import read_table
@@ -61,21 +62,15 @@ def overlapping_cards(pages: DataFrame) -> DataFrame:
 def deduplicated(cards: DataFrame) -> DataFrame:
     """One row per day and card, the least of its rows, with the number of its copies and distinct variants.
 
-    Rows without an id can't be told to be the same card, so they merge only when equal throughout.
+    Rows without an id can't be told to be the same card, so they merge only when equal throughout. Variants are
+    counted by their digests, so that the details are shuffled only once.
     """
-    variants = cards.groupBy("run_date", *CARD_FIELDS).count()
-    stand_in_id = F.when(F.col("multiverseid") == "", fingerprint(*CARD_DETAILS))
-    # This aggregate sorts, which is much quicker with the most varied key in front.
-    return (
-        variants.groupBy(*CARD_KEY, "run_date", stand_in_id)
-        .agg(
-            F.min(F.struct(*CARD_DETAILS)).alias("least"),
-            F.sum("count").alias("n_copies"),
-            F.count("*").alias("n_variants"),
-        )
-        .select("*", "least.*")
-        .select("run_date", *CARD_FIELDS, "n_copies", "n_variants")
-    )
+    variant, keys = fingerprint(*CARD_DETAILS), [*CARD_KEY, "run_date", "stand_in_id"]
+    keyed = cards.withColumn("stand_in_id", F.when(F.col("multiverseid") == "", variant).otherwise(F.lit(b"")))
+    variants = keyed.groupBy(*keys, variant).count()
+    counts = variants.groupBy(*keys).agg(F.sum("count").alias("n_copies"), F.count("*").alias("n_variants"))
+    least = first_per_group(keyed, keys, CARD_DETAILS)
+    return least.join(counts, keys).select("run_date", *CARD_FIELDS, "n_copies", "n_variants")
 
 
 def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:

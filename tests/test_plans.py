@@ -1,9 +1,11 @@
 """The properties of the physical plans on which large inputs depend."""
 
 import re
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup, pruned
@@ -11,11 +13,17 @@ from cardloom.operators.ordered import sort_evenly
 from cardloom.operators.postings import posting_lists
 from cardloom.operators.reshape import finished_cards
 from cardloom.operators.snapshots import daily_cards
-from cardloom.plans.formatting.quality import page_overlaps
+from cardloom.plans.catalogue.costs import color_cost_summary
+from cardloom.plans.catalogue.history import snapshot_diff
+from cardloom.plans.formatting.quality import dedupe_final_cards, page_overlaps
+from cardloom.plans.ingest.download import read_paged_source
 from cardloom.plans.ingest.progress import crawl_completeness, download_progress, page_plan
 from cardloom.plans.loading import scratch_lake
 from cardloom.plans.search.saved import search_all_matches
+from cardloom.plans.search.single import search
+from cardloom.plans.traffic import keystrokes
 from cardloom.sources.tables import read_table
+from cardloom.streaming.requests import stream_search_traffic, stream_search_visits
 from tests.support import settings, values
 
 # Makes a few megabytes count as too large to broadcast and as a skewed partition.
@@ -37,6 +45,23 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def stored_plans(plan, monkeypatch) -> list[str]:
+    """The plans of the tables that a job stores along the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
+def shuffled_columns(*plans: str) -> list[str]:
+    return re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+
+
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """Rows of which a third have the same key."""
@@ -46,7 +71,7 @@ def skewed(spark) -> DataFrame:
 
 def test_formatting_needs_neither_a_shuffle_nor_python(spark, awkward_dir, plan):
     shown = plan(finished_cards(scratch_lake(spark, awkward_dir, "raw_pages").raw.pages()))
-    assert not re.search("Exchange|Python|cmc", shown)
+    assert not re.search(r"Exchange|Python|StructField\(cmc", shown)
 
 
 def test_matching_moves_no_document_and_pairs_nothing_blindly(spark, data_dir, plan):
@@ -63,7 +88,7 @@ def test_header_reports_read_no_body(spark, data_dir, plan, query):
 
 
 def test_completeness_shuffles_no_body(spark, data_dir, plan):
-    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan(crawl_completeness(spark, data_dir)))
+    shuffled = shuffled_columns(plan(crawl_completeness(spark, data_dir)))
     assert shuffled and not any("payload" in columns for columns in shuffled)
 
 
@@ -92,3 +117,44 @@ def test_sort_spreads_equal_rows(spark, skewed):
     with settings(spark, AS_IF_LARGE):
         sizes = values(sort_evenly(skewed, ["key"]).groupBy(F.spark_partition_id()).count(), "count")
     assert max(sizes) < sum(sizes) / 10
+
+
+def test_one_search_is_one_scan_with_a_constant_pattern(spark, large_dir, plan, stored_plans):
+    shown = plan(search(read_table(spark, large_dir, "served_cards"), r"\d{4}x"))
+    assert "TakeOrderedAndProject" in shown and ", [0-9]{4,4}X)" in shown
+    assert shown.count(") Scan parquet") == 1 and "Exchange" not in shown and not stored_plans
+
+
+@pytest.mark.parametrize("query", [snapshot_diff, dedupe_final_cards])
+def test_card_texts_are_shuffled_only_once(spark, data_dir, plan, query):
+    with settings(spark, AS_IF_LARGE):
+        shown = plan(query(spark, data_dir))
+    assert sum("text#" in columns for columns in shuffled_columns(shown)) == 1
+    assert not re.search(r"struct\([^)]*text, text#", shown)
+
+
+def test_reading_pages_by_number_shuffles_no_body(spark, data_dir, plan, stored_plans):
+    shuffled = shuffled_columns(plan(read_paged_source(spark, data_dir)), *stored_plans)
+    assert shuffled and not any("payload" in columns for columns in shuffled)
+
+
+def test_cost_summary_reads_two_nested_fields(spark, data_dir, stored_plans):
+    color_cost_summary(spark, data_dir)
+    assert "cards:array<struct<cmc:double,colors:array<string>>>" in stored_plans[0]
+
+
+@pytest.mark.parametrize("query", [stream_search_traffic, stream_search_visits])
+def test_request_streams_need_neither_python_nor_state(spark, awkward_dir, stored_plans, query):
+    result = query(spark, awkward_dir)
+    assert stored_plans and not re.search("Python|Arrow", "".join(stored_plans))
+    job = Path(result.inputFiles()[0].removeprefix("file://")).parents[2]
+    assert (job / "checkpoint/offsets").exists() and not (job / "checkpoint/state").exists()
+
+
+def test_one_visitors_burst_is_ordered_in_many_blocks(spark, skewed):
+    burst = skewed.select(F.col("key").alias("visitor_id"), F.col("value").alias("request_id"))
+    burst = burst.withColumn("requested_at", F.timestamp_seconds(F.lit(0)))
+    with settings(spark, AS_IF_LARGE), patch.object(keystrokes, "over_later_rows") as fold:
+        keystrokes.over_later_requests(burst)
+    rows, keys, block, _ = fold.call_args.args
+    assert max(values(rows.groupBy(*keys, block).count(), "count")) < 200_000 / 10
