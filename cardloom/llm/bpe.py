@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from cardloom.llm.arrays import from_binary, to_binary
 from cardloom.llm.automaton import NO_TOKEN, Automaton
 from cardloom.llm.presplit import BYTE_OF, Splitter
-from cardloom.llm.texts import Words, slices, whole_text
+from cardloom.llm.texts import Words, slices, stretches, whole_text
 
 ID_TYPE = np.dtype("<u4")
+# The automaton needs about a hundred bytes per symbol, so it takes the distinct words of a slice in parts.
+_PART_BYTES = 2**21
 
 
 class Codec(NamedTuple):
@@ -40,10 +42,8 @@ class Codec(NamedTuple):
         if splitter.by_characters:
             # White space is dropped and nothing reaches across it, so each distinct stretch between is encoded once.
             words = Words.of(texts)
-            plain = splitter.is_plain(words.vocabulary)
-            parts = splitter.split(words.vocabulary.filter(~plain)), splitter.split_plain(words.vocabulary.filter(plain))
-            place = np.where(plain, np.sum(~plain) + np.cumsum(plain), np.cumsum(~plain)) - 1
-            ids = pa.concat_arrays([self._run(*part) for part in parts]).take(place[words.codes])
+            parts = (words.vocabulary[part] for part in stretches(words.vocabulary, _PART_BYTES))
+            ids = pa.concat_arrays([self._encode_words(part, splitter) for part in parts]).take(words.codes)
             return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds]
         ids = self._run(*splitter.split(texts))
         return ids.values.to_numpy(), ids.offsets.to_numpy()
@@ -56,6 +56,12 @@ class Codec(NamedTuple):
         joined = pc.binary_join(runs, pa.scalar(self.separator, labels.type))
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def _encode_words(self, words: pa.StringArray, splitter: Splitter) -> pa.LargeListArray:
+        plain = splitter.is_plain(words)
+        halves = splitter.split(words.filter(~plain)), splitter.split_plain(words.filter(plain))
+        place = np.where(plain, np.sum(~plain) + np.cumsum(plain), np.cumsum(~plain)) - 1
+        return pa.concat_arrays([self._run(*half) for half in halves]).take(place)
+
     def _run(self, symbols: np.ndarray, bounds: np.ndarray) -> pa.LargeListArray:
         ending = self.automaton.encode(symbols)
         ends = np.flatnonzero(ending != NO_TOKEN)

@@ -4,7 +4,7 @@ Whatever depends on a word alone is worked out once per distinct word of a slice
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +28,19 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
+def stretches(texts: pa.StringArray, size: int) -> Iterator[slice]:
+    """Consecutive ranges of the texts with about `size` bytes each. No text is ever cut."""
+    starts = bounds_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
+    return starmap(slice, pairwise(equal_runs(starts // size).tolist()))
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in stretches with about `SLICE_BYTES` of `text`. No text is ever cut."""
+    """The rows in stretches with about `SLICE_BYTES` of `text`."""
     for batch in batches:
-        starts = bounds_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)[:-1]
-        for start, end in pairwise(equal_runs(starts // SLICE_BYTES)):
-            yield batch.slice(start, end - start)
+        for stretch in stretches(batch["text"], SLICE_BYTES):
+            yield batch[stretch]
+            # Arrow would keep what the slice has freed, where numpy can't use it.
+            pa.default_memory_pool().release_unused()
 
 
 def by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.StringArray]]:
