@@ -217,7 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     searched.add_argument("--connector", help="the format name of the Spark connector of a store that push has filled")
     push.add_argument("--connector", required=True, help="the format name of the store's Spark connector")
     for own in (push, searching):
-        own.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="passed to it")
+        own.add_argument(
+            "--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="passed to the connector"
+        )
     run = add(_run, lake, source)
     run.add_argument("--date", required=True, help="the logical date, YYYY-MM-DD")
     run.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage to do")

@@ -36,7 +36,8 @@ def reached_pages(responses: DataFrame, starts: DataFrame | None = None) -> Data
         return reached
     linking = rest.dropna(subset="next_url")
     edges = linking.where(~is_start).select(_address("url").alias("source"), _address("next_url").alias("target"))
-    found = shortest_hops(edges, linking.where(is_start).select(_address("next_url").alias("node"), F.lit(1).alias("hops")))
+    first_steps = linking.where(is_start).select(_address("next_url").alias("node"), F.lit(1).alias("hops"))
+    found = shortest_hops(edges, first_steps)
     onward = rest.where(~is_start).join(found.select("node.*"), [*CRAWL, "url"], "left_semi")
     return reached.union(rest.where(is_start).select("response_id")).union(onward.select("response_id"))
 

@@ -14,13 +14,13 @@ def card_fields(responses: DataFrame) -> DataFrame:
 
     Of a key that an object has twice, the last counts.
     """
-    payload, names = F.col("payload"), F.col("names")
+    payload, names = F.col("payload"), F.map_keys("card")
     shapes = F.when(card_count(payload) > 0, elements(hollowed(payload), StringType()))
     cards = responses.select("run_date", F.explode_outer(shapes).alias("card"))
     # Emptied of their strings, most cards read alike, so each shape is taken apart only once.
     counted = cards.groupBy("run_date", "card").count()
     parsed = counted.select("run_date", "count", F.from_json("card", "map<string, string>").alias("card"))
-    entries = parsed.select("*", F.map_keys("card").alias("names"), F.posexplode("card").alias("at", "field_name", "value"))
+    entries = parsed.select("*", F.posexplode("card").alias("at", "field_name", "value"))
     last = entries.where(F.array_position(F.reverse(names), F.col("field_name")) == F.size(names) - F.col("at"))
     return last.select("run_date", "field_name", json_type(F.col("value")).alias("json_type"), "count")
 

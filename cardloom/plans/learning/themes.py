@@ -59,7 +59,8 @@ def _telling_words(worded: DataFrame) -> DataFrame:
 def _descriptions(themed: DataFrame) -> DataFrame:
     """Per theme, the words that weigh most in its wordings."""
     held = themed.select("theme_no", F.size("telling").alias("n_words"), F.inline("telling"))
-    weights = held.groupBy("theme_no", "word").agg(F.round(F.sum(F.col("rarity") / F.sqrt("n_words")), 6).alias("weight"))
+    weight = F.round(F.sum(F.col("rarity") / F.sqrt("n_words")), 6)
+    weights = held.groupBy("theme_no", "word").agg(weight.alias("weight"))
     best = top_per_group(weights, ["theme_no"], [F.desc("weight"), "word"], WORDS_PER_THEME, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return best.groupBy("theme_no").agg(F.array_join(in_order, ", ").alias("theme_words"))

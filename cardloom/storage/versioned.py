@@ -42,7 +42,9 @@ class VersionedTable:
     on those reads only the files that it selects.
     """
 
-    def __init__(self, root: Location, schema: StructType | str, key: Sequence[str] = (), divided_by: Sequence[str] = ()):
+    def __init__(
+        self, root: Location, schema: StructType | str, key: Sequence[str] = (), divided_by: Sequence[str] = ()
+    ):
         self.root = root
         self.spark = root.spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

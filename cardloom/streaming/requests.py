@@ -50,7 +50,8 @@ class RequestStream(StreamJob):
         arrived = each_once(dated, "day", *self.columns)
         new, measured = materialize_measured(arrived, self.lake.spark, days=F.collect_set("day"))
         if self.seen.version().base:
-            new = materialize(new.join(self.seen.read().where(F.col("day").isin(measured["days"])), "request_id", "anti"))
+            seen = self.seen.read().where(F.col("day").isin(measured["days"]))
+            new = materialize(new.join(seen, "request_id", "left_anti"))
         # The ids are committed last, so a batch that is repeated finds the same requests new.
         if self.digests.notes.get("batch_id") != batch_id:
             self.digests.append(self.digest(new), batch_id=batch_id)

@@ -122,7 +122,8 @@ def test_pushed_store_answers_like_the_newest_day_in_order_of_name(spark, any_di
     ordered = sorted((row for row in cards if row["run_date"] == newest), key=lambda row: [row[f] for f in CARD_ORDER])
     documents = table(spark, "served_cards", ({**row, "doc_id": n} for n, row in enumerate(ordered)))
     found = push_and_search(spark, any_dir)
-    assert_same_rows(found.drop("doc_id"), search_many(read_table(spark, any_dir, "search_terms"), documents).drop("doc_id"))
+    expected = search_many(read_table(spark, any_dir, "search_terms"), documents)
+    assert_same_rows(found.drop("doc_id"), expected.drop("doc_id"))
     by_id = [row[1:] for row in values(found, "doc_id", *CARD_ORDER)]
     assert by_id == sorted(by_id)
 
@@ -185,7 +186,9 @@ def test_rerun_without_rows_empties_only_its_own_day(spark, lake):
     assert [file_states(layer.folder(DAY_1).path) for layer in (lake.raw, lake.final)] == first_day
 
 
-@pytest.mark.parametrize("export, name", [(publish_changes, "newer"), (publish_changes, "card 1"), (merge_cards, "newer")])
+@pytest.mark.parametrize(
+    "export, name", [(publish_changes, "newer"), (publish_changes, "card 1"), (merge_cards, "newer")]
+)
 def test_older_run_never_displaces_a_delta_or_a_merge(spark, lake, export, name):
     chain = DailyChain(recorded(spark, response(1, 1), response(2, 1, run_date=DAY_2)), lake)
     chain.run("2024-02-28")
@@ -206,7 +209,7 @@ def test_resume_keeps_usable_pages_even_where_the_links_no_longer_reach_them(spa
     first = [response(1, 1, to=2, payload=kept_body), response(2, 2, to=3, payload="busy"), response(3, 3, to=4)]
     first.append(response(4, 4, payload=""))
     download_day(recorded(spark, *first), lake, 2024, 2, 28)
-    recovered = recorded(spark, *first, response(5, 1), response(6, 2), response(7, 4, to=5), response(8, 5), response(9, 6))
-    resume_day(recovered, lake, 2024, 2, 28)
-    assert values(lake.raw.fetches(), "response_id", "reused") == [(1, True), (3, True), (6, False), (7, False), (8, False)]
+    later = [response(5, 1), response(6, 2), response(7, 4, to=5), response(8, 5), response(9, 6)]
+    resume_day(recorded(spark, *first, *later), lake, 2024, 2, 28)
+    assert values(lake.raw.fetches(), "response_id", "reused") == [(n, n < 5) for n in (1, 3, 6, 7, 8)]
     assert values(lake.raw.usable_responses([DAY_1]).where("page_no = 1"), "payload") == [kept_body.strip()]

@@ -71,7 +71,8 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     sent = ["12345678.0", "1.50", "0.12345678901234567890123", "1e999", "-0", "-2E-3", "7", '[1.0,{"cmc":2.50}]']
     cases = {f'{{"cards":[7,{{"cmc":2.50,"name":\n{token},"text":"a \\" :1.50"}}]}}': token for token in sent}
     found = evaluated(spark, lambda body: typed_cards(body, SOURCE_CARD)[1], cases)
-    assert [(card["name"], card["cmc"], card["text"]) for card in found.values()] == [(n, 2.5, 'a " :1.50') for n in sent]
+    assert [card["name"] for card in found.values()] == sent
+    assert {(card["cmc"], card["text"]) for card in found.values()} == {(2.5, 'a " :1.50')}
     broken = dict.fromkeys(['{"cards":[{"name":01.5}]}', '{"cards":[{"name":1.5,2.5:1}]}'])
     assert evaluated(spark, lambda body: typed_cards(body, SOURCE_CARD), broken) == broken
 

@@ -66,7 +66,8 @@ def test_old_days_are_folded_in_one_by_one_and_come_back_exactly(spark, lake):
     archive = OldDays(lake)
     assert archive.add_expired(keep_days=3) == [DAY_1]
     assert archive.add_expired(keep_days=0) == [DAY_1, DAY_2]
-    assert values(archive.read(), "name", "run_dates", "copies") == [("Same", [DAY_1], [1]), ("same", [DAY_1, DAY_2], [3, 1])]
+    contents = values(archive.read(), "name", "run_dates", "copies")
+    assert contents == [("Same", [DAY_1], [1]), ("same", [DAY_1, DAY_2], [3, 1])]
     files = file_states(lake.root.path)
     archive.add_expired(keep_days=0)
     assert file_states(lake.root.path) == files

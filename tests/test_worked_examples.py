@@ -28,7 +28,8 @@ def test_cards_that_a_search_keeps_gains_and_loses(spark):
 
 def test_names_rank_by_their_best_field_and_then_by_id(spark):
     documents = [{"name": "elm", "artist": "Ash"}, {"text": "ash"}, {"name": "elm", "text": "ash"}, {"name": "Ash"}]
-    ranked = ranked_names(terms(spark, "ash"), served(spark, *documents, {"name": "", "artist": "ash"}, {"name": "elm"}))
+    documents += [{"name": "", "artist": "ash"}, {"name": "elm"}]
+    ranked = ranked_names(terms(spark, "ash"), served(spark, *documents))
     assert values(ranked) == [(1, 1, "Ash", 4, 1, 1), (1, 2, "", 2, 2, 2), (1, 3, "elm", 3, 2, 2)]
 
 
@@ -48,7 +49,7 @@ def test_facets_count_documents_and_break_ties_by_code_point(spark):
 
 def test_card_beyond_the_twentieth_is_matched_but_not_shown(spark):
     documents = served(spark, *[card("ash")] * 20, card("ash elm"), card("oak"))
-    requests = [request(1, 0, "ash"), request(1, 0, "ash"), request(2, 1, "ASH"), request(3, 2, "e.m"), request(4, 3, "(")]
+    requests = [request(n, n, text) for n, text in ((1, "ash"), (1, "ash"), (2, "ASH"), (3, "e.m"), (4, "("))]
     found = exposure(table(spark, "search_requests", requests), documents)
     assert values(found) == [*((n, 2, 2) for n in range(1, 21)), (21, 3, 1), (22, 0, 0)]
 
@@ -61,7 +62,7 @@ def test_spellings_of_an_artist_merge(spark):
 
 
 def test_newest_printing_has_the_greatest_number(spark, tmp_path):
-    printed = [("9", "nine", "Al"), ("10", "ten", "Al"), ("010", "padded", ""), ("010", "padded", ""), ("99x", "", "Bo")]
+    printed = [("9", "nine", "Al"), ("10", "ten", "Al"), *[("010", "padded", "")] * 2, ("99x", "", "Bo")]
     rows = [card("ash", DAY_2, multiverseid=number, text=text, artist=artist) for number, text, artist in printed]
     rows += [card("ash", DAY_1, multiverseid="77"), card("elm", DAY_2, multiverseid=""), card("", DAY_2)]
     found = printings_by_name(spark, write_tables(tmp_path, {"final_cards": rows}))
