@@ -1,4 +1,4 @@
-"""Ragged arrays inside a task: flat `values`, cut into runs by `bounds`, which has one entry more than there are runs."""
+"""Ragged arrays inside a task: flat `values`, cut into runs by `bounds`, which has one entry more than the runs."""
 
 import numpy as np
 import pyarrow as pa

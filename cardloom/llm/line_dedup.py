@@ -75,19 +75,20 @@ def _first_of_equal_lines(lines: DataFrame, min_words: int) -> DataFrame:
         F.crc32(line.cast("binary")).alias("checksum"),
         F.when(F.col("words") >= min_words, F.array_distinct(F.array(*halves))).alias("halves"),
     )
-    return hashed.groupBy("hash", "checksum").agg(F.min("place").alias("place"), F.first("halves").alias("halves"))[
-        "place", "halves"
-    ]
+    firsts = hashed.groupBy("hash", "checksum").agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
+    return firsts.select("place", "halves")
 
 
 def _suspects(firsts: DataFrame, max_edits: int) -> DataFrame:
     """The places of the distinct lines that may have a neighbour. Only these need to emit their variants."""
     if max_edits > 1:
         return firsts.where(F.col("halves").isNotNull()).select("place")
-    return materialize(_with_shared_key(firsts.select("place", F.explode("halves").alias("key")))[["place"]].distinct())
+    halves = firsts.select("place", F.explode("halves").alias("key"))
+    return materialize(_with_shared_key(halves).select("place").distinct())
 
 
 def _with_shared_key(rows: DataFrame) -> DataFrame:
+    """The rows whose `key` occurs twice or more. Of the many others, only the key is shuffled."""
     shared = materialize(rows.groupBy("key").count().where(F.col("count") > 1).select("key"))
     return sieved(rows, shared, "key").join(shared, "key", "left_semi")
 
@@ -135,7 +136,8 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     leaders = variants.groupBy("key", "gaps").agg(F.min("place").alias("earlier")).drop("gaps").distinct()
     met = lookup(variants.drop("gaps").distinct(), leaders, ["key"], "inner").where(F.col("earlier") < F.col("place"))
     pairs = lookup(met.drop("key").distinct(), lines.toDF("earlier", "other"), ["earlier"], "inner")
-    pairs = pairs.join(lines, "place").select("place", F.split("line", " ").alias("a"), F.split("other", " ").alias("b"))
+    both = F.split("line", " ").alias("a"), F.split("other", " ").alias("b")
+    pairs = pairs.join(lines, "place").select("place", *both)
 
     def rest(name: str, skipped: int) -> Column:
         return F.slice(name, F.col("differs") + skipped, F.size(name)).alias(name)

@@ -62,8 +62,9 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     """For every row: `doc_id`, `row_key`, `n_shingles`, a `digest` of its set, and the `groups` that it joins."""
     text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     buckets = max(1 + text_bytes // _BUCKET_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+    texts = docs.select(F.col("doc_id").cast("long"), row_key(), whole_text())
     # A task that is run again must cut the same slices, whatever the order in which its rows arrive.
-    ordered = docs.select(F.col("doc_id").cast("long"), row_key(), whole_text()).sortWithinPartitions("doc_id", "row_key")
+    ordered = texts.sortWithinPartitions("doc_id", "row_key")
     questions = ordered.mapInArrow(lambda batches: _ask(batches, width, buckets), from_arrow_schema(_QUESTIONS))
     answers = questions.groupBy("bucket").applyInArrow(_answer, from_arrow_schema(_ANSWERS))
     return answers.groupBy("slice").applyInArrow(lambda rows: _profile(rows, threshold), from_arrow_schema(_PROFILES))
@@ -137,7 +138,8 @@ def _profile(answers: pa.Table, threshold: Fraction) -> pa.Table:
 
     further = pc.index_in(from_binary(roster.field("keys"), np.int64)[0], pa.array(keys)).to_numpy()
     totals, groups = (np.concatenate([values, values[further]]) for values in (totals, groups))
-    holders = np.concatenate([from_binary(part, np.uint16)[0] for part in (answers["holders"], roster.field("holders"))])
+    packed = answers["holders"], roster.field("holders")
+    holders = np.concatenate([from_binary(part, np.uint16)[0] for part in packed])
 
     # A prefix is all but the ceil(t n) - 1 commonest shingles.
     order = np.lexsort((groups, totals, holders))
@@ -147,4 +149,5 @@ def _profile(answers: pa.Table, threshold: Fraction) -> pa.Table:
     joined = pa.table({"holder": holders[in_prefix], "group": groups[in_prefix]})
     joined = joined.group_by(["holder", "group"], use_threads=False).aggregate([]).sort_by("holder")
     bounds = np.searchsorted(joined["holder"].to_numpy(), np.arange(len(sizes) + 1))
-    return pa.table([*documents.flatten(), pa.ListArray.from_arrays(bounds, joined["group"].combine_chunks())], schema=_PROFILES)
+    lists = pa.ListArray.from_arrays(bounds, joined["group"].combine_chunks())
+    return pa.table([*documents.flatten(), lists], schema=_PROFILES)

@@ -50,7 +50,8 @@ class Level(NamedTuple):
 
     def may_link(self, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
         """For pairs of nodes, whether their greatest possible overlap is enough for their smallest sets."""
-        by_bits = _bits_set(self.bitmaps[left] & self.bitmaps[right]) + np.minimum(self.hidden[left], self.hidden[right])
+        common_bits = _bits_set(self.bitmaps[left] & self.bitmaps[right])
+        by_bits = common_bits + np.minimum(self.hidden[left], self.hidden[right])
         by_size = np.minimum(self.largest, self.shared)
         overlap = np.minimum(by_bits, np.minimum(by_size[left], by_size[right]))
         union = np.maximum(self.smallest[left], overlap) + np.maximum(self.smallest[right], overlap) - overlap

@@ -54,8 +54,8 @@ def test_merges_that_no_training_gives_are_refused(merges):
 
 @pytest.mark.parametrize("name", FILES)
 def test_random_awkward_texts(name):
-    parts = [*"aAbes'tİıΣςßǅ9٣½!.<|> \t\n\x00\x1c\x85\xa0\u2003\u0301\u0338\u212b\u1100\u1161한漢🔥", "'ll", "the", "</w>"]
-    parts += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+    parts = [*"aAbes'tİıΣςßǅ9٣½!.<|> \t\n\x00\x1c\x85\xa0\u2003\u0301\u0338\u212b\u1100\u1161한漢🔥"]
+    parts += ["'ll", "the", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
     chance = random.Random(0)
     assert_like_the_library(name, ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)])
 

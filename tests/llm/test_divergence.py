@@ -45,8 +45,8 @@ def test_reference_holds_exact_shares_of_all_rows_with_a_language_and_words(refe
 
 
 def test_counts_of_odd_rows(spark, references):
-    texts = [None, "", " \n\t\x0b", "a\n\na\n \n \na \na", "é🔥\u00a0x\x1c #<a>", "a a a a a a", "1 2 3 4 5 x 1 2 3 4 5"]
-    texts += [prose(1, 900_000), "x" * 5_000_000, prose(2, 30), prose(2, 30)]
+    texts = [None, "", " \n\t\x0b", "a\n\na\n \n \na \na", "é🔥\u00a0x\x1c #<a>", "a a a a a a"]
+    texts += ["1 2 3 4 5 x 1 2 3 4 5", prose(1, 900_000), "x" * 5_000_000, prose(2, 30), prose(2, 30)]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     judged = judge_documents(with_clashing_columns(documents(spark, rows)), references)
     assert Counter(values(judged, "doc_id", *BASE)) == Counter((n, *base_by_definition(text)) for n, text in rows)
@@ -56,7 +56,8 @@ def test_counts_of_odd_rows(spark, references):
 
 def test_junk_goes_only_where_it_is_long_enough_to_tell(spark, references):
     foreign = ("zu", "qe", "wy", "xo", "ve")
-    texts = [prose(50, 200), prose(51, 200).upper(), prose(52, 400, foreign), prose(53, 12).upper(), prose(54, 40, foreign)]
+    texts = [prose(50, 200), prose(51, 200).upper(), prose(52, 400, foreign)]
+    texts += [prose(53, 12).upper(), prose(54, 40, foreign)]
     judged = judge_documents(documents(spark, enumerate(texts)), references)
     assert [reason for _, reason in values(judged, "doc_id", "reason")] == [None, "characters", "words", None, None]
 

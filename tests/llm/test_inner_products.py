@@ -36,7 +36,8 @@ def test_many_blocks_with_ties_and_large_scores(spark, largest):
 
 def test_bounds_rule_out_most_pairs():
     random = np.random.default_rng(0)
-    matrix = (random.standard_normal((20_000, 32)) * 0.8 ** np.arange(32) * random.lognormal(5, 0.5, (20_000, 1))).astype(int)
+    lengths, spectrum = random.lognormal(5, 0.5, (20_000, 1)), 0.8 ** np.arange(32)
+    matrix = (random.standard_normal((20_000, 32)) * spectrum * lengths).astype(int)
     index = NormSortedItems(np.arange(20_000), matrix)
     _, _, scores = index.search(np.arange(-50, 0), matrix[:50], 10)
     assert scores.reshape(50, 10).tolist() == np.sort(matrix[:50] @ matrix.T)[:, :-11:-1].tolist()
@@ -59,6 +60,7 @@ def test_empty_side_or_a_lone_vector_gives_no_rows(spark):
 
 
 def test_neighbours_in_the_embeddings(spark, data_dir):
-    items = {row["vec_id"]: [math.floor(64 * x) for x in row["embedding"]] for row in table_rows(data_dir, "embeddings")}
+    rows = table_rows(data_dir, "embeddings")
+    items = {row["vec_id"]: [math.floor(64 * x) for x in row["embedding"]] for row in rows}
     queries = {n: vector for n, vector in items.items() if n % 20 == 0}
     assert values(nearest_vectors(spark, data_dir)) == by_all_pairs(queries, items, 20)

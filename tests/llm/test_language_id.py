@@ -17,13 +17,15 @@ CYRILLIC = ("да", "ко", "ми", "ру")
 def test_posterior_equals_that_of_unhashed_counts(spark):
     def grams(text: str) -> list[str]:
         padded = [f" {word} " for word in text.lower().split()]
-        return [gram for word in padded for n in (1, 2) for at in range(len(word) - n + 1) if (gram := word[at : at + n]).strip()]
+        cut = (word[at : at + n] for word in padded for n in (1, 2) for at in range(len(word) - n + 1))
+        return [gram for gram in cut if gram.strip()]
 
     rows = [(1, "abba cab", "p"), (2, "Baba", "p"), (3, "cad dad", "q")]
     counts = {lang: Counter(gram for _, text, own in rows if own == lang for gram in grams(text)) for lang in "pq"}
     known = set(counts["p"] | counts["q"])
+    asked = [gram for gram in grams("Cab ad z") if gram in known]
     joint = {
-        lang: prior * math.prod((own[gram] + 1) / (own.total() + len(known)) for gram in grams("Cab ad z") if gram in known)
+        lang: prior * math.prod((own[gram] + 1) / (own.total() + len(known)) for gram in asked)
         for (lang, own), prior in zip(counts.items(), (2 / 3, 1 / 3))
     }
     model = fit_language_model(labelled_documents(spark, rows), longest_gram=2, smoothing=1)
@@ -57,8 +59,9 @@ def test_empty_table_teaches_nothing(spark):
 
 
 def test_model_too_large_to_broadcast_is_refused(spark):
+    docs = labelled_documents(spark, [(n, "a", str(n)) for n in range(33)])
     with pytest.raises(ValueError, match="too many"):
-        fit_language_model(labelled_documents(spark, [(n, "a", str(n)) for n in range(33)]), buckets=MAX_MODEL_CELLS // 32)
+        fit_language_model(docs, buckets=MAX_MODEL_CELLS // 32)
 
 
 def test_held_out_accuracy(spark, data_dir):

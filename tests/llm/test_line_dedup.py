@@ -16,7 +16,8 @@ def within(left: list[str], right: list[str], edits: int) -> bool:
     same = next((at for at, (a, b) in enumerate(zip(left, right)) if a != b), None)
     if same is None:
         return True
-    return edits > 0 and any(within(left[same + a :], right[same + b :], edits - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
+    rests = ((left[same + a :], right[same + b :]) for a, b in ((1, 1), (1, 0), (0, 1)))
+    return edits > 0 and any(within(*rest, edits - 1) for rest in rests)
 
 
 def by_all_pairs(rows: list[tuple[int, str]], max_edits: int, min_words: int) -> list[tuple[int, str]]:

@@ -56,7 +56,8 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize(("marks", "expected"), [([], (0.5, 1)), ([(1, 0)], (0.0, 0)), ([(1, 0), (1, 1)], (0.5, 1))])
 def test_no_labels_one_class_and_a_tie(spark, marks, expected):
     docs = documents(spark, [(1, "one text")])
-    assert values(score_quality(docs, fit_quality_model(docs, labels(spark, marks))), "score", "predicted") == [expected]
+    model = fit_quality_model(docs, labels(spark, marks))
+    assert values(score_quality(docs, model), "score", "predicted") == [expected]
 
 
 def test_empty_table(spark):

@@ -18,7 +18,7 @@ ODD_TABLES = {
         [(None,) * 5, (1, "", "xx", "web", 0), (2, None, "xx", None, None), *[(5, prose(5, 60), "xx", "web", 9)] * 2],
     ),
     "labels": ("doc_id long, quality int, toxic int", [(None,) * 3, (1, None, 0), (5, 1, None), (5, 1, None)]),
-    "embeddings": ("vec_id long, embedding array<float>", [(None, None), (0, [1.0]), (1, [1.0]), (1, [1.0]), (20, None)]),
+    "embeddings": ("vec_id long, embedding array<float>", [(None, None), (0, [1.0]), *[(1, [1.0])] * 2, (20, None)]),
     "pages": ("page_id long, url string", [(None, None), (1, ""), *[(2, "http://a.com/de/")] * 2]),
 }
 # Each query, and the number of rows that it gives on those tables.
