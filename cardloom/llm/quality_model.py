@@ -65,14 +65,16 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, features: int = 384, bandwidth: float = 4.0, ridge: float = 0.01, seed: int = 0
+    docs: DataFrame, labels: DataFrame, features: int = 384, bandwidth: float = 16, ridge: float = 0.01, seed: int = 0
 ) -> QualityModel:
     """Learn `quality` (0 or 1) of `labels` from the `text` of the `docs` with the same `doc_id`, using all of them.
 
-    `bandwidth` is in standard deviations of each statistic. The calibration is fitted to leave-one-out scores, which
-    ridge regression gives in closed form, so no example has to be set aside. Null ids and other labels teach nothing.
-    Several labels of one document count as their mean, and a repeated document counts each time. Without any
-    example, every text scores 0.5.
+    `bandwidth` is in standard deviations of each statistic; a wide kernel carries over to kinds of text that few
+    labels show.
+
+    The calibration is fitted to leave-one-out scores, which ridge regression gives in closed form, so no example has
+    to be set aside. Null ids and other labels teach nothing. Several labels of one document count as their mean, and
+    a repeated document counts each time. Without any example, every text scores 0.5.
     """
     valid = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     targets = valid.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.avg("quality").alias("target"))
