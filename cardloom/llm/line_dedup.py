@@ -30,9 +30,11 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> Dat
     all others. Different texts under one id are ordered by a hash, and rows equal in id and text are one document
     and get the same result. The two added columns replace their namesakes; all others pass through.
     """
-    lines = docs.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.select(F.struct("document", "number").alias("place"), "line").where(~_blank(F.col("line")))
-    firsts = materialize(_first_of_equal_lines(lines, min_words))
+    # Named beside the explode, a document would be hashed again for each of its lines.
+    named = docs.select(_document().alias("document"), "text")
+    lines = named.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = lines.select(F.struct("document", "number").alias("place"), "line")
+    firsts = materialize(_first_of_equal_lines(lines.where(~_blank(F.col("line"))), min_words))
     kept = firsts.select("place")
     if max_edits:
         suspects = materialize(_with_text(_suspects(firsts, max_edits), lines))
@@ -115,9 +117,9 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
         newest = deleted.select("place", shorter.alias("line"), one_more_gap.alias("gaps"), at.alias("start"))
         stems = stems.unionByName(newest)
 
-    # A null after the last word stands for deleting nothing more.
+    # A null after the last word stands for deleting nothing more. Lines are shuffled whole, so their words needn't be.
     padded = F.array_append(F.split("line", " "), F.lit(None).cast("string"))
-    rows = stems.repartition("place", "gaps").select("place", "gaps", "start", F.posexplode(padded).alias("at", "word"))
+    rows = stems.repartition("place").select("place", "gaps", "start", F.posexplode(padded).alias("at", "word"))
     staying, moved = (F.when(word.isNull(), 0).otherwise(F.xxhash64(word, at - shift)) for shift in (0, 1))
     stem = Window.partitionBy("place", "gaps").orderBy("at")
     all_moved = F.bit_xor(moved).over(stem.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
