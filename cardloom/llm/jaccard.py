@@ -22,6 +22,8 @@ from cardloom.storage.workspace import materialize, materialize_measured
 
 # Comparing a set takes time besides its size, so it weighs as many shingles more.
 _SET_WEIGHT = 512
+# Blocks are this small wherever that needs no more copies of any set, and never smaller however large the sets are.
+_SMALL_BLOCK_SETS, _LEAST_BLOCK_SETS = 48, 8
 
 
 def near_duplicate_classes(
@@ -31,7 +33,8 @@ def near_duplicate_classes(
 
     A document's set is the distinct runs of `width` words in its whole `text`, with A to Z lower-cased; fewer words
     are one shingle. Two documents link if their sets have a Jaccard similarity of `threshold` or more. Shingles are
-    compared by 64-bit hashes, and nothing else is approximate. A task gets at most about twice `block_weight` of them.
+    compared by 64-bit hashes, and nothing else is approximate. A task holds two blocks at a time, each of about
+    `block_weight` shingles or of a few very long texts.
 
     A text that is null or has no words has no shingles and links with nothing. Every row is a document, also with
     a repeated id. A null id takes part in links but names no component. Other columns are ignored.
@@ -90,14 +93,16 @@ def _connect(docs: DataFrame, members: DataFrame, width: int, threshold: Fractio
     copies in linear time. Only the members outside its largest component must then meet all the others.
     """
 
-    def blocks(weight: Column) -> Column:
-        return F.ceil(weight / block_weight)
+    def blocks(weight: Column, n: Column, most_sets: Column) -> Column:
+        return F.ceil(F.least(F.greatest(weight / block_weight, n / most_sets), n / _LEAST_BLOCK_SETS))
 
     def block(count: str, seed: Column) -> Column:
         return F.pmod(F.xxhash64(seed, "digest"), count)
 
-    sizes = members.groupBy("group").agg(F.count("*").alias("n"), blocks(F.sum("weight")).alias("blocks"))
-    sized = lookup(members, sizes.where(F.col("n") > 1).drop("n"), ["group"], "inner")
+    weight, n, small = F.col("weight"), F.col("n"), F.lit(_SMALL_BLOCK_SETS)
+    totals = F.sum(weight).alias("weight"), F.count("*").alias("n")
+    sizes = members.groupBy("group").agg(*totals).where(n > 1)
+    sized = lookup(members, sizes.select("group", blocks(weight, n, small).alias("blocks")), ["group"], "inner")
     members, measured = materialize_measured(sized, in_large=F.count_if(F.col("blocks") > 1))
     cuts = members.withColumn("cut", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
     tile = F.array("group", "cut", block("blocks", F.col("cut"))).alias("tile")
@@ -107,11 +112,12 @@ def _connect(docs: DataFrame, members: DataFrame, width: int, threshold: Fractio
         return labels
 
     large = _labelled(members.where(F.col("blocks") > 1), labels)
-    parts = large.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+    parts, main = large.groupBy("group", "label").agg(*totals), F.max(F.struct(weight, n, "label"))
+    n_rest = F.nullifzero(F.sum(n) - main["n"])
     split = parts.groupBy("group").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("main"),
-        blocks(F.max("weight")).alias("main_blocks"),
-        blocks(F.sum("weight") - F.max("weight")).alias("rest_blocks"),
+        main["label"].alias("main"),
+        blocks(main["weight"], main["n"], F.greatest(n_rest, small)).alias("main_blocks"),
+        blocks(F.sum(weight) - main["weight"], n_rest, n_rest).alias("rest_blocks"),
     )
     unsettled = lookup(large, split.where(F.col("rest_blocks") > 0), ["group"], "inner")
     in_main, rest, seed = F.col("label") == F.col("main"), F.col("rest_blocks"), F.lit(0)
