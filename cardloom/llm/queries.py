@@ -18,6 +18,7 @@ from cardloom.llm.quality_model import fit_quality_model, score_quality
 from cardloom.llm.sharding import assign_shards, rendezvous_shard
 from cardloom.llm.url_rules import ALLOW, BLOCK, apply_listed_rules, filter_urls, mine_rules
 from cardloom.sources.tables import table_path
+from cardloom.storage.workspace import materialize
 
 END_OF_DOCUMENT = 2
 SHARDS = 16
@@ -106,7 +107,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = assign_shards(described, "doc_id", SHARDS)
+    placed = assign_shards(materialize(described), "doc_id", SHARDS)
     return placed.withColumn("grown_shard", rendezvous_shard(F.col("doc_id"), SHARDS + 1))
 
 
