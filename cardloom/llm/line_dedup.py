@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup, sieved
+from cardloom.operators.ranking import first_per_group
 from cardloom.storage.workspace import materialize
 
 _OTHER_SPACES = "\t\x0b\x0c\r"
@@ -43,7 +44,7 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> Dat
 
 
 def _document() -> Column:
-    return F.struct("doc_id", F.hash("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def _blank(line: Column) -> Column:
@@ -96,8 +97,9 @@ def _with_shared_key(rows: DataFrame) -> DataFrame:
 
 
 def _with_text(places: DataFrame, lines: DataFrame) -> DataFrame:
+    """The line at each of the places, once even if its row is repeated."""
     key = F.xxhash64("place").alias("key")
-    likely = sieved(lines.select("*", key), places.select(key), "key")
+    likely = first_per_group(sieved(lines.select("*", key), places.select(key), "key"), ["place"], [F.lit(0)])
     return likely.join(places, "place", "left_semi").select("place", _single_spaced(F.col("line")).alias("line"))
 
 
@@ -154,7 +156,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _rewritten(docs: DataFrame, kept: DataFrame) -> DataFrame:
     numbers = kept.groupBy("place.document").agg(F.collect_list("place.number").alias("numbers"))
-    rows = docs.select(F.struct("*").alias("row"), _document().alias("document")).join(numbers, "document", "left")
+    rows = lookup(docs.select(F.struct("*").alias("row"), _document().alias("document")), numbers, ["document"])
     lines = F.col("lines")
     blanks = F.array_compact(F.transform(lines, lambda line, number: F.when(_blank(line), number)))
     staying = F.sort_array(F.concat(blanks, F.coalesce("numbers", F.array())))

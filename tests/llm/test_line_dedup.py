@@ -56,6 +56,12 @@ def test_lines_that_share_a_variant_but_are_two_edits_apart_stay(spark):
     assert values(dedupe_lines(documents(spark, rows)), "doc_id", "text") == rows
 
 
+@pytest.mark.parametrize("copies", [(2, 1), (1, 2), (300, 3)])
+def test_repeated_rows_still_meet_their_near_repeats(spark, copies):
+    rows = [(1, "a b c d e f g")] * copies[0] + [(2, "a b c d e X g")] * copies[1]
+    assert values(dedupe_lines(documents(spark, rows)), "n_removed_lines") == [0] * copies[0] + [1] * copies[1]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "x\n\n \nx\ny"), (3, "x\n\n \nx\ny"), (None, "y"), (4, "x\ny"), (5, "p"), (5, "q")]
     docs = with_clashing_columns(documents(spark, rows))
