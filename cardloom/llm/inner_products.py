@@ -1,26 +1,31 @@
 """Exact top-k search by inner product.
 
-Queries and items are cut into blocks of bounded size, and each pair of blocks is one task. There the items are taken
-by descending length, rotated onto their singular vectors so that the first components carry most of any product, and
+Items are cut into blocks by descending length. The longest block gives every query a score to beat, and the query then
+goes only to the blocks whose items are long enough to reach it. A block of queries and a block of items are one task.
+There the items are rotated onto their singular vectors, so that the first components carry most of any product, and
 pruned by the Cauchy-Schwarz inequality (Li, Chan, Yiu and Mamoulis, "FEXIPRO", 2017). Floating point only prunes,
-with a margin; every score that is compared or returned is an exact integer.
+with a margin; every score that is returned or ranked is an exact integer.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardloom.llm.arrays import equal_runs, owners_of
 from cardloom.operators.ranking import top_per_group
-from cardloom.storage.workspace import materialize_measured
+from cardloom.storage.workspace import materialize, materialize_measured
 
 # The leading components, which every pair multiplies, hold this share of the items' squared length.
 _HEAD_ENERGY = 0.9
 _QUERIES_AT_ONCE, _ITEMS_AT_ONCE = 256, 1024
 _MARGIN = 1e-9
+# Lengths are counted in bands about 3% wide. Below 2^32 there are fewer than a thousand of those.
+_BANDS_PER_LOG = 32
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -45,39 +50,74 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int = 20, block_
     out. Ties go to the smaller id, and a query with fewer candidates gets them all. A shorter vector counts as padded
     with zeros. Either side being empty gives no rows. A block holds about `block_values` components.
     """
-    spark = items.sparkSession
     width = F.max(F.size("vector"))
-    queries, asked = materialize_measured(queries.select("vec_id", "vector"), width=width)
-    items, held = materialize_measured(items.select("vec_id", "vector"), width=width)
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)).alias("norm")
+    queries, asked = materialize_measured(queries.select("vec_id", "vector", norm), width=width)
+    items, held = materialize_measured(items.select("vec_id", "vector", norm), width=width)
     dimensions = max(asked["width"] or 0, held["width"] or 0, 1)
-    item_blocks = 1 + held["rows"] * dimensions // block_values
-    busy = min(math.ceil(spark.sparkContext.defaultParallelism / item_blocks), 1 + asked["rows"] // _QUERIES_AT_ONCE)
+    block_rows = math.ceil(block_values / dimensions)
+    busy = min(items.sparkSession.sparkContext.defaultParallelism, 1 + asked["rows"] // _QUERIES_AT_ONCE)
     query_blocks = max(1 + asked["rows"] * max(dimensions, k) // block_values, busy)
 
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    # Within its band an item takes a place by hash, which orders the blocks by length without any sort.
+    items_from, band = _items_from_band(items), _band(F.col("norm"))
+    place = items_from(band + 1) + F.pmod(F.xxhash64("vec_id"), items_from(band) - items_from(band + 1))
+    items = items.withColumn("item_block", F.floor(place / block_rows))
+    is_longest, to_beat = F.col("item_block") == 0, F.col("to_beat")
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    opening = queries.withColumns({"item_block": F.lit(0).cast("long"), "to_beat": F.lit(-math.inf)})
+    hits = _best(_search_tiles(opening, items.where(is_longest), query_blocks, dimensions, k), k)
+    if held["rows"] <= block_rows:
+        return hits
+
+    hits = materialize(hits)
+    lowest = hits.where(F.col("rank") == k).select("query_id", F.col("score").cast("double")).toDF("vec_id", "to_beat")
+    onward = queries.join(lowest, "vec_id", "left").withColumn("to_beat", F.coalesce(to_beat, F.lit(-math.inf)))
+    shortest = F.when(to_beat > 0, (1 - _MARGIN) * to_beat / F.col("norm")).otherwise(0.0)
+    last_block = F.floor((items_from(_band(shortest)) - 1) / block_rows)
+    onward = onward.withColumn("item_block", F.explode(F.sequence(F.lit(0), last_block))).where(~is_longest)
+    further = _search_tiles(onward, items.where(~is_longest), query_blocks, dimensions, k)
+    return _best(hits.drop("rank").union(further), k)
+
+
+def _band(norm: Column) -> Column:
+    return F.ceil(_BANDS_PER_LOG * F.log1p(norm)).cast("int")
+
+
+def _items_from_band(items: DataFrame) -> Callable[[Column], Column]:
+    """A function that tells how many items lie in a band or a higher one."""
+    counts = dict(items.groupBy(_band(F.col("norm"))).count().collect())
+    totals = np.cumsum([counts.get(band, 0) for band in range(max(counts, default=0), -1, -1)])[::-1]
+    listed = F.from_json(F.lit(str(totals.tolist())), "array<long>")
+    return lambda band: F.zeroifnull(F.get(listed, band))
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _search_tiles(queries: DataFrame, items: DataFrame, query_blocks: int, dimensions: int, k: int) -> DataFrame:
+    """The best `k` items in the `item_block` of each query row, of those that reach its score `to_beat`."""
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         found = []
-        if offered.num_rows:
+        if asking.num_rows and offered.num_rows:
             index = NormSortedItems(*_matrix(offered, dimensions))
             for start in range(0, asking.num_rows, _QUERIES_AT_ONCE):
-                hits = index.search(*_matrix(asking.slice(start, _QUERIES_AT_ONCE), dimensions), k)
+                part = asking.slice(start, _QUERIES_AT_ONCE)
+                hits = index.search(*_matrix(part, dimensions), k, part["to_beat"].to_numpy())
                 found.append(pa.record_batch(list(hits), _HITS))
         return pa.Table.from_batches(found, _HITS)
 
-    tile = ("query_block", "item_block")
-    left = queries.select("*", own(query_blocks).alias("query_block"), every(item_blocks).alias("item_block"))
-    right = items.select("*", every(query_blocks).alias("query_block"), own(item_blocks).alias("item_block"))
+    # A block of items is copied only for the blocks of queries that come to it.
+    tile = ["query_block", "item_block"]
+    left = queries.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)))
+    tiles, measured = materialize_measured(left.select(*tile).distinct())
+    right = items.join(tiles, "item_block")
     # The number of tasks is stated, or Spark would merge tiles by their size, which understates their work.
-    left, right = (side.repartition(min(2 * query_blocks * item_blocks, 2**16), *tile) for side in (left, right))
-    tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile))
-    hits = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    left, right = (side.repartition(min(1 + 2 * measured["rows"], 2**16), *tile) for side in (left, right))
+    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search, from_arrow_schema(_HITS))
 
 
 class NormSortedItems:
@@ -99,10 +139,12 @@ class NormSortedItems:
         rotated = vectors @ self.rotation
         return np.column_stack([rotated[:, : self.head], np.linalg.norm(rotated[:, self.head :], axis=1)])
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, item id and score of each query's best `k` items in this block."""
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, at_least: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query id, item id and score of each query's best `k` items here. Scores below `at_least` may be missed."""
         norms, bounding = np.linalg.norm(queries, axis=1), self._bounding(queries)
-        to_beat = np.full(len(ids), -np.inf)
+        to_beat = np.full(len(ids), at_least)
         best = np.empty((3, 0), np.int64)
         start, step = 0, min(2 * k, _ITEMS_AT_ONCE)
         while start < len(self.ids):
@@ -122,7 +164,7 @@ class NormSortedItems:
             runs = equal_runs(best[0])
             places = np.arange(best.shape[1]) - runs[owners_of(runs)]
             filled, _, lowest = best[:, places == k - 1]
-            to_beat[filled], best = lowest, best[:, places < k]
+            to_beat[filled], best = np.maximum(to_beat[filled], lowest), best[:, places < k]
             start, step = start + step, min(2 * step, _ITEMS_AT_ONCE)
         return ids[best[0]], best[1], best[2]
 

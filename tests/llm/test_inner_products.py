@@ -1,10 +1,12 @@
 """Exact top-k search against multiplying every pair."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from cardloom.llm import inner_products
 from cardloom.llm.inner_products import NormSortedItems, quantized, top_inner_products
 from cardloom.llm.queries import nearest_vectors
 from cardloom.operators.joins import small_table
@@ -44,6 +46,17 @@ def test_bounds_rule_out_most_pairs():
     assert index.verified < 0.02 * 50 * 20_000
 
 
+def test_queries_skip_the_blocks_of_short_items(spark):
+    random = np.random.default_rng(1)
+    matrix = random.standard_normal((2000, 4)) * random.lognormal(4, 1, (2000, 1))
+    items = dict(enumerate(matrix.astype(int).tolist()))
+    queries = {n: items[n] for n in range(40)}
+    with patch.object(inner_products, "_search_tiles", wraps=inner_products._search_tiles) as search:
+        found = top_inner_products(vectors(spark, queries), vectors(spark, items), k=10, block_values=160)
+    assert values(found) == by_all_pairs(queries, items, 10)
+    assert 0 < search.call_args.args[0].count() < 40 * 50 / 10
+
+
 def test_odd_rows(spark):
     rows = [(1, [0.5, -0.01]), (1, [0.5, -0.01]), (2, [1.0]), (2, [0.0]), (3, []), (4, [0.25, 1.0, 1.0])]
     rows += [(None, [1.0]), (5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30])]
