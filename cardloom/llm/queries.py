@@ -18,8 +18,10 @@ from cardloom.llm.quality_model import fit_quality_model, score_quality
 from cardloom.llm.sharding import assign_shards, rendezvous_shard
 from cardloom.llm.url_rules import ALLOW, BLOCK, apply_listed_rules, filter_urls, mine_rules
 from cardloom.sources.tables import table_path
+from cardloom.storage.files import Location
 from cardloom.storage.workspace import materialize
 
+_LEAST_TASK_BYTES = 2 * 2**20
 END_OF_DOCUMENT = 2
 SHARDS = 16
 SITE_RULES = {
@@ -32,7 +34,10 @@ SITE_RULES = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """The table. One of a few megabytes is often a single row group, so it is dealt out to keep the cores busy."""
+    path = table_path(data_dir, name)
+    rows, tasks = spark.read.parquet(path), 1 + Location(spark, path).size() // _LEAST_TASK_BYTES
+    return rows.repartition(tasks) if 1 < tasks <= spark.sparkContext.defaultParallelism else rows
 
 
 def held_out() -> Column:
