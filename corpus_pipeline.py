@@ -12,7 +12,7 @@ from cardloom.llm.jaccard import drop_near_duplicates
 from cardloom.llm.line_dedup import dedupe_lines
 from cardloom.llm.quality_model import fit_quality_model, score_quality
 from cardloom.llm.queries import packing_plan, read_corpus_table, training_labels
-from cardloom.storage.workspace import materialize
+from cardloom.storage.workspace import Workspace, scratch_scope
 
 
 def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +69,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All the stages in turn, on the table `documents`. An empty table gives an empty plan."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Workspace(spark, "corpus").root
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet((results / name).path)
+        docs = spark.read.parquet((results / name).path)
     return docs
 
 
