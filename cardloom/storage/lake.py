@@ -22,7 +22,8 @@ class Lake:
         self.collection = Collection(self.root / "collection")
 
     def superseded(self) -> list[Location]:
-        """The earlier copies of rewritten days, and the old versions of all tables, those of the streams included."""
+        """The earlier copies of rewritten days, the old versions of all tables, and what past batches staged."""
         journals = self.root.glob(f"{{*,streams/*/*}}/{JOURNAL}")
         versions = [folder for journal in journals for folder in VersionedTable(journal.parent, record()).superseded()]
-        return [*self.raw.superseded(), *self.final.superseded(), *versions]
+        staged = sorted(self.root.glob("streams/format/staging/*"), key=lambda folder: int(folder.name))
+        return [*self.raw.superseded(), *self.final.superseded(), *versions, *staged[:-1]]

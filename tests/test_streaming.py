@@ -117,3 +117,9 @@ def test_rows_that_come_days_late_count_and_their_copies_do_not(lake, deliver):
     deliver(job, [request(1, 0)])
     deliver(job, [request(2, 30 * day)])
     assert values(deliver(job, [request(1, 0), request(3, 1), request(3, 1)]), "n_requests") == [1, 2]
+
+
+def test_staging_folders_of_past_batches_are_listed_for_removal(lake, deliver):
+    for page in awkward.RAW_PAGES[:2]:
+        deliver(pages.FormatStream(lake), [page])
+    assert [folder.path.rpartition("streams/")[2] for folder in lake.superseded()] == ["format/staging/0"]
