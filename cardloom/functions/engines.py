@@ -8,7 +8,6 @@ import re
 import sys
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +43,6 @@ def arrow_rlike(text: Column | str, expression: Column | str) -> Column:
     return found(text, expression)
 
 
-@lru_cache(maxsize=4096)
 def linear_form(expression: str) -> str | None:
     """The expression as RE2 runs it on a single field, or None if RE2 can't."""
     # RE2 would not refuse so large a count, but take it for literal text.
@@ -69,7 +67,6 @@ def _matching_rows(texts: pa.Array, expression: str) -> pa.Array:
     return pa.array([row for row, text in enumerate(texts.to_pylist()) if search(text)], pa.int64())
 
 
-@lru_cache(maxsize=512)
 def _compiled(expression: str) -> regex.Pattern:
     """The compiler recurses into every group, so it runs on a thread with a stack to match."""
     groups, usual_depth = expression.count("("), sys.getrecursionlimit()

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -23,8 +24,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    # Every task gets a second attempt, as on a cluster.
-    session = open_session("local[*,2]", settings)
+    # As on a cluster, every task gets a second attempt, and runs where the package can't be imported.
+    with chdir(tmp_path_factory.mktemp("executor")):
+        session = open_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
