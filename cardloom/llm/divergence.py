@@ -43,26 +43,35 @@ class Limits:
     The base rules ask for `min_words`, with at most `max_repeat_percent` of them in repeated runs. A histogram
     counts only from `guard_characters` or `guard_words` on. Even then a short text strays by chance, so each
     distance limit is widened by `noise_allowance` times the divergence expected of a true sample of that length.
+    A text with more than `max_reference_symbols_percent` symbols per hundred words shapes no reference.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     guard_characters: int = 150
     guard_words: int = 50
-    character_distance: float = 0.22
+    character_distance: float = 0.18
     word_distance: float = 0.22
     noise_allowance: float = 2.0
+    max_reference_symbols_percent: int = 10
 
+    def base_failed(self, counts: dict[str, np.ndarray]) -> np.ndarray:
+        n_words = counts["n_words"]
+        return (n_words < self.min_words) | (100 * counts["n_repeat_words"] > self.max_repeat_percent * n_words)
 
-def fit_references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
-    """One reference for each `lang` of `docs`, from exact counts over all of its whole texts.
 
-    Rows without a language or without words add nothing, and a repeated row counts each time. Equally common words
-    are taken in alphabetical order. Words are counted within each task first, so a dominant language is no hot key.
+def fit_references(docs: DataFrame, common_words: int = 24, limits: Limits = Limits()) -> list[Reference]:
+    """One reference for each `lang` of `docs`, from exact counts over all of its whole texts that look like prose.
+
+    Those are the texts that pass the base rules and have few symbols, so a mass of junk can't become the norm. Rows
+    without a language add nothing, and a repeated row counts each time. Equally common words are taken in alphabetical
+    order. Words are counted within each task first, so a dominant language is no hot key.
     Raises ValueError if there are so many languages that the references exceed `MAX_REFERENCE_BINS`.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
-    partial = labelled.mapInArrow(_count_bins, "lang string, kind string, item string, n long")
+    partial = labelled.mapInArrow(
+        lambda batches: _count_bins(batches, limits), "lang string, kind string, item string, n long"
+    )
     counts = partial.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
     most = max(common_words, len(CHARACTER_CLASSES))
     rows = top_per_group(counts, ["lang", "kind"], [F.desc("n"), "item"], most, "rank").take(MAX_REFERENCE_BINS + 1)
@@ -107,17 +116,21 @@ def _plain(words: Words) -> pa.StringArray:
     return pc.utf8_trim(pc.utf8_lower(words.vocabulary), _EDGE_PUNCTUATION)
 
 
-def _count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bins(batches: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[pa.RecordBatch]:
     for language, texts in by_language(batches):
         words = Words.of(texts)
-        if not len(words.codes):
+        base = base_counts(texts, words)
+        few_symbols = 100 * base["n_symbols"] <= limits.max_reference_symbols_percent * words.counts
+        is_prose = few_symbols & ~limits.base_failed(base)
+        codes = words.codes[np.repeat(is_prose, words.counts)]
+        if not len(codes):
             continue
-        spelled = pa.table({"item": _plain(words), "n": words.frequencies}).filter(pc.field("n") > 0)
-        totals = spelled.group_by("item", use_threads=False).aggregate([("n", "sum")])
+        spelled = pa.table({"item": _plain(words), "n": np.bincount(codes, minlength=len(words.vocabulary))})
+        totals = spelled.filter(pc.field("n") > 0).group_by("item", use_threads=False).aggregate([("n", "sum")])
         for kind, items, counts in (
             ("word", totals["item"].cast(pa.string()), totals["n_sum"]),
-            ("character", list(CHARACTER_CLASSES), character_histograms(texts, words).sum(axis=0)),
-            ("total", ["words"], [len(words.codes)]),
+            ("character", list(CHARACTER_CLASSES), character_histograms(texts, words)[is_prose].sum(axis=0)),
+            ("total", ["words"], [len(codes)]),
         ):
             labels = {"lang": pa.repeat(language, len(items)), "kind": pa.repeat(kind, len(items))}
             yield from pa.table({**labels, "item": items, "n": counts}).to_batches()
@@ -143,7 +156,7 @@ def _judge(texts: pa.StringArray, references: Sequence[Reference], limits: Limit
     words = Words.of(texts)
     counts = base_counts(texts, words)
     n_words, n_characters = counts["n_words"], pc.utf8_length(texts).to_numpy()
-    base_failed = (n_words < limits.min_words) | (100 * counts["n_repeat_words"] > limits.max_repeat_percent * n_words)
+    base_failed = limits.base_failed(counts)
 
     nearest, word_bins = np.full(len(texts), None, object), np.ones(len(texts))
     best = np.full((2, len(texts)), np.inf)
@@ -154,16 +167,15 @@ def _judge(texts: pa.StringArray, references: Sequence[Reference], limits: Limit
     by_characters, by_words = best
     compared = np.isfinite(by_words)
 
-    def too_far(distance: np.ndarray, limit: float, length: np.ndarray, guard: int, bins: np.ndarray | int):
+    def too_far(distance: np.ndarray, limit: float, bins: np.ndarray | int) -> np.ndarray:
         # A sample of n items over b bins diverges from its source by about (b - 1) / (8 n ln 2) bits.
-        noise = (bins - 1) / (8 * np.log(2) * np.maximum(length, 1))
-        return compared & (length >= guard) & (distance**2 > limit**2 + limits.noise_allowance * noise)
+        # Characters come a word at a time, so n is the number of words for both histograms.
+        noise = (bins - 1) / (8 * np.log(2) * np.maximum(n_words, 1))
+        return compared & (distance**2 > limit**2 + limits.noise_allowance * noise)
 
-    # Characters come a word at a time, so chance is measured in words for both histograms.
-    odd_characters = (n_characters >= limits.guard_characters) & too_far(
-        by_characters, limits.character_distance, n_words, 0, len(CHARACTER_CLASSES)
-    )
-    odd_words = too_far(by_words, limits.word_distance, n_words, limits.guard_words, word_bins)
+    odd_characters = too_far(by_characters, limits.character_distance, len(CHARACTER_CLASSES))
+    odd_characters &= n_characters >= limits.guard_characters
+    odd_words = too_far(by_words, limits.word_distance, word_bins) & (n_words >= limits.guard_words)
     kept = ~(base_failed | odd_characters | odd_words)
     return {
         **counts,

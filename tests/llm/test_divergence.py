@@ -44,6 +44,13 @@ def test_reference_holds_exact_shares_of_all_rows_with_a_language_and_words(refe
     assert reference.word_shares[:-1] == pytest.approx([counts[word] / 6000 for word in common])
 
 
+def test_a_mass_of_junk_does_not_become_the_norm(spark, references):
+    junk = [(n, prose(n, 3000).replace(" ", "### "), "xx") for n in range(20)] + [(99, "spam " * 9000, "xx")] * 50
+    (reference,) = fit_references(labelled_documents(spark, [(n, prose(n, 300), "xx") for n in range(20)] + junk), 8)
+    assert reference.common_words == references[0].common_words
+    assert reference.character_shares == pytest.approx(references[0].character_shares)
+
+
 def test_counts_of_odd_rows(spark, references):
     texts = [None, "", " \n\t\x0b", "a\n\na\n \n \na \na", "é🔥\u00a0x\x1c #<a>", "a a a a a a"]
     texts += ["1 2 3 4 5 x 1 2 3 4 5", prose(1, 900_000), "x" * 5_000_000, prose(2, 30), prose(2, 30)]
