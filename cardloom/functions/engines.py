@@ -7,6 +7,7 @@ counts above a thousand; the few patterns with those go to the backtracking engi
 import re
 import sys
 import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -63,18 +64,18 @@ def _matching_rows(texts: pa.Array, expression: str) -> pa.Array:
     if linear := linear_form(expression):
         fields = pc.split_pattern(texts, FIELD_BREAK)
         return pc.list_parent_indices(fields).filter(pc.match_substring_regex(fields.flatten(), linear))
-    search = _compiled(expression).search
+    search = _backtracking_search(expression)
     return pa.array([row for row, text in enumerate(texts.to_pylist()) if search(text)], pa.int64())
 
 
-def _compiled(expression: str) -> regex.Pattern:
+def _backtracking_search(expression: str) -> Callable[[str], object]:
     """The compiler recurses into every group, so it runs on a thread with a stack to match."""
     groups, usual_depth = expression.count("("), sys.getrecursionlimit()
     usual_stack = threading.stack_size(2**23 + 2**12 * groups)
     sys.setrecursionlimit(usual_depth + 16 * groups)
     try:
         with ThreadPoolExecutor(1) as thread:
-            return thread.submit(regex.compile, expression).result()
+            return thread.submit(regex.compile, expression).result().search
     finally:
         sys.setrecursionlimit(usual_depth)
         threading.stack_size(usual_stack)

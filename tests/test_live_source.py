@@ -66,7 +66,7 @@ def test_long_feed_is_fetched_in_parallel_waves_with_progress_after_each(spark,
     site = numbered_feed(1, n_pages=25, total=25)
 
     def get(url: str) -> Reply:
-        return site[url]._replace(payload=body(str(TaskContext.get().taskAttemptId())))
+        return site[url]._replace(payload=f'{{"cards":[{TaskContext.get().taskAttemptId()}]}}')
 
     with caplog.at_level(logging.INFO, "cardloom"):
         responses = LiveFetcher(feeds(spark, 1), lake.responses, get, connections=4, pages_ahead=12).responses([DAY_1])
