@@ -27,13 +27,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cardloom.llm.arrays import equal_runs, from_binary, owners_of, to_binary
 from cardloom.llm.texts import Words, slices, whole_text
 
-# A bucket counts the shingles of about so many bytes of text.
-_BUCKET_BYTES = 12 * 2**20
+# A bucket counts the shingles of about so many bytes of text. Buckets are dealt to the tasks in turn.
+_BUCKET_BYTES, _MOST_TASKS = 12 * 2**20, 2**17
 _ROW_KEY = pa.struct({"id_hash": pa.int64(), "text_hash": pa.int64()})
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "row_key": _ROW_KEY, "n_shingles": pa.int64(), "digest": pa.binary()})
 # What a slice must remember until it hears back: its documents, and every holder of a shingle but the first.
 _ROSTER = pa.struct({"documents": pa.list_(_DOCUMENT), "keys": pa.binary(), "holders": pa.binary()})
-_ADDRESS = {"bucket": pa.int64(), "slice": pa.int64(), "roster": _ROSTER}
+_ADDRESS = {"bucket": pa.int32(), "slice": pa.int64(), "roster": _ROSTER}
 _QUESTIONS = pa.schema(_ADDRESS | dict.fromkeys(("keys", "holders", "counts"), pa.binary()))
 _ANSWERS = pa.schema(_ADDRESS | dict.fromkeys(("keys", "holders", "totals", "groups"), pa.binary()))
 _PROFILES = pa.schema([*_DOCUMENT, pa.field("groups", pa.list_(pa.int64()))])
@@ -66,7 +66,8 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     # A task that is run again must cut the same slices, whatever the order in which its rows arrive.
     ordered = texts.sortWithinPartitions("doc_id", "row_key")
     questions = ordered.mapInArrow(lambda batches: _ask(batches, width, buckets), from_arrow_schema(_QUESTIONS))
-    answers = questions.groupBy("bucket").applyInArrow(_answer, from_arrow_schema(_ANSWERS))
+    by_bucket = questions.repartitionById(min(buckets, _MOST_TASKS), "bucket").groupBy("bucket")
+    answers = by_bucket.applyInArrow(_answer, from_arrow_schema(_ANSWERS))
     return answers.groupBy("slice").applyInArrow(lambda rows: _profile(rows, threshold), from_arrow_schema(_PROFILES))
 
 
@@ -133,7 +134,7 @@ def _profile(answers: pa.Table, threshold: Fraction) -> pa.Table:
     sizes = documents.field("n_shingles").to_numpy()
     answers = answers.drop_columns("roster")
     keys, bounds = from_binary(answers["keys"], np.uint32)
-    keys = answers["bucket"].to_numpy()[owners_of(bounds)] << 32 | keys
+    keys = answers["bucket"].to_numpy().astype(np.int64)[owners_of(bounds)] << 32 | keys
     totals, groups = from_binary(answers["totals"], np.uint32)[0], from_binary(answers["groups"], np.int64)[0]
 
     further = pc.index_in(from_binary(roster.field("keys"), np.int64)[0], pa.array(keys)).to_numpy()
