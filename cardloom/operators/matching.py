@@ -11,12 +11,13 @@ All three ways give the same rows.
 """
 
 import json
+import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import itemgetter
+from operator import itemgetter, or_
 from typing import NamedTuple, Self
 
 import ahocorasick
@@ -43,6 +44,8 @@ _PATTERN = record(regex=StringType(), needles=ArrayType(StringType()), is_plain=
 _NUMBERED_PATTERN = StructType([StructField("pattern_id", IntegerType()), *_PATTERN])
 _FOLDED = [f"_folded_{field}" for field in SEARCHED_FIELDS]
 _FLAGS = [f"in_{field}" for field in SEARCHED_FIELDS]
+# What Java's own way of ignoring case could miss: negations, stand-ins, and blocks with recently added letters.
+_NEEDS_FOLDING = re.compile(r"\[\^|\(\?<?!|[\u1c80-\u1cbf\u2c00-\u2cff\ua700-\ua7ff\U00010000-\U0010ffff]")
 
 
 class Dialect(NamedTuple):
@@ -68,9 +71,8 @@ def is_match(pattern: Pattern) -> Column:
     haystack = F.concat_ws(FIELD_BREAK, *(fold_case(F.col(field)) for field in SEARCHED_FIELDS))
     if not pattern.regex:
         return is_readable
-    if pattern.is_plain and len(pattern.needles) == 1:
-        return is_readable & haystack.contains(pattern.needles[0])
-    return is_readable & (F.rlike if pattern.fits_jvm else arrow_rlike)(haystack, F.lit(pattern.regex))
+    rlike = F.rlike if pattern.fits_jvm else arrow_rlike
+    return is_readable & _may_match(pattern) & rlike(haystack, F.lit(pattern.regex))
 
 
 def prepare_searches(rows: DataFrame, dialect: Dialect = AS_PATTERN) -> "Searches":
@@ -210,6 +212,15 @@ class JoinedSearches(Searches):
         return _joined_candidates(cards, self.patterns.where(F.col("fits_jvm") == fits_jvm))
 
 
+def _may_match(pattern: Pattern) -> Column:
+    """A test on the fields as they stand, which every match passes. It spares most cards the costly folding."""
+    needles = plain_pattern(*pattern.needles).regex
+    for expression in [pattern.regex, needles] if pattern.fits_jvm else [needles]:
+        if not _NEEDS_FOLDING.search(expression):
+            return reduce(or_, (F.col(field).rlike(f"(?iu){expression}") for field in SEARCHED_FIELDS))
+    return F.lit(True)
+
+
 def _try_pattern(to_pattern: Callable[[str], Pattern], text: str) -> Pattern | None:
     try:
         return to_pattern(text)
