@@ -142,9 +142,13 @@ class NormSortedItems:
     def search(
         self, ids: np.ndarray, queries: np.ndarray, k: int, at_least: np.ndarray | float = -np.inf
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, item id and score of each query's best `k` items here. Scores below `at_least` may be missed."""
+        """Query id, item id and score of each query's best `k` items here. Scores below `at_least` may be missed.
+
+        An item with a greater id than a query's last hit loses a tie, so it needs a whole point more. That prunes
+        a mass of equal vectors, whose bounds would all just reach the score to beat.
+        """
         norms, bounding = np.linalg.norm(queries, axis=1), self._bounding(queries)
-        to_beat = np.full(len(ids), at_least)
+        to_beat, last_id = np.full(len(ids), at_least), np.full(len(ids), np.iinfo(np.int64).max)
         best = np.empty((3, 0), np.int64)
         start, step = 0, min(2 * k, _ITEMS_AT_ONCE)
         while start < len(self.ids):
@@ -154,17 +158,20 @@ class NormSortedItems:
             if not len(active):
                 break
             stretch = slice(start, start + step)
-            possible = bounding[active] @ self.bounding[stretch].T >= needed[active, None]
-            rows, columns = np.nonzero(possible & (ids[active, None] != self.ids[stretch]))
+            bounds = bounding[active] @ self.bounding[stretch].T
+            bounds -= self.ids[stretch] > last_id[active, None]
+            rows, columns = np.divmod(np.flatnonzero(bounds >= needed[active, None]), bounds.shape[1])
             scores = _exact_products(queries[active], self.vectors[stretch], rows, columns)
             self.verified += len(scores)
 
-            best = np.hstack([best, [active[rows], self.ids[stretch][columns], scores]])
+            askers, found = active[rows], self.ids[stretch][columns]
+            entering = (scores >= needed[askers]) & (found != ids[askers])
+            best = np.hstack([best, np.stack([askers, found, scores])[:, entering]])
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             runs = equal_runs(best[0])
             places = np.arange(best.shape[1]) - runs[owners_of(runs)]
-            filled, _, lowest = best[:, places == k - 1]
-            to_beat[filled], best = np.maximum(to_beat[filled], lowest), best[:, places < k]
+            filled, last, lowest = best[:, (places == k - 1) & (best[2] >= to_beat[best[0]])]
+            to_beat[filled], last_id[filled], best = lowest, last, best[:, places < k]
             start, step = start + step, min(2 * step, _ITEMS_AT_ONCE)
         return ids[best[0]], best[1], best[2]
 

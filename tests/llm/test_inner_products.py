@@ -46,6 +46,19 @@ def test_bounds_rule_out_most_pairs():
     assert index.verified < 0.02 * 50 * 20_000
 
 
+@pytest.mark.parametrize("length", [0, 1])
+def test_a_mass_of_equal_vectors_is_pruned_by_id(length):
+    random = np.random.default_rng(2)
+    directions = random.standard_normal((30_000, 32))
+    matrix = np.floor(64 * directions / np.linalg.norm(directions, axis=1, keepdims=True)).astype(int)
+    matrix[::3] = length * matrix[0]
+    ids = random.permutation(30_000)
+    index = NormSortedItems(ids, matrix)
+    _, found, _ = index.search(ids[:1], matrix[:1], 10)
+    assert found.tolist() == ids[1:][np.lexsort((ids[1:], -matrix[1:] @ matrix[0]))][:10].tolist()
+    assert index.verified < 2000
+
+
 def test_queries_skip_the_blocks_of_short_items(spark):
     random = np.random.default_rng(1)
     matrix = random.standard_normal((2000, 4)) * random.lognormal(4, 1, (2000, 1))
