@@ -29,19 +29,21 @@ def fruitless_searches(requests: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def exposure(requests: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per document, the requests that match it and those that have it among their first 20."""
+    """Per document, the requests that match it and those that have it among their first 20.
+
+    A match is added to its document's total as it is found. Only the few that may be shown keep a row of their own.
+    """
     texts = materialize(requests_per_text(requests))
     searches = prepare_searches(texts)
     weights = searches.identify(texts).groupBy("pattern_id").agg(F.sum("n_requests").alias("n_requests"))
-    showing = F.collect_list(F.when(F.col("may_be_shown"), F.col("pattern_id"))).alias("showing")
+    showing = F.when(F.col("may_be_shown"), F.col("pattern_id")).alias("showing")
     matched = searches.attach(marked_matches(searches, documents), weights)
-    tallies = materialize(matched.groupBy("doc_id").agg(F.sum("n_requests").alias("n_matched"), showing))
-    offered = tallies.select("doc_id", F.explode("showing").alias("pattern_id"))
-    shown = searches.attach(top_per_group(offered, ["pattern_id"], ["doc_id"], HITS_PER_SEARCH, "hit_no"), weights)
+    tallies = materialize(matched.groupBy("doc_id", showing).agg(F.sum("n_requests").alias("n_matched")))
+    shown = top_per_group(tallies.dropna(subset="showing"), ["showing"], ["doc_id"], HITS_PER_SEARCH, "hit_no")
     return (
         documents.select("doc_id")
         .unionByName(tallies.select("doc_id", "n_matched"), allowMissingColumns=True)
-        .unionByName(shown.select("doc_id", F.col("n_requests").alias("n_shown")), allowMissingColumns=True)
+        .unionByName(shown.select("doc_id", F.col("n_matched").alias("n_shown")), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_matched", "n_shown")))
     )
