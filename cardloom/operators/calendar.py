@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import small_table
@@ -44,6 +44,27 @@ def day_to_day(rows: DataFrame, days: Sequence[date], keys: Sequence[str], value
     return changes.where(day.isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
 
 
+def day_stretches(rows: DataFrame, days: Sequence[date], keys: Sequence[str]) -> DataFrame:
+    """`keys`, with the `first_day` and `last_day` of each unbroken stretch that has them, as positions in `days`."""
+
+    def edges(step: int) -> Column:
+        return F.filter("seen", lambda day_no, at: ~F.get("seen", at + step).eqNullSafe(day_no + step))
+
+    dated = rows.join(_numbered_days(rows.sparkSession, days), "run_date")
+    seen = dated.groupBy(*keys).agg(F.sort_array(F.collect_set("day_no")).alias("seen"))
+    return seen.select(*keys, F.inline(F.arrays_zip(edges(-1), edges(1))).alias("first_day", "last_day"))
+
+
+def day_by_day(stretches: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The inverse of `day_stretches`: a row with `run_date` for each day of a stretch. Nothing is shuffled."""
+    spread = stretches.withColumn("day_no", F.explode(F.sequence("first_day", "last_day")))
+    return spread.join(_numbered_days(stretches.sparkSession, days), "day_no").drop("day_no", "first_day", "last_day")
+
+
+def _numbered_days(spark: SparkSession, days: Sequence[date]) -> DataFrame:
+    return F.broadcast(small_table(spark, enumerate(days), "day_no int, run_date date"))
+
+
 def _with_neighbour_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     """Add `prev_date` and `next_date`: the entries of `days` on either side of the row's `run_date`."""
     neighbours = zip(days, [None, *days], [*days[1:], None])

@@ -1,8 +1,12 @@
 """Picking one row per card from daily snapshots that have repeats and conflicting copies."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.operators.calendar import day_by_day, day_stretches
 from cardloom.operators.ranking import first_per_group
 from cardloom.schemas import CARD_DETAILS, CARD_KEY
 
@@ -17,6 +21,17 @@ def daily_cards(cards: DataFrame) -> DataFrame:
     return first_per_group(identified(cards), [*CARD_KEY, "run_date"], CARD_DETAILS)
 
 
+def daily_cards_together(cards: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows of `daily_cards` on `days`, partitioned by card, so that a window over its days needs no shuffle.
+
+    Cards seldom change, so the one shuffle of all rows folds each form of a card into stretches of days, and only those
+    travel on. Of the forms with the same stretch only the least can count, which bounds what a card brings to its task.
+    """
+    stretches = day_stretches(identified(cards), days, [*CARD_KEY, *CARD_DETAILS])
+    least = first_per_group(stretches, [*CARD_KEY, "first_day", "last_day"], CARD_DETAILS)
+    return daily_cards(day_by_day(least.repartition(*CARD_KEY), days))
+
+
 def latest_cards(cards: DataFrame) -> DataFrame:
     """For each card, the row of `daily_cards` on the last day that has it."""
     return first_per_group(identified(cards), CARD_KEY, [F.desc("run_date"), *CARD_DETAILS])

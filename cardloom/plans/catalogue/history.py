@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, IntegerType, StructType
 
 from cardloom.operators.calendar import day_to_day, run_dates
 from cardloom.operators.ranking import first_per_group
-from cardloom.operators.snapshots import daily_cards
+from cardloom.operators.snapshots import daily_cards, daily_cards_together
 from cardloom.schemas import CARD_DETAILS, CARD_FIELDS, CARD_KEY, FINAL_CARD, record
 from cardloom.sources.tables import read_table
 from cardloom.storage.files import Location
@@ -36,7 +36,7 @@ def card_versions(cards: DataFrame, days: Sequence[date]) -> DataFrame:
     """One row per stretch of `days` over which a card stays the same. `valid_to` is exclusive, or null."""
     by_day = Window.partitionBy(*CARD_KEY).orderBy("run_date")
     return (
-        day_to_day(daily_cards(cards), days, CARD_KEY, F.struct(*CARD_DETAILS))
+        day_to_day(daily_cards_together(cards, days), days, CARD_KEY, F.struct(*CARD_DETAILS))
         .select(
             "*",
             "new.*",

@@ -1,6 +1,8 @@
 """The properties of the physical plans on which large inputs depend."""
 
+import random
 import re
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -12,9 +14,9 @@ from cardloom.operators.joins import lookup, pruned
 from cardloom.operators.ordered import sort_evenly
 from cardloom.operators.postings import posting_lists
 from cardloom.operators.reshape import finished_cards
-from cardloom.operators.snapshots import daily_cards
+from cardloom.operators.snapshots import daily_cards, daily_cards_together
 from cardloom.plans.catalogue.costs import color_cost_summary
-from cardloom.plans.catalogue.history import snapshot_diff
+from cardloom.plans.catalogue.history import card_versions, snapshot_diff
 from cardloom.plans.formatting.quality import dedupe_final_cards, page_overlaps
 from cardloom.plans.ingest.download import read_paged_source
 from cardloom.plans.ingest.progress import crawl_completeness, download_progress, page_plan
@@ -22,9 +24,10 @@ from cardloom.plans.loading import scratch_lake
 from cardloom.plans.search.saved import search_all_matches
 from cardloom.plans.search.single import search
 from cardloom.plans.traffic import keystrokes
+from cardloom.plans.traffic.replay import card_exposure
 from cardloom.sources.tables import read_table
 from cardloom.streaming.requests import stream_search_traffic, stream_search_visits
-from tests.support import settings, values
+from tests.support import DAY_1, assert_same_rows, card, settings, table, values
 
 # Makes a few megabytes count as too large to broadcast and as a skewed partition.
 AS_IF_LARGE = {
@@ -133,6 +136,20 @@ def test_card_texts_are_shuffled_only_once(spark, data_dir, plan, query):
     assert not re.search(r"struct\([^)]*text, text#", shown)
 
 
+def test_history_shuffles_single_days_only_to_fold_them(spark, plan):
+    chance, days = random.Random(0), [DAY_1 + timedelta(days=2 * n) for n in range(12)]
+    rows = (card(chance.choice("abcdefgh"), chance.choice(days), text=chance.choice("xyyyz")) for _ in range(200))
+    cards = table(spark, "final_cards", rows)
+    assert_same_rows(daily_cards_together(cards, days).select(cards.columns), daily_cards(cards))
+    folding, *later = shuffled_columns(plan(card_versions(cards, days)))
+    assert "text#" in folding and later and all("first_day#" in columns for columns in later)
+
+
+def test_exposure_sums_matches_without_sorting_or_listing_them(spark, awkward_dir, stored_plans):
+    card_exposure(spark, awkward_dir)
+    assert "partial_sum(n_requests" in stored_plans[-1] and not re.search("Sort|ObjectHash", stored_plans[-1])
+
+
 def test_reading_pages_by_number_shuffles_no_body(spark, data_dir, plan, stored_plans):
     shuffled = shuffled_columns(plan(read_paged_source(spark, data_dir)), *stored_plans)
     assert shuffled and not any("payload" in columns for columns in shuffled)
