@@ -1,7 +1,8 @@
 """URL filtering by listed rules and by association rules mined from labelled URLs. No Python runs on the executors."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup, repeated
-from cardloom.operators.ranking import top_per_group
+from cardloom.operators.ranking import first_per_group
 from cardloom.storage.workspace import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -61,9 +62,9 @@ def mine_rules(
     `labelled` has `url` and `verdict`. A rule must hold for `min_support` of the blocked rows, and for `min_count`.
     Rows with a null or other verdict are ignored, repeated rows count each time, and no blocked row gives no rule.
 
-    One long URL that is often repeated has exponentially many frequent combinations. So FP-growth proposes them
-    from the `basket_tokens` most telling frequent tokens of each blocked URL, which bounds their number by
-    2^basket_tokens / min_support. Support and confidence are then counted over all tokens of all rows.
+    One long URL that is often repeated has exponentially many frequent combinations. So FP-growth gets only the
+    `basket_tokens` most telling frequent tokens of each blocked URL, and a URL with more is also searched level by
+    level. That number divides the work and never changes the rules. Support and confidence count all rows.
     """
     blocked, seen = F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen")
     judged = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy(url_tokens(F.col("url")).alias("tokens"))
@@ -76,20 +77,26 @@ def mine_rules(
     telling = frequent.select("token", (F.col("blocked") / F.col("seen")).alias("share"))
     offered = held.where(F.col("blocked") > 0).select(F.xxhash64("tokens").alias("example"), "blocked", "token")
     rated = lookup(offered, telling, ["token"], "inner")
-    chosen = top_per_group(rated, ["example"], [F.desc("share"), "token"], basket_tokens, "rank")
-    baskets = chosen.groupBy("example", "blocked").agg(F.collect_set("token").alias("items"))
-    baskets, weighed = materialize_measured(baskets, total=F.zeroifnull(F.sum("blocked")))
+    by_share = F.sort_array(F.collect_set(F.struct("share", "token")), asc=False)["token"]
+    is_long = F.size("tokens") > basket_tokens
+    baskets, weighed = materialize_measured(
+        rated.groupBy("example", "blocked").agg(by_share.alias("tokens")),
+        total=F.zeroifnull(F.sum("blocked")),
+        long=F.count_if(is_long),
+    )
 
-    transactions = repeated(baskets, F.col("blocked"), weighed["total"])
+    shortened = baskets.select("example", "blocked", F.slice("tokens", 1, basket_tokens).alias("items"))
+    transactions = repeated(shortened, F.col("blocked"), weighed["total"])
     # FP-growth rounds its share up to a count, so half a row less gives exactly the count that is needed.
     miner = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / max(weighed["total"], needed))
     proposed = materialize(miner.fit(transactions).freqItemsets.select("items"))
 
-    covered = _matches(examples, proposed).groupBy("items").agg(blocked, seen)
-    scored = covered.select(
-        "items", F.col("blocked").alias("support"), (F.col("blocked") / F.col("seen")).alias("confidence")
-    )
-    strong = materialize(scored.where(F.col("confidence") >= min_confidence))
+    scored = _scored(examples, proposed)
+    if weighed["long"]:
+        levels = _level_by_level(examples, baskets.where(is_long).select("tokens"), needed, min_confidence)
+        both = reduce(DataFrame.unionByName, levels, scored).withColumn("sorted", F.sort_array("items"))
+        scored = first_per_group(both, ["sorted"], ["items"])
+    strong = materialize(scored.where(F.col("confidence") >= min_confidence).select("items", "support", "confidence"))
     implied = _matches(strong.select(F.col("items").alias("tokens")), strong).where(F.size("items") < F.size("tokens"))
     return materialize(strong.join(implied.select(F.col("tokens").alias("items")), "items", "left_anti"))
 
@@ -111,10 +118,40 @@ def filter_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) -
     return found.withColumn("verdict", F.coalesce("verdict", by_mining))
 
 
+def _scored(examples: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Add how many rows have all the `items` (`seen`), how many of those are blocked (`support`), and their share."""
+    counts = F.sum("seen").alias("seen"), F.sum("blocked").alias("support")
+    covered = _matches(examples, combinations).groupBy(combinations.columns).agg(*counts)
+    return covered.withColumn("confidence", F.col("support") / F.col("seen"))
+
+
+def _level_by_level(examples: DataFrame, baskets: DataFrame, needed: int, min_confidence: float) -> Iterator[DataFrame]:
+    """The frequent combinations within the `baskets` that may be least rules, scored, for each length in turn.
+
+    No part of a least rule is confident, or holds a token without which it would fit the same rows (the free sets of
+    Boulicaut, Bykowski and Rigotti, 2003). So tokens that only ever come together end the search at their pairs.
+    """
+    baskets, is_open = baskets.distinct(), F.col("confidence") < min_confidence
+    tokens = baskets.select(F.explode("tokens").alias("token")).distinct()
+    candidates = tokens.select(F.array("token").alias("items"), F.lit(math.inf).alias("part_seen"))
+    while True:
+        free = _scored(examples, candidates).where((F.col("support") >= needed) & (F.col("seen") < F.col("part_seen")))
+        level, measured = materialize_measured(free.drop("part_seen"), open=F.count_if(is_open))
+        yield level
+        if measured["open"] < 2:
+            return
+        parts = _matches(baskets, level.where(is_open))
+        steps = parts.select("items", "seen", F.explode(F.array_except("tokens", "items")).alias("added")).distinct()
+        longer = F.concat("items", F.array("added"))
+        rarest = F.min(F.struct(F.col("seen").alias("part_seen"), longer.alias("items"))).alias("rarest")
+        grown = steps.groupBy(F.sort_array(longer)).agg(rarest, F.count("*").alias("open_parts"))
+        candidates = materialize(grown.where(F.col("open_parts") == F.size("rarest.items")).select("rarest.*"))
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose `items` are all among its `tokens`.
 
-    The inverted index files a rule under its first item only, which FP-growth makes its rarest.
+    The inverted index files a rule under its first item only, which mining makes a rare one.
     """
     index = rules.withColumn("token", F.col("items")[0])
     met = lookup(rows.withColumn("token", F.explode("tokens")), index, ["token"], "inner")
