@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
-from cardloom.storage.workspace import materialize
+from cardloom.storage.workspace import materialize, materialize_bucketed
 
 
 class Fold(NamedTuple):
@@ -64,13 +64,38 @@ def in_sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The cuts come from a sample, so the result is stored: a recomputed task could not find them again.
     """
-    marks = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    return materialize(sort_evenly(rows, order).withColumns(marks))
+    return materialize(_marked_blocks(rows, order))
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its group, from 1 along `order`, and the `group_size`."""
-    stored = in_sorted_blocks(rows, [*keys, *order])
+    shifted = _with_shifts(in_sorted_blocks(rows, [*keys, *order]), keys)
+    return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("position"), "group_size")
+
+
+def in_pages(rows: DataFrame, keys: Sequence[str], order: Sequence[str], item: Column, page_size: int) -> DataFrame:
+    """Each group cut into pages along `order`: the keys, `page_no` from 1, the `group_size` and the page's `items`.
+
+    A page that lies within one block is put together where that block is read. Only the rows of the pages that
+    straddle a cut are shuffled a second time, which is at most one page per block.
+    """
+    shifted = _with_shifts(materialize_bucketed(_marked_blocks(rows, [*keys, *order]), "block"), keys)
+    position, page_no, page = F.col("serial") + F.col("shift"), F.col("page_no"), [*keys, "page_no", "group_size"]
+    placed = shifted.withColumn("page_no", F.call_function("div", position - 1, F.lit(page_size)) + 1)
+    starts_within = (page_no - 1) * page_size >= F.col("rows_before")
+    is_within = starts_within & (F.least(page_no * page_size, "group_size") <= F.col("rows_through"))
+    items = F.sort_array(F.collect_list(F.struct(position, item.alias("item"))))["item"].alias("items")
+    within = placed.where(is_within).groupBy("block", *page).agg(items).drop("block")
+    return within.union(placed.where(~is_within).groupBy(*page).agg(items))
+
+
+def _marked_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    marks = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return sort_evenly(rows, order).withColumns(marks)
+
+
+def _with_shifts(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the `shift` from serial to position, the group's size, and its rows before and through the row's block."""
     blocks = stored.groupBy(*keys, "block").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
     rows_before = F.zeroifnull(F.sum("size").over(_before(keys, [F.asc("block")])))
     shifts = blocks.select(
@@ -78,9 +103,10 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
         "block",
         (rows_before + 1 - F.col("first")).alias("shift"),
         F.sum("size").over(Window.partitionBy(*keys)).alias("group_size"),
+        rows_before.alias("rows_before"),
+        (rows_before + F.col("size")).alias("rows_through"),
     )
-    shifted = lookup(stored, materialize(shifts), [*keys, "block"])
-    return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("position"), "group_size")
+    return lookup(stored, materialize(shifts), [*keys, "block"])
 
 
 def _before(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:

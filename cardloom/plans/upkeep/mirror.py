@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.documents import cards_in_order
-from cardloom.functions.headers import page_count
-from cardloom.operators.ordered import numbered
+from cardloom.functions.documents import card_struct
+from cardloom.operators.ordered import in_pages
 from cardloom.schemas import CARD_ORDER
 from cardloom.sources.tables import read_table
 from cardloom.storage.layers import DatedLayer
@@ -16,20 +15,14 @@ CARDS_PER_PAGE = 100
 
 def paged(cards: DataFrame, page_size: int = CARDS_PER_PAGE) -> DataFrame:
     """Each day's cards in order of name, cut into pages that know the day's total and the next page."""
-    page_no, total = F.col("page_no"), F.col("total_cards")
-    return (
-        numbered(cards, ["run_date"], CARD_ORDER)
-        .withColumns({"page_no": page_count(F.lit(page_size), F.col("position")), "total_cards": F.col("group_size")})
-        .groupBy("run_date", page_no, total)
-        .agg(cards_in_order("position").alias("cards"))
-        .select(
-            "run_date",
-            page_no,
-            F.array_size("cards").alias("n_cards"),
-            total,
-            F.when(page_no * page_size < total, page_no + 1).alias("next_page"),
-            "cards",
-        )
+    page_no, total = F.col("page_no"), F.col("group_size")
+    return in_pages(cards, ["run_date"], CARD_ORDER, card_struct(), page_size).select(
+        "run_date",
+        page_no,
+        F.array_size("items").alias("n_cards"),
+        total.alias("total_cards"),
+        F.when(page_no * page_size < total, page_no + 1).alias("next_page"),
+        F.col("items").alias("cards"),
     )
 
 

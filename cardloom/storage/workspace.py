@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cardloom.storage.files import Location
 
+# Keys that hash to one bucket are read by one task, so there are buckets to spare.
+_BUCKETS_PER_PARTITION = 4
 _scoped: ContextVar[list["Workspace"] | None] = ContextVar("scoped_workspaces", default=None)
 
 
@@ -69,14 +71,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     That cuts the lineage, pins whatever was not deterministic, and tells the optimizer the true size.
     """
     spark = spark or rows.sparkSession
-    workspace = Workspace(spark, "table")
-    if (scope := _scoped.get()) is not None:
-        scope.append(workspace)
-    path = (workspace.root / "rows").path
+    path = _new_table_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """`materialize`, such that grouping by `key` needs no shuffle. Each partition of `rows` should hold few keys.
+
+    Spark learns of buckets only from its catalog, so the table is listed there until it has been looked up.
+    """
+    spark, name = rows.sparkSession, f"cardloom_{uuid.uuid4().hex}"
+    wanted = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=_new_table_path(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_measured(
     rows: DataFrame, spark: SparkSession | None = None, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -85,3 +99,10 @@ def materialize_measured(
     measures = {"rows": F.count("*"), **measures}
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), spark)
     return stored, observation.get
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    workspace = Workspace(spark, "table")
+    if (scope := _scoped.get()) is not None:
+        scope.append(workspace)
+    return (workspace.root / "rows").path

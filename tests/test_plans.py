@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup, pruned
-from cardloom.operators.ordered import sort_evenly
+from cardloom.operators.ordered import in_pages, sort_evenly
 from cardloom.operators.postings import posting_lists
 from cardloom.operators.reshape import finished_cards
 from cardloom.operators.snapshots import daily_cards, daily_cards_together
@@ -145,6 +145,21 @@ def test_history_shuffles_single_days_only_to_fold_them(spark, plan):
     assert "text#" in folding and later and all("first_day#" in columns for columns in later)
 
 
+@pytest.mark.parametrize("page_size", [1, 7, 500])
+def test_only_pages_that_straddle_blocks_are_shuffled_again(spark, plan, page_size):
+    rows = spark.range(3000, numPartitions=8).select((F.col("id") % 2).alias("key"), (F.col("id") % 101).alias("value"))
+    many_blocks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_blocks):
+        pages = in_pages(rows, ["key"], ["value"], F.col("value"), page_size)
+        within, straddling = re.findall(r"(?s)ObjectHashAggregate.*?Scan parquet", plan(pages))[:2]
+        found = values(pages)
+    assert "Exchange" not in within and "Exchange" in straddling
+    groups = [sorted(n % 101 for n in range(key, 3000, 2)) for key in range(2)]
+    starts = list(enumerate(range(0, 1500, page_size), 1))
+    assert found == [(key, no, 1500, own[at : at + page_size]) for key, own in enumerate(groups) for no, at in starts]
+    assert all(listed.isTemporary for listed in spark.catalog.listTables())
+
+
 def test_exposure_sums_matches_without_sorting_or_listing_them(spark, awkward_dir, stored_plans):
     card_exposure(spark, awkward_dir)
     assert "partial_sum(n_requests" in stored_plans[-1] and not re.search("Sort|ObjectHash", stored_plans[-1])
