@@ -1,13 +1,14 @@
 """Running the search patterns that Java's engine can't be trusted with, a batch of texts at a time.
 
 RE2, which comes with Arrow, takes linear time whatever the pattern. It knows no look-around, no backreferences and no
-counts above a thousand; the few patterns with those go to the backtracking engine of the `regex` package.
+counts above a thousand; the few patterns with those go to the backtracking engine of the `regex` package, but only for
+the fields in which RE2 has found the rest of the pattern.
 """
 
 import re
 import sys
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -27,6 +28,9 @@ ASSERTIONS = {
     r"\b": f"(?:(?<={_IN_WORD})(?!{_IN_WORD})|(?<!{_IN_WORD})(?={_IN_WORD}))",
     r"\B": f"(?:(?<={_IN_WORD})(?={_IN_WORD})|(?<!{_IN_WORD})(?!{_IN_WORD}))",
 }
+# In a pattern's `regex`, every literal symbol is escaped and every repeat is a pair of counts.
+_TOKEN = r"(?s)\\x..|\\.|\[(?:\\.|[^\]\\])*\]|\{[0-9]+,[0-9]*\}\??|."
+_OPEN_REPEAT = r"(?s)((\[.*\])\{[0-9]+,\})\??"
 
 
 def arrow_rlike(text: Column | str, expression: Column | str) -> Column:
@@ -61,11 +65,73 @@ def linear_form(expression: str) -> str | None:
 
 
 def _matching_rows(texts: pa.Array, expression: str) -> pa.Array:
+    lists = pc.split_pattern(texts, FIELD_BREAK)
+    fields, owners = lists.flatten(), pc.list_parent_indices(lists)
     if linear := linear_form(expression):
-        fields = pc.split_pattern(texts, FIELD_BREAK)
-        return pc.list_parent_indices(fields).filter(pc.match_substring_regex(fields.flatten(), linear))
-    search = _backtracking_search(expression)
-    return pa.array([row for row, text in enumerate(texts.to_pylist()) if search(text)], pa.int64())
+        return owners.filter(pc.match_substring_regex(fields, linear))
+
+    branches, (found, possible) = _branches(expression), np.zeros((2, len(fields)), bool)
+    for branch in branches:
+        passing = np.ones(len(fields), bool)
+        for linear in filter(None, map(linear_form, _implied(branch))):
+            passing &= pc.match_substring_regex(fields, linear).to_numpy(zero_copy_only=False)
+        (found if linear_form("".join(branch)) else possible)[passing] = True
+    if (undecided := possible & ~found).any():
+        search = _backtracking_search("|".join(map(_in_steps, branches)))
+        found[undecided] = [bool(search(field)) for field in fields.filter(undecided).to_pylist()]
+    return owners.filter(found)
+
+
+def _branches(expression: str) -> list[list[str]]:
+    """The outermost alternatives, each as a list of terms with their counts."""
+    branches: list[list[list[str]]] = [[]]
+    depth = 0
+    for token in re.findall(_TOKEN, expression):
+        if depth or token.startswith("{"):
+            branches[-1][-1].append(token)
+        elif token == "|":
+            branches.append([])
+        else:
+            branches[-1].append([token])
+        depth += (token == "(") - (token == ")")
+    return [list(map("".join, branch)) for branch in branches]
+
+
+def _implied(branch: list[str]) -> Iterator[str]:
+    """What a field must match if it matches the branch: the terms that RE2 knows, and what is looked around for.
+
+    Any other term can match only characters that the branch names somewhere.
+    """
+    tokens = set(re.findall(_TOKEN, "".join(branch)))
+    named = sorted(token for token in tokens if token[0] in "\\[" or token.isalnum() or not token.isascii())
+    unknown = (term for term in set(branch) if not linear_form(term))
+    stand_ins = {term: "" if re.match(r"\(\?<?[=!]", term) else f"(?:{'|'.join(named)})*" for term in unknown}
+    loose = [stand_ins.get(term, term) for term in branch]
+    yield "".join(loose)
+    for at, term in enumerate(branch):
+        if looking := re.fullmatch(r"(?s)\(\?(<?)=(.*)\)", term):
+            wanted = f"(?:{looking[2]})"
+            yield wanted + "".join(loose[at + 1 :]) if looking[1] else "".join(loose[:at]) + wanted
+
+
+def _in_steps(branch: list[str]) -> str:
+    """The branch, with letters of a class that stand between two open repeats of it taken where they first occur.
+
+    The second repeat can make up for any later place, so trying those would only multiply the time. Moving the start
+    of the match along a run of the class is such a repeat too.
+    """
+    if first := next(filter(None, (re.fullmatch(_OPEN_REPEAT, term) for term in branch)), None):
+        branch = [f"(?<!{first[2]})", first[2] + "{0,}?", *branch]
+    steps, gap, start = [], None, 0
+    for term in branch:
+        if repeat := re.fullmatch(_OPEN_REPEAT, term):
+            if gap and gap[2] == repeat[2]:
+                steps[start:] = [f"(?>{gap[1]}?{''.join(steps[start + 1 :])})"]
+            gap, start = repeat, len(steps)
+        elif gap and not (len(term) <= 2 and regex.fullmatch(gap[2], term[-1])):
+            gap = None
+        steps.append(term)
+    return "".join(steps)
 
 
 def _backtracking_search(expression: str) -> Callable[[str], object]:

@@ -175,3 +175,22 @@ def test_texts_that_would_backtrack_for_hours_are_answered_at_once(spark, tmp_pa
         assert values(query(spark, data_dir), "doc_ids") == [[2]] * 3
     assert values(search(read_table(spark, data_dir, "served_cards"), texts[0]), "doc_id") == [2]
     assert time.monotonic() - started < 60
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (r"e.*e.*e.*(?=\d{9})", [2]),
+        (r"(?=.*e.*e.*e.*\d{9})e", [2]),
+        (r"(?<!x)(e+)+\d{9}", [2]),
+        (r"(e).*\1.*\1.*\d{9}", [2]),
+        (r"e.*e.*e.*\d{9}(?!$)", []),
+        (r"e.*e.*e.*\d{1001}|^1", [1]),
+    ],
+)
+def test_look_around_and_backreferences_among_open_repeats_are_answered_at_once(spark, text, expected):
+    subjects = ["e" * 10_000, "123456789" + "e" * 10_000, "e" * 10_000 + "123456789", "e" * 10_000 + "\n123456789"]
+    documents = table(spark, "served_cards", ({"doc_id": n, "text": one} for n, one in enumerate(subjects)))
+    started = time.monotonic()
+    assert values(search(documents, text), "doc_id") == expected
+    assert time.monotonic() - started < 60
