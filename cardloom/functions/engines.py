@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Folded text has no such letter and no pattern matches it, so fields joined by it can be searched in one go.
 FIELD_BREAK = "a"
+# A longer expression could overflow Java's stack. This decides how a pattern is run, never what it finds.
+LONGEST_JVM_REGEX = 2000
 
 _IN_WORD = "[0-9A-Z_]"
 ASSERTIONS = {
@@ -29,7 +31,7 @@ ASSERTIONS = {
     r"\B": f"(?:(?<={_IN_WORD})(?={_IN_WORD})|(?<!{_IN_WORD})(?!{_IN_WORD}))",
 }
 # In a pattern's `regex`, every literal symbol is escaped and every repeat is a pair of counts.
-_TOKEN = r"(?s)\\x..|\\.|\[(?:\\.|[^\]\\])*\]|\{[0-9]+,[0-9]*\}\??|."
+TOKEN = r"(?s)\\x..|\\.|\[(?:\\.|[^\]\\])*\]|\{[0-9]+,[0-9]*\}\??|."
 _OPEN_REPEAT = r"(?s)((\[.*\])\{[0-9]+,\})\??"
 
 
@@ -86,7 +88,7 @@ def _branches(expression: str) -> list[list[str]]:
     """The outermost alternatives, each as a list of terms with their counts."""
     branches: list[list[list[str]]] = [[]]
     depth = 0
-    for token in re.findall(_TOKEN, expression):
+    for token in re.findall(TOKEN, expression):
         if depth or token.startswith("{"):
             branches[-1][-1].append(token)
         elif token == "|":
@@ -102,7 +104,7 @@ def _implied(branch: list[str]) -> Iterator[str]:
 
     Any other term can match only characters that the branch names somewhere.
     """
-    tokens = set(re.findall(_TOKEN, "".join(branch)))
+    tokens = set(re.findall(TOKEN, "".join(branch)))
     named = sorted(token for token in tokens if token[0] in "\\[" or token.isalnum() or not token.isascii())
     unknown = (term for term in set(branch) if not linear_form(term))
     stand_ins = {term: "" if re.match(r"\(\?<?[=!]", term) else f"(?:{'|'.join(named)})*" for term in unknown}

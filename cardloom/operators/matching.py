@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from cardloom.functions.engines import FIELD_BREAK, arrow_rlike
-from cardloom.functions.patterns import MalformedSearch, Pattern, fold_case, plain_pattern, search_pattern
+from cardloom.functions.engines import FIELD_BREAK, LONGEST_JVM_REGEX, arrow_rlike
+from cardloom.functions.patterns import MalformedSearch, Pattern, fold_case, in_any_case, plain_pattern, search_pattern
 from cardloom.functions.text import grams
 from cardloom.operators.joins import lookup, sieved, small_table
 from cardloom.operators.ranking import first_per_group
@@ -40,12 +40,14 @@ MAX_BROADCAST_TEXTS = 200_000
 MAX_BROADCAST_BYTES = 4 * 2**20
 
 _PIECE_SIZES = (6, 3, 1)
+# So much of a needle is enough to rule a card out. Java's engine takes a stack frame for each letter in any case.
+_TELLING_LETTERS = 64
 _PATTERN = record(regex=StringType(), needles=ArrayType(StringType()), is_plain=BooleanType(), fits_jvm=BooleanType())
 _NUMBERED_PATTERN = StructType([StructField("pattern_id", IntegerType()), *_PATTERN])
 _FOLDED = [f"_folded_{field}" for field in SEARCHED_FIELDS]
 _FLAGS = [f"in_{field}" for field in SEARCHED_FIELDS]
-# What Java's own way of ignoring case could miss: negations, stand-ins, and blocks with recently added letters.
-_NEEDS_FOLDING = re.compile(r"\[\^|\(\?<?!|[\u1c80-\u1cbf\u2c00-\u2cff\ua700-\ua7ff\U00010000-\U0010ffff]")
+# What could match half of a UTF-16 pair, or between the halves: negations and stand-ins.
+_NEEDS_FOLDING = re.compile(r"\[\^|\(\?<?!|[\U00010000-\U0010ffff]")
 
 
 class Dialect(NamedTuple):
@@ -68,9 +70,11 @@ AS_LITERAL = Dialect(F.lower, plain_pattern, F.lower, separator="A")
 def is_match(pattern: Pattern) -> Column:
     """Whether the current card matches the one pattern, which goes into the plan as a constant."""
     is_readable = F.coalesce(*SEARCHED_FIELDS).isNotNull()
-    haystack = F.concat_ws(FIELD_BREAK, *(fold_case(F.col(field)) for field in SEARCHED_FIELDS))
     if not pattern.regex:
         return is_readable
+    if pattern.fits_jvm and len(pattern.regex) <= LONGEST_JVM_REGEX and not _NEEDS_FOLDING.search(pattern.regex):
+        return _in_unfolded_field(pattern.regex)
+    haystack = F.concat_ws(FIELD_BREAK, *(fold_case(F.col(field)) for field in SEARCHED_FIELDS))
     rlike = F.rlike if pattern.fits_jvm else arrow_rlike
     return is_readable & _may_match(pattern) & rlike(haystack, F.lit(pattern.regex))
 
@@ -214,11 +218,13 @@ class JoinedSearches(Searches):
 
 def _may_match(pattern: Pattern) -> Column:
     """A test on the fields as they stand, which every match passes. It spares most cards the costly folding."""
-    needles = plain_pattern(*pattern.needles).regex
-    for expression in [pattern.regex, needles] if pattern.fits_jvm else [needles]:
-        if not _NEEDS_FOLDING.search(expression):
-            return reduce(or_, (F.col(field).rlike(f"(?iu){expression}") for field in SEARCHED_FIELDS))
-    return F.lit(True)
+    needles = plain_pattern(*(needle[:_TELLING_LETTERS] for needle in pattern.needles)).regex
+    return F.lit(True) if _NEEDS_FOLDING.search(needles) else _in_unfolded_field(needles)
+
+
+def _in_unfolded_field(expression: str) -> Column:
+    widened = in_any_case(expression)
+    return reduce(or_, (F.col(field).rlike(widened) for field in SEARCHED_FIELDS)).eqNullSafe(True)
 
 
 def _try_pattern(to_pattern: Callable[[str], Pattern], text: str) -> Pattern | None:

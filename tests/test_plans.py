@@ -124,7 +124,7 @@ def test_sort_spreads_equal_rows(spark, skewed):
 
 def test_one_search_is_one_scan_with_a_constant_pattern(spark, large_dir, plan, stored_plans):
     shown = plan(search(read_table(spark, large_dir, "served_cards"), r"\d{4}x"))
-    assert "TakeOrderedAndProject" in shown and ", [0-9]{4,4}X)" in shown
+    assert "TakeOrderedAndProject" in shown and ", [0-9]{4,4}[Xx])" in shown
     assert shown.count(") Scan parquet") == 1 and "Exchange" not in shown and not stored_plans
 
 
