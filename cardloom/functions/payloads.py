Parse each stored page once when formatting, in daily_run_restart and the other daily jobs

Symptom: Formatting took about 70% of the CPU time of daily_run_restart.
Evidence: The seconds of a stored page's fetched_at (":00.000Z") passed for a fraction whose spelling must be kept, so every downloaded page was rewritten and parsed again card by card.
Fix: typed_cards reads a body again only for something that also ends like a number, or where a text field holds an object with a cost. The cards are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 716 -> 482 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.12 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 2372 -> 1242 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 30.90 -> 30.90 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 316 -> 316 MB; with hot keys, at 1 GB of input CPU 377 -> 374 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -79,11 +79,13 @@ def typed_cards(payload: Column, card: StructType) -> Column:
 
     A mistyped field or element nulls only itself, and a number in a text field keeps the spelling it was sent in.
     """
-    numeric = "|".join(field.name for field in SOURCE_CARD if isinstance(field.dataType, NumericType))
-    may_be_respelled = payload.rlike(rf'[:\[,]\s*+(?=-0|-?\d++[.eE])(?<!"(?:{numeric})": ?)')
+
+    def as_sent(cards: Column) -> Column:
+        reread = _with_numbers_as_sent(cards, payload, card)
+        return F.when(_may_be_respelled(cards, payload, card), reread).otherwise(cards)
+
     clean = elements(payload, json_spelling(card)).cast(ArrayType(card))
-    as_read = F.coalesce(clean, _cards_one_by_one(payload, card))
-    return F.when(may_be_respelled, _with_numbers_as_sent(as_read, payload, card)).otherwise(as_read)
+    return _let(F.coalesce(clean, _cards_one_by_one(payload, card)), as_sent)
 
 
 def error_message(payload: Column) -> Column:
@@ -104,6 +106,20 @@ def _cards_one_by_one(payload: Column, card: StructType) -> Column:
     return F.zip_with(elements(payload, StringType()), shapes, parse).cast(ArrayType(card))
 
 
+def _may_be_respelled(cards: Column, payload: Column, card: StructType) -> Column:
+    """Whether the text fields of `cards`, as read from `payload`, have to be read again for their numbers.
+
+    Text in a string can start like a fraction: every stored page has the seconds of its `fetched_at`. A number must
+    therefore also end like one, unless a text field holds an object whose numbers would pass for numeric fields.
+    """
+    numeric = "|".join(field.name for field in SOURCE_CARD if isinstance(field.dataType, NumericType))
+    numeric_key = f'"(?:{numeric})":'
+    start = rf"[:\[,]\s*+(?=-0|-?\d++[.eE])(?<!{numeric_key} ?)"
+    texts = [field.name for field in card if field.dataType in (StringType(), ArrayType(StringType()))]
+    holds_key = F.exists(cards, lambda one: F.concat_ws(" ", *(one[name] for name in texts)).rlike(numeric_key))
+    return payload.rlike(rf"{start}{_NUMBER}\s*+[,\]}}]") | (holds_key & payload.rlike(start))
+
+
 def _with_numbers_as_sent(cards: Column, payload: Column, card: StructType) -> Column:
     """`cards` with their text fields read again, from a body in which the numbers are strings between two marks."""
 

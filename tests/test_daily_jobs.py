@@ -2,9 +2,12 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardloom.functions import payloads
 from cardloom.plans.daily.chain import DailyChain, layer_counts
 from cardloom.plans.formatting.format import format_day
 from cardloom.plans.ingest.download import DownloadReport, download_day, resume_day
@@ -204,6 +207,22 @@ def test_number_in_a_text_field_is_served_as_it_was_sent(spark, lake):
     assert values(lake.collection.read(), "name", "multiverseid", "subtypes") == [("1.50", "12345678.0", "1e999, 2")]
 
 
+def test_page_is_not_parsed_again_for_its_time_of_fetching(spark, lake):
+    bodies = ['{"cards":[{"name":"twin","cmc":1.0},{"name":"twin","text":null},null]}', '{"cards":[]}', "", None]
+    fetcher = recorded(spark, *(response(n, n, to=n + 1, payload=text) for n, text in enumerate(bodies, 1)))
+    download_day(fetcher, lake, 2024, 2, 28)
+    with patch.object(payloads, "_with_numbers_as_sent", return_value=F.raise_error("parsed again")):
+        format_day(lake, 2024, 2, 28)
+    assert values(lake.final.cards(), "name", "text") == [("", ""), ("twin", ""), ("twin", "")]
+
+
+def test_cost_inside_a_text_field_is_served_as_it_was_sent(spark, lake):
+    first = response(1, 1, to=2, payload='{"cards":[{"name":{"cmc":1.50}}]}')
+    second = response(2, 2, payload='{"cards":[null,{"subtypes":[{"cmc":2.50}]}]}')
+    DailyChain(recorded(spark, first, second), lake).run("2024-02-28")
+    assert values(lake.collection.read(), "name", "subtypes") == [("", ""), ("", '{"cmc":2.50}'), ('{"cmc":1.50}', "")]
+
+
 def test_resume_keeps_usable_pages_even_where_the_links_no_longer_reach_them(spark, lake):
     kept_body = '{"cards":[{"name":"é"}],"_fetch":"its own"} '
     first = [response(1, 1, to=2, payload=kept_body), response(2, 2, to=3, payload="busy"), response(3, 3, to=4)]
