Count all layers of daily_run_restart in one aggregation

Symptom: The closing account of what each layer holds ran eight stages for one row per day.
Evidence: layer_counts shuffled the list of days and each layer's counts separately, then joined them three times.
Fix: The layers are stacked and summed by day once. Every figure is still counted from the stored files.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 716 -> 482 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.12 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 2372 -> 1242 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 30.90 -> 30.90 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 316 -> 316 MB; with hot keys, at 1 GB of input CPU 377 -> 374 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -92,15 +92,17 @@ class DailyChain:
 def layer_counts(lake: Lake) -> DataFrame:
     """Per downloaded day, what is stored of it: pages, rejected pages, final cards and served documents."""
     days = small_table(lake.spark, zip(lake.raw.days()), "run_date date")
-    pages = lake.raw.fetches().groupBy("run_date")
-    counts = [
-        pages.agg(F.count("*").alias("n_pages"), F.count_if("rejected").alias("n_rejected")),
+    one, rejected = F.lit(1), F.col("rejected").cast("int")
+    layers = [
+        lake.raw.fetches().select("run_date", one.alias("n_pages"), rejected.alias("n_rejected")),
         lake.final.row_counts("n_final"),
-        lake.collection.read().groupBy(F.col("last_seen").alias("run_date")).agg(F.count("*").alias("n_served")),
+        lake.collection.read().select(F.col("last_seen").alias("run_date"), one.alias("n_served")),
     ]
-    for per_day in counts:
-        days = days.join(per_day, "run_date", "left")
-    return days.na.fill(0)
+    stored = days.withColumn("downloaded", one)
+    for layer in layers:
+        stored = stored.unionByName(layer, allowMissingColumns=True)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in stored.columns if name != "run_date")
+    return stored.groupBy("run_date").agg(*totals).where(F.col("downloaded") > 0).drop("downloaded")
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,6 +171,17 @@ def test_catching_up_takes_each_day_from_where_it_stands(spark, lake):
     assert file_states(lake.raw.folder(DAY_2).path) == downloaded
 
 
+def test_counts_list_the_downloaded_days_and_no_others(spark, lake):
+    fetcher = recorded(spark, response(1, 1, to=2, payload=body("twin", "twin")), response(2, 2, payload=None))
+    DailyChain(fetcher, lake).catch_up([DAY_1, DAY_2])
+    lake.final.write(table(spark, "final_cards", [card("never downloaded", DAY_3)]))
+    undated = table(spark, "served_cards", [{"doc_id": -1}]).withColumn("last_seen", F.lit(None).cast("date"))
+    lake.collection.append(undated)
+    counts = layer_counts(lake)
+    assert [kind for _, kind in counts.dtypes] == ["date", *["bigint"] * 4]
+    assert values(counts) == [(DAY_1, 2, 1, 2, 2), (DAY_2, 0, 0, 0, 0)]
+
+
 def test_day_that_is_finished_late_is_stored_but_not_served(spark, lake):
     chain = DailyChain(recorded(spark, response(1, 1), response(2, 1, run_date=DAY_2)), lake)
     chain.run("2024-02-29")

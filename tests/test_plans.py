@@ -17,6 +17,7 @@ from cardloom.operators.reshape import finished_cards
 from cardloom.operators.snapshots import daily_cards, daily_cards_together
 from cardloom.plans.catalogue.costs import color_cost_summary
 from cardloom.plans.catalogue.history import card_versions, snapshot_diff
+from cardloom.plans.daily.chain import layer_counts
 from cardloom.plans.formatting.quality import dedupe_final_cards, page_overlaps
 from cardloom.plans.ingest.download import read_paged_source
 from cardloom.plans.ingest.progress import crawl_completeness, download_progress, page_plan
@@ -77,6 +78,11 @@ def test_formatting_needs_neither_a_shuffle_nor_python(spark, awkward_dir, plan)
     assert not re.search(r"Exchange|Python|StructField\(cmc", shown)
 
 
+def test_layers_are_counted_together_without_a_join(spark, awkward_dir, plan):
+    shown = plan(layer_counts(scratch_lake(spark, awkward_dir, "raw_pages", "final_cards", "served_cards")))
+    assert "Join" not in shown and len(shuffled_columns(shown)) == 2
+
+
 def test_matching_moves_no_document_and_pairs_nothing_blindly(spark, data_dir, plan):
     assert not re.search(r"\bExchange|NestedLoop|Cartesian|Python", plan(search_all_matches(spark, data_dir)))
 
