@@ -13,7 +13,14 @@ from cardloom.plans.formatting.format import format_day
 from cardloom.plans.ingest.download import DownloadReport, download_day, resume_day
 from cardloom.plans.ingest.quarantine import store_screened
 from cardloom.plans.publishing.delta import publish_changes
-from cardloom.plans.publishing.export import EmptyDay, card_documents, export_day, export_to_store, push_and_search
+from cardloom.plans.publishing.export import (
+    EmptyDay,
+    card_documents,
+    cards_to_export,
+    export_day,
+    export_to_store,
+    push_and_search,
+)
 from cardloom.plans.publishing.upsert import merge_cards
 from cardloom.plans.search.saved import search_many
 from cardloom.schemas import CARD_FIELDS, CARD_ORDER, JSON_NAMES
@@ -100,6 +107,25 @@ def test_export_refuses_an_empty_or_absent_day_and_can_be_repeated(spark, lake):
     assert len(set(values(lake.collection.read(), "doc_id"))) == 2
 
 
+def test_one_task_finds_that_a_day_has_cards(spark, lake):
+    lake.final.write(table(spark, "final_cards", [card("twin")] * 40).repartition(4), [DAY_1])
+    tracker = spark.sparkContext.statusTracker()
+    last_job = max(tracker.getJobIdsForGroup())
+    cards_to_export(lake, DAY_1)
+    [job] = (tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup() if job > last_job)
+    assert [tracker.getStageInfo(stage).numTasks for stage in job.stageIds] == [1]
+
+
+def test_blank_files_are_no_cards_and_hide_none(lake):
+    folder = lake.final.folder(DAY_1)
+    for name, text in {"part-0.json": "\n" * 2**20, "part-1.json": "", "_SUCCESS": ""}.items():
+        (folder / name).create(text)
+    with pytest.raises(EmptyDay):
+        cards_to_export(lake, DAY_1)
+    (folder / "part-2.json").create("{}")
+    assert values(cards_to_export(lake, DAY_1), "name") == [None]
+
+
 def test_damaged_final_line_is_not_exported(spark, lake):
     lake.final.write(table(spark, "final_cards", [card("whole")]), [DAY_1])
     (lake.final.folder(DAY_1) / "part-9.json").create('{"name":"cut')
