@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
-from cardloom.storage.workspace import materialize, materialize_bucketed
+from cardloom.storage.workspace import bucket_count, materialize, materialize_bucketed
+
+# Each partition draws its `monotonically_increasing_id`s from the start of a range of this size.
+_IDS_PER_PARTITION = 2**33
 
 
 class Fold(NamedTuple):
@@ -76,17 +79,37 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def in_pages(rows: DataFrame, keys: Sequence[str], order: Sequence[str], item: Column, page_size: int) -> DataFrame:
     """Each group cut into pages along `order`: the keys, `page_no` from 1, the `group_size` and the page's `items`.
 
-    A page that lies within one block is put together where that block is read. Only the rows of the pages that
-    straddle a cut are shuffled a second time, which is at most one page per block.
+    A page is put together where the block in which it starts is read. Only the first rows of a block can belong to
+    a page of an earlier one, so only they are read a second time, and less than a page per block is shuffled again.
     """
-    shifted = _with_shifts(materialize_bucketed(_marked_blocks(rows, [*keys, *order]), "block"), keys)
-    position, page_no, page = F.col("serial") + F.col("shift"), F.col("page_no"), [*keys, "page_no", "group_size"]
-    placed = shifted.withColumn("page_no", F.call_function("div", position - 1, F.lit(page_size)) + 1)
-    starts_within = (page_no - 1) * page_size >= F.col("rows_before")
-    is_within = starts_within & (F.least(page_no * page_size, "group_size") <= F.col("rows_through"))
-    items = F.sort_array(F.collect_list(F.struct(position, item.alias("item"))))["item"].alias("items")
-    within = placed.where(is_within).groupBy("block", *page).agg(items).drop("block")
-    return within.union(placed.where(~is_within).groupBy(*page).agg(items))
+    block, home, page = F.col("block"), F.col("home"), [*keys, "page_no", "group_size"]
+    placed = _placed_on_pages(rows, keys, order, page_size)
+    items = F.sort_array(F.collect_list(F.struct("position", item.alias("item"))))["item"]
+    begun = placed.where(home == block).groupBy(block, *page).agg(items.alias("items"))
+
+    overhang = placed.where((F.col("serial") < page_size) & (home != block))
+    sent_home = overhang.withColumn("block", home).repartition(bucket_count(rows.sparkSession), block)
+    rests = sent_home.groupBy(block, *page).agg(items.alias("rest")).drop(*page)
+
+    # Only a block's last page can be unfinished. Joining on the bucket key alone leaves the pages where they are.
+    rows_left = F.col("group_size") - (F.col("page_no") - 1) * page_size
+    is_unfinished = F.array_size("items") < F.least(F.lit(page_size), rows_left)
+    whole = F.when(is_unfinished, F.concat("items", "rest")).otherwise(F.col("items"))
+    return begun.join(rests.hint("shuffle_hash"), "block", "left").select(*page, whole.alias("items"))
+
+
+def _placed_on_pages(rows: DataFrame, keys: Sequence[str], order: Sequence[str], page_size: int) -> DataFrame:
+    """The rows in stored blocks, with `serial` from 0, `position`, `page_no` and the `home` block where that starts."""
+    block, serial, rows_before = F.col("block"), F.col("serial"), F.col("rows_before")
+    marked = _marked_blocks(rows, [*keys, *order]).withColumn("serial", serial % _IDS_PER_PARTITION)
+    starts_a_page = rows_before + F.pmod(-rows_before, F.lit(page_size)) < F.col("rows_through")
+    last_home = F.max(F.when(starts_a_page, block)).over(_before(keys, [F.asc("block")]))
+    shifted = _with_shifts(materialize_bucketed(marked, "block"), keys, last_home=last_home)
+
+    position = serial + F.col("shift")
+    pages_before = F.call_function("div", position - 1, F.lit(page_size))
+    home = F.when(pages_before * page_size < rows_before, F.col("last_home")).otherwise(block)
+    return shifted.withColumns({"position": position, "page_no": pages_before + 1, "home": home})
 
 
 def _marked_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -94,8 +117,11 @@ def _marked_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return sort_evenly(rows, order).withColumns(marks)
 
 
-def _with_shifts(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the `shift` from serial to position, the group's size, and its rows before and through the row's block."""
+def _with_shifts(stored: DataFrame, keys: Sequence[str], **per_block: Column) -> DataFrame:
+    """Add the `shift` from serial to position, the group's size, and its rows before and through the row's block.
+
+    The columns in `per_block` are added too. They are worked out from those, on one row per group and block.
+    """
     blocks = stored.groupBy(*keys, "block").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
     rows_before = F.zeroifnull(F.sum("size").over(_before(keys, [F.asc("block")])))
     shifts = blocks.select(
@@ -106,7 +132,7 @@ def _with_shifts(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
         rows_before.alias("rows_before"),
         (rows_before + F.col("size")).alias("rows_through"),
     )
-    return lookup(stored, materialize(shifts), [*keys, "block"])
+    return lookup(stored, materialize(shifts.withColumns(per_block)), [*keys, "block"])
 
 
 def _before(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:

@@ -14,6 +14,8 @@ from cardloom.storage.files import Location
 
 # Keys that hash to one bucket are read by one task, so there are buckets to spare.
 _BUCKETS_PER_PARTITION = 4
+# A filter skips whole Parquet pages, so short ones let it pick a few neighbouring rows out of a large file.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
 _scoped: ContextVar[list["Workspace"] | None] = ContextVar("scoped_workspaces", default=None)
 
 
@@ -76,15 +78,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """The number of buckets that `materialize_bucketed` writes."""
+    wanted = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """`materialize`, such that grouping by `key` needs no shuffle. Each partition of `rows` should hold few keys.
 
     Spark learns of buckets only from its catalog, so the table is listed there until it has been looked up.
     """
     spark, name = rows.sparkSession, f"cardloom_{uuid.uuid4().hex}"
-    wanted = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=_new_table_path(spark))
+    writer = rows.write.options(**_SHORT_PAGES).bucketBy(bucket_count(spark), key)
+    writer.saveAsTable(name, "parquet", path=_new_table_path(spark))
     try:
         return spark.table(name)
     finally:

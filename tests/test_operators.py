@@ -5,13 +5,14 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardloom.operators.crawls import follow_links
 from cardloom.operators.graph import components
 from cardloom.operators.joins import lookup, repeated, sieved, small_table
 from cardloom.operators.nearest import contained_words, similar_words
-from cardloom.operators.ordered import least_of, numbered, over_earlier_rows, over_later_rows, total_of
+from cardloom.operators.ordered import in_pages, least_of, numbered, over_earlier_rows, over_later_rows, total_of
 from cardloom.operators.reshape import blank_nulls, finished_cards
 from cardloom.operators.sessions import activity_slots, sessions
 from tests.support import DAY_1, page_url, request, response, settings, table, values
@@ -91,6 +92,19 @@ def test_numbering_runs_on_across_partitions_and_ties(spark):
         assert values(numbered(small_table(spark, rows, "key int, value int"), ["key"], ["value"])) == expected
 
 
+@pytest.mark.parametrize("page_size", [2, 5, 40])
+def test_pages_keep_null_keys_null_items_and_repeats_across_blocks(spark, page_size):
+    groups = {None: [None] * 9 + [""] * 30 + ["a"] * 8, 1: [None], 2: ["b"] * 40, 3: sorted("cdefg" * 9)}
+    rows = small_table(spark, [(key, value) for key, own in groups.items() for value in own], "key int, value string")
+    with settings(spark, {**UNMERGED_PARTITIONS, "spark.sql.shuffle.partitions": "16"}):
+        found = values(in_pages(rows.repartition(8), ["key"], ["value"], F.col("value"), page_size))
+    assert found == [
+        (key, page_no, len(own), own[start : start + page_size])
+        for key, own in groups.items()
+        for page_no, start in enumerate(range(0, len(own), page_size), 1)
+    ]
+
+
 def test_sessions_split_only_at_long_gaps_also_over_midnight(spark):
     draw, gap = random.Random(3), timedelta(minutes=30)
     requests, expected = [], []

@@ -166,6 +166,12 @@ def test_only_pages_that_straddle_blocks_are_shuffled_again(spark, plan, page_si
     assert all(listed.isTemporary for listed in spark.catalog.listTables())
 
 
+def test_only_the_first_rows_of_a_block_are_read_again(spark, plan):
+    shown = plan(in_pages(spark.range(50).withColumn("key", F.col("id") % 2), ["key"], ["id"], F.col("id"), 7))
+    assert re.search(r"PushedFilters: .*LessThan\(serial,7\)", shown)
+    assert len(shuffled_columns(shown)) == 1
+
+
 def test_exposure_sums_matches_without_sorting_or_listing_them(spark, awkward_dir, stored_plans):
     card_exposure(spark, awkward_dir)
     assert "partial_sum(n_requests" in stored_plans[-1] and not re.search("Sort|ObjectHash", stored_plans[-1])
