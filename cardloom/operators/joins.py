@@ -35,15 +35,16 @@ def pruned(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     return rows.where(f"{key} IN ({', '.join(keys)})") if keys else rows.limit(0)
 
 
-def sieved(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+def sieved(rows: DataFrame, partners: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """`rows`, less most of those whose 64-bit hash `key` no partner has, so that a join needn't shuffle them.
 
     What is broadcast is a bitmap of at most `SIEVE_WORDS` numbers, however many partners there are.
+    With "left_anti" the other rows are returned, none of which has a partner.
     """
     word, place = F.pmod(F.shiftright(key, 6), F.lit(SIEVE_WORDS)), F.pmod(key, F.lit(64)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     bitmap = partners.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", place) == 1), "left_semi")
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", place) == 1), how)
 
 
 def repeated(rows: DataFrame, times: Column, total: int, piece: int = 100_000) -> DataFrame:

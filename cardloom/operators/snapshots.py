@@ -3,12 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardloom.operators.calendar import day_by_day, day_stretches
+from cardloom.operators.joins import sieved
 from cardloom.operators.ranking import first_per_group
 from cardloom.schemas import CARD_DETAILS, CARD_KEY
+from cardloom.storage.workspace import materialize
+
+# Sieving out the repeated cards takes a scan and a bitmap, which pay only while few of the cards are repeated.
+MAX_REPEATED_SHARE = 0.2
 
 
 def identified(cards: DataFrame) -> DataFrame:
@@ -21,6 +26,22 @@ def daily_cards(cards: DataFrame) -> DataFrame:
     return first_per_group(identified(cards), [*CARD_KEY, "run_date"], CARD_DETAILS)
 
 
+def daily_cards_in_place(cards: DataFrame) -> DataFrame:
+    """The rows of `daily_cards`. If most cards come only once on their day, those are not shuffled.
+
+    Only a hash of card and day travels to be counted. A lone card that passes for a repeated one is picked like
+    any other, so neither equal hashes nor a full sieve change the result.
+    """
+    keyed = identified(cards).withColumn("_card_day", F.xxhash64(*CARD_KEY, "run_date"))
+    is_repeated, measured = F.col("count") > 1, Observation()
+    measures = F.count("*").alias("cards"), F.count_if(is_repeated).alias("repeated")
+    repeats = materialize(keyed.groupBy("_card_day").count().observe(measured, *measures).where(is_repeated))
+    if measured.get["repeated"] > MAX_REPEATED_SHARE * measured.get["cards"]:
+        return daily_cards(cards)
+    lone = sieved(keyed, repeats, "_card_day", "left_anti")
+    return lone.unionByName(daily_cards(sieved(keyed, repeats, "_card_day"))).drop("_card_day")
+
+
 def daily_cards_together(cards: DataFrame, days: Sequence[date]) -> DataFrame:
     """The rows of `daily_cards` on `days`, partitioned by card, so that a window over its days needs no shuffle.
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, IntegerType, StructType
 
 from cardloom.operators.calendar import day_to_day, run_dates
 from cardloom.operators.ranking import first_per_group
-from cardloom.operators.snapshots import daily_cards, daily_cards_together
+from cardloom.operators.snapshots import daily_cards, daily_cards_in_place, daily_cards_together
 from cardloom.schemas import CARD_DETAILS, CARD_FIELDS, CARD_KEY, FINAL_CARD, record
 from cardloom.sources.tables import read_table
 from cardloom.storage.files import Location
@@ -22,13 +22,13 @@ VERSION = StructType([*FINAL_CARD, *record(valid_from=DateType(), valid_to=DateT
 def daily_changes(cards: DataFrame) -> DataFrame:
     """The cards added, removed or changed on each day, against the stored day before it.
 
-    Once each day's copy of a card is picked, its details travel on as digests.
+    A card's details travel as digests. Its texts are shuffled only to pick among several copies on one day.
     """
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     fields = F.concat_ws(",", *(F.when(old[field] != new[field], field) for field in CARD_DETAILS))
     digests = F.struct(*(F.xxhash64(field).alias(field) for field in CARD_DETAILS))
-    changes = day_to_day(daily_cards(cards), run_dates(cards), CARD_KEY, digests).dropna(subset="prev_date")
+    changes = day_to_day(daily_cards_in_place(cards), run_dates(cards), CARD_KEY, digests).dropna(subset="prev_date")
     return changes.select("run_date", *CARD_KEY, "prev_date", kind.alias("change_kind"), fields.alias("changed_fields"))
 
 

@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from cardloom.operators import snapshots
 from cardloom.operators.joins import lookup, pruned
 from cardloom.operators.ordered import in_pages, sort_evenly
 from cardloom.operators.postings import posting_lists
 from cardloom.operators.reshape import finished_cards
 from cardloom.operators.snapshots import daily_cards, daily_cards_together
 from cardloom.plans.catalogue.costs import color_cost_summary
-from cardloom.plans.catalogue.history import card_versions, snapshot_diff
+from cardloom.plans.catalogue.history import card_versions, daily_changes, snapshot_diff
 from cardloom.plans.daily.chain import layer_counts
 from cardloom.plans.formatting.quality import dedupe_final_cards, page_overlaps
 from cardloom.plans.ingest.download import read_paged_source
@@ -28,7 +29,7 @@ from cardloom.plans.traffic import keystrokes
 from cardloom.plans.traffic.replay import card_exposure
 from cardloom.sources.tables import read_table
 from cardloom.streaming.requests import stream_search_traffic, stream_search_visits
-from tests.support import DAY_1, assert_same_rows, card, settings, table, values
+from tests.support import DAY_1, DAY_2, assert_same_rows, card, settings, table, values
 
 # Makes a few megabytes count as too large to broadcast and as a skewed partition.
 AS_IF_LARGE = {
@@ -142,6 +143,13 @@ def test_card_texts_are_shuffled_only_once(spark, data_dir, plan, query):
     assert not re.search(r"struct\([^)]*text, text#", shown)
 
 
+def test_diff_shuffles_the_texts_of_repeated_cards_only(spark):
+    rows = [card(name, day) for name in "abcdefgh" for day in (DAY_1, DAY_2)] + [card("a", text="other")]
+    with patch.object(snapshots, "first_per_group", wraps=snapshots.first_per_group) as pick:
+        assert daily_changes(table(spark, "final_cards", rows)).isEmpty()
+    assert values(pick.call_args.args[0], "name", "run_date") == [("a", DAY_1)] * 2
+
+
 def test_history_shuffles_single_days_only_to_fold_them(spark, plan):
     chance, days = random.Random(0), [DAY_1 + timedelta(days=2 * n) for n in range(12)]
     rows = (card(chance.choice("abcdefgh"), chance.choice(days), text=chance.choice("xyyyz")) for _ in range(200))
